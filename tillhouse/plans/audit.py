@@ -1,0 +1,69 @@
+"""The audit table: one row for every load that has finished."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    TimestampNTZType,
+)
+
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.specs import Target, layout
+
+SCHEMA = layout(
+    load_name=StringType(),
+    snapshot_ts=TimestampNTZType(),
+    attempt=IntegerType(),
+    source_rows=LongType(),
+    rejected_rows=LongType(),
+    merge_failed=BooleanType(),
+    inserted_rows=LongType(),
+    updated_rows=LongType(),
+    closed_rows=LongType(),
+    unchanged_rows=LongType(),
+    target_rows=LongType(),
+)
+
+
+class LoadAudit:
+    """The table `audit/loads`.
+
+    A load publishes its outcome with its target, and this table gathers the outcomes from there.
+    So a stop between a load and its audit row loses nothing: the next `catch_up` adds the row.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+        self._table = warehouse.table("audit/loads", SCHEMA)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def begin_attempt(self) -> int:
+        """Record that a refresh is setting to work, and return its number, counted from 1."""
+        attempt = self._table.note.get("attempts", 0) + 1
+        self._table.publish(self._table.parts, {**self._table.note, "attempts": attempt})
+        return attempt
+
+    def catch_up(self, targets: Iterable[Target]) -> None:
+        """Append the loads of these targets that the table does not show yet."""
+        seen = dict(self._table.note.get("seen_versions", {}))
+        outcomes = []
+        for target in targets:
+            table = self._warehouse.target(target)
+            outcomes += table.notes_after(seen.get(target.table, 0))
+            seen[target.table] = table.version
+        if outcomes:
+            parsed = F.from_json(F.lit(json.dumps(outcomes)), ArrayType(SCHEMA))
+            rows = self._warehouse.spark.range(1, numPartitions=1).select(F.inline(parsed))
+            note = {**self._table.note, "seen_versions": seen}
+            self._table.swap((), self._table.write(rows), note)

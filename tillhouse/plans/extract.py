@@ -1,0 +1,123 @@
+"""Copying source views in full, through landed CSV files, into typed staging tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse import views
+from tillhouse.operators.conform import accepted, conform
+from tillhouse.operators.joins import stack
+from tillhouse.sources.database import Database
+from tillhouse.sources.snapshots import SnapshotFolder
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.specs import REASON, View
+
+
+def extract(warehouse: Warehouse, view: View, snapshot: DataFrame) -> DataFrame:
+    """Land a snapshot as CSV, and replace `staging/<view>` and `rejects/<view>` from the files.
+
+    Repeats and nulls stay. Rows with over-long text go to the rejects. A wrong column count, or a
+    value of the wrong type, fails the run and leaves both tables as they were. Nothing is shuffled.
+
+    Returns the rows of both stored tables; the rejects are those with a `reason`.
+    """
+    landing = warehouse.landing(view.name, view.columns)
+    landing.replace(snapshot)
+    rows = conform(landing.read(), view)
+
+    staging = warehouse.table(f"staging/{view.name}", rows.drop(REASON).schema)
+    rejects = warehouse.table(f"rejects/{view.name}", rows.schema)
+    staged_parts, rejected_parts = staging.write_diverting(rows, F.isnotnull(REASON), rejects)
+    rejects.publish(rejected_parts)
+    staging.publish(staged_parts)
+    return stack([staging.read(), rejects.read()])
+
+
+def land_from_database(warehouse: Warehouse, database: Database, view: View) -> DataFrame:
+    """Read a view over parallel connections and land it under the database's own column names.
+
+    Returns the landed records as text, which suits a first look at a view of unknown layout.
+    """
+    rows = database.snapshot(view)
+    landing = warehouse.landing(view.name, [name.lower() for name in rows.columns])
+    landing.replace(rows)
+    return landing.read()
+
+
+def extract_newest(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, view: View
+) -> DataFrame:
+    """Extract a view's newest snapshot and return its staging table."""
+    snapshot = SnapshotFolder(spark, source_dir).snapshot(view)
+    return accepted(extract(Warehouse(spark, warehouse_dir), view, snapshot))
+
+
+def extract_location(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the locations, with their two flags as booleans."""
+    return extract_newest(spark, source_dir, warehouse_dir, views.LOCATION)
+
+
+def extract_region(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the regions."""
+    return extract_newest(spark, source_dir, warehouse_dir, views.REGION)
+
+
+def extract_district(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the districts."""
+    return extract_newest(spark, source_dir, warehouse_dir, views.DISTRICT)
+
+
+def extract_channel(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the sales channels."""
+    return extract_newest(spark, source_dir, warehouse_dir, views.CHANNEL)
+
+
+def extract_area(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the links from locations to areas, with the area's description and flag."""
+    return extract_newest(spark, source_dir, warehouse_dir, views.AREA)
+
+
+def extract_org_loc(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the links from locations to organisations, with their description and flag."""
+    return extract_newest(spark, source_dir, warehouse_dir, views.ORG_LOC)
+
+
+def extract_region_loc(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the links from locations to regions."""
+    return extract_newest(spark, source_dir, warehouse_dir, views.REGION_LOC)
+
+
+def extract_district_loc(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the links from locations to districts."""
+    return extract_newest(spark, source_dir, warehouse_dir, views.DISTRICT_LOC)
+
+
+def extract_channel_loc(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the links from locations to sales channels."""
+    return extract_newest(spark, source_dir, warehouse_dir, views.CHANNEL_LOC)
+
+
+def extract_sales(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the sales lines, with quantities rounded to whole units."""
+    return extract_newest(spark, source_dir, warehouse_dir, views.SALES)

@@ -1,0 +1,94 @@
+"""Surrogate keys for the rows of a load: ranked, taken from a key map, or looked up."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
+
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.matching import id_zone
+from tillhouse.operators.ranking import number_rows, with_ranks
+from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.warehouse import LOAD_NO, Warehouse
+from tillhouse.specs import ForeignKey, MappedKey, Target, layout
+
+
+def with_ranked_keys(
+    new_rows: DataFrame, stored: DataFrame, target: Target, largest_ids: Mapping[str, int]
+) -> DataFrame:
+    """Add each ranked key: the base that the target's rules choose, plus the row's rank."""
+    if not target.ranked_keys:
+        return new_rows
+    if target.rules.key_base == "source":
+        bases = {key.name: F.lit(largest_ids[key.ids[0]]) for key in target.ranked_keys}
+    else:
+        bases = {key.name: _largest(stored, key.name) for key in target.ranked_keys}
+    ranked = with_ranks(new_rows, target.ranked_keys)
+    return ranked.withColumns({name: F.col(name) + base for name, base in bases.items()})
+
+
+def with_mapped_keys(new_rows: DataFrame, warehouse: Warehouse, target: Target) -> DataFrame:
+    """Add each mapped key, after numbering the ids that its map does not know yet."""
+    if not target.mapped_keys:
+        return new_rows
+    new_rows = materialize(new_rows)
+    extensions = (
+        partial(_extend_key_map, warehouse, target, key, new_rows) for key in target.mapped_keys
+    )
+    for key, entries in zip(target.mapped_keys, side_by_side(warehouse.spark, extensions)):
+        new_rows = lookup(new_rows, entries, key.id)
+    return new_rows
+
+
+def with_foreign_keys(rows: DataFrame, warehouse: Warehouse, target: Target) -> DataFrame:
+    """Add each foreign key from its stored dimension, closed or not; null for unknown ids."""
+    for key in target.foreign_keys:
+        rows = lookup(rows, _members(warehouse, key), key.dimension.match_on)
+    return rows
+
+
+def fill_foreign_keys(warehouse: Warehouse, target: Target) -> None:
+    """Give stored rows the keys of dimension members that arrived after them.
+
+    Of a fact, only the partitions that hold such rows are rewritten, and usually there are none.
+    """
+    for key in target.foreign_keys:
+        table = warehouse.target(target)
+        members, ids = _members(warehouse, key), key.dimension.match_on
+        resolved = lookup(table.read().where(F.isnull(key.name)), members, ids, "left_semi")
+        waiting = table.parts_holding(resolved)
+        if waiting:
+            filled = lookup(table.read(waiting).drop(key.name), members, ids)
+            table.swap(waiting, table.write(filled.select(table.schema.names)))
+
+
+def _members(warehouse: Warehouse, key: ForeignKey) -> DataFrame:
+    return warehouse.read(key.dimension).select(*key.dimension.match_on, key.name)
+
+
+def _extend_key_map(
+    warehouse: Warehouse, target: Target, key: MappedKey, rows: DataFrame
+) -> DataFrame:
+    """Number the new ids in `rows`, and return a part of the map that covers all of their ids.
+
+    The map is published before the load. If the load then fails, its retry finds the same keys.
+    """
+    schema = layout(**{key.id: LongType(), key.name: LongType(), LOAD_NO: IntegerType()})
+    key_map = warehouse.table(f"keys/{target.load_name}_{key.name}", schema, LOAD_NO)
+    nearby = key_map.parts_sharing(id_zone(key.id), rows)
+    fresh = rows.select(key.id).distinct().join(key_map.read(nearby), key.id, "left_anti")
+    entries = number_rows(fresh, [key.id], key.name).select(
+        key.id, F.col(key.name) + _largest(key_map.read(), key.name), F.lit(key_map.version)
+    )
+    added = key_map.write(entries)
+    key_map.swap((), added)
+    return key_map.read({**nearby, **added}).drop(LOAD_NO)
+
+
+def _largest(rows: DataFrame, column: str) -> Column:
+    return F.coalesce(rows.agg(F.max(column)).scalar(), F.lit(0))

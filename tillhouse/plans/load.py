@@ -1,0 +1,180 @@
+"""One load: merging one snapshot into one stored target."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import time_literal
+from tillhouse.operators.delivery import Delivery, keys_only, prepare_delivery, work_rows
+from tillhouse.operators.matching import match_zone
+from tillhouse.operators.merge import AMBIGUOUS, CLOSED, UPDATED, opening_values, revise, unmatched
+from tillhouse.plans.keys import with_foreign_keys, with_mapped_keys, with_ranked_keys
+from tillhouse.session import side_by_side
+from tillhouse.sources.tables import Note, Parts, Table
+from tillhouse.sources.warehouse import LOAD_NO, Warehouse
+from tillhouse.specs import SNAPSHOT, Target
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class LoadOutcome:
+    """What a load did. It is published along with the target, so the two never disagree."""
+
+    load_name: str
+    snapshot_ts: datetime
+    attempt: int
+    source_rows: int
+    rejected_rows: int
+    merge_failed: bool
+    inserted_rows: int
+    updated_rows: int
+    closed_rows: int
+    unchanged_rows: int
+    target_rows: int
+
+    def to_note(self) -> Note:
+        return {**asdict(self), SNAPSHOT: self.snapshot_ts.isoformat()}
+
+    @classmethod
+    def from_note(cls, note: Note) -> LoadOutcome:
+        return cls(**{**note, SNAPSHOT: datetime.fromisoformat(note[SNAPSHOT])})
+
+
+# Sees a load that is written but not yet published, and stops it by raising.
+Guard = Callable[[LoadOutcome], None]
+
+
+class _Written(NamedTuple):
+    """Unpublished parts, with counts that were taken while writing them."""
+
+    parts: Parts
+    rows: int = 0
+    updated: int = 0
+    closed: int = 0
+    ambiguous: int = 0
+
+
+def last_load(table: Table) -> LoadOutcome | None:
+    """The newest load that took effect on a target's table."""
+    return LoadOutcome.from_note(table.note) if table.note else None
+
+
+def load_snapshot(
+    warehouse: Warehouse,
+    target: Target,
+    conformed: DataFrame,
+    as_of: datetime,
+    attempt: int = 1,
+    guard: Guard | None = None,
+) -> LoadOutcome:
+    """Upsert a conformed snapshot into a target, and close the dimension rows that it lacks.
+
+    The target is created if absent, and changes in one step or not at all. Rows that are set aside
+    go to `quarantine/<load name>`. If two source rows would update the same stored row, the merge
+    is refused: nothing is inserted or updated, missing ids are still closed, and the outcome says
+    so. Of a fact, only the partitions that the snapshot's ids can match are joined and rewritten.
+    """
+    table = warehouse.target(target)
+    rows = work_rows(conformed, target)
+    delivery, in_play = side_by_side(
+        warehouse.spark,
+        [
+            partial(prepare_delivery, with_foreign_keys(rows, warehouse, target), target),
+            partial(table.parts_sharing, match_zone(target), rows),
+        ],
+    )
+    revised, inserted, quarantined = side_by_side(
+        warehouse.spark,
+        [
+            partial(_write_revised, table, in_play, target, delivery, as_of),
+            partial(_write_inserted, warehouse, table, in_play, target, delivery, as_of),
+            partial(_quarantine, warehouse, target, delivery, as_of),
+        ],
+    )
+
+    refused = revised.ambiguous > 0
+    if refused:
+        log.warning("%s at %s refused: %d ambiguous rows", target.load_name, as_of, revised.ambiguous)
+        inserted, revised = _Written({}), _Written(in_play)
+        if not target.is_fact:
+            closing = replace(delivery, offers=keys_only(delivery.rows, target))
+            revised = _write_revised(table, in_play, target, closing, as_of)
+
+    previous = last_load(table)
+    stored_rows = previous.target_rows if previous else 0
+    outcome = LoadOutcome(
+        load_name=target.load_name,
+        snapshot_ts=as_of,
+        attempt=attempt,
+        source_rows=delivery.source_rows,
+        rejected_rows=quarantined,
+        merge_failed=refused,
+        inserted_rows=inserted.rows,
+        updated_rows=revised.updated,
+        closed_rows=revised.closed,
+        unchanged_rows=stored_rows - revised.updated - revised.closed,
+        target_rows=stored_rows + inserted.rows,
+    )
+    if guard:
+        guard(outcome)
+    table.swap(in_play, {**revised.parts, **inserted.parts}, outcome.to_note())
+    log.info("%s", outcome)
+    return outcome
+
+
+def _write_revised(
+    table: Table, in_play: Parts, target: Target, delivery: Delivery, as_of: datetime
+) -> _Written:
+    if not in_play:
+        return _Written({})
+    rows = revise(table.read(in_play), delivery.offers, target, as_of, delivery.closable)
+    return _write_counting(
+        table,
+        rows,
+        updated=F.count_if(UPDATED),
+        closed=F.count_if(CLOSED),
+        ambiguous=F.count_if(AMBIGUOUS),
+    )
+
+
+def _write_inserted(
+    warehouse: Warehouse,
+    table: Table,
+    in_play: Parts,
+    target: Target,
+    delivery: Delivery,
+    as_of: datetime,
+) -> _Written:
+    rows = unmatched(delivery.rows, table.read(in_play), target)
+    rows = with_ranked_keys(rows, table.read(), target, delivery.largest_ids)
+    rows = with_mapped_keys(rows, warehouse, target)
+    stamps = {**opening_values(target, as_of), LOAD_NO: F.lit(table.version)}
+    return _write_counting(table, rows.withColumns(stamps))
+
+
+def _quarantine(warehouse: Warehouse, target: Target, delivery: Delivery, as_of: datetime) -> int:
+    """Store the rows set aside, in place of any from a failed try of this load, and count them."""
+    rows = delivery.set_aside.withColumn(SNAPSHOT, time_literal(as_of))
+    quarantine = warehouse.table(f"quarantine/{target.load_name}", rows.schema)
+    written = _write_counting(quarantine, rows, label=as_of.isoformat())
+    quarantine.swap((), written.parts)
+    return written.rows
+
+
+def _write_counting(
+    table: Table, rows: DataFrame, label: str | None = None, **counts: Column
+) -> _Written:
+    """Count in the stage that writes, where Spark tallies each task once even if it is retried."""
+    observed = Observation()
+    metrics = [count.alias(name) for name, count in {"rows": F.count("*"), **counts}.items()]
+    parts = table.write(rows.observe(observed, *metrics).select(table.schema.names), label)
+    return _Written(parts, **observed.get)

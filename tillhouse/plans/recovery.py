@@ -1,0 +1,53 @@
+"""A recovery drill, to show that a refresh survives a crash on the storage it really uses."""
+
+from __future__ import annotations
+
+from contextlib import suppress
+from functools import partial
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.plans.audit import LoadAudit
+from tillhouse.plans.load import Guard, LoadOutcome
+from tillhouse.plans.refresh import refresh
+from tillhouse.sources.snapshots import SnapshotFolder
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.specs import SNAPSHOT
+from tillhouse.targets import LOCATION, SALES
+
+
+class DrillStop(Exception):
+    """Ends a refresh the way a crash would, with a load's files written but not published."""
+
+
+def stop_during_load(number: int) -> Guard:
+    """A guard that lets loads pass until the `number`-th, counted from 1."""
+    seen = count(1)
+
+    def guard(outcome: LoadOutcome) -> None:
+        if next(seen) == number:
+            raise DrillStop(f"stopped during {outcome.load_name} at {outcome.snapshot_ts}")
+
+    return guard
+
+
+def resume_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, stop_during: int = 4
+) -> DataFrame:
+    """Stop a refresh of locations and sales in the middle of a load, and start it again.
+
+    The loads run one at a time. The first attempt is stopped during load `stop_during`, or the last
+    if there are fewer. The second knows only what the warehouse has stored. Returns each finished
+    load with the attempt that finished it and the size of its target afterwards.
+    """
+    source = SnapshotFolder(spark, source_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    drilled = (LOCATION, SALES)
+    load_count = sum(len(source.snapshot_times(target.view)) for target in drilled)
+
+    attempt = partial(refresh, source, warehouse, targets=drilled, land=False, workers=1)
+    with suppress(DrillStop):
+        attempt(guard=stop_during_load(min(stop_during, load_count)))
+    attempt()
+    return LoadAudit(warehouse).read().select("load_name", SNAPSHOT, "attempt", "target_rows")

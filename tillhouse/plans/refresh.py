@@ -1,0 +1,105 @@
+"""Bringing a set of targets up to date with their source."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.operators.conform import conform
+from tillhouse.plans.audit import LoadAudit
+from tillhouse.plans.extract import extract
+from tillhouse.plans.keys import fill_foreign_keys
+from tillhouse.plans.load import Guard, LoadOutcome, last_load, load_snapshot
+from tillhouse.session import side_by_side
+from tillhouse.sources.snapshots import SnapshotFolder, Source
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.specs import Target, View
+from tillhouse.targets import STAR
+
+
+def refresh(
+    source: Source,
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    *,
+    targets: Sequence[Target] = STAR,
+    land: bool = True,
+    workers: int | None = None,
+    guard: Guard | None = None,
+) -> list[LoadOutcome]:
+    """Load every snapshot up to `run_time` that the targets have not seen, oldest first.
+
+    Each snapshot time is one run, which extracts the views that have it and then loads their
+    targets, dimensions before the facts that look keys up in them. A refused merge is reported and
+    does not stop the other loads; any other failure is raised. Progress is kept with the targets,
+    so calling again after a failure carries on where it stopped, and repeats no load.
+
+    Args:
+        run_time: The newest snapshot to load; by default the newest there is.
+        land: Pass each snapshot through CSV files and a staging table. Without this the snapshot
+            is read in place, several times, so it must not change meanwhile.
+        workers: How many tables are worked on at once; by default all.
+        guard: Sees each load before it takes effect, and stops the refresh by raising.
+
+    Returns:
+        The outcomes of the loads that this call finished. They are also added to the audit table.
+    """
+    audit = LoadAudit(warehouse)
+    runs = _pending_runs(source, warehouse, targets, run_time)
+    attempt = audit.begin_attempt() if runs else 0
+    outcomes = []
+    for time, due in runs:
+        staged = _stage(source, warehouse, [target.view for target in due], time, land, workers)
+        for looks_up_keys in (False, True):
+            loads = (
+                partial(load_snapshot, warehouse, target, staged[target.view], time, attempt, guard)
+                for target in due
+                if bool(target.foreign_keys) == looks_up_keys
+            )
+            outcomes += side_by_side(warehouse.spark, loads, workers)
+    for target in targets:
+        fill_foreign_keys(warehouse, target)
+    audit.catch_up(targets)
+    return outcomes
+
+
+def load_history(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, *targets: Target
+) -> Warehouse:
+    """Bring targets up to date with a folder of snapshots, read in place."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    refresh(SnapshotFolder(spark, source_dir), warehouse, targets=targets, land=False)
+    return warehouse
+
+
+def _pending_runs(
+    source: Source, warehouse: Warehouse, targets: Sequence[Target], run_time: datetime | None
+) -> list[tuple[datetime, list[Target]]]:
+    listings = (partial(source.snapshot_times, target.view) for target in targets)
+    runs = defaultdict(list)
+    for target, times in zip(targets, side_by_side(warehouse.spark, listings)):
+        done = last_load(warehouse.target(target))
+        for time in times:
+            if (done is None or time > done.snapshot_ts) and (run_time is None or time <= run_time):
+                runs[time].append(target)
+    return sorted(runs.items())
+
+
+def _stage(
+    source: Source,
+    warehouse: Warehouse,
+    views: Sequence[View],
+    time: datetime,
+    land: bool,
+    workers: int | None,
+) -> dict[View, DataFrame]:
+    def conformed(view: View) -> DataFrame:
+        snapshot = source.snapshot(view, time)
+        return extract(warehouse, view, snapshot) if land else conform(snapshot, view)
+
+    actions = {view: partial(conformed, view) for view in views}
+    return dict(zip(actions, side_by_side(warehouse.spark, actions.values(), workers)))

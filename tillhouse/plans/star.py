@@ -1,0 +1,169 @@
+"""Jobs that maintain the star schema and the retired hierarchy under classic merge rules.
+
+Each job applies the source's unseen snapshots to its stored target, oldest first, and returns the
+target. Under these rules:
+
+- Rows with over-long text are quarantined. All others take part, repeats and null ids included.
+- A new row's key is the snapshot's largest id plus the row's rank among the new rows.
+- A change to or from null goes unnoticed unless another column changes with it.
+- If two rows would update the same stored row, the snapshot inserts and updates nothing.
+- Dimension rows that a snapshot lacks are closed, unless it holds a null id.
+
+`tillhouse.plans.synced` keeps the same tables without these pitfalls.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse import targets
+from tillhouse.operators.joins import stack
+from tillhouse.plans.audit import LoadAudit
+from tillhouse.plans.refresh import load_history, refresh
+from tillhouse.sources.snapshots import SnapshotFolder
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.specs import Target
+
+
+def load_target(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, target: Target
+) -> DataFrame:
+    """Bring one target up to date and return its rows."""
+    return load_history(spark, source_dir, warehouse_dir, target).read(target)
+
+
+def load_location(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the location dimension: overwrite changes, key new ids and close missing ones."""
+    return load_target(spark, source_dir, warehouse_dir, targets.LOCATION)
+
+
+def load_region(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the region dimension."""
+    return load_target(spark, source_dir, warehouse_dir, targets.REGION)
+
+
+def load_district(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the district dimension."""
+    return load_target(spark, source_dir, warehouse_dir, targets.DISTRICT)
+
+
+def load_channel(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the sales channel dimension."""
+    return load_target(spark, source_dir, warehouse_dir, targets.CHANNEL)
+
+
+def load_area(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Maintain the location-to-area table, matched and keyed on the area alone."""
+    return load_target(spark, source_dir, warehouse_dir, targets.AREA)
+
+
+def load_org_loc(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the location-to-organisation table, matched and keyed on the organisation alone."""
+    return load_target(spark, source_dir, warehouse_dir, targets.ORG_LOC)
+
+
+def load_region_loc(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the location-to-region bridge, matched and keyed on the region alone."""
+    return load_target(spark, source_dir, warehouse_dir, targets.REGION_LOC)
+
+
+def load_district_loc(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the location-to-district bridge, matched and keyed on the district alone."""
+    return load_target(spark, source_dir, warehouse_dir, targets.DISTRICT_LOC)
+
+
+def load_channel_loc(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the location-to-channel bridge, matched and keyed on the channel alone."""
+    return load_target(spark, source_dir, warehouse_dir, targets.CHANNEL_LOC)
+
+
+def load_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Upsert the sales fact, matched on the digits of its two ids run together.
+
+    Corrections overwrite a line's dates, location, type and measures. Its four keys are set once,
+    on insert, and no line is ever deleted.
+    """
+    return load_target(spark, source_dir, warehouse_dir, targets.SALES)
+
+
+def load_legacy_area(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the retired hierarchy's areas, which only a new name updates and reopens."""
+    return load_target(spark, source_dir, warehouse_dir, targets.LEGACY_AREA)
+
+
+def load_legacy_region(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the retired hierarchy's regions, whose names are kept in upper case."""
+    return load_target(spark, source_dir, warehouse_dir, targets.LEGACY_REGION)
+
+
+def load_legacy_district(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the retired hierarchy's districts, which stay in the region they started in."""
+    return load_target(spark, source_dir, warehouse_dir, targets.LEGACY_DISTRICT)
+
+
+def load_legacy_location(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Maintain the retired list of locations, with their stockholding indicator."""
+    return load_target(spark, source_dir, warehouse_dir, targets.LEGACY_LOCATION)
+
+
+def refresh_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Land, stage and load all ten views for every snapshot, and summarise the stored targets.
+
+    Returns one row per target with its size, its closed rows, the spread of its surrogate key and
+    the number of merges that were refused.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    refresh(SnapshotFolder(spark, source_dir), warehouse)
+    refusals = (
+        LoadAudit(warehouse)
+        .read()
+        .groupBy("load_name")
+        .agg(F.count_if("merge_failed").alias("failed_merges"))
+    )
+    summaries = stack(_summary(warehouse.read(target), target) for target in targets.STAR)
+    return summaries.join(refusals, "load_name", "left").fillna(0, ["failed_merges"])
+
+
+def load_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the whole star and return the audit table: what each load did to its target."""
+    warehouse = load_history(spark, source_dir, warehouse_dir, *targets.STAR)
+    return LoadAudit(warehouse).read().drop("attempt")
+
+
+def _summary(rows: DataFrame, target: Target) -> DataFrame:
+    key = target.ranked_keys[0].name
+    return rows.agg(
+        F.lit(target.load_name).alias("load_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.lit(False) if target.is_fact else "rec_close_flg").alias("closed_rows"),
+        F.count_distinct(key).alias("distinct_keys"),
+        F.min(key).alias("min_key"),
+        F.max(key).alias("max_key"),
+    )

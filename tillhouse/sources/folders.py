@@ -1,0 +1,72 @@
+"""The few file operations that Spark's readers and writers do not offer.
+
+They go through the session's Hadoop file system, so they reach whatever storage Spark reaches.
+"""
+
+from __future__ import annotations
+
+import uuid
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on shared storage, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _storage(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._storage.exists(self._location)
+
+    def names(self) -> list[str]:
+        """The visible entries of the folder, sorted."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._storage.listStatus(self._location))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def read_text(self, name: str) -> str:
+        stream = self._storage.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
+        draft = self / f"_{uuid.uuid4().hex}"
+        stream = self._storage.create(draft._location)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_into(self, name)
+
+    def move_into(self, parent: Folder, name: str) -> None:
+        """Rename this entry to `parent/name`. Raises `FileExistsError` if the name is taken."""
+        destination = parent / name
+        self._storage.mkdirs(parent._location)
+        if destination.exists() or not self._storage.rename(self._location, destination._location):
+            raise FileExistsError(destination.path)
+
+    def temporary_child(self) -> Folder:
+        """Make a new folder in this one. The new folder is removed when the application ends."""
+        child = self / f"tillhouse-{uuid.uuid4().hex}"
+        self._storage.mkdirs(child._location)
+        self._storage.deleteOnExit(child._location)
+        return child

@@ -1,0 +1,42 @@
+"""Working space on shared storage, for results that must outlive any one executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.errors import TillhouseError
+from tillhouse.sources.folders import Folder
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """An unused folder under `spark.checkpoint.dir`, which lasts as long as the application."""
+    return _application_folder(spark, _shared_path(spark)) / uuid.uuid4().hex
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table and read them back.
+
+    This cuts the lineage in a way that survives lost executors. It also tells the optimizer the
+    true size of the rows, so that it broadcasts them only if they are small.
+    """
+    path = scratch_folder(rows.sparkSession).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_path(spark: SparkSession) -> str:
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise TillhouseError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+@cache
+def _application_folder(spark: SparkSession, shared_path: str) -> Folder:
+    return Folder(spark, shared_path).temporary_child()
