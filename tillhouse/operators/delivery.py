@@ -45,14 +45,15 @@ class Delivery:
 
 
 def work_rows(conformed: DataFrame, target: Target) -> DataFrame:
-    """Conformed rows in the target's own names and types, still with their `reason`."""
+    """Conformed rows in the target's names and types. Columns beyond the view's pass through."""
     fed = {**{name: name for name in target.view.columns}, **target.derived}
     columns = [
         f"CAST({fed[column.name]} AS {column.dataType.simpleString()}) AS {column.name}"
         for column in target.schema
         if column.name in fed
     ]
-    return conformed.selectExpr(*columns, REASON)
+    extras = [name for name in conformed.columns if name not in target.view.columns]
+    return conformed.selectExpr(*columns, *extras)
 
 
 def prepare_delivery(rows: DataFrame, target: Target) -> Delivery:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import views
-from tillhouse.operators.conform import accepted, conform
+from tillhouse.operators.conform import accepted, cast_by_position, conform
 from tillhouse.operators.joins import stack
 from tillhouse.sources.database import Database
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.specs import REASON, View
+from tillhouse.specs import REASON, View, layout
 
 
 def extract(warehouse: Warehouse, view: View, snapshot: DataFrame) -> DataFrame:
@@ -35,14 +35,15 @@ def extract(warehouse: Warehouse, view: View, snapshot: DataFrame) -> DataFrame:
 
 
 def land_from_database(warehouse: Warehouse, database: Database, view: View) -> DataFrame:
-    """Read a view over parallel connections and land it under the database's own column names.
+    """Read a view over parallel connections and land all of its columns, whatever they are.
 
-    Returns the landed records as text, which suits a first look at a view of unknown layout.
+    Returns the rows of the landed files, in the database's types and with lower-case names.
     """
     rows = database.snapshot(view)
-    landing = warehouse.landing(view.name, [name.lower() for name in rows.columns])
+    schema = layout(**{column.name.lower(): column.dataType for column in rows.schema})
+    landing = warehouse.landing(view.name, schema.names)
     landing.replace(rows)
-    return landing.read()
+    return cast_by_position(landing.read(), schema)
 
 
 def extract_newest(

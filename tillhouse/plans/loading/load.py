@@ -16,7 +16,7 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.operators.delivery import Delivery, keys_only, prepare_delivery, work_rows
 from tillhouse.operators.matching import match_zone
 from tillhouse.operators.merge import AMBIGUOUS, CLOSED, UPDATED, opening_values, revise, unmatched
-from tillhouse.plans.keys import with_foreign_keys, with_mapped_keys, with_ranked_keys
+from tillhouse.plans.loading.keys import with_foreign_keys, with_mapped_keys, with_ranked_keys
 from tillhouse.session import side_by_side
 from tillhouse.sources.tables import Note, Parts, Table
 from tillhouse.sources.warehouse import LOAD_NO, Warehouse

@@ -8,9 +8,9 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.audit import LoadAudit
-from tillhouse.plans.load import Guard, LoadOutcome
-from tillhouse.plans.refresh import refresh
+from tillhouse.plans.loading.audit import LoadAudit
+from tillhouse.plans.loading.load import Guard, LoadOutcome
+from tillhouse.plans.loading.refresh import refresh
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import SNAPSHOT

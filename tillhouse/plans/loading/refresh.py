@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.conform import conform
-from tillhouse.plans.audit import LoadAudit
-from tillhouse.plans.extract import extract
-from tillhouse.plans.keys import fill_foreign_keys
-from tillhouse.plans.load import Guard, LoadOutcome, last_load, load_snapshot
+from tillhouse.plans.loading.audit import LoadAudit
+from tillhouse.plans.loading.extract import extract
+from tillhouse.plans.loading.keys import fill_foreign_keys
+from tillhouse.plans.loading.load import Guard, LoadOutcome, last_load, load_snapshot
 from tillhouse.session import side_by_side
 from tillhouse.sources.snapshots import SnapshotFolder, Source
 from tillhouse.sources.warehouse import Warehouse

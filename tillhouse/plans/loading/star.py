@@ -9,7 +9,7 @@ target. Under these rules:
 - If two rows would update the same stored row, the snapshot inserts and updates nothing.
 - Dimension rows that a snapshot lacks are closed, unless it holds a null id.
 
-`tillhouse.plans.synced` keeps the same tables without these pitfalls.
+`tillhouse.plans.loading.synced` keeps the same tables without these pitfalls.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import targets
 from tillhouse.operators.joins import stack
-from tillhouse.plans.audit import LoadAudit
-from tillhouse.plans.refresh import load_history, refresh
+from tillhouse.plans.loading.audit import LoadAudit
+from tillhouse.plans.loading.refresh import load_history, refresh
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import Target

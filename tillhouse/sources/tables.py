@@ -105,8 +105,13 @@ class Table:
         """
         draft = self._new_folder()
         folder = self._data / draft
-        marked = rows.withColumn("diverted", F.coalesce(condition, F.lit(False)))
-        marked.write.partitionBy("diverted").parquet(folder.path)
+        is_diverted = F.coalesce(condition, F.lit(False))
+        theirs = [name for name in other.schema.names if name not in self.schema.names]
+        rows.select(
+            *self.schema.names,
+            *(F.when(is_diverted, F.col(name)).alias(name) for name in theirs),
+            is_diverted.alias("diverted"),
+        ).write.parquet(folder.path, partitionBy="diverted")
         written = folder.names()
         kept, diverted = {}, {}
         if "diverted=false" in written:

@@ -37,6 +37,10 @@ class View:
     def columns(self) -> list[str]:
         return self.layout.fieldNames()
 
+    @property
+    def attributes(self) -> list[str]:
+        return [name for name in self.columns if name not in self.key]
+
     @property
     def text_limits(self) -> dict[str, int]:
         return {

@@ -1,10 +1,19 @@
 """The source views of the retail warehouse, with the types they are staged in."""
 
-from pyspark.sql.types import BooleanType, DoubleType, LongType, TimestampNTZType, VarcharType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    TimestampNTZType,
+    VarcharType,
+)
 
 from tillhouse.specs import View, layout
 
 ID = LongType()
+TEXT = StringType()
 NAME = VarcharType(40)
 FLAG = BooleanType()
 TIME = TimestampNTZType()
@@ -94,8 +103,21 @@ LEGACY_LOCATION = View(
     stacked_in=LEGACY_TABLE,
 )
 
-# CSV records left by an earlier export: file_name, line_no, view_name and line_text.
+# The CSV files left by an earlier export, as one row per record. Record 1 is the header.
 LANDED_RECORDS = "raw_stage"
+LANDED_LAYOUT = layout(file_name=TEXT, line_no=LongType(), view_name=TEXT, line_text=TEXT)
+
+# Snapshot rows in the source's own names and types, which a stream must know before it starts.
+SALES_HISTORY = layout(**{**SALES.types, "sales_quantity": MEASURE}, snapshot_ts=TIME)
+LOCATION_HISTORY = layout(
+    loc_id=ID,
+    loc_name=TEXT,
+    loc_desc=TEXT,
+    loc_is_active_flg=IntegerType(),
+    loc_start_date=TIME,
+    loc_is_open=IntegerType(),
+    snapshot_ts=TIME,
+)
 
 
 def parent_id(bridge: View) -> str:
