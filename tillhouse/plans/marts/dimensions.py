@@ -77,8 +77,9 @@ def flatten_location_hierarchy(
     bridges, lookups = views.BRIDGES, list(views.PARENT_LOOKUPS.values())
     histories = SnapshotFolder(spark, source_dir).histories([views.LOCATION, *bridges, *lookups])
     listed = histories[views.LOCATION].withColumn("is_listed", F.lit(True))
+    links = [histories[bridge].where(F.isnotnull(views.parent_id(bridge))) for bridge in bridges]
     flat = (
-        stack([listed, *(histories[bridge] for bridge in bridges)])
+        stack([listed, *links])
         .where(F.isnotnull("loc_id"))
         .groupBy(SNAPSHOT, "loc_id")
         .agg(

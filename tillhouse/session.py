@@ -26,7 +26,9 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Without `master`, spark-submit decides."""
+    """Start a session, or return the running one as it is. Without `master`, spark-submit decides."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -20,6 +20,8 @@ from tillhouse.specs import layout
 DIALECT = {
     "header": True,
     "escape": '"',
+    # The default for this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -15,6 +14,7 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.operators.calendar import Calendar
 from tillhouse.session import side_by_side
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.statements import run_statement
 from tillhouse.specs import SNAPSHOT, View
 
 
@@ -69,8 +69,6 @@ class SnapshotFolder:
 
     def query(self, statement: str) -> DataFrame:
         """Run Spark SQL against the folder's tables, which become temporary views by name."""
-        words = set(re.findall(r"\w+", statement.lower()))
-        stored = (name for name in self._folder.names() if name.endswith(".parquet"))
-        for name in words.intersection(name.removesuffix(".parquet") for name in stored):
-            self.table(name).createOrReplaceTempView(name)
-        return self.spark.sql(statement)
+        files = [name for name in self._folder.names() if name.endswith(".parquet")]
+        names = [name.removesuffix(".parquet") for name in files]
+        return run_statement(self.spark, statement, names, self.table)

@@ -75,6 +75,11 @@ class Table:
         """Make `rows` the whole content. They may be computed from the table itself."""
         self.publish(self.write(rows), note)
 
+    def recreate(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Like `replace`, but the table takes on the columns of `rows` and this partitioning."""
+        self.schema, self.partition_by = rows.schema, partition_by
+        self.replace(rows)
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. They displace a part with the same label, so a labelled retry adds nothing."""
         self.swap((), self.write(rows, label))

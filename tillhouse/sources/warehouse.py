@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.statements import run_statement
 from tillhouse.sources.tables import Table
 from tillhouse.specs import Target
 
@@ -52,10 +53,17 @@ class Warehouse:
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace a table from `rows`, and return what is now stored."""
         table = self.table(name, rows.schema, partition_by)
-        # Rebalancing gives small partitions one file each and still splits a dominant one.
-        table.replace(rows.hint("rebalance", partition_by) if partition_by else rows)
+        if partition_by:
+            # Rebalancing gives small partitions one file each and still splits a dominant one.
+            rows = rows.hint("rebalance", partition_by)
+        table.recreate(rows, partition_by)
         return table.read()
 
+    def query(self, statement: str) -> DataFrame:
+        """Run Spark SQL against the stored tables. `star/location` is called `star_location`."""
+        names = {name.replace("/", "_"): name for name in self.table_names()}
+        return run_statement(self.spark, statement, names, lambda name: self.table(names[name]).read())
+
     def table_names(self) -> list[str]:
         names = (
             f"{area}/{name}" for area in self.root.names() for name in (self.root / area).names()
