@@ -164,7 +164,8 @@ def _merge(target, rows, load, now, compared, copied, flags) -> dict:
     for key, name in load.keys.items():
         base = max([0, *(row[name] for row in rows if row[name] is not None)])
         ids = [row[name] for row in inserts]
-        ids = sorted(set(ids) if key == "txn_line_item_key" else ids, key=lambda v: (v is None, v or 0))
+        ids = list(set(ids)) if key == "txn_line_item_key" else ids
+        ids.sort(key=lambda value: (value is None, value or 0))
         ranks = {value: rank for rank, value in reversed(list(enumerate(ids, start=1)))}
         for row in inserts:
             row[key] = base + ranks[row[name]]

@@ -9,7 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-ID, TEXT, FLAG, TIME, MEASURE = pa.int64(), pa.string(), pa.int32(), pa.timestamp("us"), pa.float64()
+ID, TEXT, FLAG, MEASURE = pa.int64(), pa.string(), pa.int32(), pa.float64()
+TIME = pa.timestamp("us")
 
 COLUMNS = {
     "v_sales_txn_day": {
@@ -43,7 +44,7 @@ RUNS = [datetime(2025, 3, 2, 2, 30) + timedelta(weeks=week) for week in range(4)
 AWKWARD_TEXT = [
     *("", " ", " padded ", "Padded", "PADDED", "a,b", 'say "hi"', '"', '""', "back\\slash", "\\N"),
     *("two\nlines", "carriage\rreturn", "both\r\nends\r\n", "\ttab", "#hash", "null", "\x00"),
-    *("Straße", "STRASSE", "東京", "🛒" * 40, "￮", "﻿mark", "x" * 40),
+    *("Straße", "STRASSE", "東京", "🛒" * 40, "\uffee", "\ufeffmark", "x" * 40),
 ]
 OVERLONG_TEXT = ["y" * 41, "z" * 40 + " "]
 
@@ -94,25 +95,22 @@ def dirty_tables(seed: int) -> dict[str, list[tuple]]:
         *(times, times, [*locations[:5], 99, None], ["SALE", "sale", "SALE ", "REFUND", "", None]),
         *(amounts, quantities, amounts, amounts),
     )
+    areas = evolve(ids([1, 2]), few, names)
+    regions = evolve(ids([1, 2, 4, 5]), few, few, names)
+    districts = evolve(ids(parents), few, few, few, names)
+    sites = evolve(ids([*locations[3:], 50]), names, ["Y", "N", "MAYBE", None])
     legacy = [
-        *(("V_AREA", c, a, *[None] * 3, n, None, t) for a, c, n, t in evolve(ids([1, 2]), few, names)),
-        *(
-            ("V_REGION", c, a, r, None, None, n, None, t)
-            for r, c, a, n, t in evolve(ids([1, 2, 4, 5]), few, few, names)
-        ),
-        *(
-            ("V_DISTRICT", c, a, r, d, None, n, None, t)
-            for d, c, a, r, n, t in evolve(ids(parents), few, few, few, names)
-        ),
-        *(
-            ("V_LOCATION", *[None] * 4, *row)
-            for row in evolve(ids([*locations[3:], 50]), names, ["Y", "N", "MAYBE", None])
-        ),
+        (view, *above, unit, *[None] * (4 - len(above)), name, None, run)
+        for view, units in (("V_AREA", areas), ("V_REGION", regions), ("V_DISTRICT", districts))
+        for unit, *above, name, run in units
     ]
+    legacy += [("V_LOCATION", None, None, None, None, *row) for row in sites]
     return {
         "v_sales_txn_day": [(*row[2:4], *row[:2], *row[4:]) for row in sales],
         "v_location_tr": evolve(ids(locations), names, names, flags, times, flags),
-        **{f"v_{name}_tr": evolve(ids(parents), names) for name in ("region", "district", "channel")},
+        "v_region_tr": evolve(ids(parents), names),
+        "v_district_tr": evolve(ids(parents), names),
+        "v_channel_tr": evolve(ids(parents), names),
         "v_area_tr": evolve(ids(locations), [*range(30), None], names, flags),
         "v_org_loc": evolve(ids(list(range(150))), [1, 1, 1, 2], ["Main", None], [1, None]),
         "v_region_loc": evolve(ids(locations), [*parents, None]),

@@ -32,5 +32,6 @@ def test_refresh_reports_a_refused_merge_and_can_be_queried(tmp_path, warehouse,
 
 def test_stream_catches_up_with_its_inbox(tmp_path, warehouse):
     inbox = write_source(tmp_path / "inbox", v_sales_txn_day=[sale(1, 1), sale(1, 2)])
-    assert main(["stream", "hourly_sales", "--inbox", inbox, "--warehouse", warehouse.root.path]) == 0
+    folders = ["--inbox", inbox, "--warehouse", warehouse.root.path]
+    assert main(["stream", "hourly_sales", *folders]) == 0
     assert warehouse.table("streams/hourly_sales").read().first().line_count == 2

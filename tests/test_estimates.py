@@ -42,7 +42,8 @@ def test_full_sketches_stay_close_and_ignore_repeats(spark, tmp_path, many_sales
     twice = write_source(tmp_path / "twice", v_sales_txn_day=many_sales[::-1] * 2)
 
     counts = plans.approx_distinct_sales_counts(spark, once).drop("row_count")
-    assert sorted({row.approx_txns for row in counts.collect()}) == approx([40_000, 60_000], rel=0.03)
+    estimates = sorted({row.approx_txns for row in counts.collect()})
+    assert estimates == approx([40_000, 60_000], rel=0.03)
     assert_rows(plans.approx_distinct_sales_counts(spark, twice).drop("row_count"), counts)
 
     (overlap,) = plans.approx_snapshot_overlap(spark, once).collect()
@@ -80,8 +81,8 @@ def test_basket_quantiles(spark, source_dir):
 
 def test_hot_keys(spark, source_dir):
     examined = [(SALES, name) for name in ("txn_id", "item_id", "loc_id")]
-    examined += [("v_area_tr", "area_id")]
-    examined += [(f"v_{name}_loc", f"{name}_id") for name in ("org", "region", "district", "channel")]
+    examined += [("v_area_tr", "area_id"), ("v_org_loc", "org_id")]
+    examined += [(f"v_{name}_loc", f"{name}_id") for name in ("region", "district", "channel")]
     found = by_hand.grouped(plans.approx_hot_keys(spark, source_dir).collect(), lambda row: row[:2])
     assert set(found) <= set(examined)
     for table, column in examined:

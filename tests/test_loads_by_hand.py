@@ -74,6 +74,39 @@ def test_reissued_location_keys(spark, source_dir):
     assert_rows(plans.reissued_location_keys(spark, source_dir), expected)
 
 
+def test_stale_sales_keys(spark, dirty_source):
+    locations, _ = by_hand.classic_load(dirty_source, "load_location")
+    members = {(row["loc_id"], row["loc_key"]) for row in locations if row["loc_id"] is not None}
+    sales, _ = by_hand.classic_load(dirty_source, "load_sales")
+    expected = [
+        (
+            loc_id,
+            len(lines),
+            len({line["loc_key"] for line in lines}),
+            sum((loc_id, line["loc_key"]) not in members for line in lines),
+            sum(line["day_key"] != line["txn_dt"] for line in lines),
+        )
+        for loc_id, lines in by_hand.grouped(sales, lambda row: row["loc_id"]).items()
+    ]
+    assert_rows(plans.stale_sales_keys(spark, dirty_source), expected)
+
+
+def test_location_load_differences(spark, source_dir):
+    sides = [
+        by_hand.classic_load(source_dir, "load_location")[0],
+        by_hand.synced_dimension(source_dir, "v_location_tr", ("loc_id",), "loc_key"),
+    ]
+    classic, synced = (by_hand.grouped(rows, lambda row: row["loc_id"]) for rows in sides)
+    expected = []
+    for loc_id in (classic.keys() | synced.keys()) - {None}:
+        one, other = classic.get(loc_id, []), synced.get(loc_id, [])
+        attributes = {tuple(row[name] for name in targets.LOCATION.tracked) for row in one + other}
+        differences = len(attributes) > 1, len({row["rec_close_flg"] for row in one + other}) > 1
+        if len(one) != len(other) or any(differences):
+            expected.append((loc_id, len(one), len(other), *differences))
+    assert_rows(plans.location_load_differences(spark, source_dir), expected)
+
+
 def test_reconcile_sales_fact(spark, source_dir):
     def location_day(row):
         return row["loc_id"], row["business_dt"] and row["business_dt"].date()

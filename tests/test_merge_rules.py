@@ -197,7 +197,9 @@ def test_day_key_after_a_corrected_date(load, target, day):
     assert_rows(rows.select("txn_dt", "day_key"), [(datetime(2025, 3, 5), datetime(2025, 3, day))])
 
 
-@pytest.mark.parametrize("target", [targets.SALES, targets.SYNCED_SALES], ids=["classic", "corrected"])
+@pytest.mark.parametrize(
+    "target", [targets.SALES, targets.SYNCED_SALES], ids=["classic", "corrected"]
+)
 def test_lines_that_aged_out_are_not_rewritten(load, warehouse, target):
     old, recent = sale(10_000_001, 1), sale(20_000_001, 1)
     rows, outcome = load(target, [old], [recent], [sale(20_000_001, 1, sales_amount=1.0)])

@@ -65,22 +65,24 @@ def test_ambiguous_matches_equal_a_pairwise_count(spark):
 
     stored, source = some_rows(), some_rows()
     counted = [
-        (*row, sum(row[0] is not None and row[0] == other[0] and differ(row, other) for other in source))
+        (*row, sum(row[0] == other[0] and differ(row, other) for other in source))
         for row in stored
+        if row[0] is not None
     ]
-    schema = "key bigint, a int, b int, c int"
-    found = ambiguous_matches(frame(spark, stored, schema), frame(spark, source, schema), ["key"], "abc")
+    sides = [frame(spark, rows, "key bigint, a int, b int, c int") for rows in (stored, source)]
+    found = ambiguous_matches(*sides, keys=["key"], compared=["a", "b", "c"])
     assert_rows(found, (row for row in counted if row[-1] > 1))
 
 
 def test_short_offer_lists_decide_like_all_rows_of_a_crowded_key(spark):
     dice = random.Random(3)
+    outliers = [(4, "m", True), (6, None, None), (5, "z", False), (None, "a", None)]
     by_key = {
         key: [
             (dice.choice([None, 5]), dice.choice([None, "m"]), dice.choice([None, True]))
             for _ in range(2 * CROWD)
         ]
-        + dice.choices([(4, "m", True), (6, None, None), (5, "z", False), (None, "a", None)], k=key % 4)
+        + dice.choices(outliers, k=key % 4)
         for key in range(40)
     }
     by_key[40] = [(None, None, None)] * 2 * CROWD
@@ -121,17 +123,21 @@ def test_frequent_pairs_with_bulk_orders(spark, min_baskets):
 
 def test_giant_basket_is_not_expanded_into_its_pairs(spark):
     # All pairs of this basket would be 20 billion rows.
-    giant = spark.range(200_000).select(F.lit(-1).cast("long").alias("basket"), F.col("id").alias("item"))
+    giant = spark.range(200_000).selectExpr("-1L AS basket", "id AS item")
     small = spark.range(400_000).selectExpr("id DIV 2 AS basket", "id % 200000 AS item")
     pairs = frequent_pairs(materialize(giant.union(small)), min_baskets=3)
-    assert_rows(pairs.groupBy(F.col("item_b") - F.col("item_a"), "baskets").count(), [(1, 3, 100_000)])
+    kinds = pairs.groupBy(F.col("item_b") - F.col("item_a"), "baskets").count()
+    assert_rows(kinds, [(1, 3, 100_000)])
 
 
 def test_frequent_sets_equal_counting_every_subset(spark):
     dice = random.Random(6)
     baskets = [sorted(dice.sample(range(-2, 12), dice.randint(1, 9))) for _ in range(60)]
     counts = Counter(
-        subset for basket in baskets for size in range(1, 10) for subset in combinations(basket, size)
+        subset
+        for basket in baskets
+        for size in range(1, 10)
+        for subset in combinations(basket, size)
     )
     found = frequent_sets(members(spark, baskets), min_baskets=4).collect()
     assert sorted((tuple(items), count) for items, count in found) == sorted(

@@ -45,7 +45,8 @@ def test_readers_never_see_a_stopped_load(regions, warehouse):
     with pytest.raises(DrillStop):
         refresh(regions, warehouse, targets=[targets.REGION], guard=stop_during_load(2))
     assert warehouse.read(targets.REGION).count() == 2
-    assert warehouse.target(targets.REGION).unused_folders()
+    table = warehouse.target(targets.REGION)
+    assert list(Path(table.path).glob(f"data/write=v{table.version + 1}-*/*.parquet"))
 
     refresh(regions, warehouse, targets=[targets.REGION])
     audit = LoadAudit(warehouse).read().select("snapshot_ts", "attempt", "target_rows")

@@ -73,7 +73,8 @@ def test_redelivered_line_counts_once_and_a_moved_one_twice(warehouse, deliver):
     moved = sale(1, 2, RUNS[1], loc_id=None)
     files = [sale(1, 1)], [sale(1, 1, RUNS[1]), sale(1, 2), moved], [moved]
     hour = datetime(2025, 3, 1, 10)
-    assert_rows(deliver(HourlySales(warehouse), SALES, *files), [(1, hour, 2, 1), (None, hour, 1, 1)])
+    counts = deliver(HourlySales(warehouse), SALES, *files)
+    assert_rows(counts, [(1, hour, 2, 1), (None, hour, 1, 1)])
 
 
 def test_correction_moves_a_line_and_empties_its_old_group(warehouse, deliver):

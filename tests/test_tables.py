@@ -86,9 +86,13 @@ def test_one_partition_is_read_and_replaced_alone(spark, warehouse):
 def test_unused_folders_are_listed_but_never_removed(spark, warehouse):
     table = warehouse.table("area/numbers", spark.range(0).schema)
     table.replace(spark.range(1))
-    table.replace(spark.range(2))
     table.write(spark.range(3))
+    assert table.unused_folders() == []
+
+    table.replace(spark.range(2))
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
+    (abandoned,) = table.unused_folders(keep_versions=2)
+    assert spark.read.parquet(abandoned).count() == 3
 
 
 def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):

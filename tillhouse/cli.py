@@ -49,7 +49,8 @@ def _refresh(options: Namespace) -> int:
     spark = build_session()
     if options.database:
         settings = json.loads(Path(options.database).read_text(encoding="utf-8"))
-        source = Database(spark, settings.pop("url"), settings, options.connections, options.run_time)
+        url = settings.pop("url")
+        source = Database(spark, url, settings, options.connections, options.run_time)
     else:
         source = SnapshotFolder(spark, options.source)
     warehouse = Warehouse(spark, options.warehouse)
@@ -95,7 +96,7 @@ def _unused(options: Namespace) -> None:
     """List the folders that no table needs any more. Nothing is removed."""
     warehouse = Warehouse(build_session(), options.warehouse)
     for name in warehouse.table_names():
-        for folder in warehouse.table(name).unused_folders():
+        for folder in warehouse.table(name).unused_folders(options.keep_versions):
             print(folder)
 
 
@@ -146,5 +147,7 @@ def _parser() -> ArgumentParser:
     querying.add_argument("--warehouse", required=True)
     querying.add_argument("--output", help=output_help)
 
-    command("unused", _unused).add_argument("--warehouse", required=True)
+    listing = command("unused", _unused)
+    listing.add_argument("--warehouse", required=True)
+    listing.add_argument("--keep-versions", type=int, default=1, help="newest versions to spare")
     return parser

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import constant
 from tillhouse.specs import SNAPSHOT
 
 
@@ -43,7 +44,7 @@ class Calendar:
 
 
 def _time_array(times: Sequence[datetime]) -> Column:
-    return F.lit([time.isoformat(" ") for time in times]).cast("array<timestamp_ntz>")
+    return constant([time.isoformat() for time in times], "array<timestamp_ntz>")
 
 
 def _translate(time: str | Column, keys: Sequence[datetime], values: Sequence[datetime]) -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import constant
 from tillhouse.sources.scratch import materialize
 
 Centre = tuple[float, ...]
@@ -45,11 +46,11 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column
 
 
 def _squared_distances(features: Sequence[str], centres: Sequence[Centre]) -> Column:
-    def distance(centre: Centre) -> Column:
-        gaps = [F.col(name) - value for name, value in zip(features, centre)]
+    def distance(centre: Column) -> Column:
+        gaps = [F.col(name) - centre[position] for position, name in enumerate(features)]
         return sum(gap * gap for gap in gaps)
 
-    return F.array(*map(distance, centres)).cast("array<double>")
+    return F.transform(constant(centres, "array<array<double>>"), distance)
 
 
 def _with_seeds(
@@ -73,13 +74,15 @@ def _lloyd_pass(
 ) -> tuple[list[Centre], float]:
     """The means of the clusters in use, and the share of rows that `before` assigned otherwise."""
     weight = F.col("weight")
+    has_moved = F.col("cluster") != nearest_centre(features, before)
+    weighted = {name: (F.col(name) * weight).cast("decimal(38, 20)") for name in features}
     clusters = (
         points.withColumn("cluster", nearest_centre(features, centres))
         .groupBy("cluster")
         .agg(
             F.sum(weight).alias("weight"),
-            F.sum(F.when(F.col("cluster") != nearest_centre(features, before), weight)).alias("moved"),
-            *(F.sum((F.col(name) * weight).cast("decimal(38, 20)")).alias(name) for name in features),
+            F.sum(F.when(has_moved, weight)).alias("moved"),
+            *(F.sum(value).alias(name) for name, value in weighted.items()),
         )
         .collect()
     )

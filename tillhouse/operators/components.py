@@ -41,7 +41,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Keep each node's edge to its smallest neighbour, and link its other lower neighbours there."""
+    """Keep each node's edge to its smallest neighbour, and link its other neighbours there."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     moves = F.col("low") != F.col("lowest")
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,6 +24,26 @@ CONFLICT = "rows with the same id differ"
 _ROWS = "_rows"
 
 
+class Census(NamedTuple):
+    """What one pass over a snapshot finds out.
+
+    Attributes:
+        source_rows: The size of the snapshot, repeats and rows set aside included.
+        rejected_rows: How many rows are set aside.
+        most_rows_per_key: The largest number of accepted rows that share a match key.
+        null_id_rows: How many rows have a null id.
+        accepted_null_id_rows: How many of those take part in the merge.
+        largest_ids: The largest accepted value of each id that a key is ranked by, at least 0.
+    """
+
+    source_rows: int
+    rejected_rows: int
+    most_rows_per_key: int
+    null_id_rows: int
+    accepted_null_id_rows: int
+    largest_ids: Mapping[str, int]
+
+
 @dataclass(frozen=True)
 class Delivery:
     """What one snapshot brings to a merge.
@@ -32,16 +53,13 @@ class Delivery:
         offers: One row per match key in the snapshot, with the values that may update it.
         set_aside: The rows that take no part, with their `reason`.
         closable: Which stored rows are closed if `offers` lacks their key.
-        source_rows: The size of the snapshot, repeats and rows set aside included.
-        largest_ids: The largest accepted value of each id that a key is ranked by, at least 0.
     """
 
     rows: DataFrame
     offers: DataFrame
     set_aside: DataFrame
     closable: Column
-    source_rows: int
-    largest_ids: Mapping[str, int]
+    census: Census
 
 
 def work_rows(conformed: DataFrame, target: Target) -> DataFrame:
@@ -69,29 +87,29 @@ def keys_only(rows: DataFrame, target: Target) -> DataFrame:
 
 def _as_delivered(rows: DataFrame, target: Target) -> Delivery:
     keys = match_columns(target)
-    counted = with_match_key(rows, target).groupBy(*keys, REASON).agg(
-        F.count("*").alias(_ROWS),
-        *(F.max(name).alias(name) for name in _ranked_ids(target) if name not in keys),
+    other_ids = [F.max(name).alias(name) for name in _ranked_ids(target) if name not in keys]
+    figures = (
+        with_match_key(rows, target)
+        .groupBy(*keys, REASON)
+        .agg(F.count("*").alias(_ROWS), *other_ids)
+        .agg(*_census_figures(target))
     )
-    facts = counted.agg(*_facts(target)).first().asDict()
-    _enforce_rules(facts, target)
+    census = _checked_census(figures.first().asDict(), target)
 
     # Closing follows `id NOT IN (snapshot)`: always true for an empty snapshot, and never true
     # once it holds a null. A snapshot that was rejected in full says nothing about who has left.
-    if not facts["source_rows"]:
+    if not census.source_rows:
         closable = F.lit(True)
-    elif facts["accepted_null_id"] or not facts["most_rows_per_key"]:
+    elif census.accepted_null_id_rows or census.rejected_rows == census.source_rows:
         closable = F.lit(False)
     else:
         closable = none_null(*target.match_on)
-    source = accepted(rows)
     return Delivery(
-        rows=source,
-        offers=collect_offers(source, target, facts["most_rows_per_key"] or 0),
+        rows=accepted(rows),
+        offers=collect_offers(accepted(rows), target, census.most_rows_per_key),
         set_aside=rejected(rows),
         closable=closable,
-        source_rows=facts["source_rows"],
-        largest_ids={name: facts[name] for name in _ranked_ids(target)},
+        census=census,
     )
 
 
@@ -115,10 +133,9 @@ def _screened(rows: DataFrame, target: Target) -> Delivery:
         )
         .select(*keys, "_lowest.*", "_conflict", _ROWS)
         .withColumn(REASON, verdict)
-        .observe(observed, *_facts(target))
+        .observe(observed, *_census_figures(target))
     )
-    facts = observed.get
-    _enforce_rules(facts, target)
+    census = _checked_census(observed.get, target)
 
     offers = F.when(F.isnull(REASON), F.array(F.struct(*target.updated)))
     withheld = rejected(verdicts).select(*keys, REASON)
@@ -128,32 +145,34 @@ def _screened(rows: DataFrame, target: Target) -> Delivery:
         offers=verdicts.select(*keys, offers.otherwise(_no_offers(target)).alias(OFFERS)),
         set_aside=set_aside.select(rows.columns),
         closable=F.lit(True),
-        source_rows=facts["source_rows"],
-        largest_ids={name: facts[name] for name in _ranked_ids(target)},
+        census=census,
     )
 
 
-def _facts(target: Target) -> list[Column]:
-    """Aggregates that describe a snapshot, over its rows counted per match key."""
-    is_accepted = F.isnull(REASON)
-    has_ids = none_null(*match_columns(target))
-    return [
-        F.coalesce(F.sum(_ROWS), F.lit(0)).alias("source_rows"),
-        F.max(F.when(is_accepted & has_ids, F.col(_ROWS))).alias("most_rows_per_key"),
-        F.bool_or(~has_ids).alias("any_null_id"),
-        F.bool_or(is_accepted & ~has_ids).alias("accepted_null_id"),
-        *(
-            F.greatest(F.max(F.when(is_accepted, F.col(name))), F.lit(0)).alias(name)
-            for name in _ranked_ids(target)
-        ),
-    ]
-
-
-def _enforce_rules(facts: Mapping[str, object], target: Target) -> None:
-    if target.rules.reject_empty and not facts["source_rows"]:
+def _census_figures(target: Target) -> list[Column]:
+    """The aggregates behind a `Census`, over a snapshot's rows counted per match key."""
+    is_accepted, has_ids = F.isnull(REASON), none_null(*match_columns(target))
+    rows = F.col(_ROWS)
+    figures = {
+        "source_rows": F.sum(rows),
+        "rejected_rows": F.sum(F.when(~is_accepted, rows)),
+        "most_rows_per_key": F.max(F.when(is_accepted & has_ids, rows)),
+        "null_id_rows": F.sum(F.when(~has_ids, rows)),
+        "accepted_null_id_rows": F.sum(F.when(is_accepted & ~has_ids, rows)),
+        **{name: F.max(F.when(is_accepted, F.col(name))) for name in _ranked_ids(target)},
+    }
+    return [figure.alias(name) for name, figure in figures.items()]
+
+
+def _checked_census(figures: Mapping[str, int | None], target: Target) -> Census:
+    counts = {name: max(figure or 0, 0) for name, figure in figures.items()}
+    largest_ids = {name: counts.pop(name) for name in _ranked_ids(target)}
+    census = Census(**counts, largest_ids=largest_ids)
+    if target.rules.reject_empty and not census.source_rows:
         raise RefusedSnapshotError(f"{target.view.name} is empty")
-    if target.rules.reject_null_ids and facts["any_null_id"]:
-        raise RefusedSnapshotError(f"{target.view.name} holds a null id")
+    if target.rules.reject_null_ids and census.null_id_rows:
+        raise RefusedSnapshotError(f"{target.view.name} has {census.null_id_rows} null ids")
+    return census
 
 
 def _ranked_ids(target: Target) -> list[str]:

@@ -72,22 +72,19 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     items = materialize(frequent_items(members, min_baskets))
     steps = materialize(_rarer_to_commoner(frequent_pairs(members, min_baskets), items))
+    addable = materialize(lookup(members, steps.select("item").distinct(), "item", "left_semi"))
     levels = [items.select(F.array("item").alias("items"), "baskets")]
     held = members.select("basket", F.array("item").alias("items"), F.col("item").alias("last"))
-    while not held.isEmpty():
-        grown = (
+    while not levels[-1].isEmpty():
+        added = F.col("item")
+        grown = materialize(
             held.join(steps, "last")
-            .join(members, ["basket", "item"], "left_semi")
-            .select(
-                "basket",
-                F.array_append("items", F.col("item")).alias("items"),
-                F.col("item").alias("last"),
-            )
+            .join(addable, ["basket", "item"], "left_semi")
+            .select("basket", F.array_append("items", added).alias("items"), added.alias("last"))
         )
-        grown = materialize(grown)
         counted = grown.groupBy("items").agg(F.count("*").alias("baskets"))
-        levels.append(counted.where(F.col("baskets") >= min_baskets))
-        held = lookup(grown, levels[-1], "items", "left_semi")
+        levels.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+        held = grown.join(levels[-1], "items", "left_semi")
     return stack(levels).withColumn("items", F.sort_array("items"))
 
 
@@ -99,7 +96,7 @@ def with_item_baskets(pairs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:
-    """Count co-occurrences in cells of at most two blocks of a basket, never in a whole large one."""
+    """Count co-occurrences in cells of at most two blocks, so no task gets a whole bulk order."""
     blocks = F.coalesce(F.ceil(F.col("size") / BLOCK_ITEMS), F.lit(1))
     cells = (
         members.select(

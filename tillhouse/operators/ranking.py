@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import constant
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.specs import RankedKey
@@ -79,7 +80,7 @@ def _weight_of_earlier_ranges(ranged: DataFrame, series_count: int) -> Column:
     for series, number, weight in totals:
         weights[series][number] = weight
     starts = [list(accumulate(row, initial=0)) for row in weights]
-    return F.get(F.get(F.from_json(F.lit(str(starts)), "array<array<bigint>>"), _SERIES), _RANGE)
+    return F.get(F.get(constant(starts, "array<array<bigint>>"), _SERIES), _RANGE)
 
 
 def _renamed(name: str, alias: str) -> Column:

@@ -12,23 +12,16 @@ from tillhouse.operators.joins import lookup
 from tillhouse.specs import SNAPSHOT
 
 
-def current_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each key without nulls, the distinct rows of the newest snapshot that holds it."""
-    values = [name for name in history.columns if name != SNAPSHOT]
-    versions = history.where(none_null(*key)).groupBy(*values).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
-    return newest_versions(versions, key).drop(SNAPSHOT)
+def newest_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key without nulls, its rows in the newest snapshot that holds it.
 
+    A window would need all rows of a key in one task. An aggregate and a join do not, and they let
+    later filters on the rows reach the scan.
+    """
+    newest = history.groupBy(*key).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
+    return lookup(history.where(none_null(*key)), newest, [*key, SNAPSHOT], "left_semi")
 
-def newest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows that have their key's largest `snapshot_ts`.
 
-    A window would need all rows of a key in one task. This joins them instead to the few keys that
-    have rows from more than one snapshot.
-    """
-    corrected = (
-        versions.groupBy(*key)
-        .agg(F.min(SNAPSHOT).alias("_oldest"), F.max(SNAPSHOT).alias("_newest"))
-        .where(F.col("_oldest") < F.col("_newest"))
-    )
-    is_newest = F.col(SNAPSHOT) == F.coalesce("_newest", SNAPSHOT)
-    return lookup(versions, corrected, key).where(is_newest).select(versions.columns)
+def current_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `newest_rows` without repeats, and without their `snapshot_ts`."""
+    return newest_rows(history, key).drop(SNAPSHOT).distinct()

@@ -13,8 +13,10 @@ from tillhouse.plans.checks.estimates import (
 from tillhouse.plans.checks.merges import (
     ambiguous_bridge_matches,
     ambiguous_sales_matches,
+    location_load_differences,
     reissued_location_keys,
     sales_key_collisions,
+    stale_sales_keys,
 )
 from tillhouse.plans.checks.sales import (
     daily_sales_restatements,
@@ -83,6 +85,7 @@ from tillhouse.plans.loading.synced import (
 from tillhouse.plans.loading.work_table import append_sales_work_table
 from tillhouse.plans.marts.baskets import frequent_item_sets, item_pair_affinity
 from tillhouse.plans.marts.dimensions import (
+    build_day_dimension,
     build_item_dimension,
     district_lineage_groups,
     flatten_location_hierarchy,
@@ -112,6 +115,7 @@ __all__ = [
     "approx_snapshot_overlap",
     "audit_landed_files",
     "backfill_sales_from_files",
+    "build_day_dimension",
     "build_item_dimension",
     "channel_org_sales_cube",
     "daily_location_sales",
@@ -155,6 +159,7 @@ __all__ = [
     "load_sales",
     "location_attribute_changes",
     "location_history",
+    "location_load_differences",
     "missing_trading_days",
     "orphan_references",
     "preview_sales",
@@ -174,6 +179,7 @@ __all__ = [
     "soft_close_sales",
     "stage_location_files",
     "stage_sales_files",
+    "stale_sales_keys",
     "sync_described_bridges",
     "sync_link_bridges",
     "sync_location",

@@ -45,7 +45,8 @@ def approx_distinct_sales_counts(spark: SparkSession, source_dir: str) -> DataFr
             *(F.theta_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted.items()),
         )
     )
-    levels = days.groupingSets([(SNAPSHOT, "business_date"), (SNAPSHOT,)], SNAPSHOT, "business_date")
+    day = (SNAPSHOT, "business_date")
+    levels = days.groupingSets([day, (SNAPSHOT,)], *day)
     return levels.agg(
         F.when(F.grouping("business_date") == 0, "day").otherwise("snapshot").alias("grain"),
         F.sum("row_count").alias("row_count"),
@@ -57,7 +58,7 @@ def approx_distinct_sales_counts(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per location, its number of baskets and estimates of their median, 90th and 99th percentile."""
+    """Per location, its number of baskets and their estimated median and upper percentiles."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     baskets = (
         current_lines(SnapshotFolder(spark, source_dir))

@@ -14,8 +14,9 @@ from tillhouse.operators.ambiguity import ambiguous_matches
 from tillhouse.operators.calendar import Calendar
 from tillhouse.operators.conform import accepted, conform_history
 from tillhouse.operators.delivery import work_rows
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.matching import MATCH_KEY, concatenated, with_match_key
+from tillhouse.plans.loading.refresh import load_history
 from tillhouse.plans.loading.star import load_location
 from tillhouse.session import side_by_side
 from tillhouse.sources.snapshots import SnapshotFolder
@@ -87,6 +88,66 @@ def reissued_location_keys(
     )
 
 
+def stale_sales_keys(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load locations and sales, and count per location the fact rows whose keys mislead.
+
+    The fact ranks its own `loc_key` instead of looking it up, so that key rarely leads to the
+    line's location. Its `day_key` stays behind when the date is corrected. Reports that join on
+    these keys are wrong for the lines counted here.
+    """
+    warehouse = load_history(spark, source_dir, warehouse_dir, targets.LOCATION, targets.SALES)
+    keys = (
+        warehouse.read(targets.SALES)
+        .groupBy("loc_id", "loc_key")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(~F.equal_null("day_key", "txn_dt")).alias("stale_days"),
+        )
+    )
+    members = warehouse.read(targets.LOCATION).groupBy("loc_id", "loc_key").count()
+    astray = F.when(F.isnull("count"), F.col("lines")).otherwise(0)
+    return (
+        lookup(keys, members, ["loc_id", "loc_key"])
+        .groupBy("loc_id")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count("*").alias("loc_key_count"),
+            F.sum(astray).alias("wrong_loc_key_lines"),
+            F.sum("stale_days").alias("stale_day_key_lines"),
+        )
+    )
+
+
+def location_load_differences(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the location dimension under both sets of rules, and list where the two disagree.
+
+    These are the locations whose figures change when a report moves to the corrected star. They
+    have no row or several on one side, other attributes, or the other close flag.
+    """
+    classic, synced = targets.LOCATION, targets.SYNCED_LOCATION
+    warehouse = load_history(spark, source_dir, warehouse_dir, classic, synced)
+    rows = stack(
+        warehouse.read(target).withColumn("is_synced", F.lit(target is synced))
+        for target in (classic, synced)
+    )
+    attributes = F.struct(*classic.tracked)
+    return (
+        rows.where(F.isnotnull("loc_id"))
+        .groupBy("loc_id")
+        .agg(
+            F.count_if(~F.col("is_synced")).alias("classic_rows"),
+            F.count_if("is_synced").alias("synced_rows"),
+            (F.min(attributes) != F.max(attributes)).alias("attributes_differ"),
+            (F.min("rec_close_flg") != F.max("rec_close_flg")).alias("close_flag_differs"),
+        )
+        .where("classic_rows <> synced_rows OR attributes_differ OR close_flag_differs")
+    )
+
+
 def _links(source: SnapshotFolder, bridge: View) -> DataFrame:
     """A bridge under the column names that all bridges share."""
     links = source.history(bridge).toDF(*BRIDGE_COLUMNS[: len(bridge.columns)], SNAPSHOT)

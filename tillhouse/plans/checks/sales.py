@@ -115,7 +115,8 @@ def missing_trading_days(spark: SparkSession, source_dir: str, shortest_gap: int
         .select("loc_id", business_date())
         .distinct()
     )
-    traded_before = F.lag("business_date").over(Window.partitionBy("loc_id").orderBy("business_date"))
+    by_day = Window.partitionBy("loc_id").orderBy("business_date")
+    traded_before = F.lag("business_date").over(by_day)
     return trading_days.select(
         "loc_id",
         F.date_add(traded_before, 1).alias("gap_start"),

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillhouse import views
 from tillhouse.functions.logic import none_null
@@ -65,7 +64,7 @@ def profile_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sum("count").alias("row_count"),
             F.sum(F.when(F.col("is_null"), F.col("count")).otherwise(0)).alias("null_count"),
             F.count_if(~F.col("is_null")).alias("distinct_count"),
-            F.max(F.length(StringType.typeName())).alias("max_length"),
+            F.max(F.length("string_value")).alias("max_length"),
         )
     )
 
@@ -77,8 +76,11 @@ def snapshot_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     suggest a truncated export, which would close rows that still exist.
     """
     histories = SnapshotFolder(spark, source_dir).histories(views.LIVE)
-    keys = stack(_key_counts(view, history) for view, history in histories.items())
-    has_key = F.isnotnull("key")
+    versions = stack(_distinct_rows(view, history) for view, history in histories.items())
+    keys = versions.groupBy("table_name", SNAPSHOT, "key").agg(
+        F.sum("count").alias("rows"), F.count("*").alias("versions")
+    )
+    has_key, rows = F.isnotnull("key"), F.col("rows")
 
     # Both windows run over one row per snapshot at most.
     key_in_time = Window.partitionBy("table_name", "key").orderBy(SNAPSHOT)
@@ -87,12 +89,10 @@ def snapshot_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
         keys.withColumn("last_seen", F.lag(SNAPSHOT).over(key_in_time))
         .groupBy("table_name", SNAPSHOT, "last_seen")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(has_key, 0).otherwise(F.col("rows"))).alias("null_key_rows"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(has_key, 0).otherwise(rows)).alias("null_key_rows"),
             F.count("key").alias("key_count"),
-            F.sum(F.when(has_key, F.col("rows") - F.col("versions")).otherwise(0)).alias(
-                "repeated_rows"
-            ),
+            F.sum(F.when(has_key, rows - F.col("versions")).otherwise(0)).alias("repeated_rows"),
             F.count_if(has_key & (F.col("versions") > 1)).alias("conflicting_keys"),
         )
     )
@@ -140,7 +140,7 @@ def _cells(view: View, history: DataFrame) -> DataFrame:
     """One row per value of a view. Values keep their type, in a column named after it."""
     columns = [column for column in history.schema if column.name != SNAPSHOT]
     position = F.col("column_position")
-    by_type: dict[str, list] = {}
+    by_type: dict[str, list[Column]] = {}
     for number, column in enumerate(columns, start=1):
         choice = F.when(position == number, F.col(column.name))
         by_type.setdefault(column.dataType.typeName(), []).append(choice)
@@ -154,17 +154,12 @@ def _cells(view: View, history: DataFrame) -> DataFrame:
         F.element_at(names, position).alias("column_name"),
         position,
         F.element_at(is_null, position).alias("is_null"),
-        *(F.coalesce(*choices).alias(kind) for kind, choices in by_type.items()),
+        *(F.coalesce(*choices).alias(f"{kind}_value") for kind, choices in by_type.items()),
     )
 
 
-def _key_counts(view: View, history: DataFrame) -> DataFrame:
-    """Per snapshot and key, its `rows` and distinct `versions`. Keys with a null count as null."""
+def _distinct_rows(view: View, history: DataFrame) -> DataFrame:
+    """The `key` and the `count` of each distinct row. A key with a null in it is null."""
     key = F.when(none_null(*view.key), F.array(*view.key))
-    return (
-        history.groupBy(*history.columns)
-        .count()
-        .groupBy(SNAPSHOT, key.alias("key"))
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
-        .withColumn("table_name", F.lit(view.name))
-    )
+    counted = history.groupBy(*history.columns).count()
+    return counted.select(F.lit(view.name).alias("table_name"), SNAPSHOT, key.alias("key"), "count")

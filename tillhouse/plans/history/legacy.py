@@ -32,13 +32,13 @@ LEVELS = (
 
 
 def legacy_hierarchy_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Districts and regions whose parent is missing, or whose inline ancestors contradict its row."""
+    """Districts and regions whose parent is missing, or contradicts their inline ancestors."""
     source = SnapshotFolder(spark, source_dir)
     return stack(_conflicts(source, level, parent) for level, parent in zip(LEVELS, LEVELS[1:]))
 
 
 def legacy_hierarchy_closure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per snapshot, every unit with each of its ancestors, so that reports can roll up to any level.
+    """Per snapshot, every unit with each of its ancestors, for rolling up to any level.
 
     Ancestors are found by following parent links, not from the inline ids, which may be wrong.
     """
@@ -57,7 +57,8 @@ def legacy_hierarchy_closure(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         if upper is not None:
             inherited = lookup(links, upper, [SNAPSHOT, parent], "inner").drop(parent).distinct()
-            ancestors = ancestors.unionByName(inherited.withColumn("distance", F.col("distance") + 1))
+            inherited = inherited.withColumn("distance", F.col("distance") + 1)
+            ancestors = ancestors.unionByName(inherited)
         upper = ancestors
         closures.append(
             ancestors.withColumnRenamed(unit, "unit_id").withColumn("unit_level", F.lit(level.name))
@@ -68,7 +69,7 @@ def legacy_hierarchy_closure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def legacy_location_migration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The retired and the live location list side by side, to carry the stockholding indicator over.
+    """The retired and the live locations side by side, to carry the stockholding indicator over.
 
     Each location has its latest row from either list. Names that differ only in padding or ASCII
     case are the `same`.
@@ -98,7 +99,8 @@ def _conflicts(source: SnapshotFolder, level: Level, parent_level: Level) -> Dat
     lineage = [SNAPSHOT, *(f"{name}_id" for name in level.above)]
     units = source.history(level.view).where(F.isnotnull(unit))
     parents = source.history(parent_level.view).where(F.isnotnull(parent))
-    astray = lookup(units, parents.select(lineage).distinct(), lineage, "left_anti", match_nulls=True)
+    lineages = parents.select(lineage).distinct()
+    astray = lookup(units, lineages, lineage, "left_anti", match_nulls=True)
     listed = parents.select(SNAPSHOT, parent, F.lit("mismatch").alias("problem")).distinct()
     return (
         lookup(astray, listed, [SNAPSHOT, parent])

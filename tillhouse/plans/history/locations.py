@@ -41,16 +41,15 @@ def location_history(
         .withColumn("version_no", F.sum("starts_version").over(in_time).cast("int"))
         .groupBy("loc_id", "version_no", *(F.col("state")[name].alias(name) for name in attributes))
         .agg(F.min(SNAPSHOT).alias("valid_from"), calendar.after(F.max(SNAPSHOT)).alias("ended"))
-        .withColumns(
-            {"valid_to": F.coalesce("ended", time_literal(OPEN_END)), "is_current": F.isnull("ended")}
-        )
+        .withColumn("valid_to", F.coalesce("ended", time_literal(OPEN_END)))
+        .withColumn("is_current", F.isnull("ended"))
         .drop("ended")
     )
     return Warehouse(spark, warehouse_dir).save("history/locations", versions)
 
 
 def location_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every attribute of a location that changed from one snapshot to the next, as old and new text.
+    """Every location attribute that changed from one snapshot to the next, as old and new text.
 
     `missed_by_merge` marks the steps in which every change was to or from null, which the classic
     merge does not notice. A location with conflicting rows in either snapshot is skipped.

@@ -88,17 +88,13 @@ def _changes(sales: DataFrame, calendar: Calendar) -> DataFrame:
     line = views.SALES.key
     held_in, step = F.col("held_in"), F.col(SNAPSHOT)
     steps = F.array_compact(F.array_union(held_in, F.transform(held_in, calendar.after)))
+    held_before = F.coalesce(F.array_contains(held_in, calendar.before(step)), F.lit(False))
     presence = (
         sales.where(none_null(*line))
         .groupBy(*views.SALES.columns)
         .agg(F.collect_set(SNAPSHOT).alias("held_in"))
         .withColumn(SNAPSHOT, F.explode(steps))
-        .withColumns(
-            {
-                "before": F.coalesce(F.array_contains(held_in, calendar.before(step)), F.lit(False)),
-                "after": F.array_contains(held_in, step),
-            }
-        )
+        .withColumns({"before": held_before, "after": F.array_contains(held_in, step)})
     )
     change_type = (
         F.when(~F.bool_or("before"), "insert")

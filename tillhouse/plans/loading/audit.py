@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tillhouse.functions.constants import constant
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import Target, layout
 
@@ -63,7 +63,7 @@ class LoadAudit:
             outcomes += table.notes_after(seen.get(target.table, 0))
             seen[target.table] = table.version
         if outcomes:
-            parsed = F.from_json(F.lit(json.dumps(outcomes)), ArrayType(SCHEMA))
-            rows = self._warehouse.spark.range(1, numPartitions=1).select(F.inline(parsed))
+            one_task = self._warehouse.spark.range(1, numPartitions=1)
+            rows = one_task.select(F.inline(constant(outcomes, ArrayType(SCHEMA))))
             note = {**self._table.note, "seen_versions": seen}
             self._table.swap((), self._table.write(rows), note)

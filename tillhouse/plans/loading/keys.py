@@ -13,13 +13,13 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.matching import id_zone
 from tillhouse.operators.ranking import number_rows, with_ranks
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import LOAD_NO, Warehouse
 from tillhouse.specs import ForeignKey, MappedKey, Target, layout
 
 
 def with_ranked_keys(
-    new_rows: DataFrame, stored: DataFrame, target: Target, largest_ids: Mapping[str, int]
+    new_rows: DataFrame, table: Table, target: Target, largest_ids: Mapping[str, int]
 ) -> DataFrame:
     """Add each ranked key: the base that the target's rules choose, plus the row's rank."""
     if not target.ranked_keys:
@@ -27,7 +27,7 @@ def with_ranked_keys(
     if target.rules.key_base == "source":
         bases = {key.name: F.lit(largest_ids[key.ids[0]]) for key in target.ranked_keys}
     else:
-        bases = {key.name: _largest(stored, key.name) for key in target.ranked_keys}
+        bases = {key.name: _largest(table, key.name) for key in target.ranked_keys}
     ranked = with_ranks(new_rows, target.ranked_keys)
     return ranked.withColumns({name: F.col(name) + base for name, base in bases.items()})
 
@@ -36,7 +36,6 @@ def with_mapped_keys(new_rows: DataFrame, warehouse: Warehouse, target: Target)
     """Add each mapped key, after numbering the ids that its map does not know yet."""
     if not target.mapped_keys:
         return new_rows
-    new_rows = materialize(new_rows)
     extensions = (
         partial(_extend_key_map, warehouse, target, key, new_rows) for key in target.mapped_keys
     )
@@ -83,12 +82,12 @@ def _extend_key_map(
     nearby = key_map.parts_sharing(id_zone(key.id), rows)
     fresh = rows.select(key.id).distinct().join(key_map.read(nearby), key.id, "left_anti")
     entries = number_rows(fresh, [key.id], key.name).select(
-        key.id, F.col(key.name) + _largest(key_map.read(), key.name), F.lit(key_map.version)
+        key.id, F.col(key.name) + _largest(key_map, key.name), F.lit(key_map.version)
     )
     added = key_map.write(entries)
     key_map.swap((), added)
     return key_map.read({**nearby, **added}).drop(LOAD_NO)
 
 
-def _largest(rows: DataFrame, column: str) -> Column:
-    return F.coalesce(rows.agg(F.max(column)).scalar(), F.lit(0))
+def _largest(table: Table, column: str) -> Column:
+    return F.coalesce(table.read().agg(F.max(column)).scalar(), F.lit(0))

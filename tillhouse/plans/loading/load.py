@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -18,6 +18,7 @@ from tillhouse.operators.matching import match_zone
 from tillhouse.operators.merge import AMBIGUOUS, CLOSED, UPDATED, opening_values, revise, unmatched
 from tillhouse.plans.loading.keys import with_foreign_keys, with_mapped_keys, with_ranked_keys
 from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Note, Parts, Table
 from tillhouse.sources.warehouse import LOAD_NO, Warehouse
 from tillhouse.specs import SNAPSHOT, Target
@@ -92,22 +93,14 @@ def load_snapshot(
             partial(table.parts_sharing, match_zone(target), rows),
         ],
     )
-    revised, inserted, quarantined = side_by_side(
-        warehouse.spark,
-        [
-            partial(_write_revised, table, in_play, target, delivery, as_of),
-            partial(_write_inserted, warehouse, table, in_play, target, delivery, as_of),
-            partial(_quarantine, warehouse, target, delivery, as_of),
-        ],
+    load = _Load(warehouse, target, table, in_play, delivery, as_of)
+    revised, inserted, _ = side_by_side(
+        warehouse.spark, [load.write_revised, load.write_inserted, load.quarantine]
     )
-
-    refused = revised.ambiguous > 0
-    if refused:
-        log.warning("%s at %s refused: %d ambiguous rows", target.load_name, as_of, revised.ambiguous)
-        inserted, revised = _Written({}), _Written(in_play)
-        if not target.is_fact:
-            closing = replace(delivery, offers=keys_only(delivery.rows, target))
-            revised = _write_revised(table, in_play, target, closing, as_of)
+    ambiguous = revised.ambiguous
+    if ambiguous:
+        log.warning("%s refused at %s: %d rows are ambiguous", target.load_name, as_of, ambiguous)
+        revised, inserted = load.write_only_closed(), _Written({})
 
     previous = last_load(table)
     stored_rows = previous.target_rows if previous else 0
@@ -115,9 +108,9 @@ def load_snapshot(
         load_name=target.load_name,
         snapshot_ts=as_of,
         attempt=attempt,
-        source_rows=delivery.source_rows,
-        rejected_rows=quarantined,
-        merge_failed=refused,
+        source_rows=delivery.census.source_rows,
+        rejected_rows=delivery.census.rejected_rows,
+        merge_failed=ambiguous > 0,
         inserted_rows=inserted.rows,
         updated_rows=revised.updated,
         closed_rows=revised.closed,
@@ -131,50 +124,53 @@ def load_snapshot(
     return outcome
 
 
-def _write_revised(
-    table: Table, in_play: Parts, target: Target, delivery: Delivery, as_of: datetime
-) -> _Written:
-    if not in_play:
-        return _Written({})
-    rows = revise(table.read(in_play), delivery.offers, target, as_of, delivery.closable)
-    return _write_counting(
-        table,
-        rows,
-        updated=F.count_if(UPDATED),
-        closed=F.count_if(CLOSED),
-        ambiguous=F.count_if(AMBIGUOUS),
-    )
-
-
-def _write_inserted(
-    warehouse: Warehouse,
-    table: Table,
-    in_play: Parts,
-    target: Target,
-    delivery: Delivery,
-    as_of: datetime,
-) -> _Written:
-    rows = unmatched(delivery.rows, table.read(in_play), target)
-    rows = with_ranked_keys(rows, table.read(), target, delivery.largest_ids)
-    rows = with_mapped_keys(rows, warehouse, target)
-    stamps = {**opening_values(target, as_of), LOAD_NO: F.lit(table.version)}
-    return _write_counting(table, rows.withColumns(stamps))
-
-
-def _quarantine(warehouse: Warehouse, target: Target, delivery: Delivery, as_of: datetime) -> int:
-    """Store the rows set aside, in place of any from a failed try of this load, and count them."""
-    rows = delivery.set_aside.withColumn(SNAPSHOT, time_literal(as_of))
-    quarantine = warehouse.table(f"quarantine/{target.load_name}", rows.schema)
-    written = _write_counting(quarantine, rows, label=as_of.isoformat())
-    quarantine.swap((), written.parts)
-    return written.rows
-
-
-def _write_counting(
-    table: Table, rows: DataFrame, label: str | None = None, **counts: Column
-) -> _Written:
-    """Count in the stage that writes, where Spark tallies each task once even if it is retried."""
-    observed = Observation()
-    metrics = [count.alias(name) for name, count in {"rows": F.count("*"), **counts}.items()]
-    parts = table.write(rows.observe(observed, *metrics).select(table.schema.names), label)
-    return _Written(parts, **observed.get)
+@dataclass(frozen=True)
+class _Load:
+    """The writes of one load. `in_play` are the parts of the table that the delivery can match."""
+
+    warehouse: Warehouse
+    target: Target
+    table: Table
+    in_play: Parts
+    delivery: Delivery
+    as_of: datetime
+
+    def write_revised(self) -> _Written:
+        return self._revise(self.delivery.offers) if self.in_play else _Written({})
+
+    def write_only_closed(self) -> _Written:
+        if self.target.is_fact:
+            return _Written(self.in_play)
+        return self._revise(keys_only(self.delivery.rows, self.target))
+
+    def write_inserted(self) -> _Written:
+        rows, target = self.delivery.rows, self.target
+        if self.in_play:
+            rows = unmatched(rows, self.table.read(self.in_play), target)
+            if target.is_fact:
+                # Keying reads the new rows again, and they are few beside the two joined sides.
+                rows = materialize(rows)
+        rows = with_ranked_keys(rows, self.table, target, self.delivery.census.largest_ids)
+        rows = with_mapped_keys(rows, self.warehouse, target)
+        stamps = {**opening_values(target, self.as_of), LOAD_NO: F.lit(self.table.version)}
+        return self._write(rows.withColumns(stamps), {"rows": F.count("*")})
+
+    def quarantine(self) -> None:
+        """Store the rows set aside, in place of any from a failed try of this load."""
+        rows = self.delivery.set_aside.withColumn(SNAPSHOT, time_literal(self.as_of))
+        table = self.warehouse.table(f"quarantine/{self.target.load_name}", rows.schema)
+        label = self.as_of.isoformat()
+        if self.delivery.census.rejected_rows or label in table.parts:
+            table.append(rows, label)
+
+    def _revise(self, offers: DataFrame) -> _Written:
+        stored = self.table.read(self.in_play)
+        rows = revise(stored, offers, self.target, self.as_of, self.delivery.closable)
+        flags = {"updated": UPDATED, "closed": CLOSED, "ambiguous": AMBIGUOUS}
+        return self._write(rows, {name: F.count_if(flag) for name, flag in flags.items()})
+
+    def _write(self, rows: DataFrame, counts: Mapping[str, Column]) -> _Written:
+        """Count in the stage that writes, where Spark tallies even a retried task only once."""
+        observed = Observation()
+        counted = rows.observe(observed, *(count.alias(name) for name, count in counts.items()))
+        return _Written(self.table.write(counted.select(self.table.schema.names)), **observed.get)

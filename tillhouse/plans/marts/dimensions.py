@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import views
-from tillhouse.functions.dates import time_literal
+from tillhouse.functions.dates import midnight, time_literal, week_start
 from tillhouse.functions.logic import none_null
 from tillhouse.functions.ordering import first_row
 from tillhouse.operators.components import component_roots
@@ -39,7 +39,37 @@ def build_item_dimension(
         )
     )
     keyed = number_rows(items, ["first_seen_ts", "item_id"], "item_key")
-    return Warehouse(spark, warehouse_dir).save("marts/items", keyed.select("item_key", *items.columns))
+    dimension = keyed.select("item_key", *items.columns)
+    return Warehouse(spark, warehouse_dir).save("marts/items", dimension)
+
+
+def build_day_dimension(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the calendar that the fact's `day_key` points to.
+
+    It has every day of every month in which a line was rung up or traded. So reports can show days
+    without sales, and a till with a reset clock adds one month and not decades.
+    """
+    sales = SnapshotFolder(spark, source_dir).history(views.SALES)
+    dates = sales.select(F.to_date("txn_dt").alias("till"), F.to_date("business_dt").alias("trade"))
+    seen = dates.unpivot([], ["till", "trade"], "kind", "seen").distinct()
+    month = F.sequence(F.trunc("seen", "month"), F.last_day("seen"))
+    traded = (F.col("kind") == "trade") & (F.col("seen") == F.col("calendar_date"))
+    days = (
+        seen.withColumn("calendar_date", F.explode(month))
+        .groupBy("calendar_date")
+        .agg(F.bool_or(traded).alias("is_trading_day"))
+        .select(
+            midnight("calendar_date").alias("day_key"),
+            "calendar_date",
+            (F.weekday("calendar_date") + 1).alias("weekday_no"),
+            week_start("calendar_date").alias("week_start"),
+            F.trunc("calendar_date", "month").alias("month_start"),
+            "is_trading_day",
+        )
+    )
+    return Warehouse(spark, warehouse_dir).save("marts/days", days)
 
 
 def infer_late_locations(
@@ -51,7 +81,8 @@ def infer_late_locations(
     lines that waited for it.
     """
     source = SnapshotFolder(spark, source_dir)
-    listed = source.history(views.LOCATION).groupBy("loc_id").agg(F.min(SNAPSHOT).alias("resolved_ts"))
+    locations = source.history(views.LOCATION)
+    listed = locations.groupBy("loc_id").agg(F.min(SNAPSHOT).alias("resolved_ts"))
     sales = source.history(views.SALES).where(F.isnotnull("loc_id"))
     placeholders = (
         lookup(sales, listed, "loc_id")
@@ -109,7 +140,7 @@ def district_lineage_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     comparable over time. It is named after its smallest district.
     """
     links = SnapshotFolder(spark, source_dir).history(views.DISTRICT_LOC)
-    links = links.where(none_null("loc_id", "district_id")).select("loc_id", "district_id").distinct()
+    links = links.where(none_null("loc_id", "district_id")).drop(SNAPSHOT).distinct()
     # Tying a location's districts to its smallest connects them all without pairing them.
     homes = links.groupBy("loc_id").agg(F.min("district_id").alias("home_id"))
     ties = lookup(links, homes, "loc_id")

@@ -170,12 +170,13 @@ def district_sales_as_was(spark: SparkSession, source_dir: str) -> DataFrame:
     Each line is joined to one short timeline per location, so the as-of match adds no rows.
     """
     source = SnapshotFolder(spark, source_dir)
+    in_time = Window.partitionBy("loc_id").orderBy(SNAPSHOT)
     timelines = (
         source.history(views.DISTRICT_LOC)
         .where(none_null("loc_id", "district_id"))
         .groupBy("loc_id", SNAPSHOT)
         .agg(F.min("district_id").alias("district_id"))
-        .withColumn("before", F.lag("district_id").over(Window.partitionBy("loc_id").orderBy(SNAPSHOT)))
+        .withColumn("before", F.lag("district_id").over(in_time))
         .where(~F.equal_null("district_id", "before"))
         .groupBy("loc_id")
         .agg(F.sort_array(F.collect_list(F.struct(SNAPSHOT, "district_id"))).alias("moves"))
@@ -208,7 +209,8 @@ def _subtotals(
         name: sum(2**bit for bit, column in enumerate(reversed(ids)) if column not in kept)
         for name, kept in grains.items()
     }
-    grain = F.coalesce(*(F.when(F.grouping_id() == bits, name) for name, bits in summed_over.items()))
+    level = F.grouping_id()
+    grain = F.coalesce(*(F.when(level == bits, name) for name, bits in summed_over.items()))
     return (
         rows.groupingSets([(*within, *kept) for kept in grains.values()], *within, *ids)
         .agg(grain.alias("grain"), *(measure.alias(name) for name, measure in measures.items()))

@@ -34,56 +34,33 @@ def score_transactions(lines: DataFrame) -> DataFrame:
     `score` is the length of the four together, and `main_signal` names the strongest.
     """
     transactions = materialize(_signals(lines))
-    moments = {
-        f"{name}_{power}": F.pow(name, F.lit(power)) for name in SIGNALS for power in (1, 2)
-    }
-    chain = transactions.agg(*(F.avg(moment).alias(name) for name, moment in moments.items())).first()
-    norms = transactions.groupBy("loc_id").agg(
-        *(
-            ((F.sum(moment) + CHAIN_WEIGHT * (chain[name] or 0)) / (F.count("*") + CHAIN_WEIGHT)).alias(name)
-            for name, moment in moments.items()
-        )
+    departures = lookup(transactions, _norms(transactions), "loc_id", match_nulls=True).select(
+        "txn_id", "loc_id", "line_count", "sales_amount", *map(_departure, SIGNALS)
     )
-    departures = {name: _departure(name) for name in SIGNALS}
-    strongest = F.greatest(
-        *(
-            F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("signal"))
-            for name in SIGNALS
-        )
-    )
-    return (
-        lookup(transactions, norms, "loc_id", match_nulls=True)
-        .select(
-            "txn_id",
-            "loc_id",
-            "line_count",
-            "sales_amount",
-            *(F.round(departure, 3).alias(f"{name}_z") for name, departure in departures.items()),
-        )
-        .withColumns(
-            {
-                "score": F.round(F.sqrt(sum(F.pow(f"{name}_z", F.lit(2)) for name in SIGNALS)), 3),
-                "main_signal": strongest["signal"],
-            }
-        )
+    sizes = {name: F.abs(f"{name}_z") for name in SIGNALS}
+    named = [F.struct(sizes[name].alias("size"), F.lit(name).alias("name")) for name in SIGNALS]
+    return departures.withColumns(
+        {
+            "score": F.round(F.sqrt(sum(size * size for size in sizes.values())), 3),
+            "main_signal": F.greatest(*named)["name"],
+        }
     )
 
 
 def _signals(lines: DataFrame) -> DataFrame:
-    """One row per transaction with its four raw signals."""
-    value = F.abs(list_value())
+    """One row per transaction with its four raw signals. What cannot be measured counts as 0."""
+    value, discount = F.abs(list_value()), F.abs("sales_discount")
     per_line = {
         "price": F.log(F.try_divide(value, F.abs("sales_quantity"))),
-        "discount": F.least(F.try_divide(F.abs("sales_discount"), value), F.lit(1.0)),
+        "discount": F.try_divide(discount, F.abs("sales_amount") + discount),
         "returns": (F.least("sales_amount", "sales_quantity") < 0).cast("double"),
     }
-    per_line["discount"] = F.when(F.isnotnull("sales_discount") & (value > 0), per_line["discount"])
     measured = materialize(
         lines.withColumns(per_line).select("txn_id", "item_id", "loc_id", "sales_amount", *per_line)
     )
-    usual = measured.groupBy("item_id").agg(*(F.avg(name).alias(f"usual_{name}") for name in per_line))
+    usual = [F.avg(name).alias(f"usual_{name}") for name in per_line]
     return (
-        lookup(measured, usual, "item_id")
+        lookup(measured, measured.groupBy("item_id").agg(*usual), "item_id")
         .groupBy("txn_id")
         .agg(
             F.min("loc_id").alias("loc_id"),
@@ -96,7 +73,19 @@ def _signals(lines: DataFrame) -> DataFrame:
     )
 
 
+def _norms(transactions: DataFrame) -> DataFrame:
+    """Per location, the mean and the mean square of each signal, blended with the chain's."""
+    moments = {f"mean_{name}": F.col(name) for name in SIGNALS}
+    moments |= {f"mean_square_{name}": F.col(name) * F.col(name) for name in SIGNALS}
+    chain = transactions.agg(*map(F.avg, moments.values())).first()
+    blended = [
+        ((F.sum(moment) + CHAIN_WEIGHT * (usual or 0)) / (F.count("*") + CHAIN_WEIGHT)).alias(name)
+        for (name, moment), usual in zip(moments.items(), chain)
+    ]
+    return transactions.groupBy("loc_id").agg(*blended)
+
+
 def _departure(signal: str) -> Column:
-    mean, mean_square = F.col(f"{signal}_1"), F.col(f"{signal}_2")
-    variance = F.greatest(mean_square - mean * mean, F.lit(SMALLEST_SPREAD**2))
-    return (F.col(signal) - mean) / F.sqrt(variance)
+    mean = F.col(f"mean_{signal}")
+    variance = F.greatest(F.col(f"mean_square_{signal}") - mean * mean, F.lit(SMALLEST_SPREAD**2))
+    return F.round((F.col(signal) - mean) / F.sqrt(variance), 3).alias(f"{signal}_z")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import none_null
@@ -15,8 +15,10 @@ from tillhouse.sources.snapshots import SnapshotFolder
 # Each earlier week counts this much of the week after it.
 WEEKLY_DECAY = 0.8
 
-# How many transactions on a weekday make a location's own pattern count as much as the chain's.
-PATTERN_EVIDENCE = 50
+# How many transactions it takes before half of a location's departure from what was expected is
+# believed: on one weekday over all weeks, and in the latest week as a whole.
+WEEKDAY_EVIDENCE = 50
+LATEST_WEEK_EVIDENCE = 500
 
 
 def forecast_location_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,49 +36,60 @@ def forecast_last_week(counts: DataFrame) -> DataFrame:
     """From `txns` per `loc_id` and `business_date`, forecast the last week from the days before it.
 
     A location is expected to keep its recent share of the chain's trade on each weekday. Its own
-    weekday pattern corrects that as far as it has the volume to show one: most locations sell too
-    little in a day for last week's count to be more than noise. Days without a row count as 0.
+    weekday pattern and its latest week correct that, as far as it has the volume to show them: most
+    locations sell too little for one day's count to be more than noise. Days without a row are 0.
     """
-    last_day = counts.agg(F.max("business_date")).scalar()
-    weeks_back = F.floor(F.datediff(last_day, "business_date") / 7)
-    weight = F.when(weeks_back > 0, F.pow(F.lit(WEEKLY_DECAY), weeks_back - 1)).otherwise(0)
-    days = counts.select(
+    week = _evidence(counts)
+    seven_days = Window.partitionBy("loc_id").orderBy("test_day").rowsBetween(-6, 6)
+
+    def over_week(name: str) -> Column:
+        return F.sum(name).over(seven_days)
+
+    as_the_chain = F.col("chain") * F.try_divide(over_week("own"), over_week("chain"))
+    own_pattern = _cautious_ratio(F.col("own"), as_the_chain, WEEKDAY_EVIDENCE)
+    usual = F.coalesce(F.try_divide(as_the_chain * own_pattern, "weeks"), F.lit(0.0))
+    momentum = _cautious_ratio(over_week("week_before"), over_week("usual"), LATEST_WEEK_EVIDENCE)
+    return week.withColumn("usual", usual).select(
         "loc_id",
-        "business_date",
-        "txns",
-        F.date_add("business_date", (7 * weeks_back).cast("int")).alias("test_day"),
-        exact(weight).alias("weight"),
+        F.col("test_day").alias("business_date"),
+        "actual_txns",
+        (F.col("usual") * momentum).alias("forecast_txns"),
     )
-    in_test_week = F.col("business_date") == F.col("test_day")
-    weighted_txns = F.sum(F.col("weight") * F.col("txns")).cast("double")
+
+
+def _evidence(counts: DataFrame) -> DataFrame:
+    """Seven rows per location with a past: each test day, and what is known of that weekday.
+
+    `own` and `chain` are the decayed sums of the location's and of all earlier counts, and `weeks`
+    is the sum of the decay weights.
+    """
+    (last_day,) = counts.agg(F.max("business_date")).first()
+    last_day = F.lit(last_day).cast("date")
+    weeks_back, txns = F.col("weeks_back"), F.col("txns")
+    decay = F.when(weeks_back > 0, F.pow(F.lit(WEEKLY_DECAY), weeks_back - 1))
+    days = counts.withColumn(
+        "weeks_back", (F.datediff(last_day, "business_date") / 7).cast("int")
+    ).withColumns({"test_day": F.date_add("business_date", 7 * weeks_back), "weight": exact(decay)})
+    decayed_txns = F.sum(F.col("weight") * txns).cast("double")
 
     chain = (
         days.groupBy("test_day", "business_date", "weight")
-        .agg(F.sum("txns").alias("txns"))
+        .agg(F.sum(txns).alias("txns"))
         .groupBy("test_day")
-        .agg(weighted_txns.alias("chain"), F.sum("weight").cast("double").alias("weeks"))
-    )
-    seen = days.groupBy("loc_id", "test_day").agg(
-        weighted_txns.alias("own"), F.sum(F.when(in_test_week, F.col("txns"))).alias("actual_txns")
+        .agg(decayed_txns.alias("chain"), F.sum("weight").cast("double").alias("weeks"))
     )
-    test_week = F.sequence(F.date_sub(last_day, 6), last_day)
-    wanted = (
-        days.where(~in_test_week)
-        .select("loc_id")
-        .distinct()
-        .withColumn("test_days", test_week)
-        .select("loc_id", F.explode("test_days").alias("test_day"))
+    locations = days.groupBy("loc_id", "test_day").agg(
+        decayed_txns.alias("own"),
+        F.sum(F.when(weeks_back == 1, txns)).alias("week_before"),
+        F.sum(F.when(weeks_back == 0, txns)).alias("actual_txns"),
     )
-    week = lookup(wanted.join(seen, ["loc_id", "test_day"], "left"), chain, "test_day").fillna(0)
+    test_days = F.explode(F.sequence(F.date_sub(last_day, 6), last_day))
+    with_a_past = days.where(weeks_back > 0).select("loc_id").distinct()
+    wanted = with_a_past.withColumn("test_day", test_days)
+    week = wanted.join(locations, ["loc_id", "test_day"], "left")
+    return lookup(week, chain, "test_day").fillna(0)
 
-    seven_days = Window.partitionBy("loc_id").orderBy("test_day").rowsBetween(-6, 6)
-    share = F.try_divide(F.sum("own").over(seven_days), F.sum("chain").over(seven_days))
-    expected = share * F.col("chain")
-    own_pattern = (F.col("own") + PATTERN_EVIDENCE) / (expected + PATTERN_EVIDENCE)
-    forecast = F.coalesce(F.try_divide(expected * own_pattern, "weeks"), F.lit(0.0))
-    return week.select(
-        "loc_id",
-        F.col("test_day").alias("business_date"),
-        "actual_txns",
-        forecast.alias("forecast_txns"),
-    )
+
+def _cautious_ratio(seen: Column, expected: Column, evidence: int) -> Column:
+    """`seen / expected`, pulled towards 1 while both are small beside `evidence`."""
+    return (seen + evidence) / (expected + evidence)

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One location or parent can hold a third of a table: splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort where every partition of the smaller side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A refresh repeats a few hundred plan fragments for every snapshot; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes building a merge several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,7 +30,7 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one as it is. Without `master`, spark-submit decides."""
+    """Return the running session, or start one. Without `master`, spark-submit decides where."""
     if running := SparkSession.getActiveSession():
         return running
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})

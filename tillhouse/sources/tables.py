@@ -175,20 +175,31 @@ class Table:
         wanted = rows.select(zone.alias("zone")).distinct()
         return self.parts_holding(stored.join(wanted, "zone"))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and unfinished writes, safe to expire while no job runs."""
-        used = set(self.parts.values())
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the newest `keep_versions` versions needs, for expiring them.
+
+        A write for the next version may still be under way, so it is never listed.
+        """
+        kept = range(self.version, 0, -1)[: max(keep_versions, 1)]
+        used = {folder for number in kept for folder in self._state(number)["parts"].values()}
         partly_used = {folder.partition("/")[0] for folder in used} - used
         found = [name for name in self._data.names() if name not in partly_used]
         found += [f"{top}/{name}" for top in partly_used for name in (self._data / top).names()]
-        return [(self._data / folder).path for folder in sorted(found) if folder not in used]
+        return [
+            (self._data / folder).path
+            for folder in sorted(found)
+            if folder not in used and not folder.startswith(self._next_write())
+        ]
 
     def _state(self, version: int) -> dict[str, Any]:
         return json.loads(self._versions.read_text(_file_name(version)))
 
-    def _new_folder(self) -> str:
+    def _next_write(self) -> str:
         # Named like a partition, so that Spark reads the partitions of several writes as one table.
-        return f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        return f"write=v{self.version + 1}-"
+
+    def _new_folder(self) -> str:
+        return self._next_write() + uuid.uuid4().hex[:12]
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         cast_by_position(rows, self.schema).write.parquet(path, partitionBy=self.partition_by)

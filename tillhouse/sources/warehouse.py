@@ -62,7 +62,9 @@ class Warehouse:
     def query(self, statement: str) -> DataFrame:
         """Run Spark SQL against the stored tables. `star/location` is called `star_location`."""
         names = {name.replace("/", "_"): name for name in self.table_names()}
-        return run_statement(self.spark, statement, names, lambda name: self.table(names[name]).read())
+        return run_statement(
+            self.spark, statement, names, lambda name: self.table(names[name]).read()
+        )
 
     def table_names(self) -> list[str]:
         names = (

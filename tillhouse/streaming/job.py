@@ -24,7 +24,8 @@ def read_inbox(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 class StreamJob(ABC):

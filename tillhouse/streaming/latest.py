@@ -7,7 +7,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import IntegerType
 
 from tillhouse import targets, views
 from tillhouse.functions.logic import none_null
@@ -20,6 +20,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import REASON, SNAPSHOT, Target, layout
 from tillhouse.streaming.job import BATCH_NO, StreamJob
+from tillhouse.views import TEXT, TIME
 
 
 class LatestRows(StreamJob):
@@ -40,11 +41,11 @@ class LatestRows(StreamJob):
         stored = {name: self.like.schema[name].dataType for name in view.columns}
         self.table = warehouse.table(
             f"streams/{self.name}",
-            layout(**stored, first_seen_ts=views.TIME, last_seen_ts=views.TIME, batch_no=IntegerType()),
+            layout(**stored, first_seen_ts=TIME, last_seen_ts=TIME, batch_no=IntegerType()),
             partition_by=BATCH_NO if self.like.is_fact else None,
         )
         self.quarantine = warehouse.table(
-            f"quarantine/{self.name}", layout(**view.types, snapshot_ts=views.TIME, reason=StringType())
+            f"quarantine/{self.name}", layout(**view.types, snapshot_ts=TIME, reason=TEXT)
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:

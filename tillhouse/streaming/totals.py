@@ -15,11 +15,11 @@ from tillhouse.functions.logic import none_null
 from tillhouse.functions.money import exact, to_cents
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.matching import id_zone
-from tillhouse.operators.versions import newest_versions
+from tillhouse.operators.versions import newest_rows
 from tillhouse.plans.current import business_date
 from tillhouse.sources.tables import Parts, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.specs import SNAPSHOT, layout
+from tillhouse.specs import layout
 from tillhouse.streaming.job import BATCH_NO, StreamJob
 from tillhouse.views import ID, TIME
 
@@ -64,7 +64,7 @@ class RunningTotals(StreamJob):
         self.ledger.swap(nearby, posted, {BATCH_NO: batch_no})
 
     def _adjust(self, adjustments: DataFrame, batch_no: int) -> None:
-        """Add the adjustments to the partitions they fall in, and drop groups left without lines."""
+        """Add the adjustments to the partitions they fall in, and drop emptied groups."""
         touched = self.totals.parts_holding(adjustments)
         adjusted = (
             stack([self.totals.read(touched), adjustments])
@@ -83,7 +83,9 @@ class HourlySales(RunningTotals):
     """
 
     name = "hourly_sales"
-    ledger_schema = layout(txn_id=ID, item_id=ID, loc_id=ID, hour_start=TIME, batch_no=IntegerType())
+    ledger_schema = layout(
+        txn_id=ID, item_id=ID, loc_id=ID, hour_start=TIME, batch_no=IntegerType()
+    )
     totals_schema = layout(
         week=DateType(), loc_id=ID, hour_start=TIME, line_count=LongType(), txn_count=LongType()
     )
@@ -127,7 +129,9 @@ class RegionSales(RunningTotals):
     """
 
     name = "region_sales"
-    ledger_schema = StructType([*views.SALES_HISTORY, *layout(batch_no=IntegerType(), region_id=ID)])
+    ledger_schema = StructType(
+        [*views.SALES_HISTORY, *layout(batch_no=IntegerType(), region_id=ID)]
+    )
     totals_schema = layout(
         region_id=ID,
         business_date=DateType(),
@@ -142,13 +146,9 @@ class RegionSales(RunningTotals):
 
     def post(self, lines: DataFrame, nearby: Parts, batch_no: int) -> tuple[Parts, DataFrame]:
         before = self.ledger.read(nearby)
-        versions = (
-            stack([before, lines.withColumn(BATCH_NO, F.lit(batch_no))])
-            .groupBy(*views.SALES.columns)
-            .agg(F.max(SNAPSHOT).alias(SNAPSHOT), F.min(BATCH_NO).alias(BATCH_NO))
-        )
-        current = lookup(newest_versions(versions, views.SALES.key), self._regions, "loc_id")
-        posted = self.ledger.write(current)
+        candidates = stack([before, lines.withColumn(BATCH_NO, F.lit(batch_no))])
+        current = newest_rows(candidates, views.SALES.key).groupBy(*lines.columns).min(BATCH_NO)
+        posted = self.ledger.write(lookup(current, self._regions, "loc_id"))
         return posted, stack([_signed(self.ledger.read(posted), 1), _signed(before, -1)])
 
     def result(self) -> DataFrame:
