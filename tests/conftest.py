@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.made_up import SCHEMAS, dirty_tables, write_source
+from tillhouse import plans
+from tillhouse.scratch import materialize
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -74,6 +77,22 @@ def empty_source(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
-@pytest.fixture(params=["sample", "dirty", "empty"])
+@pytest.fixture(scope="module", params=["sample", "dirty", "empty"])
 def source_dir(request):
     return request.getfixturevalue(f"{request.param}_source")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, source_dir, request):
+    """Gives the result of one of the module's `JOBS`, by name.
+
+    They run ahead in the background, a few at a time, since each alone leaves most cores idle.
+    """
+
+    def run(name):
+        return materialize(getattr(plans, name)(spark, source_dir))
+
+    pool = ThreadPoolExecutor(4)
+    started = {name: pool.submit(run, name) for name in request.module.JOBS}
+    yield lambda name: started[name].result()
+    pool.shutdown(cancel_futures=True)

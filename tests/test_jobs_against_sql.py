@@ -7,10 +7,9 @@ import pytest
 from tests.compare import assert_matches_sql
 from tillhouse import plans
 
-SQL_FILES = sorted(Path(plans.__file__).parent.glob("*/*.sql"))
+JOBS = {file.stem: file for file in sorted(Path(plans.__file__).parent.glob("*/*.sql"))}
 
 
-@pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
-def test_job_matches_its_sql(spark, source_dir, sql_file):
-    job = getattr(plans, sql_file.stem)
-    assert_matches_sql(job(spark, source_dir), source_dir, sql_file.read_text(encoding="utf-8"))
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_sql(result_of, source_dir, name):
+    assert_matches_sql(result_of(name), source_dir, JOBS[name].read_text(encoding="utf-8"))

@@ -11,17 +11,38 @@ from tillhouse import plans, targets
 AUDIT = ("rec_start_ts", "rec_end_ts", "rec_close_flg")
 LEVELS = ("region", "district", "channel")
 
+# Per job, the tables that it stacks, each with its ids and its attributes.
+SYNCED_FAMILIES = {
+    "sync_lookup_dimensions": [
+        (f"v_{level}_tr", (f"{level}_id",), (f"{level}_desc",)) for level in LEVELS
+    ],
+    "sync_link_bridges": [(f"v_{level}_loc", (f"{level}_id", "loc_id"), ()) for level in LEVELS],
+    "sync_described_bridges": [
+        ("v_area_tr", ("area_id", "loc_id"), ("area_desc", "area_is_active_flg")),
+        ("v_org_loc", ("org_id", "loc_id"), ("org_desc", "org_is_active_flg")),
+    ],
+}
+JOBS = [
+    "sync_sales",
+    *by_hand.STAR,
+    *(f"load_legacy_{level}" for level in by_hand.LEGACY),
+    "reissued_location_keys",
+    "location_load_differences",
+    "reconcile_sales_fact",
+    "sync_location",
+    *SYNCED_FAMILIES,
+]
+
 
 @pytest.mark.parametrize("name", by_hand.STAR)
-def test_classic_load(spark, source_dir, name):
+def test_classic_load(result_of, source_dir, name):
     expected, _ = by_hand.classic_load(source_dir, name)
-    assert_records(getattr(plans, name)(spark, source_dir), expected)
+    assert_records(result_of(name), expected)
 
 
 @pytest.mark.parametrize("level", by_hand.LEGACY)
-def test_legacy_load(spark, source_dir, level):
-    loaded = getattr(plans, f"load_legacy_{level}")(spark, source_dir)
-    assert_records(loaded, by_hand.legacy_load(source_dir, level))
+def test_legacy_load(result_of, source_dir, level):
+    assert_records(result_of(f"load_legacy_{level}"), by_hand.legacy_load(source_dir, level))
 
 
 def test_refresh_stores_every_target_and_audits_every_load(spark, source_dir, warehouse):
@@ -64,14 +85,14 @@ def test_resumed_refresh_equals_an_uninterrupted_one(spark, source_dir, warehous
     )
 
 
-def test_reissued_location_keys(spark, source_dir):
+def test_reissued_location_keys(result_of, source_dir):
     rows, _ = by_hand.classic_load(source_dir, "load_location")
     expected = []
     for key, holders in by_hand.grouped(rows, lambda row: row["loc_key"]).items():
         ids = {row["loc_id"] for row in holders}
         if len(ids) > 1:
             expected.append((key, len(ids), len(holders), min(ids - {None}), max(ids - {None})))
-    assert_rows(plans.reissued_location_keys(spark, source_dir), expected)
+    assert_rows(result_of("reissued_location_keys"), expected)
 
 
 def test_stale_sales_keys(spark, dirty_source):
@@ -91,7 +112,7 @@ def test_stale_sales_keys(spark, dirty_source):
     assert_rows(plans.stale_sales_keys(spark, dirty_source), expected)
 
 
-def test_location_load_differences(spark, source_dir):
+def test_location_load_differences(result_of, source_dir):
     sides = [
         by_hand.classic_load(source_dir, "load_location")[0],
         by_hand.synced_dimension(source_dir, "v_location_tr", ("loc_id",), "loc_key"),
@@ -104,10 +125,10 @@ def test_location_load_differences(spark, source_dir):
         differences = len(attributes) > 1, len({row["rec_close_flg"] for row in one + other}) > 1
         if len(one) != len(other) or any(differences):
             expected.append((loc_id, len(one), len(other), *differences))
-    assert_rows(plans.location_load_differences(spark, source_dir), expected)
+    assert_rows(result_of("location_load_differences"), expected)
 
 
-def test_reconcile_sales_fact(spark, source_dir):
+def test_reconcile_sales_fact(result_of, source_dir):
     def location_day(row):
         return row["loc_id"], row["business_dt"] and row["business_dt"].date()
 
@@ -122,43 +143,23 @@ def test_reconcile_sales_fact(spark, source_dir):
         sides = source.get(group, []), fact.get(group, [])
         lines, amounts = [len(side) for side in sides], [amount(side) for side in sides]
         expected.append((*group, *lines, *amounts, len(set(zip(lines, amounts))) == 1))
-    assert_rows(plans.reconcile_sales_fact(spark, source_dir), expected)
+    assert_rows(result_of("reconcile_sales_fact"), expected)
 
 
-def test_sync_location(spark, source_dir):
+def test_sync_location(result_of, source_dir):
     expected = by_hand.synced_dimension(source_dir, "v_location_tr", ("loc_id",), "loc_key")
-    assert_records(plans.sync_location(spark, source_dir), expected)
+    assert_records(result_of("sync_location"), expected)
 
 
-def test_sync_sales(spark, source_dir):
-    assert_records(plans.sync_sales(spark, source_dir), by_hand.synced_sales(source_dir))
+def test_sync_sales(result_of, source_dir):
+    assert_records(result_of("sync_sales"), by_hand.synced_sales(source_dir))
 
 
-@pytest.mark.parametrize(
-    "job, tables",
-    [
-        (
-            plans.sync_lookup_dimensions,
-            [(f"v_{level}_tr", (f"{level}_id",), (f"{level}_desc",)) for level in LEVELS],
-        ),
-        (
-            plans.sync_link_bridges,
-            [(f"v_{level}_loc", (f"{level}_id", "loc_id"), ()) for level in LEVELS],
-        ),
-        (
-            plans.sync_described_bridges,
-            [
-                ("v_area_tr", ("area_id", "loc_id"), ("area_desc", "area_is_active_flg")),
-                ("v_org_loc", ("org_id", "loc_id"), ("org_desc", "org_is_active_flg")),
-            ],
-        ),
-    ],
-    ids=["lookups", "links", "described"],
-)
-def test_synced_family(spark, source_dir, job, tables):
+@pytest.mark.parametrize("name", SYNCED_FAMILIES)
+def test_synced_family(result_of, source_dir, name):
     expected = [
         (table, *(row[name] for name in ("key", *ids, *attributes, *AUDIT)))
-        for table, ids, attributes in tables
+        for table, ids, attributes in SYNCED_FAMILIES[name]
         for row in by_hand.synced_dimension(source_dir, table, ids, "key")
     ]
-    assert_rows(job(spark, source_dir), expected)
+    assert_rows(result_of(name), expected)

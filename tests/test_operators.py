@@ -15,7 +15,7 @@ from tillhouse.operators.components import component_roots
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.operators.matching import CROWD, collect_offers
 from tillhouse.operators.ranking import number_rows, with_ranks
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.specs import RankedKey
 
 pytestmark = pytest.mark.usefixtures("as_if_large")

@@ -53,6 +53,14 @@ def test_readers_never_see_a_stopped_load(regions, warehouse):
     assert_rows(audit, zip(RUNS, (1, 2, 2), (2, 3, 4)))
 
 
+def test_audit_catches_up_with_a_load_that_a_crash_kept_from_it(regions, warehouse, monkeypatch):
+    with monkeypatch.context() as crash:
+        crash.setattr(LoadAudit, "catch_up", lambda *_: None)
+        refresh(regions, warehouse, RUNS[0], targets=[targets.REGION], land=False)
+    assert refresh(regions, warehouse, RUNS[0], targets=[targets.REGION]) == []
+    assert_rows(LoadAudit(warehouse).read().select("snapshot_ts"), [(RUNS[0],)])
+
+
 def test_sales_get_the_key_of_a_location_that_arrives_later(spark, tmp_path, warehouse):
     def synced(folder, locations):
         sales = [sale(1, 1, loc_id=5), sale(2, 1, loc_id=9), sale(3, 1, loc_id=None)]
@@ -95,6 +103,15 @@ def test_change_feed_can_be_built_one_snapshot_at_a_time(spark, dirty_source, wa
     assert_rows(warehouse.table(CHANGE_FEED).read(), plans.sales_change_feed(spark, dirty_source))
 
 
+def test_source_may_be_partitioned_by_snapshot(spark, regions, tmp_path):
+    view = targets.REGION.view
+    writer = regions.history(view).write.partitionBy("snapshot_ts")
+    writer.parquet(f"{tmp_path}/{view.name}.parquet")
+    partitioned = SnapshotFolder(spark, str(tmp_path))
+    assert partitioned.snapshot_times(view) == RUNS[:3]
+    assert_rows(partitioned.snapshot(view, RUNS[1]), regions.snapshot(view, RUNS[1]))
+
+
 def test_source_query_keeps_the_callers_column_names(spark, dirty_source):
     statement = "SELECT max(loc_id) AS `Top Id`, '{x}' AS braces FROM V_LOCATION_TR"
     result = plans.run_source_query(spark, dirty_source, statement)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
 from tillhouse.errors import ConcurrentWriteError, LayoutError, MissingTableError
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.scratch import materialize, scratch_folder
 
 
 def test_absent_table_is_created_empty_or_reported(spark, warehouse):

@@ -12,12 +12,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tillhouse import plans, streaming, targets, views
-from tillhouse.plans.current import location_parents
+from tillhouse import plans, streaming, targets
 from tillhouse.plans.loading.refresh import refresh
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -79,8 +77,7 @@ def _stream(options: Namespace) -> None:
     if options.job != streaming.RegionSales.name:
         job = STREAMS[options.job](warehouse)
     elif options.source:
-        regions = location_parents(SnapshotFolder(spark, options.source), views.REGION_LOC)
-        job = streaming.RegionSales(warehouse, materialize(regions))
+        job = streaming.RegionSales.using(SnapshotFolder(spark, options.source), warehouse)
     else:
         raise SystemExit(f"{options.job} needs --source, for the regions of the locations")
     stream = streaming.read_inbox(spark, options.inbox, job.input_schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def ambiguous_matches(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.constants import constant
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 Centre = tuple[float, ...]
 

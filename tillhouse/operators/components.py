@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.functions.logic import none_null
 from tillhouse.operators.conform import accepted, rejected
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.matching import OFFERS, collect_offers, match_columns, with_match_key
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.specs import REASON, Target
 
 NULL_ID = "an id is null"

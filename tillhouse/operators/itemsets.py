@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # Larger baskets are cut into blocks of about this many items, which different tasks work on.
 BLOCK_ITEMS = 64

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.constants import constant
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.specs import RankedKey
 
 _SERIES = "_series"

@@ -10,7 +10,7 @@ from tillhouse.functions.money import total
 from tillhouse.operators.calendar import Calendar
 from tillhouse.operators.joins import stack
 from tillhouse.plans.current import business_date, current_lines
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.specs import SNAPSHOT
 

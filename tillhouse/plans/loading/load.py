@@ -17,8 +17,8 @@ from tillhouse.operators.delivery import Delivery, keys_only, prepare_delivery,
 from tillhouse.operators.matching import match_zone
 from tillhouse.operators.merge import AMBIGUOUS, CLOSED, UPDATED, opening_values, revise, unmatched
 from tillhouse.plans.loading.keys import with_foreign_keys, with_mapped_keys, with_ranked_keys
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Note, Parts, Table
 from tillhouse.sources.warehouse import LOAD_NO, Warehouse
 from tillhouse.specs import SNAPSHOT, Target

@@ -52,18 +52,19 @@ def refresh(
     runs = _pending_runs(source, warehouse, targets, run_time)
     attempt = audit.begin_attempt() if runs else 0
     outcomes = []
-    for time, due in runs:
-        staged = _stage(source, warehouse, [target.view for target in due], time, land, workers)
-        for looks_up_keys in (False, True):
-            loads = (
-                partial(load_snapshot, warehouse, target, staged[target.view], time, attempt, guard)
-                for target in due
-                if bool(target.foreign_keys) == looks_up_keys
-            )
-            outcomes += side_by_side(warehouse.spark, loads, workers)
+    try:
+        for time, due in runs:
+            staged = _stage(source, warehouse, due, time, land, workers)
+            for group in _dimensions_first(due):
+                loads = (
+                    partial(load_snapshot, warehouse, target, staged[target], time, attempt, guard)
+                    for target in group
+                )
+                outcomes += side_by_side(warehouse.spark, loads, workers)
+    finally:
+        audit.catch_up(targets)
     for target in targets:
         fill_foreign_keys(warehouse, target)
-    audit.catch_up(targets)
     return outcomes
 
 
@@ -92,14 +93,23 @@ def _pending_runs(
 def _stage(
     source: Source,
     warehouse: Warehouse,
-    views: Sequence[View],
+    targets: Sequence[Target],
     time: datetime,
     land: bool,
     workers: int | None,
-) -> dict[View, DataFrame]:
+) -> dict[Target, DataFrame]:
+    """Each target's conformed snapshot. A view that feeds several targets is extracted once."""
+
     def conformed(view: View) -> DataFrame:
         snapshot = source.snapshot(view, time)
         return extract(warehouse, view, snapshot) if land else conform(snapshot, view)
 
-    actions = {view: partial(conformed, view) for view in views}
-    return dict(zip(actions, side_by_side(warehouse.spark, actions.values(), workers)))
+    actions = {target.view: partial(conformed, target.view) for target in targets}
+    staged = dict(zip(actions, side_by_side(warehouse.spark, actions.values(), workers)))
+    return {target: staged[target.view] for target in targets}
+
+
+def _dimensions_first(targets: Sequence[Target]) -> tuple[list[Target], list[Target]]:
+    """The targets that stand alone, and then those that look keys up in them."""
+    dependent = [target for target in targets if target.foreign_keys]
+    return [target for target in targets if target not in dependent], dependent

@@ -13,7 +13,7 @@ from tillhouse.operators.itemsets import (
     frequent_sets,
     with_item_baskets,
 )
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import SnapshotFolder
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.current import current_lines, list_value
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import SnapshotFolder
 
 SIGNALS = ("amount", "price", "discount", "returns")

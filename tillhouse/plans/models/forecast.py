@@ -9,7 +9,7 @@ from tillhouse.functions.logic import none_null
 from tillhouse.functions.money import exact
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.current import business_date, current_lines
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import SnapshotFolder
 
 # Each earlier week counts this much of the week after it.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.clustering import fit_centres, nearest_centre
 from tillhouse.plans.current import current_lines
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import SnapshotFolder
 
 SATURDAY = 5

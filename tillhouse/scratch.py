@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
-from tillhouse.sources.folders import Folder
+from tillhouse.folders import Folder
 
 
 def scratch_folder(spark: SparkSession) -> Folder:

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from tillhouse.folders import Folder
 from tillhouse.operators.conform import require_width
-from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Table
 from tillhouse.specs import layout
 

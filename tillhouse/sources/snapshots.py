@@ -10,10 +10,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.folders import Folder
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.calendar import Calendar
 from tillhouse.session import side_by_side
-from tillhouse.sources.folders import Folder
 from tillhouse.sources.statements import run_statement
 from tillhouse.specs import SNAPSHOT, View
 
@@ -40,7 +40,13 @@ class SnapshotFolder:
     def table(self, name: str) -> DataFrame:
         """A table as it is stored, with the names and types that the source gave it."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet((self._folder / f"{name}.parquet").path)
+            path = (self._folder / f"{name}.parquet").path
+            rows = self.spark.read.parquet(path)
+            if dict(rows.dtypes).get(SNAPSHOT, "timestamp_ntz") != "timestamp_ntz":
+                # In a table partitioned by snapshot, Spark guesses the type from the folder names.
+                schema = rows.drop(SNAPSHOT).schema.add(SNAPSHOT, "timestamp_ntz")
+                rows = self.spark.read.schema(schema).parquet(path)
+            self._tables[name] = rows
         return self._tables[name]
 
     def history(self, view: View) -> DataFrame:

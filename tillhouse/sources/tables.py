@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import ConcurrentWriteError, MissingTableError
+from tillhouse.folders import Folder
 from tillhouse.operators.conform import cast_by_position
-from tillhouse.sources.folders import Folder
 
 Parts = Mapping[str, str]
 Note = Mapping[str, Any]

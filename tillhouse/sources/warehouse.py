@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillhouse.sources.folders import Folder
+from tillhouse.folders import Folder
+from tillhouse.scratch import scratch_folder
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.statements import run_statement
 from tillhouse.sources.tables import Table
 from tillhouse.specs import Target

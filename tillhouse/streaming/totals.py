@@ -16,7 +16,9 @@ from tillhouse.functions.money import exact, to_cents
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.matching import id_zone
 from tillhouse.operators.versions import newest_rows
-from tillhouse.plans.current import business_date
+from tillhouse.plans.current import business_date, location_parents
+from tillhouse.scratch import materialize
+from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.sources.tables import Parts, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import layout
@@ -144,6 +146,11 @@ class RegionSales(RunningTotals):
         super().__init__(warehouse)
         self._regions = regions
 
+    @classmethod
+    def using(cls, source: SnapshotFolder, warehouse: Warehouse) -> RegionSales:
+        """The job with the regions that the source's bridge gives the locations now."""
+        return cls(warehouse, materialize(location_parents(source, views.REGION_LOC)))
+
     def post(self, lines: DataFrame, nearby: Parts, batch_no: int) -> tuple[Parts, DataFrame]:
         before = self.ledger.read(nearby)
         candidates = stack([before, lines.withColumn(BATCH_NO, F.lit(batch_no))])
