@@ -170,6 +170,13 @@ def test_only_a_new_name_updates_the_retired_hierarchy(load):
     assert_rows(stored, [(1, 1, 1, 10), (2, 2, 1, 20)])
 
 
+@pytest.mark.parametrize("copies, amount", [(1, 99.0), (2, 10.0)])
+def test_one_correction_among_many_copies_of_a_line(load, copies, amount):
+    crowd = [sale(1, 1), sale(1, 1, sales_amount=None), sale(1, 1, loc_id=None)] * 50
+    rows, _ = load(targets.SALES, crowd[:1], crowd + [sale(1, 1, sales_amount=99.0)] * copies)
+    assert_rows(rows.select("sales_amount"), [(amount,)])
+
+
 def test_fact_keys_of_a_first_load(load):
     rows, _ = load(targets.SALES, [sale(50, 8), sale(50, 9), sale(51, 8, loc_id=3)])
     keys = rows.select("txn_key", "txn_line_item_key", "loc_key")

@@ -91,7 +91,8 @@ def test_short_offer_lists_decide_like_all_rows_of_a_crowded_key(spark):
         [(key, *row) for key, rows in by_key.items() for row in rows],
         "area_id bigint, loc_id bigint, area_desc string, area_is_active_flg boolean",
     )
-    offers = dict(collect_offers(source, targets.AREA, most_rows_per_key=3 * CROWD).collect())
+    repeated = source.groupBy("area_id").count()
+    offers = dict(collect_offers(source, targets.AREA, repeated, 3 * CROWD).collect())
 
     for key, rows in by_key.items():
         assert len(offers[key]) <= CROWD

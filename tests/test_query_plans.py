@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tillhouse import plans, targets
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.matching import CROWD, collect_offers
+from tillhouse.operators.matching import collect_offers
 from tillhouse.operators.versions import current_rows
 
 # A window whose list of partition columns is empty.
@@ -48,11 +48,15 @@ def test_current_rows_split_a_hot_key(hot_history):
     assert "skew=true" in final_plan_of(current_rows(hot_history, ["key"]))
 
 
-def test_limits_per_group_are_applied_before_the_shuffle(spark, sample_source):
-    links = spark.range(10).selectExpr("id AS loc_id", "id % 2 AS region_id")
-    offers = collect_offers(links, targets.REGION_LOC, most_rows_per_key=CROWD + 1)
-    for rows in (offers, plans.top_items_per_region(spark, sample_source)):
-        assert re.search(r"WindowGroupLimit .*Partial", plan_of(rows))
+def test_crowded_keys_are_thinned_before_the_shuffle(spark):
+    links = spark.range(1000).selectExpr("id AS loc_id", "id % 2 AS region_id")
+    offers = collect_offers(links, targets.REGION_LOC, links.groupBy("region_id").count(), 500)
+    assert "partial_min" in plan_of(offers) and "Window" not in plan_of(offers)
+
+
+def test_top_items_are_limited_before_the_shuffle(spark, sample_source):
+    plan = plan_of(plans.top_items_per_region(spark, sample_source))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_preview_does_not_sort_the_table(spark, sample_source):

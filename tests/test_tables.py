@@ -74,6 +74,8 @@ def test_one_partition_is_read_and_replaced_alone(spark, warehouse):
     warehouse.save("area/parts", rows, partition_by="part")
     table = warehouse.table("area/parts")
     assert table.parts_holding(rows) == table.parts
+    with pytest.raises(ValueError, match="partitioned"):
+        table.append(rows)
 
     chosen = table.parts_holding(rows.where("id <> 2"))
     untouched = table.parts["plain"]

@@ -21,8 +21,6 @@ from tillhouse.specs import REASON, Target
 NULL_ID = "an id is null"
 CONFLICT = "rows with the same id differ"
 
-_ROWS = "_rows"
-
 
 class Census(NamedTuple):
     """What one pass over a snapshot finds out.
@@ -88,13 +86,15 @@ def keys_only(rows: DataFrame, target: Target) -> DataFrame:
 def _as_delivered(rows: DataFrame, target: Target) -> Delivery:
     keys = match_columns(target)
     other_ids = [F.max(name).alias(name) for name in _ranked_ids(target) if name not in keys]
-    figures = (
+    observed = Observation()
+    counted = (
         with_match_key(rows, target)
         .groupBy(*keys, REASON)
-        .agg(F.count("*").alias(_ROWS), *other_ids)
-        .agg(*_census_figures(target))
+        .agg(F.count("*").alias("count"), *other_ids)
+        .observe(observed, *_census_figures(target))
     )
-    census = _checked_census(figures.first().asDict(), target)
+    repeated = materialize(accepted(counted).where(F.col("count") > 1).select(*keys, "count"))
+    census = _checked_census(observed.get, target)
 
     # Closing follows `id NOT IN (snapshot)`: always true for an empty snapshot, and never true
     # once it holds a null. A snapshot that was rejected in full says nothing about who has left.
@@ -106,7 +106,7 @@ def _as_delivered(rows: DataFrame, target: Target) -> Delivery:
         closable = none_null(*target.match_on)
     return Delivery(
         rows=accepted(rows),
-        offers=collect_offers(accepted(rows), target, census.most_rows_per_key),
+        offers=collect_offers(accepted(rows), target, repeated, census.most_rows_per_key),
         set_aside=rejected(rows),
         closable=closable,
         census=census,
@@ -129,9 +129,9 @@ def _screened(rows: DataFrame, target: Target) -> Delivery:
         .agg(
             F.min(values).alias("_lowest"),
             (F.min(values) != F.max(values)).alias("_conflict"),
-            F.count("*").alias(_ROWS),
+            F.count("*").alias("count"),
         )
-        .select(*keys, "_lowest.*", "_conflict", _ROWS)
+        .select(*keys, "_lowest.*", "_conflict", "count")
         .withColumn(REASON, verdict)
         .observe(observed, *_census_figures(target))
     )
@@ -152,7 +152,7 @@ def _screened(rows: DataFrame, target: Target) -> Delivery:
 def _census_figures(target: Target) -> list[Column]:
     """The aggregates behind a `Census`, over a snapshot's rows counted per match key."""
     is_accepted, has_ids = F.isnull(REASON), none_null(*match_columns(target))
-    rows = F.col(_ROWS)
+    rows = F.col("count")
     figures = {
         "source_rows": F.sum(rows),
         "rejected_rows": F.sum(F.when(~is_accepted, rows)),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import any_of, none_null
@@ -51,52 +51,59 @@ def differs(offer: Column, target: Target) -> Column:
     return any_of(offer[name] != F.col(name) for name in target.tracked)
 
 
-def collect_offers(source: DataFrame, target: Target, most_rows_per_key: int) -> DataFrame:
+def collect_offers(
+    source: DataFrame, target: Target, repeated: DataFrame, most_rows_per_key: int
+) -> DataFrame:
     """One row per match key, with a short list of the values that the source offers for it.
 
     Stored rows can then be joined to one row each, where joining the source itself would pair all
-    rows of a repeated key with each other. No list is longer than `CROWD`, or than eight entries
-    per tracked column for a crowded key. The outcome of the merge is exact either way.
+    rows of a repeated key with each other. No list is longer than `CROWD`, or than about four
+    entries per tracked column for a crowded key. The outcome of the merge is exact either way.
+
+    Args:
+        repeated: The match keys that have several source rows, with their `count`.
+        most_rows_per_key: The largest of those counts.
     """
-    keys = match_columns(target)
-    rows = with_match_key(source, target).where(none_null(*keys)).select(*keys, *target.updated)
-    if most_rows_per_key > CROWD:
-        crowded = rows.groupBy(*keys).count().where(F.col("count") > CROWD)
-        deciding = _deciding_rows(lookup(rows, crowded, keys, "left_semi"), target)
-        rows = lookup(rows, crowded, keys, "left_anti").unionByName(deciding)
-    return rows.groupBy(*keys).agg(F.collect_list(F.struct(*target.updated)).alias(OFFERS))
+    keys, offer = match_columns(target), F.struct(*target.updated)
+
+    def listed(rows: DataFrame) -> DataFrame:
+        if most_rows_per_key > CROWD:
+            crowded = repeated.where(F.col("count") > CROWD)
+            deciding = _deciding_rows(lookup(rows, crowded, keys, "left_semi"), target)
+            rows = lookup(rows, crowded, keys, "left_anti").unionByName(deciding)
+        return rows.groupBy(*keys).agg(F.collect_list(offer).alias(OFFERS))
+
+    keyed = with_match_key(source, target).where(none_null(*keys)).select(*keys, *target.updated)
+    if not target.is_fact:
+        return listed(keyed)
+    # A fact is large and nearly all of its keys have one row, so those skip the grouping shuffle.
+    singles = lookup(keyed, repeated, keys, "left_anti").select(*keys, F.array(offer).alias(OFFERS))
+    return singles.unionByName(listed(lookup(keyed, repeated, keys, "left_semi")))
 
 
 def _deciding_rows(rows: DataFrame, target: Target) -> DataFrame:
-    """Per key, the two lowest and the two highest rows by each tracked column.
+    """Per key, the lowest and highest row by each tracked column, and then those of the rest.
 
-    A merge asks whether no, one or several source rows differ from a stored row, and which one.
-    A row that differs lies below or above the stored value in some column, and then so does every
-    row further out. So a single differing row is always kept, and of several at least two are.
+    A merge asks whether no, one or several source rows differ from a stored row, and which one. If
+    any row differs in some column, then the lowest or the highest by that column does. So the first
+    layer holds a differing row if there is any, and the two layers hold two if there are several.
     """
-    sort_keys = [
-        (name, direction)
-        for name in target.tracked
-        for direction in (F.asc_nulls_first, F.desc_nulls_last)
-    ]
-    sorts = [
-        F.when(F.isnotnull(name) | F.lit(target.rules.null_safe), number)
-        for number, (name, _) in enumerate(sort_keys)
-    ]
-    order = [
-        direction(F.when(F.col("_sort") == number, F.col(name)))
-        for number, (name, direction) in enumerate(sort_keys)
-    ]
-    window = Window.partitionBy(*match_columns(target), "_sort").orderBy(*order, *rows.columns)
-    # Spark applies a limit on `row_number` before the shuffle too, so each task sends two rows
-    # per key and sort.
-    return (
+    keys, row = match_columns(target), F.col("_row")
+    picks = [F.min(row)]
+    for name in target.tracked:
+        is_comparable = row[name].isNotNull() | F.lit(target.rules.null_safe)
+        ordered = F.when(is_comparable, F.struct(row[name], row))
+        picks += [F.min(ordered)["_row"], F.max(ordered)["_row"]]
+    layer = F.array_distinct(F.array_compact(F.array(*picks))).alias("_layer")
+
+    # Two identical rows make a match ambiguous too, so up to two copies are told apart.
+    numbered = (
         rows.groupBy(*rows.columns)
-        .agg(F.least(F.count("*"), F.lit(2)).alias("_copies"))
-        .withColumn("_sort", F.explode_outer(F.array(*sorts).cast("array<int>")))
-        .withColumn("_place", F.row_number().over(window))
-        .where(F.col("_place") <= 2)
-        .select(*rows.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
-        .distinct()
-        .drop("_copy")
+        .agg(F.sequence(F.lit(1), F.least(F.count("*"), F.lit(2))).alias("_copies"))
+        .withColumn("_copy", F.explode("_copies"))
+        .select(*keys, F.struct(*target.updated, "_copy").alias("_row"))
     )
+    outer = numbered.groupBy(*keys).agg(layer)
+    rest = lookup(numbered, outer, keys).where(~F.array_contains("_layer", row))
+    inner = rest.groupBy(*keys).agg(layer)
+    return outer.union(inner).select(*keys, F.inline("_layer")).drop("_copy")

@@ -56,12 +56,7 @@ def parse_records(records: DataFrame, view: View, text: str = "line_text") -> Da
     is_sound = F.isnull(PROBLEM)
     return (
         records.withColumn("_fields", F.when(well_formed, _split_fields(F.col(text))))
-        .withColumns(
-            {
-                raw[name]: F.nullif(F.get("_fields", position), F.lit(""))
-                for position, name in enumerate(view.columns)
-            }
-        )
+        .withColumns({name: _content(F.get("_fields", i)) for i, name in enumerate(raw.values())})
         .withColumns({name: _typed(F.col(raw[name]), kind) for name, kind in view.types.items()})
         .withColumn(PROBLEM, problem)
         .select(
@@ -73,16 +68,17 @@ def parse_records(records: DataFrame, view: View, text: str = "line_text") -> Da
 
 
 def _split_fields(record: Column) -> Column:
-    """The fields of a well-formed record. Most records have no quotes and take the fast way."""
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    unquoted = F.transform(as_written, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    """The fields of a well-formed record, as written. Without quotes, a plain split will do."""
+    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
-def _unquote(field: Column) -> Column:
+def _content(field: Column) -> Column:
+    """A field without its quoting; null if it is empty."""
     inside = F.substring(field, F.lit(2), F.length(field) - 2)
     unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    is_empty, is_quoted = field.isin("", '""'), field.startswith('"')
+    return F.when(is_empty, None).when(is_quoted, unescaped).otherwise(field)
 
 
 def _typed(field: Column, kind: DataType) -> Column:

@@ -14,8 +14,8 @@ from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.specs import SNAPSHOT
 
-# Theta sketches keep the 2**14 smallest hashes: exact up to there, and within about 0.8% beyond.
-SKETCH_BITS = 14
+# Theta sketches keep the 2**13 smallest hashes: exact up to there, and within about 1.1% beyond.
+SKETCH_BITS = 13
 
 # Quantiles are off by at most one part in this many of their group's size.
 QUANTILE_ACCURACY = 1000

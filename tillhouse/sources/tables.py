@@ -71,9 +71,9 @@ class Table:
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def replace(self, rows: DataFrame, note: Note | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. They may be computed from the table itself."""
-        self.publish(self.write(rows), note)
+        self.publish(self.write(rows))
 
     def recreate(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Like `replace`, but the table takes on the columns of `rows` and this partitioning."""
@@ -82,6 +82,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. They displace a part with the same label, so a labelled retry adds nothing."""
+        if self.partition_by:
+            raise ValueError(f"{self.path} is partitioned, so whole partitions must be swapped")
         self.swap((), self.write(rows, label))
 
     def truncate(self) -> None:
@@ -122,8 +124,9 @@ class Table:
         if "diverted=false" in written:
             kept[label or draft] = f"{draft}/diverted=false"
         if "diverted=true" in written:
-            (folder / "diverted=true").move_into(other._data, draft)
-            diverted[label or draft] = draft
+            their_draft = other._new_folder()
+            (folder / "diverted=true").move_into(other._data, their_draft)
+            diverted[label or their_draft] = their_draft
         return kept, diverted
 
     def swap(self, old: Iterable[str], new: Parts, note: Note | None = None) -> None:
