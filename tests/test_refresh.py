@@ -5,13 +5,15 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_rows
-from tests.made_up import RUNS, sale, write_source
+from tests.made_up import RUNS, dirty_tables, sale, write_source
 from tillhouse import plans, targets
 from tillhouse.plans.history.sales import CHANGE_FEED, replace_changes
 from tillhouse.plans.loading.audit import LoadAudit
 from tillhouse.plans.loading.recovery import DrillStop, stop_during_load
 from tillhouse.plans.loading.refresh import refresh
 from tillhouse.sources.snapshots import SnapshotFolder
+from tillhouse.specs import View, layout
+from tillhouse.views import ID, NAME
 
 
 def location(loc_id, time):
@@ -91,10 +93,16 @@ def test_backfill_keeps_earlier_file_lines_until_the_view_delivers_them(spark, t
 
     first = backfilled("first", [sale(1, 1)], [1, 2, 3])
     assert_rows(first, [(1, "view"), (2, "file"), (3, "file")])
-    second = backfilled("second", [sale(1, 1), sale(2, 1)], [4])
+    second = backfilled("second", [sale(1, 1), sale(2, 1, RUNS[1])], [4])
     assert_rows(second, [(1, "view"), (2, "view"), (3, "file"), (4, "file")])
 
 
+def test_second_backfill_rewrites_nothing(spark, dirty_source, warehouse):
+    first = plans.backfill_sales_from_files(spark, dirty_source, warehouse.root.path)
+    second = plans.backfill_sales_from_files(spark, dirty_source, warehouse.root.path)
+    assert sorted(second.inputFiles()) == sorted(first.inputFiles())
+
+
 def test_change_feed_can_be_built_one_snapshot_at_a_time(spark, dirty_source, warehouse):
     source = SnapshotFolder(spark, dirty_source)
     times = source.snapshot_times(targets.SALES.view)
@@ -103,6 +111,34 @@ def test_change_feed_can_be_built_one_snapshot_at_a_time(spark, dirty_source, wa
     assert_rows(warehouse.table(CHANGE_FEED).read(), plans.sales_change_feed(spark, dirty_source))
 
 
+@pytest.mark.parametrize(
+    "job", [plans.soft_close_sales, plans.sales_change_feed], ids=lambda job: job.__name__
+)
+def test_history_outlives_the_snapshots_that_the_source_drops(spark, tmp_path, warehouse, job):
+    sales = dirty_tables(seed=5)["v_sales_txn_day"]
+    times = sorted({row[-1] for row in sales})
+
+    def keeping(folder, kept):
+        rows = [row for row in sales if row[-1] in kept]
+        return write_source(tmp_path / folder, v_sales_txn_day=rows)
+
+    job(spark, keeping("earlier", times[:-1]), warehouse.root.path)
+    in_two_runs = job(spark, keeping("later", times[1:]), warehouse.root.path)
+    assert_rows(in_two_runs, job(spark, keeping("all", times)))
+
+
+def test_a_new_table_needs_only_a_declaration(spark, tmp_path, warehouse):
+    rows = [(5, "Plain", RUNS[0]), (5, "Fancy", RUNS[1]), (3, "Basic", RUNS[1])]
+    delivered = spark.createDataFrame(rows, "id int, label string, snapshot_ts timestamp_ntz")
+    delivered.write.parquet(f"{tmp_path}/v_brand.parquet")
+
+    brands = View("v_brand", layout(brand_id=ID, brand_name=NAME), key=("brand_id",))
+    target = targets.corrected(targets.dimension("brand", brands, "brand_key"))
+    refresh(SnapshotFolder(spark, str(tmp_path)), warehouse, targets=[target])
+    stored = warehouse.read(target).select("brand_key", "brand_id", "brand_name")
+    assert_rows(stored, [(1, 5, "Fancy"), (2, 3, "Basic")])
+
+
 def test_source_may_be_partitioned_by_snapshot(spark, regions, tmp_path):
     view = targets.REGION.view
     writer = regions.history(view).write.partitionBy("snapshot_ts")

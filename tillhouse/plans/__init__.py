@@ -38,6 +38,7 @@ from tillhouse.plans.history.legacy import (
 )
 from tillhouse.plans.history.locations import location_attribute_changes, location_history
 from tillhouse.plans.history.sales import sales_change_feed, soft_close_sales
+from tillhouse.plans.loading.backfill import backfill_sales_from_files
 from tillhouse.plans.loading.extract import (
     extract_area,
     extract_channel,
@@ -52,7 +53,6 @@ from tillhouse.plans.loading.extract import (
 )
 from tillhouse.plans.loading.landed_files import (
     audit_landed_files,
-    backfill_sales_from_files,
     stage_location_files,
     stage_sales_files,
 )

@@ -1,8 +1,13 @@
-"""How sales came, changed and went between snapshots, which the fact does not record."""
+"""How sales came, changed and went between snapshots, which the fact does not record.
+
+Both tables note the snapshots that they reflect, and a later run reads only the others.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +17,31 @@ from tillhouse.functions.dates import OPEN_END, time_literal
 from tillhouse.functions.logic import none_null
 from tillhouse.functions.money import total
 from tillhouse.operators.calendar import Calendar
+from tillhouse.operators.joins import stack
 from tillhouse.sources.snapshots import SnapshotFolder
+from tillhouse.sources.tables import Note, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.specs import SNAPSHOT
+from tillhouse.specs import SNAPSHOT, layout
+from tillhouse.views import FLAG, ID, MEASURE, TEXT, TIME
 
 CHANGE_FEED = "history/sales_changes"
+CHANGES = layout(
+    snapshot_ts=TIME,
+    txn_id=ID,
+    item_id=ID,
+    change_type=TEXT,
+    amount_before=MEASURE,
+    amount_after=MEASURE,
+)
+STATUS = layout(
+    txn_id=ID,
+    first_seen_ts=TIME,
+    last_seen_ts=TIME,
+    business_dt=TIME,
+    rec_close_flg=FLAG,
+    rec_end_ts=TIME,
+    close_reason=TEXT,
+)
 
 # The sales view shows this many trading days before each snapshot.
 VIEW_DAYS = 42
@@ -30,21 +55,23 @@ def sales_change_feed(
     A line's content is its set of distinct rows, so a mere repeat is no change. The feed is
     partitioned by snapshot: a consumer reads one alone, and `replace_changes` rebuilds one alone.
     """
-    source = SnapshotFolder(spark, source_dir)
-    changes = _changes(source.history(views.SALES), source.calendar(views.SALES))
-    return Warehouse(spark, warehouse_dir).save(CHANGE_FEED, changes, partition_by=SNAPSHOT)
+    source, warehouse = SnapshotFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
+    reflected = _reflected(warehouse.table(CHANGE_FEED, CHANGES, SNAPSHOT))
+    if pending := set(source.snapshot_times(views.SALES)) - reflected:
+        replace_changes(source, warehouse, *pending)
+    return warehouse.table(CHANGE_FEED).read()
 
 
-def replace_changes(source: SnapshotFolder, warehouse: Warehouse, time: datetime) -> None:
-    """Add or replace one snapshot in the stored feed, reading only it and the one before."""
-    compared = Calendar([seen for seen in source.snapshot_times(views.SALES) if seen <= time][-2:])
-    sales = source.history(views.SALES).where(
-        F.col(SNAPSHOT).isin([time_literal(seen) for seen in compared.times])
-    )
-    changes = _changes(sales, compared).where(F.col(SNAPSHOT) == time_literal(time))
-    feed = warehouse.table(CHANGE_FEED, changes.schema, SNAPSHOT)
-    outdated = [label for label in feed.parts if datetime.fromisoformat(label) == time]
-    feed.swap(outdated, feed.write(changes))
+def replace_changes(source: SnapshotFolder, warehouse: Warehouse, *times: datetime) -> None:
+    """Add or replace snapshots in the stored feed, reading only them and the ones before them."""
+    calendar = source.calendar(views.SALES)
+    predecessors = [earlier for earlier, later in pairwise(calendar.times) if later in times]
+    sales = source.history(views.SALES).where(_among({*times, *predecessors}))
+    changes = _changes(sales, calendar).where(_among(times)).hint("rebalance", SNAPSHOT)
+
+    feed = warehouse.table(CHANGE_FEED, CHANGES, SNAPSHOT)
+    outdated = [label for label in feed.parts if datetime.fromisoformat(label) in times]
+    feed.swap(outdated, feed.write(changes), _note({*_reflected(feed), *times}))
 
 
 def soft_close_sales(
@@ -53,30 +80,54 @@ def soft_close_sales(
     """Store the status of every transaction ever seen, closing those that have left the source.
 
     One that left because its trading day fell out of the view has `aged_out`; any other was
-    `voided`. A transaction that came back is open.
+    `voided`. A transaction that came back is open. None is deleted, even when the source no longer
+    keeps the snapshots that showed it.
     """
     source = SnapshotFolder(spark, source_dir)
-    sightings = (
-        source.history(views.SALES)
-        .where(F.isnotnull("txn_id"))
-        .groupBy("txn_id")
+    table = Warehouse(spark, warehouse_dir).table("history/transaction_status", STATUS)
+    if pending := set(source.snapshot_times(views.SALES)) - _reflected(table):
+        calendar = Calendar(sorted(pending | _reflected(table)))
+        sightings = (
+            source.history(views.SALES)
+            .where(_among(pending) & F.isnotnull("txn_id"))
+            .withColumns({"first_seen_ts": F.col(SNAPSHOT), "last_seen_ts": F.col(SNAPSHOT)})
+        )
+        status = _status(stack([table.read(), sightings]), calendar)
+        table.publish(table.write(status), _note(calendar.times))
+    return table.read().drop("business_dt")
+
+
+def _reflected(table: Table) -> set[datetime]:
+    return set(map(datetime.fromisoformat, table.note.get("snapshots", ())))
+
+
+def _note(times: Collection[datetime]) -> Note:
+    return {"snapshots": [time.isoformat() for time in sorted(times)]}
+
+
+def _among(times: Collection[datetime]) -> Column:
+    return F.col(SNAPSHOT).isin([time_literal(time) for time in sorted(times)])
+
+
+def _status(sightings: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row per transaction. Its `business_dt` is the largest of its last sighting."""
+    left_at = calendar.after("last_seen_ts")
+    aged_out = F.datediff(F.to_date(left_at), F.to_date("business_dt")) > VIEW_DAYS
+    return (
+        sightings.groupBy("txn_id")
         .agg(
-            F.min(SNAPSHOT).alias("first_seen_ts"),
-            F.max(F.struct(SNAPSHOT, "business_dt")).alias("last"),
+            F.min("first_seen_ts").alias("first_seen_ts"),
+            F.max(F.struct("last_seen_ts", "business_dt")).alias("last"),
+        )
+        .select("txn_id", "first_seen_ts", "last.*")
+        .withColumns(
+            {
+                "rec_close_flg": left_at.isNotNull(),
+                "rec_end_ts": F.coalesce(left_at, time_literal(OPEN_END)),
+                "close_reason": F.when(aged_out, "aged_out").when(left_at.isNotNull(), "voided"),
+            }
         )
     )
-    last = F.col("last")
-    left_at = source.calendar(views.SALES).after(last[SNAPSHOT])
-    aged_out = F.datediff(F.to_date(left_at), F.to_date(last["business_dt"])) > VIEW_DAYS
-    status = sightings.select(
-        "txn_id",
-        "first_seen_ts",
-        last[SNAPSHOT].alias("last_seen_ts"),
-        left_at.isNotNull().alias("rec_close_flg"),
-        F.coalesce(left_at, time_literal(OPEN_END)).alias("rec_end_ts"),
-        F.when(aged_out, "aged_out").when(left_at.isNotNull(), "voided").alias("close_reason"),
-    )
-    return Warehouse(spark, warehouse_dir).save("history/transaction_status", status)
 
 
 def _changes(sales: DataFrame, calendar: Calendar) -> DataFrame:
