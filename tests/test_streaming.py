@@ -82,6 +82,13 @@ def test_correction_moves_a_line_and_empties_its_old_group(warehouse, deliver):
     assert_rows(deliver(region_sales(warehouse), SALES, *files), [(20, date(2025, 3, 1), 1, 7.5)])
 
 
+def test_line_is_taken_back_from_the_region_that_it_counted_for(spark, warehouse, deliver):
+    deliver(region_sales(warehouse), SALES, [sale(1, 1)])
+    reorganised = RegionSales(warehouse, spark.sql("SELECT 1L AS loc_id, 30L AS region_id"))
+    totals = deliver(reorganised, SALES, [sale(1, 1, RUNS[1], sales_amount=7.5)])
+    assert_rows(totals, [(30, date(2025, 3, 1), 1, 7.5)])
+
+
 @pytest.mark.parametrize("published_before_crash", [3, 4], ids=["between tables", "before commit"])
 @pytest.mark.parametrize("name", JOBS)
 def test_crash_in_a_batch_loses_and_doubles_nothing(

@@ -20,8 +20,9 @@ SKETCH_BITS = 13
 # Quantiles are off by at most one part in this many of their group's size.
 QUANTILE_ACCURACY = 1000
 
-# A frequent-items sketch with this many counters is off by less than 0.1% of its input.
-TRACKED_KEYS = 4096
+# With this many counters for each id that can be hot, a frequent-items sketch is off by less than
+# a tenth of the share asked for.
+COUNTERS_PER_HOT_KEY = 40
 
 # The columns on which merges shuffle and keys are ranked.
 SHUFFLE_KEYS = {
@@ -84,9 +85,8 @@ def approx_hot_keys(spark: SparkSession, source_dir: str, share: float = 0.01) -
         .unpivot("table_name", list(columns), "column_name", "key_value")
         for view, columns in SHUFFLE_KEYS.items()
     )
-    commonest = F.call_function(
-        "approx_top_k", F.col("key_value"), F.lit(int(2 / share)), F.lit(TRACKED_KEYS)
-    )
+    listed, counters = int(2 / share), int(COUNTERS_PER_HOT_KEY / share)
+    commonest = F.call_function("approx_top_k", F.col("key_value"), F.lit(listed), F.lit(counters))
     return (
         values.where(F.isnotnull("key_value"))
         .groupBy("table_name", "column_name")

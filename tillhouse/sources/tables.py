@@ -131,9 +131,13 @@ class Table:
 
     def swap(self, old: Iterable[str], new: Parts, note: Note | None = None) -> None:
         """Publish the table without the parts labelled `old` and with the parts `new`."""
+        self.publish(self.parts_after(old, new), note)
+
+    def parts_after(self, old: Iterable[str], new: Parts) -> Parts:
+        """The parts that the table would have after such a swap."""
         dropped = set(old)
         kept = {label: folder for label, folder in self.parts.items() if label not in dropped}
-        self.publish({**kept, **new}, note)
+        return {**kept, **new}
 
     def publish(self, parts: Parts, note: Note | None = None) -> None:
         """Make `parts` the table's content in one step. The earlier note stays unless replaced."""

@@ -19,7 +19,7 @@ from tillhouse.operators.versions import newest_rows
 from tillhouse.plans.current import business_date, location_parents
 from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import SnapshotFolder
-from tillhouse.sources.tables import Parts, Table
+from tillhouse.sources.tables import Note, Parts
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import layout
 from tillhouse.streaming.job import BATCH_NO, StreamJob
@@ -29,8 +29,8 @@ from tillhouse.views import ID, TIME
 class RunningTotals(StreamJob):
     """Totals that each batch adjusts by what it changes in a ledger of what has been counted.
 
-    Both tables note the last batch that they reflect, and the totals are published first. So a
-    replayed batch finds the ledger as it was, and either adjusts the totals or sees that it has.
+    A batch takes effect when its totals are published, with a note of its number and of the ledger
+    parts that go with them. If the batch is replayed after that, only the ledger has to follow.
 
     Attributes:
         summed: The columns of the totals that add up. All others name the group.
@@ -56,16 +56,15 @@ class RunningTotals(StreamJob):
         """
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        if _reflects(self.ledger, batch_no):
-            return
-        lines = batch.where(none_null(*views.SALES.key))
-        nearby = self.ledger.parts_sharing(id_zone("txn_id"), lines)
-        posted, adjustments = self.post(lines, nearby, batch_no)
-        if not _reflects(self.totals, batch_no):
-            self._adjust(adjustments.select(self.totals_schema.names), batch_no)
-        self.ledger.swap(nearby, posted, {BATCH_NO: batch_no})
-
-    def _adjust(self, adjustments: DataFrame, batch_no: int) -> None:
+        if batch_no > self.totals.note.get(BATCH_NO, -1):
+            lines = batch.where(none_null(*views.SALES.key))
+            nearby = self.ledger.parts_sharing(id_zone("txn_id"), lines)
+            posted, adjustments = self.post(lines, nearby, batch_no)
+            note = {BATCH_NO: batch_no, "ledger_parts": self.ledger.parts_after(nearby, posted)}
+            self._adjust(adjustments.select(self.totals_schema.names), note)
+        self.ledger.publish(self.totals.note["ledger_parts"])
+
+    def _adjust(self, adjustments: DataFrame, note: Note) -> None:
         """Add the adjustments to the partitions they fall in, and drop emptied groups."""
         touched = self.totals.parts_holding(adjustments)
         adjusted = (
@@ -74,7 +73,7 @@ class RunningTotals(StreamJob):
             .agg(*(F.sum(name).alias(name) for name in self.summed))
             .where(F.col("line_count") > 0)
         )
-        self.totals.swap(touched, self.totals.write(adjusted), {BATCH_NO: batch_no})
+        self.totals.swap(touched, self.totals.write(adjusted), note)
 
 
 class HourlySales(RunningTotals):
@@ -162,10 +161,6 @@ class RegionSales(RunningTotals):
         return self.totals.read().withColumn("sales_amount", to_cents("sales_amount"))
 
 
-def _reflects(table: Table, batch_no: int) -> bool:
-    return table.note.get(BATCH_NO, -1) >= batch_no
-
-
 def _signed(lines: DataFrame, sign: int) -> DataFrame:
     return lines.select(
         "region_id",
