@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import any_of, none_null
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.specs import Target
 
 MATCH_KEY = "match_key"
@@ -65,20 +65,20 @@ def collect_offers(
         most_rows_per_key: The largest of those counts.
     """
     keys, offer = match_columns(target), F.struct(*target.updated)
-
-    def listed(rows: DataFrame) -> DataFrame:
-        if most_rows_per_key > CROWD:
-            crowded = repeated.where(F.col("count") > CROWD)
-            deciding = _deciding_rows(lookup(rows, crowded, keys, "left_semi"), target)
-            rows = lookup(rows, crowded, keys, "left_anti").unionByName(deciding)
-        return rows.groupBy(*keys).agg(F.collect_list(offer).alias(OFFERS))
-
-    keyed = with_match_key(source, target).where(none_null(*keys)).select(*keys, *target.updated)
-    if not target.is_fact:
-        return listed(keyed)
-    # A fact is large and nearly all of its keys have one row, so those skip the grouping shuffle.
-    singles = lookup(keyed, repeated, keys, "left_anti").select(*keys, F.array(offer).alias(OFFERS))
-    return singles.unionByName(listed(lookup(keyed, repeated, keys, "left_semi")))
+    rows = with_match_key(source, target).where(none_null(*keys)).select(*keys, *target.updated)
+    is_crowded = F.col("count") > CROWD
+    to_list, thinned, singles = rows, [], []
+    if most_rows_per_key > CROWD:
+        crowded = repeated.where(is_crowded)
+        thinned = [_deciding_rows(lookup(rows, crowded, keys, "left_semi"), target)]
+        to_list = lookup(rows, crowded, keys, "left_anti")
+    if target.is_fact:
+        # A fact is large and nearly all of its keys have one row, so those skip the grouping.
+        alone = lookup(rows, repeated, keys, "left_anti")
+        singles = [alone.select(*keys, F.array(offer).alias(OFFERS))]
+        to_list = lookup(rows, repeated.where(~is_crowded), keys, "left_semi")
+    listed = stack([to_list, *thinned]).groupBy(*keys).agg(F.collect_list(offer).alias(OFFERS))
+    return stack([listed, *singles])
 
 
 def _deciding_rows(rows: DataFrame, target: Target) -> DataFrame:

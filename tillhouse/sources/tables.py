@@ -30,6 +30,10 @@ Note = Mapping[str, Any]
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark sizes read tasks by bytes, and copies of a row compress to nearly nothing. Without a limit
+# on rows, one small file could hand a third of a table to a single task.
+ROWS_PER_FILE = 4_000_000
+
 
 class Table:
     """A stored table, at the version that was newest when it was opened or that it published.
@@ -114,11 +118,12 @@ class Table:
         folder = self._data / draft
         is_diverted = F.coalesce(condition, F.lit(False))
         theirs = [name for name in other.schema.names if name not in self.schema.names]
-        rows.select(
+        marked = rows.select(
             *self.schema.names,
             *(F.when(is_diverted, F.col(name)).alias(name) for name in theirs),
             is_diverted.alias("diverted"),
-        ).write.parquet(folder.path, partitionBy="diverted")
+        )
+        _write_parquet(marked, folder.path, "diverted")
         written = folder.names()
         kept, diverted = {}, {}
         if "diverted=false" in written:
@@ -209,7 +214,7 @@ class Table:
         return self._next_write() + uuid.uuid4().hex[:12]
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        cast_by_position(rows, self.schema).write.parquet(path, partitionBy=self.partition_by)
+        _write_parquet(cast_by_position(rows, self.schema), path, self.partition_by)
 
     def _read_files(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
@@ -218,5 +223,9 @@ class Table:
         return reader.option("basePath", self._data.path).parquet(*paths).select(self.schema.names)
 
 
+def _write_parquet(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, partitionBy=partition_by)
+
+
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"
