@@ -1,16 +1,64 @@
-"""Failures that stop a job before it has changed any table."""
+"""The errors that this library raises."""
+
+from __future__ import annotations
+
+from typing import ClassVar
 
 
 class TillhouseError(Exception):
     """Base class of the errors that this library raises."""
 
 
-class LayoutError(TillhouseError):
+class DeliveryError(TillhouseError):
+    """Rows are unfit to load, and have changed no table.
+
+    Attributes:
+        outcome: What the audit table calls a load that fails in this way.
+    """
+
+    outcome: ClassVar[str]
+
+
+class LayoutError(DeliveryError):
     """Rows have a different number of columns than the table they are bound to."""
 
+    outcome = "layout"
+
+
+class UnfitValueError(DeliveryError):
+    """A value cannot be converted to the type of its column."""
+
+    outcome = "value"
+
+
+class RefusedSnapshotError(DeliveryError):
+    """A snapshot is unfit to load under the target's rules, for example for its null ids."""
+
+    outcome = "refused"
+
+
+class EmptySnapshotError(RefusedSnapshotError):
+    """A snapshot has no rows, and the target's rules forbid closing all of its own."""
+
+    outcome = "empty"
+
+
+class LateSnapshotError(DeliveryError):
+    """A snapshot is older than one that the target has already loaded."""
+
+    outcome = "late"
+
+
+class FailedLoadsError(TillhouseError):
+    """A job did all that it could, but some loads failed. The audit table has their reasons."""
+
+
+class MissingSnapshotError(TillhouseError):
+    """A job needs a snapshot that it has seen before, but that the source no longer keeps."""
+
 
-class RefusedSnapshotError(TillhouseError):
-    """A snapshot is unfit to load under the target's rules, for example because it is empty."""
+class LostCheckpointError(TillhouseError):
+    """A stream's checkpoint is not the one that its stored tables were built with."""
 
 
 class ConcurrentWriteError(TillhouseError):

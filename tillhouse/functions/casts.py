@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType
 
+from tillhouse.errors import UnfitValueError
+
+# How Spark quotes the complaint of `convert` in the error of a failed job.
+_COMPLAINT = re.compile(r"\[USER_RAISED_EXCEPTION\] (\w+ is not a .*?) SQLSTATE", re.DOTALL)
+
 
 def try_convert(value: Column, found: DataType, wanted: DataType) -> Column:
     """Convert a value of type `found` to `wanted`; null where that is impossible.
@@ -29,3 +40,14 @@ def convert(name: str, found: DataType, wanted: DataType) -> Column:
     message = F.concat(F.lit(f"{name} is not a {wanted.simpleString()}: "), value.cast("string"))
     failure = F.when(value.isNotNull(), F.raise_error(message))
     return F.coalesce(try_convert(value, found, wanted), failure).alias(name)
+
+
+@contextmanager
+def reporting_unfit_values() -> Iterator[None]:
+    """Raise `UnfitValueError` in place of the Spark error of a job that `convert` has failed."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if complaint := _COMPLAINT.search(str(error)):
+            raise UnfitValueError(complaint[1]) from error
+        raise

@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def constant(value: object, kind: str | ArrayType) -> Column:
     """Nested lists and dicts as one constant. `lit` would make an expression of every element."""
     return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
+    """A few dicts as a table of one partition, for which executors need no Python."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, ArrayType(schema))))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 OPEN_END = datetime(2199, 12, 31, 23, 59, 59, 999999)
 
 
+def now() -> datetime:
+    """The present in UTC, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def time_literal(moment: datetime | None) -> Column:
     """A constant `timestamp_ntz`. `lit` alone would read the time in the machine's zone."""
     return F.lit(None if moment is None else moment.isoformat(" ")).cast("timestamp_ntz")

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import OPEN_END, time_literal
 
 
+def age(time: str) -> Column:
+    """A value that sorts the latest time first."""
+    return time_literal(OPEN_END) - F.col(time)
+
+
 def first_row(*columns: str, newest: str | None = None) -> Column:
     """Aggregate: a struct with `columns` of the group's first row, ascending with nulls last.
 
     With `newest`, only the rows that have the latest time in that column compete. Being a plain
     minimum, it is taken before the shuffle, so a large group never gathers in one task.
     """
-    order = [(time_literal(OPEN_END) - F.col(newest)).alias("_age")] if newest else []
+    order = [age(newest).alias("_age")] if newest else []
     for name in columns:
         order += [F.isnull(name).alias(f"_no_{name}"), name]
     return F.min(F.struct(*order))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.constants import constant
+from tillhouse.functions.dates import time_literal
 from tillhouse.specs import SNAPSHOT
 
 
@@ -43,6 +44,21 @@ class Calendar:
         return _translate(time, self.times[1:], self.times[:-1])
 
 
+def among(times: Collection[datetime]) -> Column:
+    """Whether a row belongs to one of these snapshots."""
+    return F.col(SNAPSHOT).isin([time_literal(time) for time in sorted(times)])
+
+
+def times_note(times: Collection[datetime]) -> dict[str, list[str]]:
+    """A note in which a stored table lists the snapshots that it reflects."""
+    return {"snapshots": [time.isoformat() for time in sorted(times)]}
+
+
+def noted_times(note: Mapping) -> set[datetime]:
+    """The snapshots that a `times_note` lists; none for a table that has no such note."""
+    return set(map(datetime.fromisoformat, note.get("snapshots", ())))
+
+
 def _time_array(times: Sequence[datetime]) -> Column:
     return constant([time.isoformat() for time in times], "array<timestamp_ntz>")
 

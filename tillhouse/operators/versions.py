@@ -8,20 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import none_null
+from tillhouse.functions.ordering import age
 from tillhouse.operators.joins import lookup
+from tillhouse.scratch import materialize_apart
 from tillhouse.specs import SNAPSHOT
 
 
 def newest_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each key without nulls, its rows in the newest snapshot that holds it.
+    """For each key without nulls, its distinct rows in the newest snapshot that holds it.
 
-    A window would need all rows of a key in one task. An aggregate and a join do not, and they let
-    later filters on the rows reach the scan.
+    One aggregate takes the lowest and the highest of those rows, and combines a key's rows before
+    the shuffle. Nearly always the two are equal, and then they are the answer. Only the few other
+    keys are looked up in the history again. A window would need all rows of a key in one task.
     """
-    newest = history.groupBy(*key).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
-    return lookup(history.where(none_null(*key)), newest, [*key, SNAPSHOT], "left_semi")
+    values = F.struct(*(name for name in history.columns if name not in key)).alias("values")
+    lowest = F.min(F.struct(age(SNAPSHOT), values))["values"]
+    highest = F.max(F.struct(SNAPSHOT, values))["values"]
+    extremes = (
+        history.where(none_null(*key, SNAPSHOT))
+        .groupBy(*key)
+        .agg(lowest.alias("_lowest"), (lowest != highest).cast("int").alias("disputed"))
+        .select(*key, "_lowest.*", "disputed")
+    )
+    agreed, disputed = materialize_apart(extremes, "disputed", 2)
+    versions = lookup(history, disputed.select(*key, SNAPSHOT), [*key, SNAPSHOT], "left_semi")
+    return versions.distinct().unionByName(agreed)
 
 
 def current_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `newest_rows` without repeats, and without their `snapshot_ts`."""
-    return newest_rows(history, key).drop(SNAPSHOT).distinct()
+    """The `newest_rows` without their `snapshot_ts`."""
+    return newest_rows(history, key).drop(SNAPSHOT)

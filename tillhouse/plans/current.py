@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import views
 from tillhouse.functions.logic import none_null
 from tillhouse.functions.ordering import first_row
+from tillhouse.operators.calendar import among, noted_times, times_note
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.operators.versions import current_rows
+from tillhouse.operators.versions import current_rows, newest_rows
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.snapshots import SnapshotFolder
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import SNAPSHOT, View
 
 
@@ -24,12 +30,32 @@ def list_value() -> Column:
     return F.col("sales_amount") + F.coalesce("sales_discount", F.lit(0.0))
 
 
-def current_lines(source: SnapshotFolder) -> DataFrame:
+def current_lines(source: SnapshotFolder, warehouse_dir: str | None = None) -> DataFrame:
     """For each transaction and item, the distinct rows of the newest snapshot that holds them.
 
-    Lines that have aged out of the view stay current. Rows with a null id are left out.
+    Lines that have aged out of the view stay current. Rows with a null id are left out. Given a
+    warehouse, the lines are kept in `history/current_lines`, and only unseen snapshots are read.
+    """
+    history = source.history(views.SALES)
+    if warehouse_dir is None:
+        return current_rows(history, views.SALES.key)
+    warehouse = Warehouse(source.spark, warehouse_dir)
+    lines = KeyedTable(warehouse, "history/current_lines", history.schema, views.SALES.key)
+    follow_snapshots(lines, history, source.snapshot_times(views.SALES))
+    return lines.read().drop(SNAPSHOT)
+
+
+def follow_snapshots(stored: KeyedTable, history: DataFrame, times: Collection[datetime]) -> None:
+    """Keep the `newest_rows` of a history in a table, reading only snapshots that it has not seen.
+
+    Keys that those snapshots lack stay as they are, even if the source has forgotten them. Stored
+    rows without a `snapshot_ts` give way to any row of the history.
     """
-    return current_rows(source.history(views.SALES), views.SALES.key)
+    seen = noted_times(stored.table.note)
+    if pending := set(times) - seen:
+        rows = history.where(among(pending))
+        newest = newest_rows(stack([rows, stored.matching(rows)]), stored.key)
+        stored.table.publish(stored.parts_with_replaced(newest), times_note(seen | pending))
 
 
 def location_parents(source: SnapshotFolder, *bridges: View) -> DataFrame:

@@ -5,7 +5,6 @@ Both tables note the snapshots that they reflect, and a later run reads only the
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
 from itertools import pairwise
 
@@ -13,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import views
+from tillhouse.errors import MissingSnapshotError
 from tillhouse.functions.dates import OPEN_END, time_literal
 from tillhouse.functions.logic import none_null
 from tillhouse.functions.money import total
-from tillhouse.operators.calendar import Calendar
+from tillhouse.operators.calendar import Calendar, among, noted_times, times_note
 from tillhouse.operators.joins import stack
 from tillhouse.sources.snapshots import SnapshotFolder
-from tillhouse.sources.tables import Note, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import SNAPSHOT, layout
 from tillhouse.views import FLAG, ID, MEASURE, TEXT, TIME
@@ -54,24 +53,33 @@ def sales_change_feed(
 
     A line's content is its set of distinct rows, so a mere repeat is no change. The feed is
     partitioned by snapshot: a consumer reads one alone, and `replace_changes` rebuilds one alone.
+    If a snapshot arrives late, the changes of the one after it are rebuilt too.
     """
     source, warehouse = SnapshotFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
-    reflected = _reflected(warehouse.table(CHANGE_FEED, CHANGES, SNAPSHOT))
+    reflected = noted_times(warehouse.table(CHANGE_FEED, CHANGES, SNAPSHOT).note)
     if pending := set(source.snapshot_times(views.SALES)) - reflected:
-        replace_changes(source, warehouse, *pending)
+        steps = pairwise(sorted(pending | reflected))
+        successors = {later for earlier, later in steps if earlier in pending}
+        replace_changes(source, warehouse, *(pending | successors))
     return warehouse.table(CHANGE_FEED).read()
 
 
 def replace_changes(source: SnapshotFolder, warehouse: Warehouse, *times: datetime) -> None:
-    """Add or replace snapshots in the stored feed, reading only them and the ones before them."""
-    calendar = source.calendar(views.SALES)
-    predecessors = [earlier for earlier, later in pairwise(calendar.times) if later in times]
-    sales = source.history(views.SALES).where(_among({*times, *predecessors}))
-    changes = _changes(sales, calendar).where(_among(times)).hint("rebalance", SNAPSHOT)
+    """Add or replace snapshots in the stored feed, reading only them and the ones before them.
 
+    Raises `MissingSnapshotError`, and stores nothing, if the source has dropped one of those.
+    """
     feed = warehouse.table(CHANGE_FEED, CHANGES, SNAPSHOT)
+    kept, reflected = set(source.snapshot_times(views.SALES)), noted_times(feed.note)
+    calendar = Calendar(sorted(kept | reflected))
+    needed = {*times, *(earlier for earlier, later in pairwise(calendar.times) if later in times)}
+    if lost := needed - kept:
+        raise MissingSnapshotError(f"the change feed needs the sales snapshot of {min(lost)}")
+
+    sales = source.history(views.SALES).where(among(needed))
+    changes = _changes(sales, calendar).where(among(times)).hint("rebalance", SNAPSHOT)
     outdated = [label for label in feed.parts if datetime.fromisoformat(label) in times]
-    feed.swap(outdated, feed.write(changes), _note({*_reflected(feed), *times}))
+    feed.swap(outdated, feed.write(changes), times_note({*reflected, *times}))
 
 
 def soft_close_sales(
@@ -85,30 +93,18 @@ def soft_close_sales(
     """
     source = SnapshotFolder(spark, source_dir)
     table = Warehouse(spark, warehouse_dir).table("history/transaction_status", STATUS)
-    if pending := set(source.snapshot_times(views.SALES)) - _reflected(table):
-        calendar = Calendar(sorted(pending | _reflected(table)))
+    if pending := set(source.snapshot_times(views.SALES)) - noted_times(table.note):
+        calendar = Calendar(sorted(pending | noted_times(table.note)))
         sightings = (
             source.history(views.SALES)
-            .where(_among(pending) & F.isnotnull("txn_id"))
+            .where(among(pending) & F.isnotnull("txn_id"))
             .withColumns({"first_seen_ts": F.col(SNAPSHOT), "last_seen_ts": F.col(SNAPSHOT)})
         )
         status = _status(stack([table.read(), sightings]), calendar)
-        table.publish(table.write(status), _note(calendar.times))
+        table.publish(table.write(status), times_note(calendar.times))
     return table.read().drop("business_dt")
 
 
-def _reflected(table: Table) -> set[datetime]:
-    return set(map(datetime.fromisoformat, table.note.get("snapshots", ())))
-
-
-def _note(times: Collection[datetime]) -> Note:
-    return {"snapshots": [time.isoformat() for time in sorted(times)]}
-
-
-def _among(times: Collection[datetime]) -> Column:
-    return F.col(SNAPSHOT).isin([time_literal(time) for time in sorted(times)])
-
-
 def _status(sightings: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per transaction. Its `business_dt` is the largest of its last sighting."""
     left_at = calendar.after("last_seen_ts")

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.logic import none_null
 from tillhouse.operators.conform import accepted, conform_history
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.versions import current_rows
+from tillhouse.plans.current import follow_snapshots
 from tillhouse.plans.loading.landed_files import stage_files
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.snapshots import SnapshotFolder
-from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import SNAPSHOT, layout
-from tillhouse.views import LANDED_RECORDS, SALES, TEXT
+from tillhouse.views import LANDED_RECORDS, SALES, TEXT, TIME
+
+# Lines from files belong to no snapshot.
+LINES = layout(**SALES.types, snapshot_ts=TIME, origin=TEXT)
 
 
 def backfill_sales_from_files(
@@ -27,45 +31,27 @@ def backfill_sales_from_files(
 
     The view always wins: a file line is added only if the view never delivered that transaction
     and item. Lines that the history already holds are not added again, so a repeated upload or a
-    second backfill adds nothing. Faulty records are quarantined.
+    second backfill adds nothing. Faulty records are quarantined. Only unseen snapshots of the view
+    are read, so its lines stay when the source drops the snapshots that delivered them.
     """
     source, warehouse = SnapshotFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
-    history = warehouse.table("history/sales_lines", layout(**SALES.types, origin=TEXT))
+    history = KeyedTable(warehouse, "history/sales_lines", LINES, SALES.key)
+    delivered = accepted(conform_history(source.history(SALES), SALES))
+    view_lines = delivered.withColumn("origin", F.lit("view"))
     staged, _ = side_by_side(
         spark,
         [
             partial(stage_files, warehouse, source.table(LANDED_RECORDS), SALES),
-            partial(_follow_view, history, source),
+            partial(follow_snapshots, history, view_lines, source.snapshot_times(SALES)),
         ],
     )
 
-    stored = history.read()
-    landed = staged.where(none_null(*SALES.key)).select(SALES.columns).distinct()
-    backfilled = _with_origin(stored, "file")
-    unseen = lookup(landed, backfilled, SALES.columns, "left_anti", match_nulls=True)
-    missing = _not_delivered(unseen, _with_origin(stored, "view"))
-    added = history.write(missing.withColumn("origin", F.lit("file")))
-    if not history.read(added).isEmpty():
-        history.swap((), added)
-    return history.read()
-
-
-def _follow_view(history: Table, source: SnapshotFolder) -> None:
-    """If the view has a new snapshot, store its current lines in place of all that they cover."""
-    note = {SNAPSHOT: str(source.calendar(SALES).newest)}
-    if history.note == note:
-        return
-    delivered = accepted(conform_history(source.history(SALES), SALES))
-    parts = history.write(current_rows(delivered, SALES.key).withColumn("origin", F.lit("view")))
-    if history.parts:
-        backfilled = _with_origin(history.read(), "file")
-        parts = {**parts, **history.write(_not_delivered(backfilled, history.read(parts)))}
-    history.publish(parts, note)
-
-
-def _with_origin(lines: DataFrame, origin: str) -> DataFrame:
-    return lines.where(F.col("origin") == origin)
-
-
-def _not_delivered(lines: DataFrame, view_lines: DataFrame) -> DataFrame:
-    return lookup(lines, view_lines.select(*SALES.key).distinct(), SALES.key, "left_anti")
+    landed = staged.where(none_null(*SALES.key)).select(SALES.columns)
+    stored, is_from_view = history.near(landed), F.col("origin") == "view"
+    backfilled = stored.where(~is_from_view)
+    unseen = lookup(landed.distinct(), backfilled, SALES.columns, "left_anti", match_nulls=True)
+    covered = stored.where(is_from_view).select(*SALES.key).distinct()
+    missing = materialize(lookup(unseen, covered, SALES.key, "left_anti"))
+    if not missing.isEmpty():
+        history.table.publish(history.parts_with_added(missing.withColumn("origin", F.lit("file"))))
+    return history.read().drop(SNAPSHOT)

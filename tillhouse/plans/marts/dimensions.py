@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tillhouse import views
 from tillhouse.functions.dates import midnight, time_literal, week_start
 from tillhouse.functions.logic import none_null
 from tillhouse.functions.ordering import first_row
+from tillhouse.operators.calendar import among, noted_times, times_note
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ranking import number_rows
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.specs import SNAPSHOT, View
+from tillhouse.specs import SNAPSHOT, View, layout
+from tillhouse.views import FLAG, ID, TIME
+
+ITEMS = layout(
+    item_key=ID,
+    item_id=ID,
+    first_seen_ts=TIME,
+    last_seen_ts=TIME,
+    first_sold=DateType(),
+    last_sold=DateType(),
+    is_current=FLAG,
+)
 
 
 def build_item_dimension(
@@ -22,25 +36,33 @@ def build_item_dimension(
 ) -> DataFrame:
     """Store one row per item ever sold, keyed from 1 without gaps in order of first appearance.
 
-    A later snapshot only adds keys at the end, so a key once given never changes.
+    Unseen snapshots are merged into the stored dimension. They only add keys at the end, so a key
+    once given never changes, and no item is lost when the source drops old snapshots.
     """
     source = SnapshotFolder(spark, source_dir)
-    newest = time_literal(source.calendar(views.SALES).newest)
-    items = (
-        source.history(views.SALES)
-        .where(F.isnotnull("item_id"))
-        .groupBy("item_id")
-        .agg(
-            F.min(SNAPSHOT).alias("first_seen_ts"),
-            F.max(SNAPSHOT).alias("last_seen_ts"),
-            F.to_date(F.min("business_dt")).alias("first_sold"),
-            F.to_date(F.max("business_dt")).alias("last_sold"),
-            (F.max(SNAPSHOT) == newest).alias("is_current"),
+    table = Warehouse(spark, warehouse_dir).table("marts/items", ITEMS)
+    seen = noted_times(table.note)
+    if pending := set(source.snapshot_times(views.SALES)) - seen:
+        sales = source.history(views.SALES).where(among(pending) & F.isnotnull("item_id"))
+        time, day = F.col(SNAPSHOT), F.to_date("business_dt")
+        sightings = sales.withColumns(
+            {"first_seen_ts": time, "last_seen_ts": time, "first_sold": day, "last_sold": day}
         )
-    )
-    keyed = number_rows(items, ["first_seen_ts", "item_id"], "item_key")
-    dimension = keyed.select("item_key", *items.columns)
-    return Warehouse(spark, warehouse_dir).save("marts/items", dimension)
+        items = materialize(
+            stack([table.read(), sightings])
+            .groupBy("item_id")
+            .agg(
+                *(F.min(name).alias(name) for name in ("item_key", "first_seen_ts", "first_sold")),
+                *(F.max(name).alias(name) for name in ("last_seen_ts", "last_sold")),
+                (F.max("last_seen_ts") == time_literal(max(seen | pending))).alias("is_current"),
+            )
+        )
+        largest_key = F.coalesce(items.agg(F.max("item_key")).scalar(), F.lit(0))
+        new = number_rows(items.where(F.isnull("item_key")), ["first_seen_ts", "item_id"], "number")
+        keyed = new.withColumn("item_key", largest_key + F.col("number"))
+        dimension = stack([items.where(F.isnotnull("item_key")), keyed]).select(ITEMS.names)
+        table.publish(table.write(dimension), times_note(seen | pending))
+    return table.read()
 
 
 def build_day_dimension(
@@ -84,15 +106,20 @@ def infer_late_locations(
     locations = source.history(views.LOCATION)
     listed = locations.groupBy("loc_id").agg(F.min(SNAPSHOT).alias("resolved_ts"))
     sales = source.history(views.SALES).where(F.isnotnull("loc_id"))
+    first_sales = sales.groupBy("loc_id").agg(F.min(SNAPSHOT).alias("inferred_ts"))
+
+    def is_unresolved_at(time: str) -> Column:
+        return F.isnull("resolved_ts") | (F.col(time) < F.col("resolved_ts"))
+
+    # Few locations are late, so the sales are joined to those alone.
+    late = materialize(
+        first_sales.join(listed, "loc_id", "left").where(is_unresolved_at("inferred_ts"))
+    )
     placeholders = (
-        lookup(sales, listed, "loc_id")
-        .where(F.isnull("resolved_ts") | (F.col(SNAPSHOT) < F.col("resolved_ts")))
-        .groupBy("loc_id")
-        .agg(
-            F.min(SNAPSHOT).alias("inferred_ts"),
-            F.min("resolved_ts").alias("resolved_ts"),
-            F.count_distinct(*views.SALES.key).alias("waiting_lines"),
-        )
+        lookup(sales, late, "loc_id", "inner")
+        .where(is_unresolved_at(SNAPSHOT))
+        .groupBy(late.columns)
+        .agg(F.count_distinct(*views.SALES.key).alias("waiting_lines"))
     )
     return Warehouse(spark, warehouse_dir).save("marts/inferred_locations", placeholders)
 

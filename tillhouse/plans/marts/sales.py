@@ -27,7 +27,8 @@ def publish_sales_mart(
     Readers keep seeing the earlier mart until the new one is complete.
     """
     source = SnapshotFolder(spark, source_dir)
-    mart = with_parents(current_lines(source), source, *views.BRIDGES).select(
+    lines = current_lines(source, warehouse_dir)
+    mart = with_parents(lines, source, *views.BRIDGES).select(
         business_date(),
         *views.SALES.key,
         "loc_id",
@@ -43,7 +44,7 @@ def daily_location_sales(
 ) -> DataFrame:
     """Store each location's daily totals, with its trailing week and the same day a week before."""
     days = (
-        current_lines(SnapshotFolder(spark, source_dir))
+        current_lines(SnapshotFolder(spark, source_dir), warehouse_dir)
         .where(F.isnotnull("business_dt"))
         .groupBy("loc_id", business_date())
         .agg(
@@ -73,7 +74,7 @@ def transaction_baskets(
     header = ("loc_id", "txn_typ", "business_date")
     disagrees = any_of(F.min(name) != F.max(name) for name in header)
     baskets = (
-        current_lines(SnapshotFolder(spark, source_dir))
+        current_lines(SnapshotFolder(spark, source_dir), warehouse_dir)
         .select("*", business_date())
         .groupBy("txn_id")
         .agg(

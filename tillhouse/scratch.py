@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from functools import cache
 
@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
 from tillhouse.folders import Folder
+from tillhouse.functions.constants import no_rows
+
+# Names the folder that a session on one machine uses if it has no `spark.checkpoint.dir`.
+LOCAL_SCRATCH_VARIABLE = "TILLHOUSE_LOCAL_SCRATCH"
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
@@ -28,13 +32,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_apart(rows: DataFrame, number: str, count: int) -> list[DataFrame]:
+    """Like `materialize`, into one table for each value from 0 to `count - 1` of column `number`.
+
+    Each table is sized on its own, so a small one is broadcast even if the others are large.
+    """
+    spark, schema = rows.sparkSession, rows.drop(number).schema
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder.path, partitionBy=number)
+    parts = [folder / f"{number}={value}" for value in range(count)]
+    return [
+        spark.read.schema(schema).parquet(part.path) if part.exists() else no_rows(spark, schema)
+        for part in parts
+    ]
+
+
 def _shared_path(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise TillhouseError("set spark.checkpoint.dir to a folder that every executor can reach")
+    if not named and spark.sparkContext.master.partition("[")[0] == "local":
+        named = os.environ.get(LOCAL_SCRATCH_VARIABLE)
+    if not named:
+        raise TillhouseError(
+            "set spark.checkpoint.dir to a folder that every executor can reach, "
+            f"or on one machine the variable {LOCAL_SCRATCH_VARIABLE}"
+        )
+    return named
 
 
 @cache
