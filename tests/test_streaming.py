@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_rows
 from tests.made_up import RUNS, dirty_tables, sale, write_source
+from tillhouse.errors import LostCheckpointError
+from tillhouse.sources.keyed import RANGE_BITS
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import (
@@ -89,7 +91,36 @@ def test_line_is_taken_back_from_the_region_that_it_counted_for(spark, warehouse
     assert_rows(totals, [(30, date(2025, 3, 1), 1, 7.5)])
 
 
-@pytest.mark.parametrize("published_before_crash", [3, 4], ids=["between tables", "before commit"])
+@pytest.mark.parametrize(
+    "name, state",
+    [("sales", "sales"), ("hourly", "hourly_sales_ledger"), ("regions", "region_sales_ledger")],
+)
+def test_batch_rewrites_only_the_id_ranges_that_it_changes(warehouse, deliver, name, state):
+    def folders_after(rows):
+        deliver(JOBS[name][0](warehouse), SALES, rows)
+        return set(warehouse.table(f"streams/{state}").parts.values())
+
+    lines = [sale(number << RANGE_BITS, item) for number in range(3) for item in (1, 2)]
+    folders = folders_after(lines)
+    assert len(folders) == 3 and folders_after(lines[1:]) == folders
+    assert len(folders_after([*lines, sale(0, 1, RUNS[1], loc_id=2)]) - folders) == 1
+
+
+@pytest.mark.parametrize("name", ["landed", "hourly"])
+def test_new_checkpoint_or_earlier_batch_is_refused(spark, warehouse, deliver, name):
+    make_job, table = JOBS[name]
+    rows, job = dirty_tables(seed=3)[table], make_job(warehouse)
+    before = deliver(job, table, rows[0::3], rows[1::3]).collect()
+    with pytest.raises(LostCheckpointError):
+        job.apply(spark.createDataFrame(rows, job.input_schema), 0)
+
+    job._checkpoint = warehouse.root / "checkpoints" / "empty"
+    with pytest.raises(StreamingQueryException, match="has reached batch 1"):
+        deliver(job, table, rows[2::3])
+    assert_rows(make_job(warehouse).result(), before)
+
+
+@pytest.mark.parametrize("published_before_crash", [5, 6], ids=["between tables", "before commit"])
 @pytest.mark.parametrize("name", JOBS)
 def test_crash_in_a_batch_loses_and_doubles_nothing(
     spark, warehouse, deliver, monkeypatch, name, published_before_crash

@@ -2,11 +2,12 @@
 
 Sales arrive weeks late and none may be dropped, so no watermark could ever release state. The jobs
 therefore keep their state in warehouse tables instead of Spark's state store, and each micro-batch
-reads back only the partitions that its ids can touch.
+reads only the id ranges that it touches, and rewrites only those that it changes.
 """
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import LostCheckpointError
 from tillhouse.sources.warehouse import Warehouse
 
-# State tables are partitioned by the batch that first delivered a key.
 BATCH_NO = "batch_no"
 
 
@@ -32,7 +33,7 @@ class StreamJob(ABC):
     """A job that folds micro-batches into stored tables.
 
     Its checkpoint lies in the warehouse, beside those tables. After a stop, Spark delivers the
-    unfinished batch again under the same number, and `apply` makes sure that it counts once.
+    unfinished batch again under the same number, and `fold` makes sure that it counts once.
 
     Attributes:
         name: Names the job's checkpoint and tables.
@@ -44,9 +45,26 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self._checkpoint = warehouse.root / "checkpoints" / self.name
+        self._progress = warehouse.table(f"streams/{self.name}_progress", StructType())
 
-    @abstractmethod
     def apply(self, batch: DataFrame, batch_no: int) -> None:
+        """`fold` a batch in, after making sure that it continues the stream that built the tables.
+
+        A new checkpoint would number its batches from 0 again, and they would pass for repeats. So
+        another query, or an earlier batch than the last one begun, raises `LostCheckpointError`.
+        """
+        query_id, known = self._query_id(), self._progress.note
+        if known and (query_id != known["query_id"] or batch_no < known[BATCH_NO]):
+            raise LostCheckpointError(
+                f"{self.name} has reached batch {known[BATCH_NO]} of query {known['query_id']}, "
+                f"but was given batch {batch_no} of query {query_id}"
+            )
+        self._progress.publish({}, {"query_id": query_id, BATCH_NO: batch_no})
+        self.fold(batch, batch_no)
+
+    @abstractmethod
+    def fold(self, batch: DataFrame, batch_no: int) -> None:
         """Fold one batch into the tables. Doing so again, in full or in part, changes nothing."""
 
     @abstractmethod
@@ -55,12 +73,17 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new rows every `interval`, such as "1 minute". Without one, stop when done."""
-        checkpoint = self.warehouse.root / "checkpoints" / self.name
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint.path).start()
+        return writer.option("checkpointLocation", self._checkpoint.path).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _query_id(self) -> str | None:
+        """The id that Spark gave the query when it made the checkpoint."""
+        if not (self._checkpoint / "metadata").exists():
+            return None
+        return json.loads(self._checkpoint.read_text("metadata"))["id"]

@@ -24,7 +24,7 @@ class LandedSales(StreamJob):
         super().__init__(warehouse)
         self.staging, self.quarantine = record_tables(warehouse, self.name, views.SALES)
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
+    def fold(self, batch: DataFrame, batch_no: int) -> None:
         parsed = parse_view_records(batch, views.SALES)
         sound, faulty = self.staging.write_diverting(
             parsed, F.isnotnull(PROBLEM), self.quarantine, label=str(batch_no)

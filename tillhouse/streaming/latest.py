@@ -7,7 +7,6 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from tillhouse import targets, views
 from tillhouse.functions.logic import none_null
@@ -15,11 +14,12 @@ from tillhouse.functions.ordering import first_row
 from tillhouse.operators.conform import accepted, conform_history, rejected
 from tillhouse.operators.delivery import NULL_ID, work_rows
 from tillhouse.operators.joins import stack
-from tillhouse.operators.matching import id_zone
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import REASON, SNAPSHOT, Target, layout
-from tillhouse.streaming.job import BATCH_NO, StreamJob
+from tillhouse.streaming.job import StreamJob
 from tillhouse.views import TEXT, TIME
 
 
@@ -39,16 +39,13 @@ class LatestRows(StreamJob):
         super().__init__(warehouse)
         view = self.like.view
         stored = {name: self.like.schema[name].dataType for name in view.columns}
-        self.table = warehouse.table(
-            f"streams/{self.name}",
-            layout(**stored, first_seen_ts=TIME, last_seen_ts=TIME, batch_no=IntegerType()),
-            partition_by=BATCH_NO if self.like.is_fact else None,
-        )
+        schema = layout(**stored, first_seen_ts=TIME, last_seen_ts=TIME)
+        self.latest = KeyedTable(warehouse, f"streams/{self.name}", schema, view.key)
         self.quarantine = warehouse.table(
             f"quarantine/{self.name}", layout(**view.types, snapshot_ts=TIME, reason=TEXT)
         )
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
+    def fold(self, batch: DataFrame, batch_no: int) -> None:
         view = self.like.view
         reason = F.when(none_null(*view.key), F.col(REASON)).otherwise(NULL_ID)
         rows = conform_history(batch, view).withColumn(REASON, reason)
@@ -56,29 +53,29 @@ class LatestRows(StreamJob):
             self.warehouse.spark,
             [
                 partial(self.quarantine.append, rejected(rows), label=str(batch_no)),
-                partial(self._upsert, accepted(work_rows(rows, self.like)), batch_no),
+                partial(self._upsert, accepted(work_rows(rows, self.like))),
             ],
         )
 
-    def _upsert(self, rows: DataFrame, batch_no: int) -> None:
-        view = self.like.view
-        seen = F.col(SNAPSHOT)
-        arrived = rows.withColumns(
-            {"first_seen_ts": seen, "last_seen_ts": seen, BATCH_NO: F.lit(batch_no)}
-        )
-        in_play = self.table.parts_sharing(id_zone(view.key[0]), rows)
-        latest = first_row(*view.attributes, newest="last_seen_ts")
-        merged = (
-            stack([self.table.read(in_play), arrived])
+    def _upsert(self, rows: DataFrame) -> None:
+        view, seen = self.like.view, F.col(SNAPSHOT)
+        arrived = rows.withColumns({"first_seen_ts": seen, "last_seen_ts": seen})
+        state = F.struct(*view.attributes, "first_seen_ts", "last_seen_ts")
+        stored = self.latest.matching(rows).withColumn("_before", state)
+        newest = first_row(*view.attributes, newest="last_seen_ts")
+        changed = materialize(
+            stack([stored, arrived])
             .groupBy(*view.key)
             .agg(
-                *(latest[name].alias(name) for name in view.attributes),
+                *(newest[name].alias(name) for name in view.attributes),
                 F.min("first_seen_ts").alias("first_seen_ts"),
                 F.max("last_seen_ts").alias("last_seen_ts"),
-                F.min(BATCH_NO).alias(BATCH_NO),
+                F.max("_before").alias("_before"),
             )
+            .where(~F.equal_null("_before", state))
+            .drop("_before")
         )
-        self.table.swap(in_play, self.table.write(merged.select(self.table.schema.names)))
+        self.latest.table.publish(self.latest.parts_with_replaced(changed))
 
 
 class SalesUpsert(LatestRows):
@@ -89,7 +86,7 @@ class SalesUpsert(LatestRows):
     like = targets.SALES
 
     def result(self) -> DataFrame:
-        return self.table.read().select(
+        return self.latest.read().select(
             *views.SALES.columns,
             F.col("txn_dt").alias("day_key"),
             F.col("last_seen_ts").alias(SNAPSHOT),
@@ -107,6 +104,6 @@ class LocationDimension(LatestRows):
     like = targets.LOCATION
 
     def result(self) -> DataFrame:
-        locations = self.table.read().drop(BATCH_NO)
+        locations = self.latest.read()
         newest = locations.agg(F.max("last_seen_ts")).scalar()
         return locations.withColumn("rec_close_flg", F.col("last_seen_ts") < newest)

@@ -7,21 +7,20 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StructType
 
 from tillhouse import views
 from tillhouse.functions.dates import hour_start, week_start
 from tillhouse.functions.logic import none_null
 from tillhouse.functions.money import exact, to_cents
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.operators.matching import id_zone
-from tillhouse.operators.versions import newest_rows
 from tillhouse.plans.current import business_date, location_parents
 from tillhouse.scratch import materialize
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.sources.tables import Note, Parts
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.specs import layout
+from tillhouse.specs import SNAPSHOT, layout
 from tillhouse.streaming.job import BATCH_NO, StreamJob
 from tillhouse.views import ID, TIME
 
@@ -45,24 +44,19 @@ class RunningTotals(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         table = f"streams/{self.name}"
-        self.ledger = warehouse.table(f"{table}_ledger", self.ledger_schema, BATCH_NO)
+        self.ledger = KeyedTable(warehouse, f"{table}_ledger", self.ledger_schema, views.SALES.key)
         self.totals = warehouse.table(table, self.totals_schema, self.totals_partition)
 
     @abstractmethod
-    def post(self, lines: DataFrame, nearby: Parts, batch_no: int) -> tuple[Parts, DataFrame]:
-        """Enter a batch's lines into the `nearby` ledger parts.
+    def post(self, lines: DataFrame) -> tuple[Parts, DataFrame]:
+        """The ledger's parts once it has these lines, unpublished, and the totals' adjustments."""
 
-        Returns the unpublished parts that take their place, and the adjustments to the totals.
-        """
-
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
+    def fold(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no > self.totals.note.get(BATCH_NO, -1):
-            lines = batch.where(none_null(*views.SALES.key))
-            nearby = self.ledger.parts_sharing(id_zone("txn_id"), lines)
-            posted, adjustments = self.post(lines, nearby, batch_no)
-            note = {BATCH_NO: batch_no, "ledger_parts": self.ledger.parts_after(nearby, posted)}
+            ledger_parts, adjustments = self.post(batch.where(none_null(*views.SALES.key)))
+            note = {BATCH_NO: batch_no, "ledger_parts": ledger_parts}
             self._adjust(adjustments.select(self.totals_schema.names), note)
-        self.ledger.publish(self.totals.note["ledger_parts"])
+        self.ledger.table.publish(self.totals.note["ledger_parts"])
 
     def _adjust(self, adjustments: DataFrame, note: Note) -> None:
         """Add the adjustments to the partitions they fall in, and drop emptied groups."""
@@ -84,16 +78,14 @@ class HourlySales(RunningTotals):
     """
 
     name = "hourly_sales"
-    ledger_schema = layout(
-        txn_id=ID, item_id=ID, loc_id=ID, hour_start=TIME, batch_no=IntegerType()
-    )
+    ledger_schema = layout(txn_id=ID, item_id=ID, loc_id=ID, hour_start=TIME)
     totals_schema = layout(
         week=DateType(), loc_id=ID, hour_start=TIME, line_count=LongType(), txn_count=LongType()
     )
     totals_partition = "week"
     summed = ("line_count", "txn_count")
 
-    def post(self, lines: DataFrame, nearby: Parts, batch_no: int) -> tuple[Parts, DataFrame]:
+    def post(self, lines: DataFrame) -> tuple[Parts, DataFrame]:
         # A line leaves two marks: its own, and one without an item that stands for its transaction.
         marks = lines.where(F.isnotnull("txn_dt")).select(
             "txn_id",
@@ -101,21 +93,19 @@ class HourlySales(RunningTotals):
             "loc_id",
             hour_start("txn_dt").alias("hour_start"),
         )
-        unseen = (
-            stack([self.ledger.read(nearby), marks.withColumn(BATCH_NO, F.lit(batch_no))])
-            .groupBy(*marks.columns)
-            .agg(F.min(BATCH_NO).alias(BATCH_NO))
-            .where(F.col(BATCH_NO) == batch_no)
+        transactions = lines.select("txn_id").distinct()
+        counted = lookup(self.ledger.near(lines), transactions, "txn_id", "left_semi")
+        unseen = materialize(
+            lookup(marks.distinct(), counted, marks.columns, "left_anti", match_nulls=True)
         )
-        added = self.ledger.write(unseen)
-        adjustments = self.ledger.read(added).withColumns(
+        adjustments = unseen.withColumns(
             {
                 "week": week_start("hour_start"),
                 "line_count": F.isnotnull("item_id").cast("long"),
                 "txn_count": F.isnull("item_id").cast("long"),
             }
         )
-        return {**nearby, **added}, adjustments
+        return self.ledger.parts_with_added(unseen), adjustments
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("week")
@@ -130,9 +120,7 @@ class RegionSales(RunningTotals):
     """
 
     name = "region_sales"
-    ledger_schema = StructType(
-        [*views.SALES_HISTORY, *layout(batch_no=IntegerType(), region_id=ID)]
-    )
+    ledger_schema = StructType([*views.SALES_HISTORY, *layout(region_id=ID)])
     totals_schema = layout(
         region_id=ID,
         business_date=DateType(),
@@ -150,12 +138,22 @@ class RegionSales(RunningTotals):
         """The job with the regions that the source's bridge gives the locations now."""
         return cls(warehouse, materialize(location_parents(source, views.REGION_LOC)))
 
-    def post(self, lines: DataFrame, nearby: Parts, batch_no: int) -> tuple[Parts, DataFrame]:
-        before = self.ledger.read(nearby)
-        candidates = stack([before, lines.withColumn(BATCH_NO, F.lit(batch_no))])
-        current = newest_rows(candidates, views.SALES.key).groupBy(*lines.columns).min(BATCH_NO)
-        posted = self.ledger.write(lookup(current, self._regions, "loc_id"))
-        return posted, stack([_signed(self.ledger.read(posted), 1), _signed(before, -1)])
+    def post(self, lines: DataFrame) -> tuple[Parts, DataFrame]:
+        key, was_counted = list(views.SALES.key), F.col("was_counted")
+        counted = self.ledger.matching(lines).withColumn("was_counted", F.lit(True))
+        versions = materialize(
+            stack([counted, lines.withColumn("was_counted", F.lit(False))])
+            .groupBy(lines.columns)
+            .agg(F.max(was_counted).alias("was_counted"), F.max("region_id").alias("region_id"))
+        )
+        # A line changes if the batch has a new version of it, from no older snapshot than counted.
+        newest, newest_unseen = F.max(SNAPSHOT), F.max(F.when(~was_counted, F.col(SNAPSHOT)))
+        news = versions.groupBy(key).agg(F.when(newest_unseen == newest, newest).alias("_newest"))
+        affected = materialize(lookup(versions, news.where(F.isnotnull("_newest")), key, "inner"))
+        current = affected.where(F.col(SNAPSHOT) == F.col("_newest")).select(lines.columns)
+        posted = lookup(current, self._regions, "loc_id")
+        adjustments = stack([_signed(posted, 1), _signed(affected.where(was_counted), -1)])
+        return self.ledger.parts_with_replaced(posted), adjustments
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("sales_amount", to_cents("sales_amount"))
