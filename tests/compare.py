@@ -1,7 +1,8 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and reading their plans."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -11,6 +12,13 @@ from pyspark.sql import DataFrame
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
+# A window whose list of partition columns is empty.
+GLOBAL_WINDOW = re.compile(r"Window \[[^\[\]]*\](, \[[^\[\]]* (ASC|DESC) [^\[\]]*\])?$", re.M)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
 
 def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
     """Rows regardless of their order, with floating-point numbers cut to 14 digits."""

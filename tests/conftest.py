@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.compare import plan_of
 from tests.made_up import SCHEMAS, dirty_tables, write_source
 from tillhouse import plans
 from tillhouse.scratch import materialize
@@ -57,6 +59,19 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """Gathers the physical plan of everything that is written as Parquet during the test."""
+    plans_written, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans_written.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans_written
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -64,6 +79,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_source():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample sources")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -16,6 +16,7 @@ from tillhouse.errors import LayoutError
 from tillhouse.operators.conform import accepted
 from tillhouse.operators.records import parse_records
 from tillhouse.plans.loading.extract import extract
+from tillhouse.sources import landing
 from tillhouse.sources.landing import read_csv
 
 
@@ -27,6 +28,11 @@ def staged(warehouse):
     return warehouse.table("staging/v_region_tr").read()
 
 
+def landed_records(warehouse):
+    files = Path(warehouse.root.path).glob("landing/v_region_tr/**/*.csv")
+    return sorted(line for file in files for line in file.read_text().splitlines()[1:])
+
+
 def test_any_text_survives_the_files(spark, warehouse):
     dice = random.Random(1)
     # Random runs of the characters that CSV treats specially, made up for the test.
@@ -57,6 +63,20 @@ def test_second_extract_replaces_staging_and_rejects(spark, warehouse):
     extract(warehouse, views.REGION, regions(spark, [(3, "South")]))
     assert_rows(staged(warehouse), [(3, "South")])
     assert warehouse.table("rejects/v_region_tr").read().isEmpty()
+    assert landed_records(warehouse) == ["3,South"]
+
+
+def test_files_that_another_application_landed_are_kept_but_not_staged(spark, warehouse):
+    extract(warehouse, views.REGION, regions(spark, [(1, "North")]).coalesce(1))
+    assert not any("/landing/" in path for path in warehouse.unused_paths())
+
+    landing._own_folder.cache_clear()
+    for region in ((2, "East"), (3, "South")):
+        extract(warehouse, views.REGION, regions(spark, [region]))
+    assert_rows(staged(warehouse), [(3, "South")])
+    assert landed_records(warehouse) == ["1,North", "3,South"]
+    (unused,) = (path for path in warehouse.unused_paths() if "/landing/" in path)
+    assert "North" in Path(unused).read_text()
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

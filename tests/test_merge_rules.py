@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,9 @@ from tests.made_up import RUNS, sale
 from tillhouse import targets, views
 from tillhouse.errors import RefusedSnapshotError
 from tillhouse.operators.conform import conform
+from tillhouse.plans.loading import pruning
 from tillhouse.plans.loading.load import load_snapshot
+from tillhouse.sources.tables import Table
 from tillhouse.specs import CORRECTED, MergeRules, layout
 
 FIRST, SECOND, THIRD, _ = RUNS
@@ -212,3 +215,63 @@ def test_lines_that_aged_out_are_not_rewritten(load, warehouse, target):
     rows, outcome = load(target, [old], [recent], [sale(20_000_001, 1, sales_amount=1.0)])
     assert (outcome.updated_rows, outcome.unchanged_rows, rows.count()) == (1, 1, 2)
     assert warehouse.target(target).parts["1"].startswith("write=v2-")
+
+
+def writes_for(table, version):
+    return list(Path(table.path).glob(f"data/write=v{version}-*"))
+
+
+def test_refused_fact_load_writes_nothing(load, warehouse):
+    corrections = [sale(1, 1, sales_amount=amount) for amount in (1.0, 2.0)]
+    _, outcome = load(targets.SALES, [sale(1, 1)], [*corrections, sale(2, 1)])
+    assert outcome.merge_failed and writes_for(warehouse.target(targets.SALES), 3) == []
+
+
+def test_refused_bridge_load_writes_once(load, warehouse):
+    _, outcome = load(targets.REGION_LOC, *[[(1, 7), (2, 7), (3, 7)]] * 2)
+    assert outcome.merge_failed and len(writes_for(warehouse.target(targets.REGION_LOC), 3)) == 1
+
+
+@pytest.mark.parametrize("copies, costs", [(1, [None, 1.0, None]), (2, [None, 6.0, None])])
+def test_change_to_a_row_between_the_lowest_and_highest_of_its_key(load, copies, costs):
+    stored = [sale(1, 1, loc_id=loc, sales_cost=6.0 if loc == 2 else None) for loc in (1, 2, 3)]
+    offered = [sale(1, 1, loc_id=None, sales_cost=cost) for cost in [None, *[1.0] * copies]]
+    rows, outcome = load(targets.SALES, stored, offered)
+    assert outcome.merge_failed == (copies == 2)
+    assert_rows(rows.select("sales_cost"), zip(costs))
+
+
+def test_every_row_of_a_new_crowded_key_is_inserted(load):
+    crowd = [sale(2, 1, sales_amount=float(number % 50)) for number in range(200)]
+    rows, _ = load(targets.SALES, [sale(1, 1)], [sale(1, 1), *crowd, sale(3, 1), sale(None, 1)])
+    assert_rows(rows.groupBy("txn_id").count(), [(1, 1), (2, 200), (3, 1), (None, 1)])
+
+
+def test_redelivered_partition_without_a_change_is_not_rewritten(load, warehouse):
+    lines = [sale(1, 1), sale(2, 1)]
+    load(targets.SALES, lines[:1], lines, [lines[0], sale(2, 1, sales_amount=1.0)])
+    parts = warehouse.target(targets.SALES).parts
+    assert parts["1"].startswith("write=v2-") and parts["2"].startswith("write=v4-")
+
+
+@pytest.mark.parametrize(
+    "target", [targets.SALES, targets.SYNCED_SALES], ids=["classic", "corrected"]
+)
+def test_ids_that_aged_out_are_not_read(load, monkeypatch, target):
+    labels, read = [], Table.read
+
+    def record_and_read(table, parts=None):
+        labels.extend(parts or ())
+        return read(table, parts)
+
+    load(target, [sale(10, 1)])
+    monkeypatch.setattr(Table, "read", record_and_read)
+    load(target, [sale(20, 2)], [sale(20, 2, sales_amount=1.0), sale(21, 2)])
+    assert "2" in labels and "1" not in labels
+
+
+def test_partitions_that_stray_ids_keep_in_question_are_searched(load, monkeypatch):
+    monkeypatch.setattr(pruning, "FEW_PARTS", 0)
+    old, recent = [sale(10_000, 1), sale(90_000, 1)], [sale(50_000, 1)]
+    _, outcome = load(targets.SYNCED_SALES, old, recent, [sale(50_000, 1, sales_amount=1.0)])
+    assert (outcome.updated_rows, outcome.target_rows) == (1, 3)

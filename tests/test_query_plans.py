@@ -3,19 +3,18 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
+from tests.compare import GLOBAL_WINDOW, plan_of
 from tillhouse import plans, targets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.matching import collect_offers
+from tillhouse.operators.ranking import with_ranks
 from tillhouse.operators.versions import current_rows
+from tillhouse.scratch import materialize
+from tillhouse.specs import RankedKey
 
-# A window whose list of partition columns is empty.
-GLOBAL_WINDOW = re.compile(r"Window \[[^\[\]]*\](, \[[^\[\]]* (ASC|DESC) [^\[\]]*\])?$", re.M)
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+# Deals a range's rows over so many daily snapshots.
+SNAPSHOTS = "timestampadd(DAY, id % {}, TIMESTAMP_NTZ '2025-03-01') AS snapshot_ts"
 
 
 def final_plan_of(rows):
@@ -36,7 +35,7 @@ def hot_history(spark, configure):
         }
     )
     rows = spark.range(60_000, numPartitions=8)
-    return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS value", "id % 3 AS snapshot_ts")
+    return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS value", SNAPSHOTS.format(3))
 
 
 def test_lookup_in_an_aggregate_splits_a_hot_key(hot_history):
@@ -48,6 +47,22 @@ def test_current_rows_split_a_hot_key(hot_history):
     assert "skew=true" in final_plan_of(current_rows(hot_history, ["key"]))
 
 
+def test_current_rows_shuffle_the_history_once_and_then_only_filter_it(spark, configure, steps):
+    columns = "id % 50000 AS key", "if(id = 199999, 0, hash(id % 50000)) AS value"
+    history = materialize(spark.range(200_000).selectExpr(*columns, SNAPSHOTS.format(2)))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    rest = plan_of(current_rows(history, ["key"]))
+    assert steps[-1].count("Exchange") == 1 and "partial_min" in steps[-1]
+    assert "BroadcastHashJoin" in rest and "SortMergeJoin" not in rest
+
+
+def test_small_rank_tables_are_broadcast_beside_a_large_one(spark, configure):
+    rows = materialize(spark.range(200_000).selectExpr("id AS txn", "id % 50 AS item", "0L AS loc"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    plan = plan_of(with_ranks(rows, [RankedKey(f"{name}_key", (name,)) for name in rows.columns]))
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 2)
+
+
 def test_crowded_keys_are_thinned_before_the_shuffle(spark):
     links = spark.range(1000).selectExpr("id AS loc_id", "id % 2 AS region_id")
     offers = collect_offers(links, targets.REGION_LOC, links.groupBy("region_id").count(), 500)
@@ -94,14 +109,7 @@ def test_global_window_is_recognised(spark):
     ],
     ids=lambda job: job.__name__,
 )
-def test_no_step_funnels_or_multiplies_rows(spark, dirty_source, monkeypatch, job):
-    steps, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments, **options):
-        steps.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+def test_no_step_funnels_or_multiplies_rows(spark, dirty_source, steps, job):
     steps.append(plan_of(job(spark, dirty_source)))
     for plan in steps:
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)

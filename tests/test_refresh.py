@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.made_up import RUNS, dirty_tables, sale, write_source
 from tillhouse import plans, targets
+from tillhouse.errors import FailedLoadsError, MissingSnapshotError
 from tillhouse.plans.history.sales import CHANGE_FEED, replace_changes
 from tillhouse.plans.loading.audit import LoadAudit
 from tillhouse.plans.loading.recovery import DrillStop, stop_during_load
@@ -111,20 +112,88 @@ def test_change_feed_can_be_built_one_snapshot_at_a_time(spark, dirty_source, wa
     assert_rows(warehouse.table(CHANGE_FEED).read(), plans.sales_change_feed(spark, dirty_source))
 
 
+@pytest.fixture
+def keeping(tmp_path):
+    """Writes a dirty source that has only the sales snapshots with the given numbers."""
+    tables = dirty_tables(seed=5)
+    times = sorted({row[-1] for row in tables["v_sales_txn_day"]})
+    rows = [*tables["v_sales_txn_day"], sale(7, 99, times[0]), sale(8, 0, times[2])]
+
+    def write(*numbers):
+        kept = [times[number] for number in numbers]
+        sales = [row for row in rows if row[-1] in kept]
+        folder = tmp_path / "".join(map(str, numbers))
+        return write_source(folder, **{**tables, "v_sales_txn_day": sales})
+
+    return write
+
+
 @pytest.mark.parametrize(
-    "job", [plans.soft_close_sales, plans.sales_change_feed], ids=lambda job: job.__name__
+    "job",
+    [
+        plans.soft_close_sales,
+        plans.sales_change_feed,
+        plans.backfill_sales_from_files,
+        plans.build_item_dimension,
+        plans.publish_sales_mart,
+    ],
+    ids=lambda job: job.__name__,
 )
-def test_history_outlives_the_snapshots_that_the_source_drops(spark, tmp_path, warehouse, job):
-    sales = dirty_tables(seed=5)["v_sales_txn_day"]
-    times = sorted({row[-1] for row in sales})
+def test_history_outlives_the_snapshots_that_the_source_drops(spark, warehouse, keeping, job):
+    job(spark, keeping(0, 1), warehouse.root.path)
+    assert_rows(job(spark, keeping(1, 2), warehouse.root.path), job(spark, keeping(0, 1, 2)))
 
-    def keeping(folder, kept):
-        rows = [row for row in sales if row[-1] in kept]
-        return write_source(tmp_path / folder, v_sales_txn_day=rows)
 
-    job(spark, keeping("earlier", times[:-1]), warehouse.root.path)
-    in_two_runs = job(spark, keeping("later", times[1:]), warehouse.root.path)
-    assert_rows(in_two_runs, job(spark, keeping("all", times)))
+def test_change_feed_refuses_to_compare_with_a_snapshot_that_is_gone(spark, warehouse, keeping):
+    stored = plans.sales_change_feed(spark, keeping(0, 1), warehouse.root.path)
+    with pytest.raises(MissingSnapshotError):
+        plans.sales_change_feed(spark, keeping(2), warehouse.root.path)
+    assert_rows(warehouse.table(CHANGE_FEED).read(), stored)
+
+
+@pytest.mark.parametrize(
+    "job", [plans.sales_change_feed, plans.transaction_baskets], ids=lambda job: job.__name__
+)
+def test_snapshot_that_comes_late_takes_its_place_in_history(spark, warehouse, keeping, job):
+    job(spark, keeping(0, 2), warehouse.root.path)
+    complete = keeping(0, 1, 2)
+    assert_rows(job(spark, complete, warehouse.root.path), job(spark, complete))
+
+
+def test_late_snapshot_is_reported_once_and_never_staged(spark, tmp_path, regions, warehouse):
+    rows = [(1, "Newest", RUNS[0]), (1, "Newest", RUNS[2])]
+    with_a_gap = SnapshotFolder(spark, write_source(tmp_path / "gap", v_region_tr=rows))
+    refresh(with_a_gap, warehouse, targets=[targets.REGION])
+    with pytest.raises(FailedLoadsError, match="arrived after"):
+        refresh(regions, warehouse, targets=[targets.REGION])
+    assert refresh(regions, warehouse, targets=[targets.REGION]) == []
+
+    audit = LoadAudit(warehouse).read().select("snapshot_ts", "outcome", "source_rows")
+    assert_rows(audit, zip(RUNS, ("loaded", "late", "loaded"), (1, 2, 1)))
+    assert_rows(warehouse.table("staging/v_region_tr").read(), [(1, "Newest")])
+
+
+def test_faulty_extract_stops_no_other_table_and_is_tried_again(spark, tmp_path, warehouse):
+    def source(channel_id):
+        folder = write_source(tmp_path / channel_id, v_region_tr=[(1, "North", RUNS[0])])
+        schema = "id string, name string, snapshot_ts timestamp_ntz"
+        channels = spark.createDataFrame([(channel_id, "Web", RUNS[0])], schema)
+        channels.write.parquet(f"{folder}/v_channel_tr.parquet")
+        return SnapshotFolder(spark, folder)
+
+    both = [targets.CHANNEL, targets.REGION]
+    with pytest.raises(FailedLoadsError, match="load_channel"):
+        refresh(source("seven"), warehouse, targets=both)
+    refresh(source("7"), warehouse, targets=both)
+    assert_rows(
+        LoadAudit(warehouse).read().select("load_name", "attempt", "message", "target_rows"),
+        [
+            ("load_channel", 1, "channel_id is not a bigint: seven", 0),
+            ("load_region", 1, None, 1),
+            ("load_channel", 2, None, 1),
+        ],
+    )
+    assert LoadAudit(warehouse).applied(both).count() == 2
 
 
 def test_a_new_table_needs_only_a_declaration(spark, tmp_path, warehouse):
@@ -152,3 +221,18 @@ def test_source_query_keeps_the_callers_column_names(spark, dirty_source):
     statement = "SELECT max(loc_id) AS `Top Id`, '{x}' AS braces FROM V_LOCATION_TR"
     result = plans.run_source_query(spark, dirty_source, statement)
     assert result.first().asDict() == {"Top Id": 13, "braces": "{x}"}
+
+
+def test_source_query_leaves_a_view_alone_whose_name_is_only_part_of_a_word(spark, dirty_source):
+    spark.range(1).createOrReplaceTempView("raw_stage")
+    plans.run_source_query(spark, dirty_source, "SELECT 1 AS raw_stages FROM v_region_tr")
+    assert spark.table("raw_stage").columns == ["id"]
+
+
+def test_late_location_is_filled_in_by_the_merge_itself(spark, tmp_path, warehouse):
+    sales = [sale(1, 1, loc_id=5), sale(2, 1), sale(2, 1, RUNS[1], sales_amount=1.0)]
+    locations = [location(1, RUNS[0]), location(5, RUNS[1])]
+    source_dir = write_source(tmp_path / "source", v_sales_txn_day=sales, v_location_tr=locations)
+    fact = plans.sync_sales(spark, source_dir, warehouse.root.path)
+    assert_rows(fact.select("txn_id", "loc_key"), [(1, 2), (2, 1)])
+    assert warehouse.target(targets.SYNCED_SALES).version == 3

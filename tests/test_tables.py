@@ -60,6 +60,13 @@ def test_labelled_append_counts_once(spark, warehouse):
     assert table.read().count() == 4
 
 
+def test_newest_version_is_found_among_many(spark, warehouse):
+    table = warehouse.table("area/numbers", spark.range(0).schema)
+    for version in range(1, 70):
+        assert warehouse.table("area/numbers").version == version
+        table.truncate()
+
+
 def test_second_writer_is_refused(spark, warehouse):
     first = warehouse.table("area/numbers", spark.range(0).schema)
     second = warehouse.table("area/numbers")

@@ -33,6 +33,10 @@ class Folder:
     def exists(self) -> bool:
         return self._storage.exists(self._location)
 
+    def absolute_path(self) -> str:
+        """The folder's path from the root of its file system, without that system's address."""
+        return self._storage.makeQualified(self._location).toUri().getPath().rstrip("/")
+
     def names(self) -> list[str]:
         """The visible entries of the folder, sorted."""
         if not self.exists():

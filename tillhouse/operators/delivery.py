@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.errors import RefusedSnapshotError
+from tillhouse.errors import EmptySnapshotError, RefusedSnapshotError
 from tillhouse.functions.logic import none_null
 from tillhouse.operators.conform import accepted, rejected
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.matching import OFFERS, collect_offers, match_columns, with_match_key
-from tillhouse.scratch import materialize
+from tillhouse.operators.matching import (
+    CROWD,
+    OFFERS,
+    collect_offers,
+    match_columns,
+    offered_columns,
+    with_match_key,
+)
+from tillhouse.scratch import materialize, materialize_apart
 from tillhouse.specs import REASON, Target
 
 NULL_ID = "an id is null"
@@ -31,7 +37,7 @@ class Census(NamedTuple):
         most_rows_per_key: The largest number of accepted rows that share a match key.
         null_id_rows: How many rows have a null id.
         accepted_null_id_rows: How many of those take part in the merge.
-        largest_ids: The largest accepted value of each id that a key is ranked by, at least 0.
+        id_bounds: The lowest and highest accepted value of each id that is matched or keyed on.
     """
 
     source_rows: int
@@ -39,7 +45,7 @@ class Census(NamedTuple):
     most_rows_per_key: int
     null_id_rows: int
     accepted_null_id_rows: int
-    largest_ids: Mapping[str, int]
+    id_bounds: Mapping[str, Sequence]
 
 
 @dataclass(frozen=True)
@@ -49,12 +55,14 @@ class Delivery:
     Attributes:
         rows: The rows that are inserted if they match nothing.
         offers: One row per match key in the snapshot, with the values that may update it.
+        crowded: The keys whose offers stand for more rows than they list, if there are any.
         set_aside: The rows that take no part, with their `reason`.
         closable: Which stored rows are closed if `offers` lacks their key.
     """
 
     rows: DataFrame
     offers: DataFrame
+    crowded: DataFrame | None
     set_aside: DataFrame
     closable: Column
     census: Census
@@ -62,11 +70,9 @@ class Delivery:
 
 def work_rows(conformed: DataFrame, target: Target) -> DataFrame:
     """Conformed rows in the target's names and types. Columns beyond the view's pass through."""
-    fed = {**{name: name for name in target.view.columns}, **target.derived}
     columns = [
-        f"CAST({fed[column.name]} AS {column.dataType.simpleString()}) AS {column.name}"
-        for column in target.schema
-        if column.name in fed
+        f"CAST({target.derived.get(name, name)} AS {kind.simpleString()}) AS {name}"
+        for name, kind in target.fed_types.items()
     ]
     extras = [name for name in conformed.columns if name not in target.view.columns]
     return conformed.selectExpr(*columns, *extras)
@@ -77,23 +83,42 @@ def prepare_delivery(rows: DataFrame, target: Target) -> Delivery:
     return _screened(rows, target) if target.rules.screen else _as_delivered(rows, target)
 
 
-def keys_only(rows: DataFrame, target: Target) -> DataFrame:
-    """Offers that change nothing, but keep the keys in `rows` from being closed."""
-    keys = with_match_key(rows, target).select(*match_columns(target)).distinct()
-    return keys.withColumn(OFFERS, _no_offers(target))
+def screen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with its `count` of rows and the `reason` to set them aside, if any.
+
+    A key's rows are all equal if its lowest and highest are, and both combine before the shuffle.
+    """
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    verdict = (
+        F.when(~none_null(*keys), NULL_ID)
+        .when(F.col("_conflict"), CONFLICT)
+        .otherwise(F.col(REASON))
+    )
+    return (
+        rows.groupBy(*keys)
+        .agg(
+            F.min(values).alias("_lowest"),
+            (F.min(values) != F.max(values)).alias("_conflict"),
+            F.count("*").alias("count"),
+        )
+        .select(*keys, "_lowest.*", "_conflict", "count")
+        .withColumn(REASON, verdict)
+        .drop("_conflict")
+    )
 
 
 def _as_delivered(rows: DataFrame, target: Target) -> Delivery:
     keys = match_columns(target)
-    other_ids = [F.max(name).alias(name) for name in _ranked_ids(target) if name not in keys]
+    extremes = [pick(name).alias(alias) for alias, (pick, name) in _id_extremes(target).items()]
     observed = Observation()
     counted = (
         with_match_key(rows, target)
         .groupBy(*keys, REASON)
-        .agg(F.count("*").alias("count"), *other_ids)
+        .agg(F.count("*").alias("count"), *extremes)
         .observe(observed, *_census_figures(target))
     )
     repeated = materialize(accepted(counted).where(F.col("count") > 1).select(*keys, "count"))
+    crowded = repeated.where(F.col("count") > CROWD).drop("count")
     census = _checked_census(observed.get, target)
 
     # Closing follows `id NOT IN (snapshot)`: always true for an empty snapshot, and never true
@@ -107,6 +132,7 @@ def _as_delivered(rows: DataFrame, target: Target) -> Delivery:
     return Delivery(
         rows=accepted(rows),
         offers=collect_offers(accepted(rows), target, repeated, census.most_rows_per_key),
+        crowded=crowded if census.most_rows_per_key > CROWD else None,
         set_aside=rejected(rows),
         closable=closable,
         census=census,
@@ -116,33 +142,26 @@ def _as_delivered(rows: DataFrame, target: Target) -> Delivery:
 def _screened(rows: DataFrame, target: Target) -> Delivery:
     keys = match_columns(target)
     keyed = with_match_key(rows, target)
-    values = F.struct(*(name for name in keyed.columns if name not in keys))
-    verdict = (
-        F.when(~none_null(*keys), NULL_ID)
-        .when(F.col("_conflict"), CONFLICT)
-        .otherwise(F.col(REASON))
-    )
-    # A key's rows are all equal if its lowest and highest are, and both combine before the shuffle.
+    extremes = {alias: F.col(name) for alias, (_, name) in _id_extremes(target).items()}
     observed = Observation()
-    verdicts = materialize(
-        keyed.groupBy(*keys)
-        .agg(
-            F.min(values).alias("_lowest"),
-            (F.min(values) != F.max(values)).alias("_conflict"),
-            F.count("*").alias("count"),
-        )
-        .select(*keys, "_lowest.*", "_conflict", "count")
-        .withColumn(REASON, verdict)
+    verdicts = (
+        screen(keyed, keys)
+        .withColumns(extremes)
         .observe(observed, *_census_figures(target))
+        .select(*keyed.columns, F.isnotnull(REASON).cast("int").alias("withheld"))
     )
+    sound, withheld = materialize_apart(verdicts, "withheld", 2)
     census = _checked_census(observed.get, target)
 
-    offers = F.when(F.isnull(REASON), F.array(F.struct(*target.updated)))
-    withheld = rejected(verdicts).select(*keys, REASON)
-    set_aside = lookup(keyed.drop(REASON), withheld, keys, "inner", match_nulls=True)
+    sound_rows = sound.select(rows.columns).drop(REASON)
+    offer = F.array(F.struct(*offered_columns(sound_rows, target)))
+    offers = F.when(F.isnull(REASON), offer).otherwise(F.array())
+    reasons = withheld.select(*keys, REASON)
+    set_aside = lookup(keyed.drop(REASON), reasons, keys, "inner", match_nulls=True)
     return Delivery(
-        rows=accepted(verdicts.select(rows.columns)),
-        offers=verdicts.select(*keys, offers.otherwise(_no_offers(target)).alias(OFFERS)),
+        rows=sound_rows,
+        offers=sound.union(withheld).select(*keys, offers.alias(OFFERS)),
+        crowded=None,
         set_aside=set_aside.select(rows.columns),
         closable=F.lit(True),
         census=census,
@@ -159,25 +178,29 @@ def _census_figures(target: Target) -> list[Column]:
         "most_rows_per_key": F.max(F.when(is_accepted & has_ids, rows)),
         "null_id_rows": F.sum(F.when(~has_ids, rows)),
         "accepted_null_id_rows": F.sum(F.when(is_accepted & ~has_ids, rows)),
-        **{name: F.max(F.when(is_accepted, F.col(name))) for name in _ranked_ids(target)},
     }
+    for alias, (pick, _) in _id_extremes(target).items():
+        figures[alias] = pick(F.when(is_accepted, F.col(alias)))
     return [figure.alias(name) for name, figure in figures.items()]
 
 
 def _checked_census(figures: Mapping[str, int | None], target: Target) -> Census:
-    counts = {name: max(figure or 0, 0) for name, figure in figures.items()}
-    largest_ids = {name: counts.pop(name) for name in _ranked_ids(target)}
-    census = Census(**counts, largest_ids=largest_ids)
+    counts = {name: figures[name] or 0 for name in Census._fields[:-1]}
+    bounds = {name: (figures[f"min_{name}"], figures[f"max_{name}"]) for name in _ids(target)}
+    census = Census(**counts, id_bounds=bounds)
     if target.rules.reject_empty and not census.source_rows:
-        raise RefusedSnapshotError(f"{target.view.name} is empty")
+        raise EmptySnapshotError(f"{target.view.name} is empty")
     if target.rules.reject_null_ids and census.null_id_rows:
         raise RefusedSnapshotError(f"{target.view.name} has {census.null_id_rows} null ids")
     return census
 
 
-def _ranked_ids(target: Target) -> list[str]:
-    return sorted({key.ids[0] for key in target.ranked_keys})
+def _ids(target: Target) -> list[str]:
+    ranked, mapped = (key.ids[0] for key in target.ranked_keys), target.mapped_keys
+    return sorted({match_columns(target)[0], *ranked, *(key.id for key in mapped)})
 
 
-def _no_offers(target: Target) -> Column:
-    return F.array().cast(ArrayType(StructType([target.schema[name] for name in target.updated])))
+def _id_extremes(target: Target) -> dict[str, tuple[Callable[..., Column], str]]:
+    """The aggregate and the id behind each of the columns `min_<id>` and `max_<id>`."""
+    picks = {"min": F.min, "max": F.max}
+    return {f"{end}_{name}": (picks[end], name) for name in _ids(target) for end in picks}

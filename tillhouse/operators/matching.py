@@ -44,11 +44,17 @@ def match_zone(target: Target) -> Column:
     return id_zone(target.match_on[0])
 
 
-def differs(offer: Column, target: Target) -> Column:
-    """Whether an offered struct differs from the row at hand in any tracked column."""
+def differs(offer: Column, row: Column, target: Target) -> Column:
+    """Whether an offered struct differs from a stored one in any tracked column."""
     if target.rules.null_safe:
-        return any_of(~F.equal_null(offer[name], name) for name in target.tracked)
-    return any_of(offer[name] != F.col(name) for name in target.tracked)
+        return any_of(~F.equal_null(offer[name], row[name]) for name in target.tracked)
+    return any_of(offer[name] != row[name] for name in target.tracked)
+
+
+def offered_columns(source: DataFrame, target: Target) -> list[str]:
+    """The fields of an offer: all that it takes, beside the match key, to rebuild a source row."""
+    keys = match_columns(target)
+    return [name for name in source.columns if name not in keys] or list(keys)
 
 
 def collect_offers(
@@ -64,8 +70,8 @@ def collect_offers(
         repeated: The match keys that have several source rows, with their `count`.
         most_rows_per_key: The largest of those counts.
     """
-    keys, offer = match_columns(target), F.struct(*target.updated)
-    rows = with_match_key(source, target).where(none_null(*keys)).select(*keys, *target.updated)
+    keys, offer = match_columns(target), F.struct(*offered_columns(source, target))
+    rows = with_match_key(source, target).where(none_null(*keys))
     is_crowded = F.col("count") > CROWD
     to_list, thinned, singles = rows, [], []
     if most_rows_per_key > CROWD:
@@ -101,9 +107,11 @@ def _deciding_rows(rows: DataFrame, target: Target) -> DataFrame:
         rows.groupBy(*rows.columns)
         .agg(F.sequence(F.lit(1), F.least(F.count("*"), F.lit(2))).alias("_copies"))
         .withColumn("_copy", F.explode("_copies"))
-        .select(*keys, F.struct(*target.updated, "_copy").alias("_row"))
+        .select(*keys, F.struct(*offered_columns(rows, target), "_copy").alias("_row"))
     )
     outer = numbered.groupBy(*keys).agg(layer)
     rest = lookup(numbered, outer, keys).where(~F.array_contains("_layer", row))
     inner = rest.groupBy(*keys).agg(layer)
-    return outer.union(inner).select(*keys, F.inline("_layer")).drop("_copy")
+    values = {name: row[name] for name in offered_columns(rows, target)}
+    deciding = outer.union(inner).select(*keys, F.explode("_layer").alias("_row"))
+    return deciding.withColumns(values).drop("_row")

@@ -1,41 +1,108 @@
-"""The two halves of a merge: revising the stored rows, and finding the rows to insert."""
+"""The two halves of a merge: comparing a delivery with the stored rows, and revising them."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import OPEN_END, time_literal
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.matching import OFFERS, differs, match_columns, with_match_key
+from tillhouse.functions.logic import none_null
+from tillhouse.operators.delivery import Delivery
+from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.matching import (
+    OFFERS,
+    differs,
+    match_columns,
+    offered_columns,
+    with_match_key,
+)
+from tillhouse.scratch import materialize_apart
 from tillhouse.specs import Target
 
 UPDATED = "_updated"
 CLOSED = "_closed"
-AMBIGUOUS = "_ambiguous"
+
+
+class Comparison(NamedTuple):
+    """What a delivery would do to the stored rows.
+
+    Attributes:
+        new_rows: The source rows that match no stored row, repeats and null ids included.
+        offers: Those of the matched keys; for a fact, only of keys that may change a row.
+        changed_partitions: Where those keys are stored.
+        is_ambiguous: Whether two source rows would update the same stored row.
+    """
+
+    new_rows: DataFrame
+    offers: DataFrame
+    changed_partitions: frozenset[str] = frozenset()
+    is_ambiguous: bool = False
+
+
+def compare(delivery: Delivery, stored: DataFrame, target: Target, partition: Column) -> Comparison:
+    """Classify every key of a delivery in one join, before anything is written to the target.
+
+    Both sides have one row per key by then, so no key is hot. A key's stored rows are represented
+    by their lowest and their highest, and all lie in the same `partition`.
+    """
+    keys = list(match_columns(target))
+    known = (
+        with_match_key(stored, target)
+        .groupBy(keys)
+        .agg(
+            F.min(_stored_row(target)).alias("_lowest"),
+            F.max(_stored_row(target)).alias("_highest"),
+            F.count("*").alias("_stored"),
+            F.min(partition).cast("string").alias("_partition"),
+        )
+    )
+    ends = F.col("_lowest"), F.col("_highest")
+    change_count = F.greatest(*(F.array_size(_changes(row, target)) for row in ends))
+    # Rows between the lowest and the highest are unseen, so any offer may change one of them.
+    has_unseen = (F.col("_stored") > 2) & (ends[0] != ends[1])
+    most_changes = F.when(has_unseen, F.array_size(OFFERS)).otherwise(F.col("_changes"))
+    is_new = F.isnull("_stored")
+
+    observed = Observation()
+    classified = (
+        delivery.offers.join(known, keys, "left")
+        .withColumn("_changes", F.when(~is_new, change_count))
+        .withColumn("_most_changes", most_changes)
+        .observe(
+            observed,
+            F.max("_changes").alias("certain"),
+            F.max("_most_changes").alias("possible"),
+            F.collect_set(F.when(F.col("_most_changes") > 0, F.col("_partition"))).alias("changed"),
+        )
+        .where(is_new | (F.col("_most_changes") > 0) | F.lit(not target.is_fact))
+        .select(*keys, OFFERS, is_new.cast("int").alias("is_new"))
+    )
+    matched, unmatched = materialize_apart(classified, "is_new", 2)
+    found = observed.get
+    is_ambiguous = (found["certain"] or 0) > 1 or (
+        (found["possible"] or 0) > 1 and _any_ambiguous(stored, matched, target)
+    )
+    new_rows = _rows_behind(unmatched, delivery, target)
+    return Comparison(new_rows, matched, frozenset(found["changed"]), is_ambiguous)
 
 
 def revise(
     stored: DataFrame, offers: DataFrame, target: Target, as_of: datetime, closable: Column
 ) -> DataFrame:
-    """Every stored row after updates and closing, with three flags that say what happened.
+    """Every stored row after updates and closing, with two flags that say what happened.
 
-    A row is `UPDATED` if exactly one offer changes it and `AMBIGUOUS` if several would; the caller
-    must not keep a result that has ambiguous rows. A `closable` dimension row whose key has no
-    entry in `offers` is `CLOSED`.
+    A row is `UPDATED` if an offer changes it; the caller must have made sure that no two would. A
+    `closable` dimension row whose key has no entry in `offers` is `CLOSED`.
     """
-    changes = F.filter(OFFERS, lambda offer: _changes_row(offer, target))
-    change_count = F.coalesce(F.array_size("_changes"), F.lit(0))
     flagged = (
         lookup(with_match_key(stored, target), offers, match_columns(target))
-        .withColumn("_changes", changes)
+        .withColumn("_change", F.get(_changes(_stored_row(target), target), 0))
         .withColumns(
             {
-                "_change": F.get("_changes", 0),
-                UPDATED: change_count == 1,
-                AMBIGUOUS: change_count > 1,
+                UPDATED: F.isnotnull("_change"),
                 CLOSED: F.isnull(OFFERS) & _gets_closed(closable, target),
             }
         )
@@ -50,14 +117,12 @@ def revise(
         applies = F.col(flag)
         for name, value in values.items():
             columns[name] = F.when(applies, value).otherwise(columns[name]).alias(name)
-    return flagged.select(*columns.values(), UPDATED, CLOSED, AMBIGUOUS)
+    return flagged.select(*columns.values(), UPDATED, CLOSED)
 
 
-def unmatched(source: DataFrame, stored: DataFrame, target: Target) -> DataFrame:
-    """The source rows that match no stored row, repeats and null ids included."""
-    keys = match_columns(target)
-    known = with_match_key(stored, target).select(*keys).distinct()
-    return lookup(with_match_key(source, target), known, keys, "left_anti").select(source.columns)
+def keys_only(offers: DataFrame) -> DataFrame:
+    """Offers that change nothing, but still keep their keys from being closed."""
+    return offers.withColumn(OFFERS, F.array().cast(offers.schema[OFFERS].dataType))
 
 
 def opening_values(target: Target, as_of: datetime) -> dict[str, Column]:
@@ -71,23 +136,50 @@ def opening_values(target: Target, as_of: datetime) -> dict[str, Column]:
     }
 
 
+def is_closed(target: Target) -> Column:
+    """Whether a stored row is closed, which a fact's never is."""
+    return F.lit(False) if target.is_fact else F.col("rec_close_flg") == target.close_flags.closed
+
+
+def _stored_row(target: Target) -> Column:
+    """What decides whether an offer changes a stored row."""
+    return F.struct(*target.tracked, is_closed(target).alias("_is_closed"))
+
+
+def _changes(row: Column, target: Target) -> Column:
+    """The offers that would change a `_stored_row`."""
+    reopens = row["_is_closed"] if target.rules.reopen == "always" else F.lit(False)
+    return F.filter(OFFERS, lambda offer: differs(offer, row, target) | reopens)
+
+
+def _any_ambiguous(stored: DataFrame, offers: DataFrame, target: Target) -> bool:
+    several = offers.where(F.array_size(OFFERS) > 1)
+    contested = lookup(with_match_key(stored, target), several, match_columns(target), "inner")
+    return not contested.where(F.array_size(_changes(_stored_row(target), target)) > 1).isEmpty()
+
+
+def _rows_behind(offers: DataFrame, delivery: Delivery, target: Target) -> DataFrame:
+    """All source rows of the keys in `offers`, and the rows that have no key."""
+    keys, source = match_columns(target), with_match_key(delivery.rows, target)
+    unlisted = []
+    if delivery.census.accepted_null_id_rows:
+        unlisted.append(source.where(~none_null(*target.match_on)))
+    if delivery.crowded is not None:
+        crowded = lookup(delivery.crowded, offers.drop(OFFERS), keys, "left_semi")
+        unlisted.append(lookup(source, crowded, keys, "left_semi"))
+        offers = lookup(offers, delivery.crowded, keys, "left_anti")
+    values = {name: F.col("_offer")[name] for name in offered_columns(delivery.rows, target)}
+    listed = offers.select(*keys, F.explode(OFFERS).alias("_offer")).withColumns(values)
+    return stack(rows.select(delivery.rows.columns) for rows in (listed, *unlisted))
+
+
 def _closing_values(target: Target, as_of: datetime) -> dict[str, Column]:
     if target.is_fact:
         return {}
     return {"rec_end_ts": time_literal(as_of), "rec_close_flg": F.lit(target.close_flags.closed)}
 
 
-def _changes_row(offer: Column, target: Target) -> Column:
-    if target.rules.reopen == "always" and not target.is_fact:
-        return differs(offer, target) | _is_closed(target)
-    return differs(offer, target)
-
-
 def _gets_closed(closable: Column, target: Target) -> Column:
     if target.is_fact:
         return F.lit(False)
-    return closable if target.rules.restamp_closed else closable & ~_is_closed(target)
-
-
-def _is_closed(target: Target) -> Column:
-    return F.col("rec_close_flg") == target.close_flags.closed
+    return closable if target.rules.restamp_closed else closable & ~is_closed(target)

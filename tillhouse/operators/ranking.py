@@ -10,15 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.constants import constant
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize_apart
 from tillhouse.specs import RankedKey
 
-_SERIES = "_series"
+_SERIES = "rank_series"
 _WEIGHT = "_weight"
 _RANGE = "_range"
 _RANK = "_rank"
@@ -27,7 +27,8 @@ _RANK = "_rank"
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add a column that counts the rows from 1 by `order`, in which they must be unique."""
     weighted = rows.withColumns({_SERIES: F.lit(0), _WEIGHT: F.lit(1)})
-    return _rank_values(weighted, order, 1).drop(_SERIES).withColumnRenamed(_RANK, name)
+    (ranked,) = _rank_values(weighted, order, 1)
+    return ranked.withColumnRenamed(_RANK, name)
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[RankedKey]) -> DataFrame:
@@ -35,6 +36,7 @@ def with_ranks(rows: DataFrame, keys: Sequence[RankedKey]) -> DataFrame:
 
     The keys are ranked in one pass, so their ids must agree in number and type. Rows are counted
     per id before the shuffle, so an id that holds much of the table costs no more than any other.
+    Each key's ranks are stored apart, so the rows are shuffled only for ids that have many values.
     """
     slots = [f"_id_{position}" for position in range(len(keys[0].ids))]
     entries = [
@@ -47,40 +49,40 @@ def with_ranks(rows: DataFrame, keys: Sequence[RankedKey]) -> DataFrame:
         .groupBy(_SERIES, *slots)
         .agg(F.when(is_dense, 1).otherwise(F.count("*")).alias(_WEIGHT))
     )
-    ranks = _rank_values(values, slots, len(keys))
-    for series, key in enumerate(keys):
-        own = ranks.where(F.col(_SERIES) == series).select(*slots, _RANK).toDF(*key.ids, key.name)
-        rows = lookup(rows, own, key.ids, match_nulls=True)
+    for key, ranks in zip(keys, _rank_values(values, slots, len(keys))):
+        rows = lookup(rows, ranks.toDF(*key.ids, key.name), key.ids, match_nulls=True)
     return rows
 
 
-def _rank_values(values: DataFrame, order: Sequence[str], series_count: int) -> DataFrame:
-    """Rank distinct values: 1 plus the weight of all earlier values of the same series."""
+def _rank_values(values: DataFrame, order: Sequence[str], series_count: int) -> list[DataFrame]:
+    """Each series' distinct values with their rank: 1 plus the weight of all earlier ones."""
     ordering = [F.asc_nulls_last(name) for name in order]
-    so_far = (
-        Window.partitionBy(_SERIES, _RANGE)
-        .orderBy(*ordering)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    # Spark samples new range bounds for every evaluation, so the ranges are stored before use.
-    ranged = materialize(
+    in_range = Window.partitionBy(_SERIES, _RANGE).orderBy(*ordering)
+    so_far = F.sum(_WEIGHT).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # The last row of each range reports the range's weight: one per shuffle partition and series.
+    weight = F.when(F.col("_is_last"), F.array(_SERIES, _RANGE, "_so_far"))
+    observed = Observation()
+    ranged = (
         values.repartitionByRange(_SERIES, *ordering)
         .withColumn(_RANGE, F.spark_partition_id())
-        .withColumn(_RANK, F.sum(_WEIGHT).over(so_far) - F.col(_WEIGHT) + 1)
+        .withColumns({"_so_far": so_far, "_is_last": F.lead(_RANGE).over(in_range).isNull()})
+        .observe(observed, F.collect_set(weight).alias("weights"))
+        .withColumn(_RANK, F.col("_so_far") - F.col(_WEIGHT) + 1)
+        .drop(_WEIGHT, "_so_far", "_is_last")
     )
-    shifted = F.col(_RANK) + _weight_of_earlier_ranges(ranged, series_count)
-    return ranged.withColumn(_RANK, shifted).drop(_RANGE, _WEIGHT)
-
-
-def _weight_of_earlier_ranges(ranged: DataFrame, series_count: int) -> Column:
-    """Fetches one total per shuffle partition and series, and folds them into a constant."""
-    totals = ranged.groupBy(_SERIES, _RANGE).sum(_WEIGHT).collect()
-    range_count = max((number for _, number, _ in totals), default=0) + 1
-    weights = [[0] * range_count for _ in range(series_count)]
-    for series, number, weight in totals:
-        weights[series][number] = weight
-    starts = [list(accumulate(row, initial=0)) for row in weights]
-    return F.get(F.get(constant(starts, "array<array<bigint>>"), _SERIES), _RANGE)
+    # Spark samples new range bounds for every evaluation, so the ranges are stored before use.
+    stored = materialize_apart(ranged, _SERIES, series_count)
+    weights: list[dict[int, int]] = [{} for _ in stored]
+    for series, number, total in observed.get["weights"]:
+        weights[series][number] = total
+    return list(map(_shifted, stored, weights))
+
+
+def _shifted(ranged: DataFrame, weights: dict[int, int]) -> DataFrame:
+    """Add to each rank the weight of all earlier ranges."""
+    in_order = (weights.get(number, 0) for number in range(max(weights, default=0)))
+    starts = constant(list(accumulate(in_order, initial=0)), "array<bigint>")
+    return ranged.withColumn(_RANK, F.col(_RANK) + F.get(starts, _RANGE)).drop(_RANGE)
 
 
 def _renamed(name: str, alias: str) -> Column:

@@ -1,21 +1,16 @@
-"""The audit table: one row for every load that has finished."""
+"""The audit table: one row for every load that has finished or failed."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    IntegerType,
-    LongType,
-    StringType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
 
-from tillhouse.functions.constants import constant
+from tillhouse.functions.constants import constant_rows
+from tillhouse.plans.loading.outcomes import AMBIGUOUS, LOADED, LoadOutcome
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import Target, layout
 
@@ -23,19 +18,25 @@ SCHEMA = layout(
     load_name=StringType(),
     snapshot_ts=TimestampNTZType(),
     attempt=IntegerType(),
+    outcome=StringType(),
+    message=StringType(),
     source_rows=LongType(),
     rejected_rows=LongType(),
-    merge_failed=BooleanType(),
     inserted_rows=LongType(),
     updated_rows=LongType(),
     closed_rows=LongType(),
     unchanged_rows=LongType(),
     target_rows=LongType(),
+    all_closed_rows=LongType(),
+    unlinked_rows=LongType(),
 )
 
+# The counts of what a load did to its target; the last is the sum of the others.
+EFFECTS = ("inserted_rows", "updated_rows", "closed_rows", "unchanged_rows", "target_rows")
+
 
 class LoadAudit:
-    """The table `audit/loads`.
+    """The table `audit/loads`, whose rows are `LoadOutcome`s.
 
     A load publishes its outcome with its target, and this table gathers the outcomes from there.
     So a stop between a load and its audit row loses nothing: the next `catch_up` adds the row.
@@ -48,22 +49,33 @@ class LoadAudit:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def applied(self, targets: Iterable[Target]) -> DataFrame:
+        """The regular loads of these targets that took effect, with `merge_failed` if refused."""
+        is_wanted = F.col("load_name").isin([target.load_name for target in targets])
+        loads = self.read().where(is_wanted & F.col("outcome").isin(LOADED, AMBIGUOUS))
+        return loads.withColumn("merge_failed", F.col("outcome") == AMBIGUOUS)
+
+    def has_failed(self, target: Target, time: datetime) -> bool:
+        """Whether the table shows a failure to load that snapshot into the target."""
+        return f"{target.load_name} {time}" in self._table.note.get("failures", ())
+
     def begin_attempt(self) -> int:
-        """Record that a refresh is setting to work, and return its number, counted from 1."""
+        """Record that a job is setting to work, and return its number, counted from 1."""
         attempt = self._table.note.get("attempts", 0) + 1
         self._table.publish(self._table.parts, {**self._table.note, "attempts": attempt})
         return attempt
 
-    def catch_up(self, targets: Iterable[Target]) -> None:
-        """Append the loads of these targets that the table does not show yet."""
-        seen = dict(self._table.note.get("seen_versions", {}))
-        outcomes = []
+    def catch_up(self, targets: Iterable[Target], failures: Sequence[LoadOutcome] = ()) -> None:
+        """Append the `failures`, and the loads of these targets that the table still lacks."""
+        note = self._table.note
+        seen = dict(note.get("seen_versions", {}))
+        outcomes = [failure.to_note() for failure in failures]
         for target in targets:
             table = self._warehouse.target(target)
             outcomes += table.notes_after(seen.get(target.table, 0))
             seen[target.table] = table.version
         if outcomes:
-            one_task = self._warehouse.spark.range(1, numPartitions=1)
-            rows = one_task.select(F.inline(constant(outcomes, ArrayType(SCHEMA))))
-            note = {**self._table.note, "seen_versions": seen}
-            self._table.swap((), self._table.write(rows), note)
+            failed = {f"{failure.load_name} {failure.snapshot_ts}" for failure in failures}
+            all_failed = sorted(failed.union(note.get("failures", ())))
+            added = self._table.write(constant_rows(self._warehouse.spark, outcomes, SCHEMA))
+            self._table.swap((), added, {**note, "seen_versions": seen, "failures": all_failed})

@@ -2,23 +2,46 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import views
+from tillhouse.errors import MissingTableError
+from tillhouse.functions.dates import now
+from tillhouse.operators.calendar import noted_times, times_note
 from tillhouse.operators.conform import accepted, cast_by_position, conform
 from tillhouse.operators.joins import stack
 from tillhouse.sources.database import Database
 from tillhouse.sources.snapshots import SnapshotFolder
+from tillhouse.sources.tables import Note, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import REASON, View, layout
 
 
-def extract(warehouse: Warehouse, view: View, snapshot: DataFrame) -> DataFrame:
+class Staged(NamedTuple):
+    """What the last extract of a view has stored, and the time that it counts for."""
+
+    view: View
+    accepted: DataFrame
+    rejected: DataFrame
+    time: datetime
+
+    def conformed(self) -> DataFrame:
+        """Staging, bound to the view by position. The rejects come along to be set aside again."""
+        return stack([conform(self.accepted, self.view), self.rejected])
+
+
+def extract(
+    warehouse: Warehouse, view: View, snapshot: DataFrame, time: datetime | None = None
+) -> DataFrame:
     """Land a snapshot as CSV, and replace `staging/<view>` and `rejects/<view>` from the files.
 
     Repeats and nulls stay. Rows with over-long text go to the rejects. A wrong column count, or a
     value of the wrong type, fails the run and leaves both tables as they were. Nothing is shuffled.
+    The snapshot's `time`, by default now, is kept for loads that read staging later.
 
     Returns the rows of both stored tables; the rejects are those with a `reason`.
     """
@@ -26,14 +49,35 @@ def extract(warehouse: Warehouse, view: View, snapshot: DataFrame) -> DataFrame:
     landing.replace(snapshot)
     rows = conform(landing.read(), view)
 
-    staging = warehouse.table(f"staging/{view.name}", rows.drop(REASON).schema)
-    rejects = warehouse.table(f"rejects/{view.name}", rows.schema)
+    staging, rejects = staging_tables(warehouse, view)
     staged_parts, rejected_parts = staging.write_diverting(rows, F.isnotnull(REASON), rejects)
     rejects.publish(rejected_parts)
-    staging.publish(staged_parts)
+    staging.publish(staged_parts, staging_note(time))
     return stack([staging.read(), rejects.read()])
 
 
+def staging_tables(warehouse: Warehouse, view: View) -> tuple[Table, Table]:
+    """A view's staging table and its rejects, made if absent."""
+    return warehouse.table(f"staging/{view.name}", layout(**view.types)), _rejects(warehouse, view)
+
+
+def staging_note(time: datetime | None) -> Note:
+    return times_note([time or now()])
+
+
+def read_staged(warehouse: Warehouse, view: View) -> Staged:
+    """Raises `MissingTableError` unless some job has filled the view's staging table."""
+    staging = warehouse.table(f"staging/{view.name}")
+    if staging.version == 1:
+        raise MissingTableError(f"no extract of {view.name} has finished")
+    time = max(noted_times(staging.note), default=now())
+    return Staged(view, staging.read(), _rejects(warehouse, view).read(), time)
+
+
+def _rejects(warehouse: Warehouse, view: View) -> Table:
+    return warehouse.table(f"rejects/{view.name}", layout(**view.types, reason=views.TEXT))
+
+
 def land_from_database(warehouse: Warehouse, database: Database, view: View) -> DataFrame:
     """Read a view over parallel connections and land all of its columns, whatever they are.
 
@@ -50,8 +94,8 @@ def extract_newest(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, view: View
 ) -> DataFrame:
     """Extract a view's newest snapshot and return its staging table."""
-    snapshot = SnapshotFolder(spark, source_dir).snapshot(view)
-    return accepted(extract(Warehouse(spark, warehouse_dir), view, snapshot))
+    source, warehouse = SnapshotFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
+    return accepted(extract(warehouse, view, source.snapshot(view), source.calendar(view).newest))
 
 
 def extract_location(

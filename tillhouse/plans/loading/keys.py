@@ -2,42 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
+from tillhouse.functions.logic import any_of, none_null
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.matching import id_zone
 from tillhouse.operators.ranking import number_rows, with_ranks
+from tillhouse.plans.loading.pruning import BOUNDS, parts_near
 from tillhouse.session import side_by_side
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Parts, Table
 from tillhouse.sources.warehouse import LOAD_NO, Warehouse
-from tillhouse.specs import ForeignKey, MappedKey, Target, layout
+from tillhouse.specs import MappedKey, Target, layout
+
+
+class Unlinked(NamedTuple):
+    """The stored rows that lack a foreign key although they have its ids.
+
+    Attributes:
+        linkable: The parts in which some of them can get their key by now.
+        remaining: Per part, how many of them cannot.
+    """
+
+    linkable: Parts
+    remaining: Mapping[str, int]
 
 
 def with_ranked_keys(
-    new_rows: DataFrame, table: Table, target: Target, largest_ids: Mapping[str, int]
+    new_rows: DataFrame, table: Table, target: Target, id_bounds: Mapping[str, Sequence]
 ) -> DataFrame:
     """Add each ranked key: the base that the target's rules choose, plus the row's rank."""
     if not target.ranked_keys:
         return new_rows
-    if target.rules.key_base == "source":
-        bases = {key.name: F.lit(largest_ids[key.ids[0]]) for key in target.ranked_keys}
-    else:
-        bases = {key.name: _largest(table, key.name) for key in target.ranked_keys}
-    ranked = with_ranks(new_rows, target.ranked_keys)
-    return ranked.withColumns({name: F.col(name) + base for name, base in bases.items()})
-
-
-def with_mapped_keys(new_rows: DataFrame, warehouse: Warehouse, target: Target) -> DataFrame:
+    shifted = {}
+    for key in target.ranked_keys:
+        if target.rules.key_base == "source":
+            largest = F.lit(id_bounds[key.ids[0]][1])
+        else:
+            largest = table.read().agg(F.max(key.name)).scalar()
+        shifted[key.name] = F.col(key.name) + F.greatest(largest, F.lit(0))
+    return with_ranks(new_rows, target.ranked_keys).withColumns(shifted)
+
+
+def with_mapped_keys(
+    new_rows: DataFrame, warehouse: Warehouse, target: Target, id_bounds: Mapping[str, Sequence]
+) -> DataFrame:
     """Add each mapped key, after numbering the ids that its map does not know yet."""
-    if not target.mapped_keys:
-        return new_rows
     extensions = (
-        partial(_extend_key_map, warehouse, target, key, new_rows) for key in target.mapped_keys
+        partial(_extend_key_map, warehouse, target, key, new_rows, id_bounds[key.id])
+        for key in target.mapped_keys
     )
     for key, entries in zip(target.mapped_keys, side_by_side(warehouse.spark, extensions)):
         new_rows = lookup(new_rows, entries, key.id)
@@ -45,33 +63,51 @@ def with_mapped_keys(new_rows: DataFrame, warehouse: Warehouse, target: Target)
 
 
 def with_foreign_keys(rows: DataFrame, warehouse: Warehouse, target: Target) -> DataFrame:
-    """Add each foreign key from its stored dimension, closed or not; null for unknown ids."""
+    """Set each foreign key from its stored dimension, closed or not; null for unknown ids."""
     for key in target.foreign_keys:
-        rows = lookup(rows, _members(warehouse, key), key.dimension.match_on)
+        members = warehouse.read(key.dimension).select(*key.dimension.match_on, key.name)
+        rows = lookup(rows.drop(key.name), members, key.dimension.match_on)
     return rows
 
 
+def is_unlinked(target: Target) -> Column:
+    """Whether a row lacks a foreign key although it has its ids."""
+    return any_of(
+        F.isnull(key.name) & none_null(*key.dimension.match_on) for key in target.foreign_keys
+    )
+
+
+def find_unlinked(warehouse: Warehouse, target: Target, table: Table) -> Unlinked:
+    """Reads only the key columns, of the row groups that have nulls in them."""
+    if not (target.foreign_keys and table.parts):
+        return Unlinked({}, {})
+    keys = F.struct(*(key.name for key in target.foreign_keys))
+    waiting = table.read().where(is_unlinked(target)).withColumn("_before", keys)
+    counts = (
+        with_foreign_keys(waiting, warehouse, target)
+        .groupBy(table.part_label())
+        .agg(F.bool_or(F.col("_before") != keys), F.count_if(is_unlinked(target)))
+        .collect()
+    )
+    return Unlinked(
+        linkable={label: table.parts[label] for label, gains_a_key, _ in counts if gains_a_key},
+        remaining={label: count for label, _, count in counts},
+    )
+
+
 def fill_foreign_keys(warehouse: Warehouse, target: Target) -> None:
-    """Give stored rows the keys of dimension members that arrived after them.
+    """Give stored rows the keys of dimension members that arrived after the target's last load.
 
     Of a fact, only the partitions that hold such rows are rewritten, and usually there are none.
     """
-    for key in target.foreign_keys:
-        table = warehouse.target(target)
-        members, ids = _members(warehouse, key), key.dimension.match_on
-        resolved = lookup(table.read().where(F.isnull(key.name)), members, ids, "left_semi")
-        waiting = table.parts_holding(resolved)
-        if waiting:
-            filled = lookup(table.read(waiting).drop(key.name), members, ids)
-            table.swap(waiting, table.write(filled.select(table.schema.names)))
-
-
-def _members(warehouse: Warehouse, key: ForeignKey) -> DataFrame:
-    return warehouse.read(key.dimension).select(*key.dimension.match_on, key.name)
+    table = warehouse.target(target)
+    if linkable := find_unlinked(warehouse, target, table).linkable:
+        filled = with_foreign_keys(table.read(linkable), warehouse, target)
+        table.swap(linkable, table.write(filled.select(table.schema.names)))
 
 
 def _extend_key_map(
-    warehouse: Warehouse, target: Target, key: MappedKey, rows: DataFrame
+    warehouse: Warehouse, target: Target, key: MappedKey, rows: DataFrame, bounds: Sequence
 ) -> DataFrame:
     """Number the new ids in `rows`, and return a part of the map that covers all of their ids.
 
@@ -79,15 +115,26 @@ def _extend_key_map(
     """
     schema = layout(**{key.id: LongType(), key.name: LongType(), LOAD_NO: IntegerType()})
     key_map = warehouse.table(f"keys/{target.load_name}_{key.name}", schema, LOAD_NO)
-    nearby = key_map.parts_sharing(id_zone(key.id), rows)
+    largest = key_map.note.get("largest_key", 0)
+    nearby = parts_near(key_map, bounds, id_zone(key.id), rows)
     fresh = rows.select(key.id).distinct().join(key_map.read(nearby), key.id, "left_anti")
-    entries = number_rows(fresh, [key.id], key.name).select(
-        key.id, F.col(key.name) + _largest(key_map, key.name), F.lit(key_map.version)
+
+    observed = Observation()
+    entries = (
+        number_rows(fresh, [key.id], key.name)
+        .select(key.id, F.col(key.name) + largest, F.lit(key_map.version))
+        .observe(observed, F.count("*").alias("count"), *lowest_and_highest(key.id))
     )
     added = key_map.write(entries)
-    key_map.swap((), added)
+    found = observed.get
+    new_bounds = dict.fromkeys(added, (found["lowest"], found["highest"]))
+    note = {
+        "largest_key": largest + found["count"],
+        BOUNDS: {**key_map.note.get(BOUNDS, {}), **new_bounds},
+    }
+    key_map.swap((), added, note)
     return key_map.read({**nearby, **added}).drop(LOAD_NO)
 
 
-def _largest(table: Table, column: str) -> Column:
-    return F.coalesce(table.read().agg(F.max(column)).scalar(), F.lit(0))
+def lowest_and_highest(name: str) -> tuple[Column, Column]:
+    return F.min(name).alias("lowest"), F.max(name).alias("highest")

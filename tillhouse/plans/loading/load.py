@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -12,61 +12,55 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import time_literal
-from tillhouse.operators.delivery import Delivery, keys_only, prepare_delivery, work_rows
-from tillhouse.operators.matching import match_zone
-from tillhouse.operators.merge import AMBIGUOUS, CLOSED, UPDATED, opening_values, revise, unmatched
-from tillhouse.plans.loading.keys import with_foreign_keys, with_mapped_keys, with_ranked_keys
-from tillhouse.scratch import materialize
+from tillhouse.errors import LateSnapshotError
+from tillhouse.operators.calendar import noted_times, times_note
+from tillhouse.operators.delivery import Delivery, prepare_delivery, work_rows
+from tillhouse.operators.matching import match_columns, match_zone, with_match_key
+from tillhouse.operators.merge import (
+    CLOSED,
+    UPDATED,
+    Comparison,
+    compare,
+    is_closed,
+    keys_only,
+    opening_values,
+    revise,
+)
+from tillhouse.plans.loading import keys
+from tillhouse.plans.loading.outcomes import AMBIGUOUS, LOADED, LoadOutcome, last_load
+from tillhouse.plans.loading.pruning import BOUNDS, parts_near
+from tillhouse.plans.loading.quarantine import Quarantine
 from tillhouse.session import side_by_side
-from tillhouse.sources.tables import Note, Parts, Table
+from tillhouse.sources.tables import Parts, Table
 from tillhouse.sources.warehouse import LOAD_NO, Warehouse
-from tillhouse.specs import SNAPSHOT, Target
+from tillhouse.specs import Target
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class LoadOutcome:
-    """What a load did. It is published along with the target, so the two never disagree."""
-
-    load_name: str
-    snapshot_ts: datetime
-    attempt: int
-    source_rows: int
-    rejected_rows: int
-    merge_failed: bool
-    inserted_rows: int
-    updated_rows: int
-    closed_rows: int
-    unchanged_rows: int
-    target_rows: int
-
-    def to_note(self) -> Note:
-        return {**asdict(self), SNAPSHOT: self.snapshot_ts.isoformat()}
-
-    @classmethod
-    def from_note(cls, note: Note) -> LoadOutcome:
-        return cls(**{**note, SNAPSHOT: datetime.fromisoformat(note[SNAPSHOT])})
-
+REFUSAL = "two source rows would update the same stored row"
 
 # Sees a load that is written but not yet published, and stops it by raising.
 Guard = Callable[[LoadOutcome], None]
 
 
 class _Written(NamedTuple):
-    """Unpublished parts, with counts that were taken while writing them."""
+    """Unpublished parts, with figures that were taken while writing them."""
 
     parts: Parts
     rows: int = 0
     updated: int = 0
     closed: int = 0
-    ambiguous: int = 0
+    all_closed: int = 0
+    unlinked: int = 0
+    lowest: int | str | None = None
+    highest: int | str | None = None
 
 
-def last_load(table: Table) -> LoadOutcome | None:
-    """The newest load that took effect on a target's table."""
-    return LoadOutcome.from_note(table.note) if table.note else None
+def require_in_order(table: Table, as_of: datetime) -> None:
+    """Raise `LateSnapshotError` if a target's table has loaded a snapshot newer than `as_of`."""
+    newest = last_load(table).snapshot_ts
+    if as_of < newest:
+        raise LateSnapshotError(f"the snapshot of {as_of} arrived after that of {newest}")
 
 
 def load_snapshot(
@@ -76,101 +70,128 @@ def load_snapshot(
     as_of: datetime,
     attempt: int = 1,
     guard: Guard | None = None,
+    *,
+    name: str | None = None,
+    includes: Collection[datetime] = (),
 ) -> LoadOutcome:
     """Upsert a conformed snapshot into a target, and close the dimension rows that it lacks.
 
     The target is created if absent, and changes in one step or not at all. Rows that are set aside
-    go to `quarantine/<load name>`. If two source rows would update the same stored row, the merge
-    is refused: nothing is inserted or updated, missing ids are still closed, and the outcome says
-    so. Of a fact, only the partitions that the snapshot's ids can match are joined and rewritten.
+    go to the load's quarantine. If two source rows would update the same stored row, the merge is
+    refused before it writes: nothing is inserted or updated, missing ids are still closed, and the
+    outcome says so. Of a fact, only the partitions that the snapshot's ids can match are read, and
+    only those with a change are rewritten.
+
+    Args:
+        name: Names the outcome and the quarantine; by default the target's `load_name`.
+        includes: The times of earlier snapshots that this one makes it needless to load.
     """
-    table = warehouse.target(target)
-    rows = work_rows(conformed, target)
-    delivery, in_play = side_by_side(
+    name, table = name or target.load_name, warehouse.target(target)
+    require_in_order(table, as_of)
+    delivery, unlinked = side_by_side(
         warehouse.spark,
         [
-            partial(prepare_delivery, with_foreign_keys(rows, warehouse, target), target),
-            partial(table.parts_sharing, match_zone(target), rows),
+            partial(prepare_delivery, work_rows(conformed, target), target),
+            partial(keys.find_unlinked, warehouse, target, table),
         ],
     )
-    load = _Load(warehouse, target, table, in_play, delivery, as_of)
+    load = _Load(warehouse, target, table, delivery, as_of)
+    comparison = load.compare()
+    outdated = {**load.parts_to_revise(comparison), **unlinked.linkable}
     revised, inserted, _ = side_by_side(
-        warehouse.spark, [load.write_revised, load.write_inserted, load.quarantine]
+        warehouse.spark,
+        [
+            partial(load.write_revised, outdated, comparison),
+            partial(load.write_inserted, comparison),
+            lambda: Quarantine(warehouse, target, name).record(delivery, as_of),
+        ],
     )
-    ambiguous = revised.ambiguous
-    if ambiguous:
-        log.warning("%s refused at %s: %d rows are ambiguous", target.load_name, as_of, ambiguous)
-        revised, inserted = load.write_only_closed(), _Written({})
 
-    previous = last_load(table)
-    stored_rows = previous.target_rows if previous else 0
+    stored_rows = last_load(table).target_rows
+    still_unlinked = sum(n for label, n in unlinked.remaining.items() if label not in outdated)
     outcome = LoadOutcome(
-        load_name=target.load_name,
+        load_name=name,
         snapshot_ts=as_of,
         attempt=attempt,
+        outcome=AMBIGUOUS if comparison.is_ambiguous else LOADED,
+        message=REFUSAL if comparison.is_ambiguous else None,
         source_rows=delivery.census.source_rows,
         rejected_rows=delivery.census.rejected_rows,
-        merge_failed=ambiguous > 0,
         inserted_rows=inserted.rows,
         updated_rows=revised.updated,
         closed_rows=revised.closed,
         unchanged_rows=stored_rows - revised.updated - revised.closed,
         target_rows=stored_rows + inserted.rows,
+        all_closed_rows=revised.all_closed,
+        unlinked_rows=still_unlinked + revised.unlinked + inserted.unlinked,
     )
     if guard:
         guard(outcome)
-    table.swap(in_play, {**revised.parts, **inserted.parts}, outcome.to_note())
-    log.info("%s", outcome)
+    new_bounds = dict.fromkeys(inserted.parts, (inserted.lowest, inserted.highest))
+    note = {
+        **outcome.to_note(),
+        **times_note({*noted_times(table.note), *includes, as_of}),
+        BOUNDS: {**table.note.get(BOUNDS, {}), **new_bounds} if target.is_fact else {},
+    }
+    table.swap(outdated, {**revised.parts, **inserted.parts}, note)
+    log.log(logging.WARNING if outcome.merge_failed else logging.INFO, "%s", outcome)
     return outcome
 
 
 @dataclass(frozen=True)
 class _Load:
-    """The writes of one load. `in_play` are the parts of the table that the delivery can match."""
+    """The steps of one load."""
 
     warehouse: Warehouse
     target: Target
     table: Table
-    in_play: Parts
     delivery: Delivery
     as_of: datetime
 
-    def write_revised(self) -> _Written:
-        return self._revise(self.delivery.offers) if self.in_play else _Written({})
-
-    def write_only_closed(self) -> _Written:
-        if self.target.is_fact:
-            return _Written(self.in_play)
-        return self._revise(keys_only(self.delivery.rows, self.target))
-
-    def write_inserted(self) -> _Written:
-        rows, target = self.delivery.rows, self.target
-        if self.in_play:
-            rows = unmatched(rows, self.table.read(self.in_play), target)
-            if target.is_fact:
-                # Keying reads the new rows again, and they are few beside the two joined sides.
-                rows = materialize(rows)
-        rows = with_ranked_keys(rows, self.table, target, self.delivery.census.largest_ids)
-        rows = with_mapped_keys(rows, self.warehouse, target)
+    def compare(self) -> Comparison:
+        delivery, target = self.delivery, self.target
+        bounds = delivery.census.id_bounds[match_columns(target)[0]]
+        in_play = parts_near(self.table, bounds, match_zone(target), delivery.rows)
+        if not in_play:
+            return Comparison(delivery.rows, delivery.offers.limit(0))
+        partition = F.col(LOAD_NO) if target.is_fact else F.lit(0)
+        return compare(delivery, self.table.read(in_play), target, partition)
+
+    def parts_to_revise(self, comparison: Comparison) -> Parts:
+        if not self.target.is_fact:
+            return self.table.parts
+        changed = () if comparison.is_ambiguous else comparison.changed_partitions
+        return {label: self.table.parts[label] for label in changed}
+
+    def write_revised(self, parts: Parts, comparison: Comparison) -> _Written:
+        if not parts:
+            return _Written({})
+        offers = keys_only(comparison.offers) if comparison.is_ambiguous else comparison.offers
+        stored, closable = self.table.read(parts), self.delivery.closable
+        return self._write(
+            revise(stored, offers, self.target, self.as_of, closable),
+            F.count_if(UPDATED).alias("updated"),
+            F.count_if(CLOSED).alias("closed"),
+            F.count_if(is_closed(self.target)).alias("all_closed"),
+        )
+
+    def write_inserted(self, comparison: Comparison) -> _Written:
+        if comparison.is_ambiguous:
+            return _Written({})
+        target, id_bounds = self.target, self.delivery.census.id_bounds
+        rows = keys.with_ranked_keys(comparison.new_rows, self.table, target, id_bounds)
+        rows = keys.with_mapped_keys(rows, self.warehouse, target, id_bounds)
         stamps = {**opening_values(target, self.as_of), LOAD_NO: F.lit(self.table.version)}
-        return self._write(rows.withColumns(stamps), {"rows": F.count("*")})
-
-    def quarantine(self) -> None:
-        """Store the rows set aside, in place of any from a failed try of this load."""
-        rows = self.delivery.set_aside.withColumn(SNAPSHOT, time_literal(self.as_of))
-        table = self.warehouse.table(f"quarantine/{self.target.load_name}", rows.schema)
-        label = self.as_of.isoformat()
-        if self.delivery.census.rejected_rows or label in table.parts:
-            table.append(rows, label)
-
-    def _revise(self, offers: DataFrame) -> _Written:
-        stored = self.table.read(self.in_play)
-        rows = revise(stored, offers, self.target, self.as_of, self.delivery.closable)
-        flags = {"updated": UPDATED, "closed": CLOSED, "ambiguous": AMBIGUOUS}
-        return self._write(rows, {name: F.count_if(flag) for name, flag in flags.items()})
-
-    def _write(self, rows: DataFrame, counts: Mapping[str, Column]) -> _Written:
+        return self._write(
+            with_match_key(rows, target).withColumns(stamps),
+            F.count("*").alias("rows"),
+            *keys.lowest_and_highest(match_columns(target)[0]),
+        )
+
+    def _write(self, rows: DataFrame, *figures: Column) -> _Written:
         """Count in the stage that writes, where Spark tallies even a retried task only once."""
         observed = Observation()
-        counted = rows.observe(observed, *(count.alias(name) for name, count in counts.items()))
+        counted = keys.with_foreign_keys(rows, self.warehouse, self.target).observe(
+            observed, *figures, F.count_if(keys.is_unlinked(self.target)).alias("unlinked")
+        )
         return _Written(self.table.write(counted.select(self.table.schema.names)), **observed.get)

@@ -9,7 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.loading.audit import LoadAudit
-from tillhouse.plans.loading.load import Guard, LoadOutcome
+from tillhouse.plans.loading.load import Guard
+from tillhouse.plans.loading.outcomes import LoadOutcome
 from tillhouse.plans.loading.refresh import refresh
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -50,4 +51,5 @@ def resume_refresh(
     with suppress(DrillStop):
         attempt(guard=stop_during_load(min(stop_during, load_count)))
     attempt()
-    return LoadAudit(warehouse).read().select("load_name", SNAPSHOT, "attempt", "target_rows")
+    finished = LoadAudit(warehouse).applied(drilled)
+    return finished.select("load_name", SNAPSHOT, "attempt", "target_rows")

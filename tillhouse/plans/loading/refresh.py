@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.calendar import noted_times
 from tillhouse.operators.conform import conform
+from tillhouse.plans.loading.attempt import Attempt
 from tillhouse.plans.loading.audit import LoadAudit
 from tillhouse.plans.loading.extract import extract
 from tillhouse.plans.loading.keys import fill_foreign_keys
-from tillhouse.plans.loading.load import Guard, LoadOutcome, last_load, load_snapshot
+from tillhouse.plans.loading.load import Guard, load_snapshot, require_in_order
+from tillhouse.plans.loading.outcomes import LoadOutcome, last_load
 from tillhouse.session import side_by_side
 from tillhouse.sources.snapshots import SnapshotFolder, Source
 from tillhouse.sources.warehouse import Warehouse
@@ -34,9 +39,12 @@ def refresh(
     """Load every snapshot up to `run_time` that the targets have not seen, oldest first.
 
     Each snapshot time is one run, which extracts the views that have it and then loads their
-    targets, dimensions before the facts that look keys up in them. A refused merge is reported and
-    does not stop the other loads; any other failure is raised. Progress is kept with the targets,
-    so calling again after a failure carries on where it stopped, and repeats no load.
+    targets, dimensions before the facts that look keys up in them. Progress is kept with the
+    targets, so calling again after a crash carries on where it stopped, and repeats no load.
+
+    Neither a refused merge nor a faulty snapshot stops other loads. A snapshot is faulty if it has
+    the wrong columns or values, breaks the target's rules, or comes after a newer one. It leaves
+    its target as it was, and later calls try it again until a newer one has been loaded.
 
     Args:
         run_time: The newest snapshot to load; by default the newest there is.
@@ -47,24 +55,20 @@ def refresh(
 
     Returns:
         The outcomes of the loads that this call finished. They are also added to the audit table.
+
+    Raises:
+        FailedLoadsError: At the end, if any snapshot was faulty. The audit table has these too.
     """
-    audit = LoadAudit(warehouse)
-    runs = _pending_runs(source, warehouse, targets, run_time)
-    attempt = audit.begin_attempt() if runs else 0
-    outcomes = []
-    try:
+    outcomes: list[LoadOutcome] = []
+    runs = _pending_runs(source, warehouse, targets, run_time or datetime.max)
+    if not runs:
+        LoadAudit(warehouse).catch_up(targets)
+        _link_late_members(warehouse, targets)
+        return outcomes
+    with Attempt(warehouse, targets) as attempt:
         for time, due in runs:
-            staged = _stage(source, warehouse, due, time, land, workers)
-            for group in _dimensions_first(due):
-                loads = (
-                    partial(load_snapshot, warehouse, target, staged[target], time, attempt, guard)
-                    for target in group
-                )
-                outcomes += side_by_side(warehouse.spark, loads, workers)
-    finally:
-        audit.catch_up(targets)
-    for target in targets:
-        fill_foreign_keys(warehouse, target)
+            outcomes += _Run(source, warehouse, attempt, time, land, workers, guard).load_all(due)
+        _link_late_members(warehouse, targets)
     return outcomes
 
 
@@ -78,38 +82,70 @@ def load_history(
 
 
 def _pending_runs(
-    source: Source, warehouse: Warehouse, targets: Sequence[Target], run_time: datetime | None
+    source: Source, warehouse: Warehouse, targets: Sequence[Target], run_time: datetime
 ) -> list[tuple[datetime, list[Target]]]:
+    audit = LoadAudit(warehouse)
     listings = (partial(source.snapshot_times, target.view) for target in targets)
     runs = defaultdict(list)
     for target, times in zip(targets, side_by_side(warehouse.spark, listings)):
-        done = last_load(warehouse.target(target))
-        for time in times:
-            if (done is None or time > done.snapshot_ts) and (run_time is None or time <= run_time):
+        table = warehouse.target(target)
+        for time in set(times) - noted_times(table.note):
+            is_given_up = time < last_load(table).snapshot_ts and audit.has_failed(target, time)
+            if time <= run_time and not is_given_up:
                 runs[time].append(target)
     return sorted(runs.items())
 
 
-def _stage(
-    source: Source,
-    warehouse: Warehouse,
-    targets: Sequence[Target],
-    time: datetime,
-    land: bool,
-    workers: int | None,
-) -> dict[Target, DataFrame]:
-    """Each target's conformed snapshot. A view that feeds several targets is extracted once."""
-
-    def conformed(view: View) -> DataFrame:
-        snapshot = source.snapshot(view, time)
-        return extract(warehouse, view, snapshot) if land else conform(snapshot, view)
-
-    actions = {target.view: partial(conformed, target.view) for target in targets}
-    staged = dict(zip(actions, side_by_side(warehouse.spark, actions.values(), workers)))
-    return {target: staged[target.view] for target in targets}
-
-
-def _dimensions_first(targets: Sequence[Target]) -> tuple[list[Target], list[Target]]:
-    """The targets that stand alone, and then those that look keys up in them."""
-    dependent = [target for target in targets if target.foreign_keys]
-    return [target for target in targets if target not in dependent], dependent
+def _link_late_members(warehouse: Warehouse, targets: Sequence[Target]) -> None:
+    for target in targets:
+        if target.foreign_keys:
+            fill_foreign_keys(warehouse, target)
+
+
+@dataclass(frozen=True)
+class _Run:
+    """The extracts and loads of one snapshot time. Each step gives None for a faulty snapshot."""
+
+    source: Source
+    warehouse: Warehouse
+    attempt: Attempt
+    time: datetime
+    land: bool
+    workers: int | None
+    guard: Guard | None
+
+    def load_all(self, targets: Sequence[Target]) -> list[LoadOutcome]:
+        """A view that feeds several of the targets is extracted once."""
+        together = partial(side_by_side, self.warehouse.spark, workers=self.workers)
+        fed = defaultdict(list)
+        for target in filter(self._is_in_order, targets):
+            fed[target.view].append(target)
+        staged = zip(fed, together(partial(self._stage, view, fed[view]) for view in fed))
+        ready = {target: rows for view, rows in staged if rows is not None for target in fed[view]}
+        outcomes = []
+        for looks_keys_up in (False, True):
+            group = [target for target in ready if bool(target.foreign_keys) == looks_keys_up]
+            outcomes += together(partial(self._load, target, ready[target]) for target in group)
+        return [outcome for outcome in outcomes if outcome]
+
+    def _is_in_order(self, target: Target) -> bool | None:
+        with self._delivering([target]):
+            require_in_order(self.warehouse.target(target), self.time)
+            return True
+
+    def _stage(self, view: View, targets: Sequence[Target]) -> DataFrame | None:
+        with self._delivering(targets):
+            snapshot = self.source.snapshot(view, self.time)
+            if self.land:
+                return extract(self.warehouse, view, snapshot, self.time)
+            return conform(snapshot, view)
+
+    def _load(self, target: Target, rows: DataFrame) -> LoadOutcome | None:
+        with self._delivering([target]):
+            number = self.attempt.number
+            return load_snapshot(self.warehouse, target, rows, self.time, number, self.guard)
+
+    def _delivering(self, targets: Sequence[Target]) -> AbstractContextManager[None]:
+        return self.attempt.delivering(
+            targets, self.time, lambda: self.source.snapshot(targets[0].view, self.time).count()
+        )

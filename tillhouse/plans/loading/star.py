@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tillhouse import targets
 from tillhouse.operators.joins import stack
-from tillhouse.plans.loading.audit import LoadAudit
+from tillhouse.plans.loading.audit import EFFECTS, LoadAudit
 from tillhouse.plans.loading.refresh import load_history, refresh
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.specs import Target
+from tillhouse.specs import SNAPSHOT, Target
 
 
 def load_target(
@@ -143,7 +143,7 @@ def refresh_warehouse(
     refresh(SnapshotFolder(spark, source_dir), warehouse)
     refusals = (
         LoadAudit(warehouse)
-        .read()
+        .applied(targets.STAR)
         .groupBy("load_name")
         .agg(F.count_if("merge_failed").alias("failed_merges"))
     )
@@ -154,7 +154,10 @@ def refresh_warehouse(
 def load_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the whole star and return the audit table: what each load did to its target."""
     warehouse = load_history(spark, source_dir, warehouse_dir, *targets.STAR)
-    return LoadAudit(warehouse).read().drop("attempt")
+    loads = LoadAudit(warehouse).applied(targets.STAR)
+    return loads.select(
+        "load_name", SNAPSHOT, "source_rows", "rejected_rows", "merge_failed", *EFFECTS
+    )
 
 
 def _summary(rows: DataFrame, target: Target) -> DataFrame:

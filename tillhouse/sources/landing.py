@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from tillhouse.folders import Folder
+from tillhouse.functions.dates import now
 from tillhouse.operators.conform import require_width
-from tillhouse.sources.tables import Table
 from tillhouse.specs import layout
 
 DIALECT = {
@@ -31,16 +32,8 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # A file with line breaks inside quotes cannot be split, so one task reads each file.
 RECORDS_PER_FILE = 1_000_000
 
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of uncompressed CSV files, headed by their own column names."""
-    rows.write.options(
-        **DIALECT,
-        compression="none",
-        timestampFormat=TIME_FORMAT,
-        timestampNTZFormat=TIME_FORMAT,
-        maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(path)
+# Begins the name of the folder that an application adds where an earlier one has landed files.
+LATER_RUN = "run-"
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -56,15 +49,44 @@ def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str])
     return reader.schema(layout(**dict.fromkeys(columns, StringType()))).csv(list(paths))
 
 
-class Landing(Table):
-    """A view's landing folder: a table kept as CSV, whose columns all read back as text."""
-
-    def __init__(self, folder: Folder, columns: Sequence[str]) -> None:
-        super().__init__(folder, layout(**dict.fromkeys(columns, StringType())))
+class Landing:
+    """The one place where an application lands a view, and which each of its extracts overwrites.
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        require_width(rows, self.schema.names)
-        write_csv(rows, path)
+    That is the view's landing folder itself if the application finds none and so makes it.
+    Otherwise it is a new folder inside: the library never deletes files that an earlier application
+    wrote.
+    """
 
-    def _read_files(self, paths: list[str]) -> DataFrame:
-        return read_csv(self.spark, paths, self.schema.names)
+    def __init__(self, folder: Folder, columns: Sequence[str]) -> None:
+        self._spark, self._columns = folder.spark, columns
+        self.path = _own_folder(folder.spark, folder.path).path
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write rows as uncompressed CSV files, headed by their own column names."""
+        require_width(rows, self._columns)
+        rows.write.mode("overwrite").options(
+            **DIALECT,
+            compression="none",
+            timestampFormat=TIME_FORMAT,
+            timestampNTZFormat=TIME_FORMAT,
+            maxRecordsPerFile=RECORDS_PER_FILE,
+        ).csv(self.path)
+
+    def read(self) -> DataFrame:
+        """The records of all files in the place, as text columns."""
+        return read_csv(self._spark, [self.path], self._columns)
+
+
+def superseded_extracts(folder: Folder) -> list[str]:
+    """The files and folders in a view's landing folder that are older than its newest extract."""
+    names = folder.names()
+    newest = max((name for name in names if name.startswith(LATER_RUN)), default=None)
+    return [(folder / name).path for name in names if newest and name != newest]
+
+
+@cache
+def _own_folder(spark: SparkSession, path: str) -> Folder:
+    folder = Folder(spark, path)
+    if folder.exists():
+        return folder / f"{LATER_RUN}{now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return folder

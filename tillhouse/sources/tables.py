@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from typing import Any
 from urllib.parse import unquote
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.errors import ConcurrentWriteError, MissingTableError
 from tillhouse.folders import Folder
+from tillhouse.functions.constants import no_rows
 from tillhouse.operators.conform import cast_by_position
 
 Parts = Mapping[str, str]
@@ -53,9 +55,8 @@ class Table:
         self.path = folder.path
         self._data = folder / "data"
         self._versions = folder / "versions"
-        published = self._versions.names()
-        self.version = int(published[-1].removesuffix(".json")) if published else 0
-        if published:
+        self.version = self._newest_version()
+        if self.version:
             state = self._state(self.version)
             self.schema = StructType.fromJson(state["schema"])
             self.partition_by = state["partition_by"]
@@ -72,8 +73,7 @@ class Table:
         folders = (self.parts if parts is None else parts).values()
         if folders:
             return self._read_files([(self._data / folder).path for folder in folders])
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(1).select(*nulls).limit(0)
+        return no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. They may be computed from the table itself."""
@@ -99,7 +99,8 @@ class Table:
         As in SQL `INSERT`, columns bind by position and are converted to the table's types.
         """
         draft = self._new_folder()
-        self._write_files(rows, (self._data / draft).path)
+        converted = cast_by_position(rows, self.schema)
+        _write_parquet(converted, (self._data / draft).path, self.partition_by)
         if not self.partition_by:
             return {label or draft: draft}
         partitions = (self._data / draft).names()
@@ -165,25 +166,22 @@ class Table:
         notes = [self._state(number)["note"] for number in numbers]
         return [note for earlier, note in zip(notes, notes[1:]) if note != earlier]
 
+    def part_label(self) -> Column:
+        """The label of the partition in which a row belongs."""
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+
     def parts_holding(self, rows: DataFrame) -> Parts:
-        """The parts in which `rows` belong. Fetches no more than one label per partition."""
-        if not self.parts:
-            return {}
-        if not self.partition_by:
-            return {} if rows.isEmpty() else self.parts
-        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
-        labels = rows.select(value).distinct().collect()
+        """The partitions in which `rows` belong. Fetches no more than one label for each."""
+        labels = rows.select(self.part_label()).distinct().collect() if self.parts else ()
         return {label: self.parts[label] for (label,) in labels if label in self.parts}
 
-    def parts_sharing(self, zone: Column, rows: DataFrame) -> Parts:
-        """The parts that may have a value of the expression `zone` in common with `rows`.
+    def parts_sharing(self, zone: Column, rows: DataFrame, parts: Parts) -> Parts:
+        """Those `parts` that have a value of the expression `zone` in common with `rows`.
 
         With a zone that groups neighbouring ids, this finds the partitions in which their matches
         can be by scanning the id columns alone, and shuffles only the distinct zones.
         """
-        if not (self.partition_by and self.parts):
-            return self.parts
-        stored = self.read().select(zone.alias("zone"), self.partition_by).distinct()
+        stored = self.read(parts).select(zone.alias("zone"), self.partition_by).distinct()
         wanted = rows.select(zone.alias("zone")).distinct()
         return self.parts_holding(stored.join(wanted, "zone"))
 
@@ -203,6 +201,17 @@ class Table:
             if folder not in used and not folder.startswith(self._next_write())
         ]
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not (self._versions / _file_name(version)).exists()
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 4
+        return bisect_left(range(beyond), True, beyond // 4 + 1, key=is_absent) - 1
+
     def _state(self, version: int) -> dict[str, Any]:
         return json.loads(self._versions.read_text(_file_name(version)))
 
@@ -213,9 +222,6 @@ class Table:
     def _new_folder(self) -> str:
         return self._next_write() + uuid.uuid4().hex[:12]
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        _write_parquet(cast_by_position(rows, self.schema), path, self.partition_by)
-
     def _read_files(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if not self.partition_by:

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.folders import Folder
 from tillhouse.scratch import scratch_folder
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.landing import Landing, superseded_extracts
 from tillhouse.sources.statements import run_statement
 from tillhouse.sources.tables import Table
 from tillhouse.specs import Target
@@ -47,7 +47,7 @@ class Warehouse:
         return self.target(target).read().select(target.schema.names)
 
     def landing(self, view_name: str, columns: Sequence[str]) -> Landing:
-        """Open a view's landing folder, creating it if it is absent."""
+        """The place where a view is landed, in or at `landing/<view>`."""
         return Landing(self.root / "landing" / view_name, columns)
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -71,3 +71,10 @@ class Warehouse:
             f"{area}/{name}" for area in self.root.names() for name in (self.root / area).names()
         )
         return [name for name in names if (self.root / name / "versions").names()]
+
+    def unused_paths(self, keep_versions: int = 1) -> list[str]:
+        """What neither the newest versions of the tables nor the newest extracts need."""
+        landing = self.root / "landing"
+        found = [self.table(name).unused_folders(keep_versions) for name in self.table_names()]
+        found += [superseded_extracts(landing / name) for name in landing.names()]
+        return [path for paths in found for path in paths]

@@ -110,7 +110,7 @@ class MappedKey(NamedTuple):
 
 
 class ForeignKey(NamedTuple):
-    """The column `name` of a screened dimension, looked up by that dimension's ids."""
+    """A fact's copy of the column `name` of a screened dimension, looked up by that one's ids."""
 
     name: str
     dimension: Target
@@ -160,6 +160,12 @@ class Target:
     def updated(self) -> tuple[str, ...]:
         return self.tracked + self.also_updated
 
+    @property
+    def fed_types(self) -> dict[str, DataType]:
+        """The type of each column that comes from the view, in the stored order."""
+        fed = {*self.view.columns, *self.derived}
+        return {column.name: column.dataType for column in self.schema if column.name in fed}
+
     @property
     def is_fact(self) -> bool:
         return self.close_flags is None

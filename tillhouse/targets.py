@@ -152,7 +152,6 @@ SYNCED_LINK_BRIDGES = (corrected(REGION_LOC), corrected(DISTRICT_LOC), corrected
 SYNCED_DESCRIBED_BRIDGES = (corrected(AREA), corrected(ORG_LOC))
 SYNCED_SALES = replace(
     corrected(SALES),
-    tracked=(*SALES.tracked, "loc_key"),
     also_updated=("day_key",),
     ranked_keys=(),
     mapped_keys=(MappedKey("txn_key", "txn_id"), MappedKey("txn_line_item_key", "item_id")),
@@ -189,3 +188,5 @@ LEGACY_LOCATION = _legacy(
     also_updated=("stockholding_ind",),
 )
 LEGACY = (LEGACY_AREA, LEGACY_REGION, LEGACY_DISTRICT, LEGACY_LOCATION)
+
+BY_NAME = {target.load_name: target for target in (*STAR, *SYNCED, *LEGACY)}

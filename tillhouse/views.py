@@ -75,6 +75,7 @@ CHANNEL_LOC = View("v_channel_loc", layout(loc_id=ID, channel_id=ID), key=("chan
 PARENT_LOOKUPS = {REGION_LOC: REGION, DISTRICT_LOC: DISTRICT, CHANNEL_LOC: CHANNEL}
 BRIDGES = (*PARENT_LOOKUPS, AREA, ORG_LOC)
 LIVE = (LOCATION, REGION, DISTRICT, CHANNEL, *BRIDGES, SALES)
+BY_NAME = {view.name: view for view in LIVE}
 
 # The retired chain > area > region > district hierarchy, and the retired list of locations.
 LEGACY_TABLE = "legacy_views"
