@@ -1,12 +1,12 @@
-"""Overlapping actions, and the choice of scratch space."""
+"""Session settings, overlapping actions, and the choice of scratch space."""
 
 from types import SimpleNamespace
 
 import pytest
 
 from tillhouse.errors import TillhouseError
-from tillhouse.scratch import scratch_folder
-from tillhouse.session import side_by_side
+from tillhouse.scratch import LOCAL_SCRATCH_VARIABLE, scratch_folder
+from tillhouse.session import build_session, side_by_side
 
 
 def test_actions_keep_their_order_and_the_callers_properties(spark):
@@ -24,7 +24,21 @@ def test_failure_is_raised_after_running_actions_end(spark, workers, expected):
     assert done == expected
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize(
+    "master, variable",
+    [("yarn", "/scratch"), ("local-cluster[2,1,1024]", "/scratch"), ("local", "")],
+)
+def test_session_without_a_usable_folder_is_refused(monkeypatch, master, variable):
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, variable)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(TillhouseError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_running_session_gets_the_settings_that_it_still_can(spark, configure, caplog):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+    wanted = {"spark.sql.shuffle.partitions": "5", "spark.executor.memory": "9g"}
+    running = build_session(settings=wanted)
+    assert running.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert running.conf.get("spark.sql.shuffle.partitions") == "5"
+    assert "spark.executor.memory cannot be changed" in caplog.text

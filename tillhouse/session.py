@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,15 +10,20 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# One location or parent can hold a third of a table, and the joins count on these to split it.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # One location or parent can hold a third of a table: splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+SETTINGS = {
+    **SKEW_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Hash instead of sort where every partition of the smaller side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A refresh repeats a few hundred plan fragments for every snapshot; the default keeps 100.
@@ -30,8 +36,16 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return the running session, or start one. Without `master`, spark-submit decides where."""
+    """Return the running session, or start one. Without `master`, spark-submit decides where.
+
+    A running session gets the `SKEW_SETTINGS`, and those of `settings` that can still be changed.
+    """
     if running := SparkSession.getActiveSession():
+        for name, value in {**SKEW_SETTINGS, **(settings or {})}.items():
+            if running.conf.isModifiable(name):
+                running.conf.set(name, value)
+            elif running.conf.get(name, None) != value:
+                log.warning("%s cannot be changed, since the session is running already", name)
         return running
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 def run_statement(
     spark: SparkSession, statement: str, names: Iterable[str], read: Callable[[str], DataFrame]
 ) -> DataFrame:
-    """Run Spark SQL, after making a temporary view of each of the `names` that it mentions."""
+    """Run Spark SQL, after making a temporary view of each of the `names` that is a word of it."""
     for name in names:
-        if name.lower() in statement.lower():
+        if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", statement, re.IGNORECASE):
             read(name).createOrReplaceTempView(name)
     return spark.sql(statement)
