@@ -16,6 +16,9 @@ import pyarrow.parquet as pq
 OPEN_END = datetime(2199, 12, 31, 23, 59, 59, 999999)
 TEXT_LIMITS = defaultdict(lambda: 40, txn_typ=5, stockholding_ind=4)
 
+# Times with the rows delivered at them, oldest first.
+Snapshots = list[tuple[datetime, list[dict]]]
+
 
 class Load(NamedTuple):
     """A classic load: its source table, its match ids, and the key that each id is ranked into."""
@@ -54,6 +57,10 @@ def read(source_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{source_dir}/{table}.parquet").to_pylist()
 
 
+def snapshots(source_dir: str, table: str) -> Snapshots:
+    return _snapshots(read(source_dir, table))
+
+
 def grouped(rows, key) -> dict:
     groups = defaultdict(list)
     for row in rows:
@@ -63,7 +70,7 @@ def grouped(rows, key) -> dict:
 
 def current_lines(source_dir: str) -> list[dict]:
     lines = []
-    for pair, rows in grouped(read(source_dir, "v_sales_txn_day"), _pair).items():
+    for pair, rows in grouped(read(source_dir, "v_sales_txn_day"), line_ids).items():
         newest = max(row["snapshot_ts"] for row in rows)
         if None not in pair:
             lines += _distinct(row for row in rows if row["snapshot_ts"] == newest)
@@ -73,10 +80,14 @@ def current_lines(source_dir: str) -> list[dict]:
 @cache
 def classic_load(source_dir: str, name: str) -> tuple[list[dict], list[dict]]:
     """The final target of a classic load, and the audit row of each snapshot."""
+    return apply_classic(snapshots(source_dir, STAR[name].table), name)
+
+
+def apply_classic(deliveries: Snapshots, name: str) -> tuple[list[dict], list[dict]]:
     load, target, audit = STAR[name], [], []
     flags = None if name == "load_sales" else (False, True)
-    for now, delivered in _snapshots(read(source_dir, load.table)):
-        rows = [_typed(row) for row in delivered if _fits(row)]
+    for now, delivered in deliveries:
+        rows = [_typed(row) for row in delivered if fits(row)]
         compared = [column for column in _typed(delivered[0]) if column not in load.ids]
         counts = _merge(target, rows, load, now, compared, compared, flags)
         audit.append(
@@ -93,7 +104,7 @@ def legacy_load(source_dir: str, level: str) -> list[dict]:
     view = [row for row in read(source_dir, load.table) if row["view_name"] == f"V_{level.upper()}"]
     for now, delivered in _snapshots(view):
         rows = []
-        for row in filter(_fits, delivered):
+        for row in filter(fits, delivered):
             text = row["unit_name"]
             described = {name: text.upper() if text and level == "region" else text}
             rows.append({column: row[column] for column in (unit, *LEGACY[level])} | described)
@@ -102,9 +113,13 @@ def legacy_load(source_dir: str, level: str) -> list[dict]:
 
 
 def synced_dimension(source_dir: str, table: str, ids: tuple[str, ...], key: str) -> list[dict]:
+    return apply_synced(snapshots(source_dir, table), ids, key)
+
+
+def apply_synced(deliveries: Snapshots, ids: tuple[str, ...], key: str) -> list[dict]:
     target = {}
-    for now, delivered in _snapshots(read(source_dir, table)):
-        accepted, present = _screen(delivered, ids)
+    for now, delivered in deliveries:
+        accepted, present = screen(delivered, ids)
         for identity, row in sorted(accepted.items()):
             stored = target.setdefault(identity, {key: len(target) + 1, "rec_close_flg": True})
             if stored["rec_close_flg"] or any(stored[name] != row[name] for name in row):
@@ -117,10 +132,14 @@ def synced_dimension(source_dir: str, table: str, ids: tuple[str, ...], key: str
 
 def synced_sales(source_dir: str) -> list[dict]:
     locations = synced_dimension(source_dir, "v_location_tr", ("loc_id",), "loc_key")
+    return apply_synced_sales(snapshots(source_dir, "v_sales_txn_day"), locations)
+
+
+def apply_synced_sales(deliveries: Snapshots, locations: list[dict]) -> list[dict]:
     loc_keys = {row["loc_id"]: row["loc_key"] for row in locations}
     lines, txn_keys, item_keys = {}, {}, {}
-    for _, delivered in _snapshots(read(source_dir, "v_sales_txn_day")):
-        accepted, _ = _screen(delivered, ("txn_id", "item_id"))
+    for _, delivered in deliveries:
+        accepted, _ = screen(delivered, ("txn_id", "item_id"))
         lines.update(accepted)
         for keys, ids in zip((txn_keys, item_keys), zip(*accepted)):
             for value in sorted(ids):
@@ -182,22 +201,22 @@ def _merge(target, rows, load, now, compared, copied, flags) -> dict:
     return dict(merge_failed=failed, **touched, unchanged_rows=untouched, target_rows=len(target))
 
 
-def _screen(delivered: list[dict], ids: tuple[str, ...]) -> tuple[dict, set]:
+def screen(delivered: list[dict], ids: tuple[str, ...]) -> tuple[dict, set]:
     """The one row of each sound id, and all ids that the snapshot holds."""
     groups = grouped(map(_typed, delivered), lambda row: tuple(row[name] for name in ids))
     accepted = {
         identity: rows[0]
         for identity, rows in groups.items()
-        if None not in identity and len(_distinct(rows)) == 1 and _fits(rows[0])
+        if None not in identity and len(_distinct(rows)) == 1 and fits(rows[0])
     }
     return accepted, set(groups)
 
 
-def _snapshots(rows: list[dict]) -> list[tuple[datetime, list[dict]]]:
+def _snapshots(rows: list[dict]) -> Snapshots:
     return sorted(grouped(rows, lambda row: row.pop("snapshot_ts")).items())
 
 
-def _fits(row: dict) -> bool:
+def fits(row: dict) -> bool:
     return all(len(v) <= TEXT_LIMITS[name] for name, v in row.items() if isinstance(v, str))
 
 
@@ -216,7 +235,7 @@ def _typed(row: dict) -> dict:
     return typed
 
 
-def _pair(row: dict) -> tuple:
+def line_ids(row: dict) -> tuple:
     return row["txn_id"], row["item_id"]
 
 

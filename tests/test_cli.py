@@ -1,8 +1,9 @@
 """The command line, end to end."""
 
+from tests.compare import assert_rows
 from tests.made_up import RUNS, sale, write_source
-from tillhouse import plans
-from tillhouse.cli import MERGE_REFUSED, main
+from tillhouse import plans, targets
+from tillhouse.cli import DELIVERY_REFUSED, MERGE_REFUSED, main
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -30,6 +31,25 @@ def test_refresh_reports_a_refused_merge_and_can_be_queried(tmp_path, warehouse,
     assert "legacy/area/data/" in capsys.readouterr().out
 
 
+def test_one_table_is_extracted_staged_from_files_and_loaded_in_separate_steps(tmp_path, warehouse):
+    source = ["--source", write_source(tmp_path / "source", v_region_tr=[(1, "North", RUNS[0])])]
+    stored = ["--warehouse", warehouse.root.path]
+    assert main(["extract", "v_region_tr", *source, *stored]) == 0
+    assert main(["load", "load_region", *stored]) == 0
+    assert main(["refresh", "--target", "load_region", "sync_region", *source, *stored]) == 0
+
+    (files := tmp_path / "files").mkdir()
+    (files / "good.csv").write_text("ID,NAME\n2,South\n")
+    (files / "bad.csv").write_text("ID,NAME\n3,West,extra\n")
+    assert main(["stage-csv", "v_region_tr", str(files), *stored]) == DELIVERY_REFUSED
+    assert main(["load", "load_region", *stored]) == 0
+    regions = warehouse.read(targets.REGION).select("region_desc", "rec_close_flg")
+    assert_rows(regions, [("North", True), ("South", False)])
+
+    main(["extract", "v_region_tr", *source, *stored])
+    assert main(["load", "load_region", *stored]) == DELIVERY_REFUSED
+
+
 def test_stream_catches_up_with_its_inbox(tmp_path, warehouse):
     inbox = write_source(tmp_path / "inbox", v_sales_txn_day=[sale(1, 1), sale(1, 2)])
     folders = ["--inbox", inbox, "--warehouse", warehouse.root.path]

@@ -12,11 +12,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tillhouse import plans, streaming, targets
+from tillhouse import plans, streaming, targets, views
+from tillhouse.errors import FailedLoadsError
+from tillhouse.plans.loading.csv_folder import stage_csv_folder
+from tillhouse.plans.loading.extract import extract
+from tillhouse.plans.loading.from_staging import load_staged
 from tillhouse.plans.loading.refresh import refresh
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
-from tillhouse.sources.snapshots import SnapshotFolder
+from tillhouse.sources.snapshots import SnapshotFolder, Source
 from tillhouse.sources.warehouse import Warehouse
 
 FAMILIES = {"star": targets.STAR, "synced": targets.SYNCED, "legacy": targets.LEGACY}
@@ -31,31 +35,49 @@ STREAMS = {
     )
 }
 
-# The exit status of a refresh that ran to its end but had to refuse a merge.
+# The exit status of a command that ran to its end, but had to refuse a merge or a whole delivery.
 MERGE_REFUSED = 3
+DELIVERY_REFUSED = 4
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except FailedLoadsError:
+        return DELIVERY_REFUSED
 
 
 def _refresh(options: Namespace) -> int:
     """Extract and load every snapshot that the warehouse has not seen."""
-    spark = build_session()
-    if options.database:
-        settings = json.loads(Path(options.database).read_text(encoding="utf-8"))
-        url = settings.pop("url")
-        source = Database(spark, url, settings, options.connections, options.run_time)
-    else:
-        source = SnapshotFolder(spark, options.source)
-    warehouse = Warehouse(spark, options.warehouse)
-    outcomes = refresh(source, warehouse, options.run_time, targets=FAMILIES[options.family])
+    chosen = [targets.BY_NAME[name] for name in options.target] or FAMILIES[options.family]
+    outcomes = refresh(_source(options), _warehouse(options), options.run_time, targets=chosen)
     return MERGE_REFUSED if any(outcome.merge_failed for outcome in outcomes) else 0
 
 
+def _extract(options: Namespace) -> None:
+    """Land one view and replace its staging table, without loading any target."""
+    source, view = _source(options), views.BY_NAME[options.view]
+    times = [time for time in source.snapshot_times(view) if options.run_time in (None, time)]
+    if not times:
+        raise SystemExit(f"the source has no such snapshot of {view.name}")
+    extract(_warehouse(options), view, source.snapshot(view, times[-1]), times[-1])
+
+
+def _stage_csv(options: Namespace) -> int:
+    """Replace one view's staging table with a folder of CSV files."""
+    files = stage_csv_folder(_warehouse(options), options.view, options.folder, options.run_time)
+    _deliver(files, options)
+    return 0 if files.where("status = 'failed'").isEmpty() else DELIVERY_REFUSED
+
+
+def _load(options: Namespace) -> int:
+    """Load one target from its staging table, without reading the source."""
+    return MERGE_REFUSED if load_staged(_warehouse(options), options.target).merge_failed else 0
+
+
 def _jobs(options: Namespace) -> None:
     """List the batch jobs."""
     for name in plans.__all__:
@@ -86,15 +108,25 @@ def _stream(options: Namespace) -> None:
 
 def _sql(options: Namespace) -> None:
     """Query the warehouse. The table star/location is called star_location."""
-    _deliver(Warehouse(build_session(), options.warehouse).query(options.statement), options)
+    _deliver(_warehouse(options).query(options.statement), options)
 
 
 def _unused(options: Namespace) -> None:
-    """List the folders that no table needs any more. Nothing is removed."""
-    warehouse = Warehouse(build_session(), options.warehouse)
-    for name in warehouse.table_names():
-        for folder in warehouse.table(name).unused_folders(options.keep_versions):
-            print(folder)
+    """List the files and folders that no table or extract needs any more. Nothing is removed."""
+    for path in _warehouse(options).unused_paths(options.keep_versions):
+        print(path)
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse)
+
+
+def _source(options: Namespace) -> Source:
+    if not options.database:
+        return SnapshotFolder(build_session(), options.source)
+    settings = json.loads(Path(options.database).read_text(encoding="utf-8"))
+    url, ranges = settings.pop("url"), settings.pop("range_columns", None)
+    return Database(build_session(), url, settings, options.connections, options.run_time, ranges)
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
@@ -115,14 +147,33 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
-    refreshing = command("refresh", _refresh)
-    origin = refreshing.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--source", help=source_help)
-    origin.add_argument("--database", help='JSON file with "url" and further JDBC options')
-    refreshing.add_argument("--warehouse", required=True)
-    refreshing.add_argument("--family", choices=FAMILIES, default="star")
-    refreshing.add_argument("--run-time", type=datetime.fromisoformat)
-    refreshing.add_argument("--connections", type=int, default=8, help="per database view")
+    def reading_command(name: str, action: Callable[[Namespace], int | None]) -> ArgumentParser:
+        subparser = command(name, action)
+        origin = subparser.add_mutually_exclusive_group(required=True)
+        origin.add_argument("--source", help=source_help)
+        origin.add_argument("--database", help='JSON file: "url", "range_columns", JDBC options')
+        subparser.add_argument("--warehouse", required=True)
+        subparser.add_argument("--run-time", type=datetime.fromisoformat)
+        subparser.add_argument("--connections", type=int, default=8, help="per database view")
+        return subparser
+
+    one_target = {"choices": targets.BY_NAME, "metavar": "TARGET"}
+    chosen = reading_command("refresh", _refresh).add_mutually_exclusive_group()
+    chosen.add_argument("--family", choices=FAMILIES, default="star")
+    chosen.add_argument("--target", nargs="+", default=[], help="such as load_sales", **one_target)
+
+    reading_command("extract", _extract).add_argument("view", choices=views.BY_NAME, metavar="VIEW")
+
+    staging = command("stage-csv", _stage_csv)
+    staging.add_argument("view", choices=views.BY_NAME, metavar="VIEW")
+    staging.add_argument("folder")
+    staging.add_argument("--warehouse", required=True)
+    staging.add_argument("--run-time", type=datetime.fromisoformat)
+    staging.add_argument("--output", help=output_help)
+
+    loading = command("load", _load)
+    loading.add_argument("target", **one_target)
+    loading.add_argument("--warehouse", required=True)
 
     command("jobs", _jobs)
 

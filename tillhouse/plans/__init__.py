@@ -51,12 +51,16 @@ from tillhouse.plans.loading.extract import (
     extract_region_loc,
     extract_sales,
 )
+from tillhouse.plans.loading.from_staging import load_from_staging
 from tillhouse.plans.loading.landed_files import (
     audit_landed_files,
     stage_location_files,
     stage_sales_files,
 )
+from tillhouse.plans.loading.migration import migrate_sales_fact
+from tillhouse.plans.loading.reconciliation import reconcile_extracts
 from tillhouse.plans.loading.recovery import resume_refresh
+from tillhouse.plans.loading.replay import replay_quarantined_sales
 from tillhouse.plans.loading.star import (
     load_area,
     load_audit,
@@ -81,6 +85,7 @@ from tillhouse.plans.loading.synced import (
     sync_location,
     sync_lookup_dimensions,
     sync_sales,
+    sync_warehouse,
 )
 from tillhouse.plans.loading.work_table import append_sales_work_table
 from tillhouse.plans.marts.baskets import frequent_item_sets, item_pair_affinity
@@ -148,6 +153,7 @@ __all__ = [
     "load_channel_loc",
     "load_district",
     "load_district_loc",
+    "load_from_staging",
     "load_legacy_area",
     "load_legacy_district",
     "load_legacy_location",
@@ -160,14 +166,17 @@ __all__ = [
     "location_attribute_changes",
     "location_history",
     "location_load_differences",
+    "migrate_sales_fact",
     "missing_trading_days",
     "orphan_references",
     "preview_sales",
     "profile_source_columns",
     "publish_sales_mart",
+    "reconcile_extracts",
     "reconcile_sales_fact",
     "refresh_warehouse",
     "reissued_location_keys",
+    "replay_quarantined_sales",
     "resume_refresh",
     "run_source_query",
     "sales_change_feed",
@@ -185,6 +194,7 @@ __all__ = [
     "sync_location",
     "sync_lookup_dimensions",
     "sync_sales",
+    "sync_warehouse",
     "top_items_per_region",
     "transaction_baskets",
 ]
