@@ -3,10 +3,11 @@
 Flipping a bit changes a population count by one, so two tiles whose counts differ by more than the
 radius hold no link and are skipped. The others are compared in full, by exclusive-or and bit count.
 
-The count of the whole word alone would leave a third of all pairs to compare. But the same bound holds
-for the counts of the word's *segments*, with their differences added up, and it tightens quickly with
-their number. A *cell* is the fingerprints that agree in all those counts. Larger inputs get more
-segments, which keeps cells small and the work near linear; the links found are the same for any number.
+The count of the whole word alone would leave a third of all pairs to compare. But the same bound
+holds for the counts of the word's *segments*, with their differences added up, and it tightens
+quickly with their number. A *cell* is the fingerprints that agree in all those counts. Larger
+inputs get more segments, which keeps cells small and the work near linear; the links found are the
+same for any number.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ def spanning_links(
     widths = _widths(segments or cheapest_segments(distinct.count(), radius))
     tiles = materialize(_tiles(distinct.withColumn("cell", _cell(widths, radius)), tile_size))
     pairs = _tile_pairs(tiles, _cell_steps(widths, radius))
-    return pairs.mapInArrow(partial(_compare_tiles, radius), "one long, other long")
+    # A task that runs again may choose other links, so they are stored before any shuffle.
+    return materialize(pairs.mapInArrow(partial(_compare_tiles, radius), "one long, other long"))
 
 
 def cheapest_segments(fingerprint_count: int, radius: int) -> int:
@@ -77,8 +79,8 @@ def _place_values(widths: list[int], radius: int) -> list[int]:
 def _cell(widths: list[int], radius: int) -> Column:
     cell = F.lit(0).cast("long")
     for place, (width, value) in enumerate(zip(widths, _place_values(widths, radius))):
-        segment = F.shiftrightunsigned(F.shiftleft("fingerprint", sum(widths[:place])), BITS - width)
-        cell += F.bit_count(segment).cast("long") * value
+        rest = F.shiftleft("fingerprint", sum(widths[:place]))
+        cell += F.bit_count(F.shiftrightunsigned(rest, BITS - width)).cast("long") * value
     return cell
 
 
