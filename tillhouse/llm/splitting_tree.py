@@ -15,15 +15,20 @@ from tillhouse.llm.chance import multivariate_hypergeometric
 # After this many levels, the nodes are spread over the tasks again.
 LEVELS_PER_STAGE = 6
 
+# A node is drawn in one task, so more sources than this are dealt over several trees.
+SOURCES_PER_TREE = 1_000
+
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """For each `source` and `quota`, the `count` items from `first` on that each `shard` gets.
 
-    A source's runs are disjoint and cover 0 to its quota. Shards differ in size by one item at most.
-    A node holds one run per source and is drawn in one task, which suits tens of thousands of sources.
+    A source's runs are disjoint and cover 0 to its quota. Shards differ in size by at most one item
+    for each tree.
     """
+    quotas = quotas.where(F.col("quota") > 0)
+    tree = F.pmod(F.xxhash64("source"), F.lit(quotas.count() // SOURCES_PER_TREE + 1)).alias("tree")
     run = F.struct("source", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count"))
-    nodes = quotas.where(F.col("quota") > 0).agg(
+    nodes = quotas.groupBy(tree).agg(
         F.lit(0).alias("low"),
         F.lit(shards).alias("high"),
         F.sum("quota").alias("size"),
@@ -31,23 +36,23 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     )
     low, high, size = F.col("low"), F.col("high"), F.col("size")
     middle = F.shiftright(low + high, 1)
-    lower_size = F.call_function("div", size * (middle - low), high - low)
-    drawn = multivariate_hypergeometric(
-        F.col("runs.count"), lower_size, F.xxhash64(F.lit(seed), low, high)
-    )
+    key = F.xxhash64(F.lit(seed), "tree", low, high)
+    # Rounding at random keeps the trees from all giving their odd items to the same shards.
+    lower_size = F.call_function("div", size * (middle - low) + F.pmod(key, high - low), high - low)
+    drawn = multivariate_hypergeometric(F.col("runs.count"), lower_size, key)
     children = F.array(
         _node(low, middle, lower_size, F.zip_with("runs", "drawn", _head)),
         _node(middle, high, size - lower_size, F.zip_with("runs", "drawn", _tail)),
     )
     for level in range((shards - 1).bit_length()):
         if level and level % LEVELS_PER_STAGE == 0:
-            nodes = spread(nodes, "low")
-        nodes = nodes.withColumn("drawn", drawn).select(F.inline(children)).where(size > 0)
+            nodes = spread(nodes, "tree", "low")
+        nodes = nodes.withColumn("drawn", drawn).select("tree", F.inline(children)).where(size > 0)
     return nodes.select(low.alias("shard"), F.inline("runs"))
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Partition rows that are about to multiply, whose partitions Spark would merge as too small."""
+    """Partition rows that are about to multiply, which Spark would think too few to spread."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *columns)
 
