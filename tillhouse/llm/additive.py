@@ -1,9 +1,9 @@
 """A generalised additive model with pairwise interactions, for a label of 0 or 1.
 
 The log odds are a sum of table entries: one table per feature, and one per chosen pair of features.
-The tables are learned by boosting shallow trees, one feature at a time in a cycle, and the pairs are
-ranked by how much one cut on each of the two features would still explain (Lou, Caruana, Gehrke and
-Hooker, "Accurate Intelligible Models with Pairwise Interactions", 2013).
+The tables are learned by boosting shallow trees, one feature at a time in a cycle, and the pairs
+are ranked by how much one cut on each of the two features would still explain (Lou, Caruana, Gehrke
+and Hooker, "Accurate Intelligible Models with Pairwise Interactions", 2013).
 """
 
 from __future__ import annotations

@@ -45,7 +45,7 @@ def hypergeometric(balls: Column, marked: Column, draws: Column, key: Column) ->
 
 
 def multivariate_hypergeometric(counts: Column, draws: Column, key: Column) -> Column:
-    """How many balls of each colour `draws` take from an urn that holds `counts`, an array of longs.
+    """How many balls of each colour `draws` take from an urn of `counts`, an array of longs.
 
     The colours are drawn in turn, each given the ones before, so the result adds up to `draws`.
     """

@@ -22,7 +22,7 @@ LOOKALIKES = {
 }
 
 # Soft hyphens, zero-width characters and direction marks.
-INVISIBLE = r"[­​-‏‪-‮⁠-⁤﻿]"
+INVISIBLE = r"[\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]"
 
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 

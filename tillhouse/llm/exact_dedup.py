@@ -4,7 +4,7 @@ Texts are equal if they are the same bytes once A-Z are in lower case. The index
 entry per different text and one partition per bucket. Adding documents takes four steps:
 
 1. Their keys and sizes show which buckets would overflow, and the directory splits those.
-2. Each batch of rows merges its own copies, so that a text with a billion copies travels a few times.
+2. Each batch of rows merges its own copies, so that a very common text travels once per batch.
 3. Owner tasks each read a range of keys in order. Different texts with one key form a chain, which
    is searched by comparing bytes. Only buckets that gain rows are written again.
 4. Rows find their entry by key, or by bytes where a chain has several. No hash is trusted alone.
@@ -61,7 +61,7 @@ class TextIndex:
     Args:
         path: Where the index is kept between runs; by default in scratch space.
         bucket_bytes: A bucket that would hold more than this is split.
-        key_bits: The length of a new index's keys, at most 63. Shorter keys only make longer chains.
+        key_bits: The length of a new index's keys, at most 63. Shorter ones make longer chains.
     """
 
     def __init__(
@@ -83,8 +83,8 @@ class TextIndex:
     def add(self, docs: DataFrame) -> DataFrame:
         """Count `docs` in, all at once or not at all, and look each of their rows up.
 
-        Returns `row_key` and `text_sha256`, the `key` and `link` of the row's entry, and that entry's
-        `keep_id` and `group_size` over everything added so far.
+        Returns `row_key` and `text_sha256`, the `key` and `link` of the row's entry, and that
+        entry's `keep_id` and `group_size` over everything added so far.
         """
         described = map_texts(
             partial(_describe, self.key_bits), "key long, size long, text_sha256 string"
@@ -163,7 +163,8 @@ def group_exact_duplicates(docs: DataFrame, index: TextIndex | None = None) -> D
 def drop_exact_duplicates(docs: DataFrame, index: TextIndex | None = None) -> DataFrame:
     """The rows that `group_exact_duplicates` keeps, with all their columns.
 
-    Only one row of a group stays even if ids are repeated or null: a hash of the row breaks the tie.
+    Only one row of a group stays even if ids are repeated or null: a hash of the row breaks the
+    tie.
     """
     found = (index or TextIndex(docs.sparkSession)).add(docs)
     kept = found.where(F.equal_null("row_key.doc_id", "keep_id"))

@@ -11,8 +11,9 @@ import numpy as np
 class Directory:
     """Maps the leading `depth` bits of a key to the bucket that owns it.
 
-    A bucket owns all keys with one prefix, whose length is its local depth. Its number is that prefix
-    behind a leading 1 bit, so bucket 1 owns everything and bucket `b` splits into `2b` and `2b + 1`.
+    A bucket owns all keys with one prefix, whose length is its local depth. Its number is that
+    prefix behind a leading 1 bit, so bucket 1 owns everything and bucket `b` splits into `2b` and
+    `2b + 1`.
     """
 
     slots: np.ndarray = field(default_factory=lambda: np.ones(1, np.int32))
@@ -30,7 +31,7 @@ class Directory:
         return self.slots[keys >> (key_bits - self.depth)]
 
     def owners(self, owner_count: int) -> np.ndarray:
-        """For each bucket number, its owner. Each owner gets an equal run of neighbouring buckets."""
+        """For each bucket number, its owner. Owners get equal runs of neighbouring buckets."""
         buckets = self.buckets
         owner_of = np.zeros(2 * len(self.slots), np.int32)
         owner_of[buckets] = np.arange(len(buckets)) * owner_count // len(buckets)

@@ -1,10 +1,10 @@
 """Language identification with a string kernel.
 
 The kernel is the blended spectrum presence kernel: the number of different n-grams, of every length
-up to a limit, that two texts share, scaled so that a text's kernel with itself is 1 (Ionescu, Popescu
-and Cahill, "Can characters reveal your native language?", 2014). The Nyström method (Williams and
-Seeger, 2001) expresses it through a few landmark texts, and one ridge regression per language, against
-all others, gives each landmark a coefficient.
+up to a limit, that two texts share, scaled so that a text's kernel with itself is 1 (Ionescu,
+Popescu and Cahill, "Can characters reveal your native language?", 2014). The Nyström method
+(Williams and Seeger, 2001) expresses it through a few landmark texts, and one ridge regression per
+language, against all others, gives each landmark a coefficient.
 """
 
 from __future__ import annotations

@@ -117,10 +117,10 @@ def scan_licenses(
 ) -> DataFrame:
     """`doc_id`, the best `license` with its `coverage`, and all `notices` of every row.
 
-    A notice has a `license`, a `coverage`, a `start` and an `end`. The best has the most aligned less
-    missing words; ties go to the shorter, then the earlier, then the first by name. Texts of any
-    length are read whole, without a shuffle. One that is null, empty or states no license has a null
-    license, coverage 0 and no notices. Null and repeated ids pass through, other columns are
+    A notice has a `license`, a `coverage`, a `start` and an `end`. The best has the most aligned
+    less missing words; ties go to the shorter, then the earlier, then the first by name. Texts of
+    any length are read whole, without a shuffle. One that is null, empty or states no license has a
+    null license, coverage 0 and no notices. Null and repeated ids pass through, other columns are
     ignored, and no rows give no rows.
     """
     scanner = LicenseScanner(templates, least_coverage)

@@ -11,7 +11,7 @@ from tillhouse.operators.ranking import number_rows
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Each `source` with a `weight`: in code point order, null last, they take the cycle in turn."""
+    """Each `source` with a `weight`: the cycle's next, in code point order with null last."""
     numbered = number_rows(docs.select("source").distinct(), ["source"], "number")
     turn = ((F.col("number") - 1) % len(cycle)).cast("int")
     return numbered.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))

@@ -1,9 +1,10 @@
 """Mixing sources to target weights, in shuffled shards. Everything here is Spark SQL.
 
-Each source's documents are laid end to end in a random order, and that stream is repeated as often as
-its target needs and cut into blocks of equally many words. A splitting tree divides each source's exact
-quota of blocks among the shards. A shard then takes its own range of a random permutation of each
-source's blocks, and shuffles what it has taken. All chance comes from hashes, so reruns agree.
+Each source's documents are laid end to end in a random order, and that stream is repeated as often
+as its target needs and cut into blocks of equally many words. A splitting tree divides each
+source's exact quota of blocks among the shards. A shard then takes its own range of a random
+permutation of each source's blocks, and shuffles what it has taken. All chance comes from hashes,
+so reruns agree.
 """
 
 from __future__ import annotations
@@ -48,17 +49,18 @@ class Recipe:
 class Mix:
     """A mix of `docs`, which have a `source`, by `weights`: a table of `source` and `weight`.
 
-    Null is a source like any other. A source that has no positive weight is left out, and one that is
-    listed twice has the sum. Sizes count all words of a text however long; null and empty texts have
-    none and are never taken. Every row is a document of its own, whether it is repeated or its id is
-    null. Other columns play no part, and no rows give no rows.
+    Null is a source like any other. A source that has no positive weight is left out, and one that
+    is listed twice has the sum. Sizes count all words of a text however long; null and empty texts
+    have none and are never taken. Every row is a document of its own, whether it is repeated or its
+    id is null. Other columns play no part, and no rows give no rows.
     """
 
     def __init__(self, docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> None:
         self._docs, self._recipe = docs, recipe
         # As a struct, a null source joins and groups like any other.
         source = F.struct(F.col("source").cast("string").alias("name")).alias("source")
-        sized = materialize(docs.select(row_key("source"), source, word_count("text").alias("size")))
+        size = word_count("text").alias("size")
+        sized = materialize(docs.select(row_key("source"), source, size))
         weighted = weights.where(F.col("weight") > 0).groupBy(source).agg(F.sum("weight"))
         sources = materialize(
             sized.groupBy("source")
@@ -154,7 +156,7 @@ class Mix:
         )
 
     def _end_to_end(self, rows: DataFrame, identity: str, size: Column) -> DataFrame:
-        """Add each row's `start` when a source's rows lie in random order, and the source's figures."""
+        """Add each row's `start` in a random order of its source, and that source's figures."""
         rows = rows.withColumn("luck", self._luck("source", identity))
         rows = rows.withColumn("lane", F.shiftright("luck", 64 - LANE_BITS))
         lanes = rows.groupBy("source", "lane").agg(F.sum(size).alias("lane_size"))

@@ -14,8 +14,8 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[Pair]:
     """Pairs of equal words, increasing in both positions.
 
     Words that occur once on each side are candidates, and the longest increasing run of them become
-    anchors. Each gap between anchors first gives up the equal words at its ends, and is then aligned
-    in the same way; within a gap, more words are unique.
+    anchors. Each gap between anchors first gives up the equal words at its ends, and is then
+    aligned in the same way; within a gap, more words are unique.
     """
     pairs: list[Pair] = []
     gaps = [(0, len(text), 0, len(template))]

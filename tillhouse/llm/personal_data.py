@@ -41,10 +41,10 @@ def find_personal_data(
 ) -> DataFrame:
     """`doc_id` and `spans` for every row, without a shuffle.
 
-    A span has a `kind`, a `start` and an `end`, and is `disguised` if only the normalised text shows
-    it. Spans are ordered by start, then as in `KINDS`, then by end, and they may overlap. Texts of
-    any length are read whole; null and empty ones have no spans. Null and repeated ids pass through,
-    other columns are ignored, and no rows give no rows.
+    A span has a `kind`, a `start` and an `end`, and is `disguised` if only the normalised text
+    shows it. Spans are ordered by start, then as in `KINDS`, then by end, and they may overlap.
+    Texts of any length are read whole; null and empty ones have no spans. Null and repeated ids
+    pass through, other columns are ignored, and no rows give no rows.
     """
     cascade = standard_transducers() if transducers is None else transducers
     found = map_texts(

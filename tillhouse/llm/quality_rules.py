@@ -1,4 +1,4 @@
-"""Rules that reject short and repetitive documents, and those made mostly of a host's stock lines."""
+"""Rules that reject short and repetitive documents, and those made mostly of stock lines."""
 
 from __future__ import annotations
 
@@ -42,15 +42,15 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Measure every row, remove its frequent lines, and judge what is left.
 
-    Returns `doc_id` and, of the text as it came: `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`
-    (lines with a word that equal an earlier one), `n_repeat_words` (words in a three-word window that
-    occurs twice or more) and `base_failed`. Then `kept`, `removed_lines`, `removed_words`, and the
-    remaining `text`, which is shuffled only if the caller selects it.
+    Returns `doc_id` and, of the text as it came: `n_words`, `word_chars`, `n_symbols`,
+    `n_dup_lines` (lines with a word that equal an earlier one), `n_repeat_words` (words in a
+    three-word window that occurs twice or more) and `base_failed`. Then `kept`, `removed_lines`,
+    `removed_words`, and the remaining `text`, which is shuffled only if the caller selects it.
 
     Texts of any length are read whole. Null counts as empty, and measures 0 throughout. Null hosts
-    are one host. Repeated rows count as one document and all get the same answer; different texts are
-    different documents even under a null or equal id. Other columns are ignored, and no rows give no
-    rows.
+    are one host. Repeated rows count as one document and all get the same answer; different texts
+    are different documents even under a null or equal id. Other columns are ignored, and no rows
+    give no rows.
     """
     measures = map_texts(_measure, ", ".join(f"{name} long" for name in MEASURES))
     measured = docs.select(row_key(host), "text", measures.alias("measures"))

@@ -41,9 +41,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Fingerprints are linked if they differ in at most `radius` bits, and `component_id` is the
     smallest id that a row reaches over any number of links. Texts of any length are read whole.
-    Null and empty ones have fingerprint 0, which links like any other. Repeated rows all get the same
-    answer. Rows with a null id link too; a component that has no other is null. Other columns are
-    ignored, and no rows give no rows.
+    Null and empty ones have fingerprint 0, which links like any other. Repeated rows all get the
+    same answer. Rows with a null id link too; a component that has no other is null. Other columns
+    are ignored, and no rows give no rows.
     """
     members = _members(docs, shingle_words, radius).withColumn("doc_id", F.col("row_key.doc_id"))
     components = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -1,8 +1,8 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-A feature is the presence of an n-gram times its naive Bayes log-count ratio, as in Wang and Manning,
-"Baselines and Bigrams" (2012). A logistic regression on these features then needs only small weights
-for n-grams that naive Bayes trusts, so its penalty falls mostly on the others.
+A feature is the presence of an n-gram times its naive Bayes log-count ratio, as in Wang and
+Manning, "Baselines and Bigrams" (2012). A logistic regression on these features then needs only
+small weights for n-grams that naive Bayes trusts, so its penalty falls mostly on the others.
 """
 
 from __future__ import annotations
@@ -80,8 +80,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id` and a `score` from 0 to 1 for every row, without a shuffle.
 
-    Texts of any length are read whole. A null text scores like an empty one, by the intercept alone.
-    Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
+    Texts of any length are read whole. A null text scores like an empty one, by the intercept
+    alone. Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     scored = map_texts(lambda texts: [model.scores(texts.to_pylist())], "score double")
     return docs.select("doc_id", scored["score"].alias("score"))

@@ -18,7 +18,7 @@ MOST_LABELS = 500
 
 @dataclass(frozen=True)
 class Sample:
-    """Examples with columns `doc_id`, `label` and `text`, and each label's count before sampling."""
+    """Examples with `doc_id`, `label` and `text`, and each label's count before sampling."""
 
     rows: DataFrame
     totals: dict[Any, int]
