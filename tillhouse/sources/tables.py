@@ -171,8 +171,12 @@ class Table:
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
 
     def parts_holding(self, rows: DataFrame) -> Parts:
-        """The partitions in which `rows` belong. Fetches no more than one label for each."""
-        labels = rows.select(self.part_label()).distinct().collect() if self.parts else ()
+        """The parts in which `rows` belong. Fetches no more than one label per partition."""
+        if not self.parts:
+            return {}
+        if not self.partition_by:
+            return {} if rows.isEmpty() else self.parts
+        labels = rows.select(self.part_label()).distinct().collect()
         return {label: self.parts[label] for (label,) in labels if label in self.parts}
 
     def parts_sharing(self, zone: Column, rows: DataFrame, parts: Parts) -> Parts:
