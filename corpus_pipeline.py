@@ -49,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token `ids`, with digests of them and of what they decode to. Null is empty."""
-    bpe = queries.standard_bpe()
-    return encode_texts(docs, bpe).select("doc_id", *queries.token_digests(bpe), "ids")
+    tokens = encode_texts(docs, queries.standard_bpe(), round_trip=True)
+    return tokens.select("doc_id", *queries.token_digests(), "ids")
 
 
 STAGES = [

@@ -20,11 +20,15 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillhouse.llm.batches import map_texts, offsets_of, slices
 
-# Each different chunk of a slice is encoded once, so larger slices trade memory for time.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 2 << 20
 DECODE_TOKENS = 1 << 20
 CHUNKS_PER_CALL = 1_024
 
+# A task remembers the ids of this many bytes of different chunks: the first, and so the commonest.
+REMEMBERED_BYTES = 8 << 20
+
+TOKENS = "ids array<int>, starts array<int>, ends array<int>"
+
 
 def byte_table() -> str:
     """The character for each byte: itself if it is visible in Latin-1, or else one from U+0100 on."""
@@ -68,12 +72,34 @@ class ByteBpe:
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         return cls(tokenizer, _reverse_byte_table(tokenizer))
 
-    def encode(self, texts: pa.StringArray) -> list[pa.ListArray]:
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids, as `decoded_bytes` describes them."""
+        unknown = len(self.token_bytes)
+        replacement = pa.array(["\N{REPLACEMENT CHARACTER}".encode()])
+        flat = ids.flatten().fill_null(unknown).to_numpy()
+        places = np.where((flat >= 0) & (flat < unknown), flat, unknown)
+        tokens = pa.ListArray.from_arrays(
+            offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy()),
+            pa.concat_arrays([self.token_bytes, replacement]).take(places),
+            mask=ids.is_null(),
+        )
+        return pc.binary_join(tokens, b"")
+
+
+class Encoder:
+    """Encodes batch after batch. Text is mostly the same few words, so each is encoded only once."""
+
+    def __init__(self, bpe: ByteBpe) -> None:
+        self._tokenizer = bpe.tokenizer
+        self._token_lengths = pc.binary_length(bpe.token_bytes)
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_list(pa.int32()))
+
+    def __call__(self, texts: pa.StringArray) -> list[pa.ListArray]:
         """For each text: its token ids, and where each token starts and ends, in code points."""
         text_bounds = offsets_of(pc.binary_length(texts).to_numpy())
         data = np.frombuffer(b"".join(text.as_buffer() for text in texts), np.uint8)
-        chunks = _chunks(data, text_bounds).dictionary_encode()
-        ids = self._encode_each(chunks.dictionary).take(chunks.indices).flatten()
+        ids = self._ids_of(_chunks(data, text_bounds))
 
         token_bounds = self._byte_bounds(ids)
         first_tokens = np.searchsorted(token_bounds, text_bounds).astype(np.int32)
@@ -84,11 +110,21 @@ class ByteBpe:
         ends = characters_begun[token_bounds[1:] - 1] - earlier_texts
         return [pa.ListArray.from_arrays(first_tokens, values) for values in (ids, starts, ends)]
 
+    def _ids_of(self, chunks: pa.LargeStringArray) -> pa.Int32Array:
+        # A dictionary is in order of first appearance, so the known chunks keep their numbers.
+        known_count = len(self._known)
+        numbered = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        new_ids = self._encode_each(numbered.dictionary[known_count:])
+        all_ids = pa.concat_arrays([self._known_ids, new_ids])
+        if numbered.dictionary.nbytes < REMEMBERED_BYTES:
+            self._known, self._known_ids = numbered.dictionary, all_ids
+        return all_ids.take(numbered.indices[known_count:]).flatten()
+
     def _encode_each(self, chunks: pa.LargeStringArray) -> pa.LargeListArray:
         calls = [np.empty(0, np.int32)]
         for start in range(0, len(chunks), CHUNKS_PER_CALL):
             some = chunks[start : start + CHUNKS_PER_CALL].to_pylist()
-            (encoding,) = self.tokenizer.encode_batch_fast([some], is_pretokenized=True)
+            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True)
             calls.append(np.array(encoding.ids, np.int32))
         ids = pa.array(np.concatenate(calls))
         chunk_bounds = offsets_of(pc.binary_length(chunks).to_numpy())
@@ -96,18 +132,27 @@ class ByteBpe:
         return pa.LargeListArray.from_arrays(first_tokens, ids)
 
     def _byte_bounds(self, ids: pa.Int32Array) -> np.ndarray:
-        return offsets_of(pc.binary_length(self.token_bytes).take(ids).to_numpy())
+        return offsets_of(self._token_lengths.take(ids).to_numpy())
 
 
-def encode_texts(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+def encode_texts(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False) -> DataFrame:
     """`doc_id`, token `ids`, and each token's `starts` and `ends` for every row, without a shuffle.
 
     Offsets count code points, with the end excluded. Texts of any length are encoded whole; null and
     empty ones have no tokens. Null and repeated ids pass through, other columns are ignored, and no
     rows give no rows.
+
+    With `round_trip`, the ids are also `decoded` to bytes again. That is `decoded_bytes` of them,
+    but needs no second Python worker per task.
     """
-    fields = "ids array<int>, starts array<int>, ends array<int>"
-    tokens = map_texts(bpe.encode, fields, slice_bytes=ENCODE_BYTES, slice_rows=ENCODE_BYTES)
+    encode = Encoder(bpe)
+
+    def kernel(texts: pa.StringArray) -> list[pa.Array]:
+        ids, *offsets = encode(texts)
+        return [ids, *offsets, bpe.decode(ids)] if round_trip else [ids, *offsets]
+
+    fields = f"{TOKENS}, decoded binary" if round_trip else TOKENS
+    tokens = map_texts(kernel, fields, slice_bytes=ENCODE_BYTES, slice_rows=ENCODE_BYTES)
     return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 
@@ -116,19 +161,11 @@ def decoded_bytes(ids: Column | str, bpe: ByteBpe) -> Column:
 
     A null array gives null. An id that is null or not in the vocabulary gives U+FFFD.
     """
-    unknown = len(bpe.token_bytes)
-    spellings = pa.concat_arrays([bpe.token_bytes, pa.array(["�".encode()])])
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch, pc.list_value_length(batch).fill_null(0), DECODE_TOKENS):
-                flat = part.flatten().fill_null(unknown).to_numpy()
-                tokens = pa.ListArray.from_arrays(
-                    offsets_of(pc.list_value_length(part).fill_null(0).to_numpy()),
-                    spellings.take(np.where((flat >= 0) & (flat < unknown), flat, unknown)),
-                    mask=part.is_null(),
-                )
-                yield pc.binary_join(tokens, b"")
+            lengths = pc.list_value_length(batch).fill_null(0)
+            yield from map(bpe.decode, slices(batch, lengths, DECODE_TOKENS))
 
     return F.arrow_udf(decode, "binary")(ids)
 

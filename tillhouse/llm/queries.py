@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bpe import ByteBpe, decoded_bytes, encode_texts
+from tillhouse.llm.bpe import ByteBpe, encode_texts
 from tillhouse.llm.exact_dedup import group_exact_duplicates
 from tillhouse.llm.language import identify_languages, train_languages
 from tillhouse.llm.licenses import scan_licenses
@@ -89,17 +89,17 @@ def token_round_trip(
     spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give digests of both results."""
-    bpe = standard_bpe(tokenizer_dir)
-    tokens = encode_texts(read_documents(spark, corpus_dir), bpe)
-    return tokens.select("doc_id", *token_digests(bpe))
+    docs = read_documents(spark, corpus_dir)
+    tokens = encode_texts(docs, standard_bpe(tokenizer_dir), round_trip=True)
+    return tokens.select("doc_id", *token_digests())
 
 
-def token_digests(bpe: ByteBpe) -> list[Column]:
-    """From token `ids`: `n_tokens`, `ids_sha256`, and the `decoded_sha256` of their bytes."""
+def token_digests() -> list[Column]:
+    """`n_tokens`, `ids_sha256` and `decoded_sha256`, from the result of a round trip."""
     return [
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes("ids", bpe), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
 
