@@ -1,12 +1,15 @@
 """From raw documents to shuffled token ids, in five stages.
 
-A stage takes a session, what the stage before it kept, and the corpus folder. All but the last return
-rows of their input with every column as it came, whatever its name. An empty input gives an empty
-result, and no stage cuts a text short.
+A stage takes a session, what the stage before it kept, and the corpus folder. All but the last
+return rows of their input with every column as it came, whatever its name. An empty input gives an
+empty result, and no stage cuts a text short.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import queries
@@ -17,13 +20,17 @@ from tillhouse.llm.mix_targets import cyclic_weights
 from tillhouse.llm.mixing import Mix
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.training import held_out
-from tillhouse.scratch import materialize
+from tillhouse.scratch import LOCAL_SCRATCH_VARIABLE, materialize
+
+# Lets a trial on one machine run without a checkpoint folder. A cluster never uses this.
+os.environ.setdefault(LOCAL_SCRATCH_VARIABLE, tempfile.gettempdir())
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the documents, and drop those that are clearly in none of them.
 
-    Texts that are null or have no letter go. A row with a null `lang` or id is judged like any other.
+    Texts that are null or have no letter go. A row with a null `lang` or id is judged like any
+    other.
     """
     model = train_languages(docs, docs.where(~held_out()).select("doc_id", "lang"))
     return keep_identified(docs, model)
@@ -63,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -60,8 +60,8 @@ def test_digests_of_whole_texts(spark, tmp_path, encode):
 
     texts = [*AWKWARD_TEXTS, prose(random.Random(1), 200_000, "de"), "ab" * 10_000, " " * 5_000]
     expected = [
-        (doc_id, len(ids := encode(text or "")), digest(" ".join(map(str, ids))), digest(text or ""))
-        for doc_id, text in enumerate(texts)
+        (n, len(ids := encode(text or "")), digest(" ".join(map(str, ids))), digest(text or ""))
+        for n, text in enumerate(texts)
     ]
     assert_rows(queries.token_round_trip(spark, write_corpus(tmp_path, enumerate(texts))), expected)
 

@@ -1,9 +1,9 @@
 """Byte-level byte-pair encoding and decoding, with the `tokenizers` library over Arrow batches.
 
 The library works on characters, so every byte of a token is written as one printable character of
-the *byte table* (Radford et al., "Language Models are Unsupervised Multitask Learners", 2019). A token
-may hold only some of a character's bytes. Decoding therefore joins bytes before it reads characters,
-and both tokens of such a split character count it in their offsets.
+the *byte table* (Radford et al., "Language Models are Unsupervised Multitask Learners", 2019). A
+token may hold only some of a character's bytes. Decoding therefore joins bytes before it reads
+characters, and both tokens of such a split character count it in their offsets.
 """
 
 import base64
@@ -31,7 +31,7 @@ TOKENS = "ids array<int>, starts array<int>, ends array<int>"
 
 
 def byte_table() -> str:
-    """The character for each byte: itself if it is visible in Latin-1, or else one from U+0100 on."""
+    """The character for each byte: itself if visible in Latin-1, or else one from U+0100 on."""
     spare = map(chr, range(0x100, 0x200))
     latin = map(chr, range(0x100))
     return "".join(char if char.isprintable() and char != " " else next(spare) for char in latin)
@@ -87,7 +87,7 @@ class ByteBpe:
 
 
 class Encoder:
-    """Encodes batch after batch. Text is mostly the same few words, so each is encoded only once."""
+    """Encodes batch after batch. Text is mostly the same few words, so each is encoded once."""
 
     def __init__(self, bpe: ByteBpe) -> None:
         self._tokenizer = bpe.tokenizer
@@ -138,9 +138,9 @@ class Encoder:
 def encode_texts(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False) -> DataFrame:
     """`doc_id`, token `ids`, and each token's `starts` and `ends` for every row, without a shuffle.
 
-    Offsets count code points, with the end excluded. Texts of any length are encoded whole; null and
-    empty ones have no tokens. Null and repeated ids pass through, other columns are ignored, and no
-    rows give no rows.
+    Offsets count code points, with the end excluded. Texts of any length are encoded whole; null
+    and empty ones have no tokens. Null and repeated ids pass through, other columns are ignored,
+    and no rows give no rows.
 
     With `round_trip`, the ids are also `decoded` to bytes again. That is `decoded_bytes` of them,
     but needs no second Python worker per task.

@@ -1,8 +1,8 @@
 """Each operator applied to a corpus folder, with the parameters that we use in production.
 
 The folder holds `documents.parquet` (`doc_id`, `text`, `lang`, `source`) and, for the two scores,
-`labels.parquet` (`doc_id`, `quality`, `toxic`). Models learn from two thirds of the ids; results mark
-the rest as `held_out`, so that accuracy can be measured on them.
+`labels.parquet` (`doc_id`, `quality`, `toxic`). Models learn from two thirds of the ids; results
+mark the rest as `held_out`, so that accuracy can be measured on them.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Mix the sources by weights 1, 2 and 3 in turn, and count the words taken of every document."""
+    """Mix the sources by weights 1, 2 and 3 in turn, and count each document's words taken."""
     docs = read_documents(spark, corpus_dir)
     return Mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).report()
 
