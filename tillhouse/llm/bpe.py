@@ -48,7 +48,7 @@ class ByteBpe:
     def from_rank_file(cls, path: str) -> "ByteBpe":
         """Read a `.tiktoken` file, with a token in Base64 and its rank on each line.
 
-        Only the driver opens the file.
+        Executors need no access to the file.
         """
         lines = map(bytes.split, Path(path).read_bytes().strip().splitlines())
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}

@@ -32,7 +32,7 @@ SHARPNESS = 12.0
 BATCH_TEXTS = 128
 BATCH_NGRAMS = 4_096
 
-# The driver receives one landmark-by-landmark matrix from each of at most so many tasks.
+# Fitting collects one landmark-by-landmark matrix from each of at most so many tasks.
 FITTING_TASKS = 16
 
 
