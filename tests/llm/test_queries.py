@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.by_hand import read
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, prose, write_corpus
 from tillhouse.llm import queries
 
@@ -43,6 +43,18 @@ def test_held_out_accuracy(spark, sample_source, query, table, label, answer, le
     assert right >= least_accuracy * len(unseen)
 
 
+@pytest.mark.parametrize(
+    "stage, shuffles", [("exact_dedup", 1), ("simhash_near_dedup", 1), ("mix_sources", 2)]
+)
+def test_texts_move_once_to_meet_their_verdict_and_once_to_their_shard(
+    spark, as_if_large, tmp_path, stage, shuffles
+):
+    docs = queries.read_documents(spark, write_corpus(tmp_path, enumerate(AWKWARD_TEXTS)))
+    plan = plan_of(dict(corpus_pipeline.STAGES)[stage](spark, docs, ""))
+    above_the_texts, _, scan = plan.partition("FileScan")
+    assert "text#" in scan.splitlines()[0] and above_the_texts.count("Exchange") == shuffles
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     dice = random.Random(1)
     rows = [(n, prose(dice, 100), "en", "rare" if n < 4 else "common") for n in range(60)]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.mix_targets import with_targets
-from tillhouse.llm.rows import row_key, rows_by_key
+from tillhouse.llm.rows import join_rows, row_key
 from tillhouse.llm.splitting_tree import split_quotas, spread
 from tillhouse.llm.words import word_count
 from tillhouse.scratch import materialize
@@ -112,8 +112,7 @@ class Mix:
         middle = F.shiftright("size", 1) - F.col("first_word")
         copies = self._spans().where(middle.between(0, F.col("words") - 1))
         return (
-            rows_by_key(self._docs, row_key("source"))
-            .join(copies, "row_key")
+            join_rows(self._docs, row_key("source"), copies)
             .repartitionById(self.shards, "shard")
             .sortWithinPartitions("position", "offset")
             .select("row.*")

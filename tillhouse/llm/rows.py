@@ -14,13 +14,22 @@ def row_key(*columns: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *columns).alias("content")).alias("row_key")
 
 
-def rows_by_key(docs: DataFrame, key: Column) -> DataFrame:
-    """One row of `docs` per `row_key`, always the same, with all its columns in a struct `row`."""
+def join_rows(docs: DataFrame, key: Column, entries: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one row of `docs` per `key`, always the same and as a struct `row`, to stored `entries`.
+
+    The texts are shuffled once, and repeated rows are merged before that.
+    """
+    # Storing made the key's fields nullable. Left to the join, this cast would cost a shuffle.
+    stored_key = key.cast(entries.schema["row_key"].dataType).alias("row_key")
     tie_break = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    packed = docs.select(key, F.struct("*").alias("row"))
-    return packed.groupBy("row_key").agg(F.min_by("row", tie_break).alias("row"))
+    return (
+        docs.select(stored_key, F.struct("*").alias("row"))
+        .groupBy("row_key")
+        .agg(F.min_by("row", tie_break).alias("row"))
+        .join(entries, "row_key", how)
+    )
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs` for each `row_key` of `keys`, with its columns as they are."""
-    return rows_by_key(docs, row_key()).join(keys, "row_key", "left_semi").select("row.*")
+    return join_rows(docs, row_key(), keys, "left_semi").select("row.*")
