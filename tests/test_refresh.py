@@ -1,6 +1,7 @@
 """Refreshes and other jobs that run again on a warehouse which already has content."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.made_up import RUNS, dirty_tables, sale, write_source
 from tillhouse import plans, targets
 from tillhouse.errors import FailedLoadsError, MissingSnapshotError
 from tillhouse.plans.history.sales import CHANGE_FEED, replace_changes
+from tillhouse.plans.loading import load
 from tillhouse.plans.loading.audit import LoadAudit
 from tillhouse.plans.loading.recovery import DrillStop, stop_during_load
 from tillhouse.plans.loading.refresh import refresh
@@ -236,3 +238,23 @@ def test_late_location_is_filled_in_by_the_merge_itself(spark, tmp_path, warehou
     fact = plans.sync_sales(spark, source_dir, warehouse.root.path)
     assert_rows(fact.select("txn_id", "loc_key"), [(1, 2), (2, 1)])
     assert warehouse.target(targets.SYNCED_SALES).version == 3
+
+
+@pytest.mark.parametrize("workers", [None, 1])
+def test_fault_found_ahead_is_audited_once_and_in_its_turn(spark, tmp_path, warehouse, workers):
+    rows = [("1", "Web", RUNS[0]), ("two", "Shop", RUNS[1]), ("3", "Phone", RUNS[2])]
+    channels = spark.createDataFrame(rows, "id string, name string, snapshot_ts timestamp_ntz")
+    channels.write.parquet(f"{tmp_path}/v_channel_tr.parquet")
+    source = SnapshotFolder(spark, str(tmp_path))
+    with pytest.raises(FailedLoadsError, match="not a bigint: two"):
+        refresh(source, warehouse, targets=[targets.CHANNEL], land=False, workers=workers)
+    audit = LoadAudit(warehouse).read().select("snapshot_ts", "message", "target_rows")
+    assert_rows(audit, zip(RUNS, (None, "channel_id is not a bigint: two", None), (1, 1, 2)))
+
+
+def test_snapshot_examined_ahead_is_not_examined_again(regions, warehouse, monkeypatch):
+    prepare = Mock(wraps=load.prepare_delivery)
+    monkeypatch.setattr(load, "prepare_delivery", prepare)
+    outcomes = refresh(regions, warehouse, targets=[targets.REGION], land=False)
+    assert [outcome.snapshot_ts for outcome in outcomes] == RUNS[:3]
+    assert prepare.call_count == 3

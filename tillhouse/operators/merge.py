@@ -65,10 +65,18 @@ def compare(delivery: Delivery, stored: DataFrame, target: Target, partition: Co
     has_unseen = (F.col("_stored") > 2) & (ends[0] != ends[1])
     most_changes = F.when(has_unseen, F.array_size(OFFERS)).otherwise(F.col("_changes"))
     is_new = F.isnull("_stored")
+    # Most of a fact's keys bring one unchanged row. Generated code drops these in the join itself,
+    # so that only the others reach the lambdas and the observation, which Spark interprets.
+    is_sent_again = (
+        F.col("_stored").eqNullSafe(1)
+        & (F.array_size(OFFERS) == 1)
+        & ~differs(F.get(OFFERS, 0), ends[0], target).eqNullSafe(True)
+    )
 
     observed = Observation()
     classified = (
         delivery.offers.join(known, keys, "left")
+        .where(~is_sent_again | F.lit(not target.is_fact))
         .withColumn("_changes", F.when(~is_new, change_count))
         .withColumn("_most_changes", most_changes)
         .observe(

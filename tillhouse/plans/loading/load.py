@@ -63,6 +63,11 @@ def require_in_order(table: Table, as_of: datetime) -> None:
         raise LateSnapshotError(f"the snapshot of {as_of} arrived after that of {newest}")
 
 
+def examine(conformed: DataFrame, target: Target) -> Delivery:
+    """The first step of a load, which neither reads nor changes the warehouse."""
+    return prepare_delivery(work_rows(conformed, target), target)
+
+
 def load_snapshot(
     warehouse: Warehouse,
     target: Target,
@@ -73,6 +78,7 @@ def load_snapshot(
     *,
     name: str | None = None,
     includes: Collection[datetime] = (),
+    examined: Delivery | None = None,
 ) -> LoadOutcome:
     """Upsert a conformed snapshot into a target, and close the dimension rows that it lacks.
 
@@ -85,13 +91,14 @@ def load_snapshot(
     Args:
         name: Names the outcome and the quarantine; by default the target's `load_name`.
         includes: The times of earlier snapshots that this one makes it needless to load.
+        examined: What `examine` gave for this snapshot, if the caller has run it ahead.
     """
     name, table = name or target.load_name, warehouse.target(target)
     require_in_order(table, as_of)
     delivery, unlinked = side_by_side(
         warehouse.spark,
         [
-            partial(prepare_delivery, work_rows(conformed, target), target),
+            lambda: examined or examine(conformed, target),
             partial(keys.find_unlinked, warehouse, target, table),
         ],
     )

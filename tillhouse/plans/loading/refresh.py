@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, suppress
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import DeliveryError
+from tillhouse.functions.casts import reporting_unfit_values
 from tillhouse.operators.calendar import noted_times
 from tillhouse.operators.conform import conform
+from tillhouse.operators.delivery import Delivery
 from tillhouse.plans.loading.attempt import Attempt
 from tillhouse.plans.loading.audit import LoadAudit
 from tillhouse.plans.loading.extract import extract
 from tillhouse.plans.loading.keys import fill_foreign_keys
-from tillhouse.plans.loading.load import Guard, load_snapshot, require_in_order
+from tillhouse.plans.loading.load import Guard, examine, load_snapshot, require_in_order
 from tillhouse.plans.loading.outcomes import LoadOutcome, last_load
 from tillhouse.session import side_by_side
 from tillhouse.sources.snapshots import SnapshotFolder, Source
@@ -49,7 +53,8 @@ def refresh(
     Args:
         run_time: The newest snapshot to load; by default the newest there is.
         land: Pass each snapshot through CSV files and a staging table. Without this the snapshot
-            is read in place, several times, so it must not change meanwhile.
+            is read in place, several times, so it must not change meanwhile. It is then examined
+            while the snapshot before it is still being merged.
         workers: How many tables are worked on at once; by default all.
         guard: Sees each load before it takes effect, and stops the refresh by raising.
 
@@ -66,8 +71,10 @@ def refresh(
         _link_late_members(warehouse, targets)
         return outcomes
     with Attempt(warehouse, targets) as attempt:
-        for time, due in runs:
-            outcomes += _Run(source, warehouse, attempt, time, land, workers, guard).load_all(due)
+        queue = [_Run(source, warehouse, attempt, *run, land, workers, guard) for run in runs]
+        for run, following in zip_longest(queue, queue[1:]):
+            ahead = following.examinations() if following else []
+            outcomes += side_by_side(warehouse.spark, [run.load_all, *ahead], workers)[0]
         _link_late_members(warehouse, targets)
     return outcomes
 
@@ -110,15 +117,21 @@ class _Run:
     warehouse: Warehouse
     attempt: Attempt
     time: datetime
+    targets: Sequence[Target]
     land: bool
     workers: int | None
     guard: Guard | None
+    _examined: dict[Target, Delivery] = field(default_factory=dict)
 
-    def load_all(self, targets: Sequence[Target]) -> list[LoadOutcome]:
+    def examinations(self) -> list[Callable[[], None]]:
+        """What can be done before the run's turn. Landing cannot, since it replaces staging."""
+        return [] if self.land else [partial(self._examine, target) for target in self.targets]
+
+    def load_all(self) -> list[LoadOutcome]:
         """A view that feeds several of the targets is extracted once."""
         together = partial(side_by_side, self.warehouse.spark, workers=self.workers)
         fed = defaultdict(list)
-        for target in filter(self._is_in_order, targets):
+        for target in filter(self._is_in_order, self.targets):
             fed[target.view].append(target)
         staged = zip(fed, together(partial(self._stage, view, fed[view]) for view in fed))
         ready = {target: rows for view, rows in staged if rows is not None for target in fed[view]}
@@ -128,6 +141,12 @@ class _Run:
             outcomes += together(partial(self._load, target, ready[target]) for target in group)
         return [outcome for outcome in outcomes if outcome]
 
+    def _examine(self, target: Target) -> None:
+        """A fault is left for the load, which meets it again and audits it in its turn."""
+        with suppress(DeliveryError), reporting_unfit_values():
+            rows = conform(self.source.snapshot(target.view, self.time), target.view)
+            self._examined[target] = examine(rows, target)
+
     def _is_in_order(self, target: Target) -> bool | None:
         with self._delivering([target]):
             require_in_order(self.warehouse.target(target), self.time)
@@ -142,8 +161,10 @@ class _Run:
 
     def _load(self, target: Target, rows: DataFrame) -> LoadOutcome | None:
         with self._delivering([target]):
-            number = self.attempt.number
-            return load_snapshot(self.warehouse, target, rows, self.time, number, self.guard)
+            number, examined = self.attempt.number, self._examined.pop(target, None)
+            return load_snapshot(
+                self.warehouse, target, rows, self.time, number, self.guard, examined=examined
+            )
 
     def _delivering(self, targets: Sequence[Target]) -> AbstractContextManager[None]:
         return self.attempt.delivering(
