@@ -33,7 +33,7 @@ def map_texts(
     arrow_fields = list(to_arrow_type(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             texts = batch.fill_null("")
             for part in slices(texts, pc.binary_length(texts), slice_bytes, slice_rows):
                 results = zip(kernel(part), arrow_fields, strict=True)
@@ -44,6 +44,16 @@ def map_texts(
     return F.arrow_udf(run, schema)(column.cast("string"))
 
 
+def releasing(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The same batches. After each, the memory that Arrow has freed goes back to the system.
+
+    Spark keeps idle workers alive, and each would otherwise hold on to the most that it ever used.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def slices(
     values: pa.Array, sizes: pa.Array, most_size: int, most_rows: int = SLICE_ROWS
 ) -> Iterator[pa.Array]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tillhouse.llm.batches import map_texts, offsets_of, slices
+from tillhouse.llm.batches import map_texts, offsets_of, releasing, slices
 
 ENCODE_BYTES = 2 << 20
 DECODE_TOKENS = 1 << 20
@@ -163,7 +163,7 @@ def decoded_bytes(ids: Column | str, bpe: ByteBpe) -> Column:
     """
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             lengths = pc.list_value_length(batch).fill_null(0)
             yield from map(bpe.decode, slices(batch, lengths, DECODE_TOKENS))
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.folders import Folder
-from tillhouse.llm.batches import SLICE_BYTES, SLICE_ROWS, map_texts, slices
+from tillhouse.llm.batches import SLICE_BYTES, SLICE_ROWS, map_texts, releasing, slices
 from tillhouse.llm.hash_directory import Directory
 from tillhouse.llm.rows import keep_rows, row_key
 from tillhouse.operators.joins import lookup
@@ -191,7 +191,7 @@ def _address(
 ) -> Iterator[pa.RecordBatch]:
     """Merge the copies within each batch, and name the bucket and owner of what is left."""
     owner_of = directory.owners(owner_count)
-    for batch in batches:
+    for batch in releasing(batches):
         rows = pa.table(batch).append_column("body", _bodies(batch["text"]))
         groups = rows.group_by("body", use_threads=False)
         merged = groups.aggregate([("keep_id", "max"), ("group_size", "sum")])
@@ -212,7 +212,7 @@ def _own_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn an owner's rows, sorted by key, into entries. Only one chain is open at a time."""
     rows = (
         row
-        for batch in batches
+        for batch in releasing(batches)
         for part in slices(batch, pc.binary_length(batch["body"]), SLICE_BYTES)
         for row in part.to_pylist()
     )
