@@ -1,6 +1,7 @@
 """Byte-level BPE against `tiktoken`, and its round trip."""
 
 import hashlib
+import pickle
 import random
 import unicodedata
 
@@ -74,3 +75,11 @@ def test_decoding_joins_split_characters_and_marks_broken_ones(spark, bpe, encod
     broken = "\N{REPLACEMENT CHARACTER}"
     expected = ["🛒", f"a{broken}", f"a{broken * 3}", "", None]
     assert [text for (text,) in ids.select(decoded_text("ids", bpe)).collect()] == expected
+
+
+def test_tasks_of_one_worker_share_one_tokenizer():
+    original = queries.standard_bpe()
+    first, second = (pickle.loads(pickle.dumps(original)) for _ in range(2))
+    assert first is second and first.token_bytes == original.token_bytes
+    assert first.tokenizer.to_str() == original.tokenizer.to_str()
+    assert b"tokenizers" not in pickle.dumps(Encoder(original))

@@ -9,6 +9,7 @@ characters, and both tokens of such a split character count it in their offsets.
 import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -72,6 +73,9 @@ class ByteBpe:
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         return cls(tokenizer, _reverse_byte_table(tokenizer))
 
+    def __reduce__(self) -> tuple:
+        return _restore, (self.tokenizer.to_str(),)
+
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids, as `decoded_bytes` describes them."""
         unknown = len(self.token_bytes)
@@ -90,7 +94,7 @@ class Encoder:
     """Encodes batch after batch. Text is mostly the same few words, so each is encoded once."""
 
     def __init__(self, bpe: ByteBpe) -> None:
-        self._tokenizer = bpe.tokenizer
+        self._bpe = bpe
         self._token_lengths = pc.binary_length(bpe.token_bytes)
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.large_list(pa.int32()))
@@ -124,7 +128,7 @@ class Encoder:
         calls = [np.empty(0, np.int32)]
         for start in range(0, len(chunks), CHUNKS_PER_CALL):
             some = chunks[start : start + CHUNKS_PER_CALL].to_pylist()
-            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True)
+            (encoding,) = self._bpe.tokenizer.encode_batch_fast([some], is_pretokenized=True)
             calls.append(np.array(encoding.ids, np.int32))
         ids = pa.array(np.concatenate(calls))
         chunk_bounds = offsets_of(pc.binary_length(chunks).to_numpy())
@@ -175,6 +179,19 @@ def decoded_text(ids: Column | str, bpe: ByteBpe) -> Column:
     return F.make_valid_utf8(decoded_bytes(ids, bpe).cast("string"))
 
 
+@lru_cache(maxsize=2)
+def _restore(description: str) -> ByteBpe:
+    """Unpickle a tokenizer once per worker, however many tasks bring it along.
+
+    The library does not free all the memory of a tokenizer that has been used, so a worker that
+    built one for every task would keep growing.
+    """
+    tokenizer = Tokenizer.from_str(description)
+    # Parsing takes several times the memory that the tokenizer keeps.
+    pa.system_memory_pool().release_unused()
+    return ByteBpe(tokenizer, _reverse_byte_table(tokenizer))
+
+
 def _reverse_byte_table(tokenizer: Tokenizer) -> pa.BinaryArray:
     reverse = {ord(character): byte for byte, character in enumerate(byte_table())}
     tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
