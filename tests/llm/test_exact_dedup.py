@@ -5,12 +5,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.by_hand import grouped
 from tests.compare import assert_rows
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 from tillhouse.llm.exact_dedup import TextIndex, drop_exact_duplicates, group_exact_duplicates
 from tillhouse.llm.hash_directory import Directory
+from tillhouse.sources.tables import Table
 
 
 def corpus(seed, first_id=0):
@@ -45,6 +47,26 @@ def test_groups_do_not_depend_on_the_hash(spark, as_if_large, key_bits):
     assert index.table.read().where("link > 0").isEmpty() == (key_bits == 63)
 
 
+@pytest.mark.parametrize("key_bits", [63, 2], ids=["no chains", "only chains"])
+def test_copies_of_a_crowded_text_are_merged_by_many_owners(spark, monkeypatch, key_bits):
+    common = prose(random.Random(6), 150)
+    rows = [*corpus(2), *((doc_id, common) for doc_id in range(1000, 1400))]
+    group_sizes, write = [], Table.write
+
+    def write_and_look(table, entries):
+        parts = write(table, entries)
+        written = table.read(parts).where(F.col("body").cast("string") == common)
+        group_sizes.append([entry.group_size for entry in written.collect()])
+        return parts
+
+    monkeypatch.setattr(Table, "write", write_and_look)
+    index = TextIndex(spark, bucket_bytes=2_000, key_bits=key_bits)
+    found = group_exact_duplicates(documents(spark, rows, partitions=8), index)
+    assert_rows(found, expected_groups(rows))
+    dealt, merged = group_sizes
+    assert len(dealt) == 8 and max(dealt) < 100 and merged == [400]
+
+
 def test_stored_index_grows_with_later_documents(spark, tmp_path):
     def opened():
         return TextIndex(spark, str(tmp_path), bucket_bytes=2_000)

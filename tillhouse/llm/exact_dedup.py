@@ -8,12 +8,16 @@ entry per different text and one partition per bucket. Adding documents takes fo
 3. Owner tasks each read a range of keys in order. Different texts with one key form a chain, which
    is searched by comparing bytes. Only buckets that gain rows are written again.
 4. Rows find their entry by key, or by bytes where a chain has several. No hash is trusted alone.
+
+Even one copy from every batch of a large corpus can be too much for one owner. In step 3, the
+copies of such a *crowded* key are dealt over many owners, and a second pass over its bucket alone
+merges their entries.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -23,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,7 +38,7 @@ from tillhouse.llm.hash_directory import Directory
 from tillhouse.llm.rows import keep_rows, row_key
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize, scratch_folder
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Parts, Table
 
 ENTRY = pa.schema(
     {
@@ -54,6 +59,10 @@ MOST_DEPTH = 16
 # What an entry weighs besides its text.
 ENTRY_BYTES = 32
 
+# This many of the most crowded keys are each dealt over up to this many owners. Any other key goes
+# to its own owner whole, and has less than one such part of all copies.
+SPREAD = 1_024
+
 
 class TextIndex:
     """The different texts of all documents added so far.
@@ -89,8 +98,9 @@ class TextIndex:
         described = map_texts(
             partial(_describe, self.key_bits), "key long, size long, text_sha256 string"
         )
-        rows = materialize(docs.select(row_key(), described.alias("is")).select("row_key", "is.*"))
-        self._insert(docs, self._loads(rows))
+        rows = docs.select(row_key(), described.alias("is"))
+        rows = materialize(rows.select("row_key", "is.*", F.spark_partition_id().alias("task")))
+        self._insert(docs, self._loads(rows), self._crowded_keys(rows))
 
         entries = self.table.read()
         alone = entries.where(F.col("chain_length") == 1)
@@ -117,7 +127,14 @@ class TextIndex:
         loads[totals["prefix"].to_numpy()] = totals["load"].to_numpy()
         return loads
 
-    def _insert(self, docs: DataFrame, loads: np.ndarray) -> None:
+    def _crowded_keys(self, rows: DataFrame) -> np.ndarray:
+        """The heaviest keys of which one copy from each further task would overfill a bucket."""
+        load = (F.count_distinct("task") - 1) * (F.max("size") + ENTRY_BYTES)
+        copies = rows.groupBy("key").agg(load.alias("load"))
+        crowded = copies.where(F.col("load") > self.bucket_bytes)
+        return crowded.orderBy(F.desc("load"), "key").limit(SPREAD).toArrow()["key"].to_numpy()
+
+    def _insert(self, docs: DataFrame, loads: np.ndarray, crowded: np.ndarray) -> None:
         before = self.directory
         gaining = before.slots[loads.reshape(len(before.slots), -1).any(axis=1)]
         labels = set(map(str, gaining.tolist())) & set(self.table.parts)
@@ -130,20 +147,28 @@ class TextIndex:
             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
             F.col("doc_id").cast("long").alias("keep_id"),
             F.lit(1).cast("long").alias("group_size"),
-        ).union(stored.select(F.col("body").cast("string"), "keep_id", "group_size"))
-        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        owner_count = min(tasks, len(directory.buckets))
-        entries = (
+        )
+        parts = self._write(arriving.union(_as_arriving(stored)), directory, crowded)
+        if len(crowded):
+            unmerged = map(str, directory.buckets_of(crowded, self.key_bits).tolist())
+            entries = self.table.read({label: parts[label] for label in unmerged})
+            parts = {**parts, **self._write(_as_arriving(entries), directory)}
+        note = {"key_bits": self.key_bits, "slots": directory.slots.tolist()}
+        self.table.swap(labels, parts, note)
+
+    def _write(self, arriving: DataFrame, directory: Directory, crowded: Sequence = ()) -> Parts:
+        """Unpublished buckets with one entry per text, or several if its key is `crowded`."""
+        tasks = int(arriving.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        owner_count = tasks if len(crowded) else min(tasks, len(directory.buckets))
+        return self.table.write(
             arriving.mapInArrow(
-                partial(_address, directory, self.key_bits, owner_count),
+                partial(_address, directory, self.key_bits, owner_count, crowded),
                 "key long, body binary, keep_id long, group_size long, bucket int, owner int",
             )
             .repartitionById(owner_count, "owner")
             .sortWithinPartitions("key")
             .mapInArrow(_own_range, from_arrow_schema(ENTRY))
         )
-        note = {"key_bits": self.key_bits, "slots": directory.slots.tolist()}
-        self.table.swap(labels, self.table.write(entries), note)
 
 
 def group_exact_duplicates(docs: DataFrame, index: TextIndex | None = None) -> DataFrame:
@@ -186,11 +211,20 @@ def _describe(key_bits: int, texts: pa.StringArray) -> list:
     return [_keys(bodies, key_bits), pc.binary_length(bodies), digests]
 
 
+def _as_arriving(entries: DataFrame) -> DataFrame:
+    return entries.select(F.col("body").cast("string").alias("text"), "keep_id", "group_size")
+
+
 def _address(
-    directory: Directory, key_bits: int, owner_count: int, batches: Iterator[pa.RecordBatch]
+    directory: Directory,
+    key_bits: int,
+    owner_count: int,
+    crowded: Sequence,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Merge the copies within each batch, and name the bucket and owner of what is left."""
     owner_of = directory.owners(owner_count)
+    salt = np.int32(TaskContext.get().partitionId() % SPREAD)
     for batch in releasing(batches):
         rows = pa.table(batch).append_column("body", _bodies(batch["text"]))
         groups = rows.group_by("body", use_threads=False)
@@ -203,7 +237,7 @@ def _address(
             "keep_id": merged["keep_id_max"],
             "group_size": merged["group_size_sum"],
             "bucket": buckets,
-            "owner": owner_of[buckets],
+            "owner": (owner_of[buckets] + salt * np.isin(keys, crowded)) % owner_count,
         }
         yield from pa.table(columns).to_batches()
 
