@@ -43,10 +43,21 @@ def test_windows_find_the_ngrams_of_the_whole_text(monkeypatch):
     assert np.array_equal(NGRAMS.present_in(text), whole)
 
 
+@pytest.mark.parametrize("window", [5, 64, ngrams.WINDOW])
+@pytest.mark.parametrize("text", ["", "a", "ab ab ab abab", "🛒🛒🛒🛒🛒 x" * 30])
+def test_every_ngram_is_counted_once(monkeypatch, window, text):
+    monkeypatch.setattr(ngrams, "WINDOW", window)
+    grams = [f" {text} "[at : at + n] for n in range(3, 8) for at in range(len(text) + 3 - n)]
+    buckets, counts = NGRAMS.counted_in(text)
+    assert np.array_equal(buckets, NGRAMS.present_in(text))
+    assert sorted(counts) == sorted(Counter(grams).values())
+
+
 def test_ratios_are_those_of_naive_bayes(model):
     counts = [Counter(), Counter()]
     for _, text, label in EXAMPLES:
-        counts[label].update(NGRAMS.present_in(text).tolist())
+        for bucket, count in zip(*NGRAMS.counted_in(text)):
+            counts[label][int(bucket)] += round(16 * 4 * count / (count + 3)) / 16
     shares = [side.total() / (counts[0].total() + counts[1].total()) for side in counts]
 
     def ratio(bucket):
@@ -63,6 +74,13 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert [int(scores[doc_id].score >= 0.7) for doc_id, *_ in unseen] == [row[2] for row in unseen]
 
 
+def test_more_words_with_a_rude_stem_score_higher(model):
+    clean = prose(random.Random(5))
+    endings = ["", " zuffwads", " zuffwads zuffwadly zuffwadding"]
+    none, one, several = model.scores([clean + ending for ending in endings])
+    assert none < one < several
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     long = prose(random.Random(4), 100_000)
     scores = by_id(score_toxicity(documents(spark, [(1, long), (2, f"{long} ZUFFWAD")]), model))

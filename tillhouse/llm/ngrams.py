@@ -1,7 +1,8 @@
-"""Which character n-grams a text holds, as hashed features."""
+"""Which character n-grams a text holds, and how often, as hashed features."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,12 +29,26 @@ class Ngrams:
 
     def present_in(self, text: str) -> np.ndarray:
         """The sorted buckets that the whole text fills, in lower case and between two spaces."""
-        padded = f" {text.lower()} ".replace("\n", " ")
         found = np.empty(0, np.uint32)
+        for window in self._windows(text):
+            found = sorted_distinct(np.append(found, window))
+        return found
+
+    def counted_in(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets `present_in` the text, and how many of its n-grams fall into each."""
+        windows = (np.unique(window, return_counts=True) for window in self._windows(text))
+        found, counts = next(windows)
+        for more, more_counts in windows:
+            found, places = np.unique(np.append(found, more), return_inverse=True)
+            counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+        return found, counts
+
+    def _windows(self, text: str) -> Iterator[np.ndarray]:
+        """The bucket of every n-gram, grouped by the window in which it starts."""
+        padded = f" {text.lower()} ".replace("\n", " ")
         for start in range(0, len(padded), WINDOW):
             codes = code_points(padded[start : start + WINDOW + self.longest - 1])
-            found = sorted_distinct(np.concatenate([found, *self._buckets_by_length(codes)]))
-        return found
+            yield np.concatenate([buckets[:WINDOW] for buckets in self._buckets_by_length(codes)])
 
     def _buckets_by_length(self, codes: np.ndarray) -> list[np.ndarray]:
         buckets = []
@@ -56,6 +71,9 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.buckets)
 
+    def has(self, buckets: np.ndarray) -> np.ndarray:
+        return self._numbers.take(buckets) > 0
+
     def columns_of(self, buckets: np.ndarray) -> np.ndarray:
         """The columns of those `buckets` that the vocabulary has."""
         numbers = self._numbers.take(buckets)

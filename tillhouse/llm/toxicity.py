@@ -1,8 +1,12 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-A feature is the presence of an n-gram times its naive Bayes log-count ratio, as in Wang and
+A feature is the frequency of an n-gram times its naive Bayes log-count ratio, as in Wang and
 Manning, "Baselines and Bigrams" (2012). A logistic regression on these features then needs only
 small weights for n-grams that naive Bayes trusts, so its penalty falls mostly on the others.
+
+A *frequency* is a count that saturates, as in BM25. Several insults with one stem thus outweigh a
+single chance resemblance, but no n-gram gains without limit in a long text. Only n-grams that speak
+for toxicity are used, so that clean text around an insult does not make up for it.
 """
 
 from __future__ import annotations
@@ -23,12 +27,15 @@ from tillhouse.scratch import materialize
 
 NGRAMS = Ngrams(shortest=3, longest=7, bits=22)
 
-# An n-gram is used only if its G statistic against the label is above this: p < 0.0001.
+# An n-gram is used only if its G statistic against the label is above this.
 LEAST_EVIDENCE = 15.1
 
 # Imagined occurrences of every n-gram, shared between the classes by their size.
 SMOOTHING = 2.0
 
+# A frequency is 1 for a single occurrence, and further ones add less than this in all.
+SATURATION = 3
+
 DESCENT_STEPS = 300
 
 
@@ -43,7 +50,8 @@ class ToxicityModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         effects = self.ratios * self.weights
-        sums = [effects[_columns(self.vocabulary, text)].sum() for text in texts]
+        features = (_features(self.vocabulary, text) for text in texts)
+        sums = [effects[columns] @ frequencies for columns, frequencies in features]
         return logistic(np.array(sums) + self.intercept)
 
 
@@ -52,28 +60,30 @@ def train_toxicity(
     labels: DataFrame,
     rows_per_label: int = 8_000,
     most_features: int = 4_096,
-    penalty: float = 3.0,
+    penalty: float = 30.0,
 ) -> ToxicityModel:
     """Learn from `labels`: a document's id, and 1 if it is toxic or else 0.
 
     The model is fitted on at most `rows_per_label` whole texts of each class. Executors count their
-    n-grams; the regression sees only which of `most_features` n-grams each text holds. Both classes
-    weigh the same, however rare toxic texts are. Without examples, every score is 0.5.
+    n-grams; the regression sees only each text's frequencies of `most_features` n-grams. Both
+    classes weigh the same, however rare toxic texts are. Without examples, every score is 0.5.
     """
     examples = binary_sample(docs, labels, rows_per_label).rows
     telling = _log_count_ratios(examples, most_features).toArrow()
     vocabulary = Vocabulary(NGRAMS, telling["bucket"].to_numpy())
     ratios = telling["ratio"].to_numpy()
 
-    present = map_texts(
-        lambda texts: [[_columns(vocabulary, text) for text in texts.to_pylist()]],
-        "columns array<int>",
+    features = map_texts(
+        lambda texts: list(zip(*(_features(vocabulary, text) for text in texts.to_pylist()))),
+        "columns array<int>, frequencies array<float>",
     )
-    table = examples.select("doc_id", "label", present["columns"].alias("columns")).toArrow()
+    table = examples.withColumn("found", features).select("doc_id", "label", "found.*").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     rows = pc.list_parent_indices(table["columns"]).to_numpy()
     columns = pc.list_flatten(table["columns"]).to_numpy()
-    *weights, intercept = _regress(rows, columns, ratios, table["label"].to_numpy(), penalty)
+    values = pc.list_flatten(table["frequencies"]).to_numpy() * ratios[columns]
+    is_toxic = table["label"].to_numpy()
+    *weights, intercept = _regress(rows, columns, values, len(vocabulary), is_toxic, penalty)
     return ToxicityModel(vocabulary, ratios, np.array(weights), intercept)
 
 
@@ -87,14 +97,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", scored["score"].alias("score"))
 
 
-def _columns(vocabulary: Vocabulary, text: str) -> np.ndarray:
-    return vocabulary.columns_of(vocabulary.ngrams.present_in(text))
+def _features(vocabulary: Vocabulary, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and the frequencies of the text's n-grams that the vocabulary has."""
+    buckets, counts = vocabulary.ngrams.counted_in(text)
+    is_known = vocabulary.has(buckets)
+    return vocabulary.columns_of(buckets[is_known]), _frequencies(counts[is_known])
+
+
+def _frequencies(counts: np.ndarray) -> np.ndarray:
+    """Rounded to sixteenths, so that their sums are exact in any order."""
+    saturated = counts * (SATURATION + 1) / (counts + SATURATION)
+    return (np.round(16 * saturated) / 16).astype(np.float32)
 
 
 def _log_count_ratios(examples: DataFrame, most_features: int) -> DataFrame:
-    """The `bucket` and `ratio` of the n-grams that tell the classes apart best."""
+    """The `bucket` and `ratio` of the n-grams that are most typical of toxic texts."""
     counts = materialize(
-        examples.mapInArrow(_count_ngrams, "bucket long, clean int, toxic int")
+        examples.mapInArrow(_count_ngrams, "bucket long, clean float, toxic float")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
@@ -114,33 +133,40 @@ def _log_count_ratios(examples: DataFrame, most_features: int) -> DataFrame:
     return (
         counts.where(2 * (surprise("clean") + surprise("toxic")) > LEAST_EVIDENCE)
         .select("bucket", F.log(rate("toxic") / rate("clean")).alias("ratio"))
-        .orderBy(F.abs("ratio").desc(), "bucket")
+        .where(F.col("ratio") > 0)
+        .orderBy(F.desc("ratio"), "bucket")
         .limit(most_features)
     )
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's texts of either class each n-gram is found."""
-    counts = np.zeros((2, NGRAMS.bucket_count), np.int32)
+    """Each n-gram's frequencies, added up over a task's texts of either class."""
+    counts = np.zeros((2, NGRAMS.bucket_count), np.float32)
     for batch in batches:
         for label, text in zip(batch["label"].to_pylist(), batch["text"]):
-            counts[label][NGRAMS.present_in(text.as_py())] += 1
-    seen = np.flatnonzero(counts[0] | counts[1])
+            buckets, times = NGRAMS.counted_in(text.as_py())
+            counts[label][buckets] += _frequencies(times)
+    seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0][seen], "toxic": counts[1][seen]})
 
 
 def _regress(
-    rows: np.ndarray, columns: np.ndarray, ratios: np.ndarray, labels: np.ndarray, penalty: float
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+    feature_count: int,
+    labels: np.ndarray,
+    penalty: float,
 ) -> np.ndarray:
     """The weights of a penalised logistic regression, and last its intercept.
 
-    The design matrix holds a column's ratio at each (row, column) given. Accelerated gradient
+    The design matrix holds one of `values` at each (row, column) given. Accelerated gradient
     descent takes for each weight the longest step that a bound on the curvature proves safe.
     """
-    height, width = len(labels), len(ratios) + 1
+    height, width = len(labels), feature_count + 1
     rows = np.append(rows, np.arange(height))
     columns = np.append(columns, np.full(height, width - 1))
-    values = np.append(ratios, 1.0)[columns]
+    values = np.append(values, np.ones(height))
     importance = height / (2 * np.bincount(labels)[labels])
 
     row_mass = np.bincount(rows, np.abs(values), height) * importance
