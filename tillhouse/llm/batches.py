@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
@@ -17,6 +19,16 @@ SLICE_ROWS = 4096
 Kernel = Callable[[pa.StringArray], Sequence]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python `BATCH_BYTES` at a time, unless it names a size of its own.
+
+    Whole texts fill Spark's default of 64 MB, and every task holds a batch several times over:
+    outside the JVM's heap, on its way and in the worker. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(
     kernel: Kernel,
     fields: str,

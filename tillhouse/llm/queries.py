@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import limit_batches
 from tillhouse.llm.bpe import ByteBpe, encode_texts
 from tillhouse.llm.exact_dedup import group_exact_duplicates
 from tillhouse.llm.language import identify_languages, train_languages
@@ -34,6 +35,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The corpus, in a session that is set up for passing whole texts to Python."""
+    limit_batches(spark)
     return spark.read.parquet(f"{corpus_dir}/documents.parquet")
 
 
