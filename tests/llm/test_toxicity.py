@@ -98,6 +98,48 @@ def test_labels_of_held_out_documents_change_no_score(spark, tmp_path_factory):
     assert scored(flipped) == first
 
 
+def trained(spark, examples, **options):
+    labels = spark.createDataFrame([(doc_id, label) for doc_id, _, label in examples])
+    return train_toxicity(documents(spark, [row[:2] for row in examples]), labels, **options)
+
+
+def test_every_ngram_with_evidence_is_kept(spark):
+    dice = random.Random(6)
+    # More stand-ins for insults, made up for the test.
+    rude = ["".join(dice.choices("bcdfjkmpqvxz", k=10)) for _ in range(300)]
+    toxic = [(doc_id, " ".join(dice.sample(rude, 150)), 1) for doc_id in range(60)]
+    clean = [(doc_id, prose(dice, 400), 0) for doc_id in range(60, 120)]
+    wanted = np.unique(np.concatenate([NGRAMS.present_in(word) for word in rude]))
+    assert len(wanted) > 8_000
+    assert trained(spark, toxic + clean).vocabulary.has(wanted).mean() > 0.99
+
+
+@pytest.mark.parametrize("edits, options", [(0, {"rows_per_label": 100}), (8, {})])
+def test_copies_of_one_toxic_text_do_not_hide_other_insults(spark, edits, options):
+    dice = random.Random(7)
+    original = f"{prose(dice, 200, 'de')} {RUDE[0]} {prose(dice, 200, 'ru')}".split(" ")
+    copies = []
+    for doc_id in range(1000, 3000):
+        words = original.copy()
+        for place in dice.sample(range(len(words)), edits):
+            words[place] += f" {prose(dice, 1)}"
+        copies.append((doc_id, " ".join(words), 1))
+
+    model = trained(spark, EXAMPLES + copies, **options)
+    _, texts, labels = zip(*labelled(random.Random(3), 200))
+    assert tuple(model.scores(texts) >= 0.7) == labels
+    assert model.scores([prose(dice, 200, "de")])[0] < 0.3
+
+
+def test_fit_in_tasks_equals_the_local_one(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.sparse_regression.DESCENT_STEPS", 4)
+    local = trained(spark, EXAMPLES)
+    monkeypatch.setattr("tillhouse.llm.sparse_regression.LOCAL_ENTRIES", 0)
+    spread = trained(spark, EXAMPLES)
+    assert local.weights.any()
+    assert [*spread.weights, spread.intercept] == pytest.approx([*local.weights, local.intercept])
+
+
 def test_sample_is_bounded_per_label_and_skips_nulls(spark):
     docs = spark.range(3000).selectExpr("id % 1500 AS doc_id", "nullif(id % 1500, 7) || '' AS text")
     labels = docs.select("doc_id", F.expr("CASE WHEN doc_id < 10 THEN 'rare' ELSE 'common' END"))

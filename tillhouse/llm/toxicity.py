@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_texts
 from tillhouse.llm.ngrams import Ngrams, Vocabulary
-from tillhouse.llm.training import binary_sample, logistic
+from tillhouse.llm.sparse_regression import regress
+from tillhouse.llm.training import distinct_binary_sample, logistic, weigh_near_copies
 from tillhouse.scratch import materialize
 
 NGRAMS = Ngrams(shortest=3, longest=7, bits=22)
@@ -36,8 +36,6 @@ SMOOTHING = 2.0
 # A frequency is 1 for a single occurrence, and further ones add less than this in all.
 SATURATION = 3
 
-DESCENT_STEPS = 300
-
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
@@ -59,32 +57,26 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_label: int = 8_000,
-    most_features: int = 4_096,
     penalty: float = 30.0,
 ) -> ToxicityModel:
     """Learn from `labels`: a document's id, and 1 if it is toxic or else 0.
 
-    The model is fitted on at most `rows_per_label` whole texts of each class. Executors count their
-    n-grams; the regression sees only each text's frequencies of `most_features` n-grams. Both
+    The model is fitted on at most `rows_per_label` different whole texts of each class, among which
+    near copies share their weight. It keeps every n-gram that has evidence of toxicity. Both
     classes weigh the same, however rare toxic texts are. Without examples, every score is 0.5.
     """
-    examples = binary_sample(docs, labels, rows_per_label).rows
-    telling = _log_count_ratios(examples, most_features).toArrow()
+    examples = weigh_near_copies(distinct_binary_sample(docs, labels, rows_per_label).rows)
+    telling = _log_count_ratios(examples).toArrow().sort_by("bucket")
     vocabulary = Vocabulary(NGRAMS, telling["bucket"].to_numpy())
     ratios = telling["ratio"].to_numpy()
 
     features = map_texts(
         lambda texts: list(zip(*(_features(vocabulary, text) for text in texts.to_pylist()))),
-        "columns array<int>, frequencies array<float>",
+        "columns array<int>, values array<float>",
     )
-    table = examples.withColumn("found", features).select("doc_id", "label", "found.*").toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    rows = pc.list_parent_indices(table["columns"]).to_numpy()
-    columns = pc.list_flatten(table["columns"]).to_numpy()
-    values = pc.list_flatten(table["frequencies"]).to_numpy() * ratios[columns]
-    is_toxic = table["label"].to_numpy()
-    *weights, intercept = _regress(rows, columns, values, len(vocabulary), is_toxic, penalty)
-    return ToxicityModel(vocabulary, ratios, np.array(weights), intercept)
+    rows = examples.withColumn("found", features).select("doc_id", "label", "weight", "found.*")
+    fitted = regress(rows, ratios, penalty)
+    return ToxicityModel(vocabulary, ratios, fitted[:-1], fitted[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,10 +102,10 @@ def _frequencies(counts: np.ndarray) -> np.ndarray:
     return (np.round(16 * saturated) / 16).astype(np.float32)
 
 
-def _log_count_ratios(examples: DataFrame, most_features: int) -> DataFrame:
-    """The `bucket` and `ratio` of the n-grams that are most typical of toxic texts."""
+def _log_count_ratios(examples: DataFrame) -> DataFrame:
+    """The `bucket` and `ratio` of all n-grams that are significantly more common in toxic texts."""
     counts = materialize(
-        examples.mapInArrow(_count_ngrams, "bucket long, clean float, toxic float")
+        examples.mapInArrow(_count_ngrams, "bucket long, clean double, toxic double")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
@@ -134,48 +126,16 @@ def _log_count_ratios(examples: DataFrame, most_features: int) -> DataFrame:
         counts.where(2 * (surprise("clean") + surprise("toxic")) > LEAST_EVIDENCE)
         .select("bucket", F.log(rate("toxic") / rate("clean")).alias("ratio"))
         .where(F.col("ratio") > 0)
-        .orderBy(F.desc("ratio"), "bucket")
-        .limit(most_features)
     )
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each n-gram's frequencies, added up over a task's texts of either class."""
-    counts = np.zeros((2, NGRAMS.bucket_count), np.float32)
+    """Each n-gram's weighted frequencies, added up over a task's texts of either class."""
+    counts = np.zeros((2, NGRAMS.bucket_count))
     for batch in batches:
-        for label, text in zip(batch["label"].to_pylist(), batch["text"]):
+        labels, weights = batch["label"].to_pylist(), batch["weight"].to_numpy()
+        for label, weight, text in zip(labels, weights, batch["text"]):
             buckets, times = NGRAMS.counted_in(text.as_py())
-            counts[label][buckets] += _frequencies(times)
+            counts[label][buckets] += weight * _frequencies(times)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0][seen], "toxic": counts[1][seen]})
-
-
-def _regress(
-    rows: np.ndarray,
-    columns: np.ndarray,
-    values: np.ndarray,
-    feature_count: int,
-    labels: np.ndarray,
-    penalty: float,
-) -> np.ndarray:
-    """The weights of a penalised logistic regression, and last its intercept.
-
-    The design matrix holds one of `values` at each (row, column) given. Accelerated gradient
-    descent takes for each weight the longest step that a bound on the curvature proves safe.
-    """
-    height, width = len(labels), feature_count + 1
-    rows = np.append(rows, np.arange(height))
-    columns = np.append(columns, np.full(height, width - 1))
-    values = np.append(values, np.ones(height))
-    importance = height / (2 * np.bincount(labels)[labels])
-
-    row_mass = np.bincount(rows, np.abs(values), height) * importance
-    curvature = np.bincount(columns, np.abs(values) * row_mass[rows], width) / 4 + penalty
-    weights = ahead = np.zeros(width)
-    for step in range(DESCENT_STEPS):
-        predicted = logistic(np.bincount(rows, values * ahead[columns], height))
-        errors = (predicted - labels) * importance
-        gradient = np.bincount(columns, values * errors[rows], width) + penalty * ahead
-        earlier, weights = weights, ahead - gradient / curvature
-        ahead = weights + step / (step + 3) * (weights - earlier)
-    return weights

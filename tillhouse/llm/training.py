@@ -10,11 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import none_null
+from tillhouse.llm.batches import map_texts
 from tillhouse.llm.chance import uniform
+from tillhouse.llm.ngrams import Ngrams
+from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
 
 MOST_LABELS = 500
 
+# Near copies are recognised by their sketches: the passages that have the smallest hashes.
+PASSAGES = Ngrams(shortest=24, longest=24, bits=32)
+SKETCH_SIZE = 63
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -61,6 +68,36 @@ def binary_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> Sa
     )
 
 
+def distinct_binary_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> Sample:
+    """A `binary_sample` of different texts, in which a text's digest serves as its `doc_id`.
+
+    Equal texts are merged before any is chosen, so that copies do not take the places of others.
+    """
+    labels = labels.toDF("doc_id", "label").withColumn("label", F.col("label").cast("boolean"))
+    texts = docs.select("doc_id", "text", F.sha2(F.col("text").cast("string"), 256).alias("digest"))
+    labelled = lookup(texts.drop("text"), labels.distinct(), "doc_id", "inner")
+    by_digest = materialize(labelled.select("digest", "label").distinct())
+    return binary_sample(texts.withColumn("doc_id", F.col("digest")), by_digest, rows_per_label)
+
+
+def weigh_near_copies(examples: DataFrame) -> DataFrame:
+    """Every example with a `weight`, such that a group of near copies weighs about as much as one.
+
+    The weight is one over the number of examples of its label that share a text's median passage.
+    A text that is mostly its own weighs 1. Weights are binary fractions, so their sums are exact.
+    """
+    sketch = map_texts(
+        lambda texts: [[PASSAGES.present_in(t)[:SKETCH_SIZE].tolist() for t in texts.to_pylist()]],
+        "passages array<long>",
+    )
+    key, shared = ["doc_id", "label"], ["label", "passage"]
+    passages = materialize(examples.select(*key, F.explode(sketch["passages"]).alias("passage")))
+    counted = lookup(passages, passages.groupBy(shared).count(), shared)
+    weight = F.ceil((1 << 20) / F.median("count")) / (1 << 20)
+    weights = materialize(counted.groupBy(key).agg(weight.alias("weight")))
+    return examples.join(F.broadcast(weights), key, "left").fillna({"weight": 1.0})
+
+
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log odds of any size."""
     return np.exp(-np.logaddexp(0.0, -log_odds))
