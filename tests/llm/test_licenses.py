@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose
-from tillhouse.llm.license_templates import MIT, TEMPLATES, Template
+from tillhouse.llm.license_templates import MIT, NAMES, TEMPLATES, Template
 from tillhouse.llm.licenses import LicenseScanner, scan_licenses
 from tillhouse.llm.patience import align, longest_increasing
 
@@ -51,6 +51,35 @@ def test_every_template_is_found_and_not_taken_for_a_relative(template):
     assert text[notice.start : notice.end] == template.text.rstrip("./")
 
 
+@pytest.mark.parametrize("license", NAMES)
+@pytest.mark.parametrize("terms", ["the terms of the", "the terms and\nconditions of the"])
+def test_short_notice_is_found_under_the_terms_of_its_license(license, terms):
+    for name in NAMES[license]:
+        for shift in range(5):
+            text = f"{'so ' * shift}under {terms} {name}. {FILLER}"
+            (notice,) = SCANNER.notices_in(text)
+            assert (notice.license, notice.coverage) == (license, 1)
+            assert text[notice.start : notice.end] == f"under {terms} {name}"
+
+
+@pytest.mark.parametrize(
+    "text, licenses",
+    [
+        ("Under the terms of the MIT license. " * 3, ["MIT"] * 3),
+        ("Under the terms of the GPLv3 or under the terms of the ISC license", ["GPL-3.0", "ISC"]),
+        (
+            "Under MIT License or, if you like, the Apache License Version 2.0",
+            ["Apache-2.0", "MIT"],
+        ),
+        ("It is under review by the staff. The MIT license office is shut.", []),
+        ("She studied under him at MIT and some years later got her pilot license.", []),
+        ("All members have voting rights and their seats are reserved.", []),
+    ],
+)
+def test_stretched_notice_takes_no_words_from_its_neighbours(text, licenses):
+    assert sorted(notice.license for notice in SCANNER.notices_in(text)) == licenses
+
+
 def test_rewrapped_and_edited_notice_is_partly_covered():
     edited = MIT.replace("free of charge", "gratis").replace("any person", "any natural person")
     (notice,) = SCANNER.notices_in(textwrap.indent(textwrap.fill(edited.upper(), 40), " * "))

@@ -3,6 +3,10 @@
 A template's *coverage* is the share of its words that the alignment pairs with words of the text.
 Templates are aligned with overlapping windows of the text, so that words scattered over a long
 document do not add up to a notice, and a notice that is given twice is found twice.
+
+A notice is *stretched* if it takes a window of over twice its template's length to find it, as with
+"under the terms of the MIT license". So few words also meet by chance. A stretched notice must thus
+lie in one sentence, keep the license's name together, and have no other notice before that name.
 """
 
 from __future__ import annotations
@@ -24,6 +28,12 @@ from tillhouse.llm.patience import align
 # Runs of letters and runs of digits; punctuation, comment marks and line breaks play no part.
 _WORD = re.compile(r"[^\W\d_]+|\d+")
 
+# A blank line, or a stop and a space. Before a digit, as in "v. 2.0", a stop only abbreviates.
+_SENTENCE_END = re.compile(r"""\n\s*\n|[.!?]["')]*\s++(?!\d)""")
+
+# However short a template is, its notice may hold this many other words.
+LEAST_SLACK = 20
+
 
 class Notice(NamedTuple):
     """A license that a text states, and where, in code points with the end excluded."""
@@ -42,6 +52,8 @@ class _Alignment(NamedTuple):
     first_word: int
     license: str
     coverage: float
+    name_start: int
+    is_stretched: bool
 
 
 class _Wording:
@@ -64,23 +76,30 @@ class _Wording:
         for start, end in self._windows(words):
             pairs = align(words[start:end], self.words)
             if len(pairs) >= self.needed and self.naming <= {self.words[at] for _, at in pairs}:
-                first, length = start + pairs[0][0], pairs[-1][0] - pairs[0][0] + 1
-                deficit = size - 2 * len(pairs)
-                yield _Alignment(deficit, length, first, self.license, len(pairs) / size)
+                places = [start + at for at, _ in pairs]
+                first, length = places[0], places[-1] - places[0] + 1
+                name = [at for at in places if not self.naming or words[at] in self.naming]
+                if name[-1] - name[0] < 2 * size:
+                    rank = size - 2 * len(pairs), length, first, self.license
+                    yield _Alignment(*rank, len(pairs) / size, name[0], end - start > 2 * size)
 
     def _windows(self, words: list[str]) -> Iterator[tuple[int, int]]:
-        """Windows of twice the template's length that hold enough of its words to reach coverage.
+        """Windows that hold enough of the template's words to reach coverage.
 
-        Any notice up to half again as long as the template lies wholly in one window.
+        Any notice up to half again as long as the template, or `LEAST_SLACK` words longer, lies
+        wholly in one window. A short template gets narrow windows as well as wide ones, since a
+        window yields one alignment and may hold several notices.
         """
         size = len(self.words)
+        stride = max(size // 2, 1)
         known = offsets_of(np.fromiter(map(self.counts.__contains__, words), bool, len(words)))
-        starts = np.arange(0, len(words), max(size // 2, 1))
-        ends = np.minimum(starts + 2 * size, len(words))
-        is_dense = known[ends] - known[starts] >= self.needed
-        for start, end in zip(starts[is_dense].tolist(), ends[is_dense].tolist()):
-            if self.may_be_among(set(words[start:end])):
-                yield start, end
+        starts = np.arange(0, len(words), stride)
+        for width in {2 * size, max(2 * size, size + LEAST_SLACK + stride - 1)}:
+            ends = np.minimum(starts + width, len(words))
+            is_dense = known[ends] - known[starts] >= self.needed
+            for start, end in zip(starts[is_dense].tolist(), ends[is_dense].tolist()):
+                if self.may_be_among(set(words[start:end])):
+                    yield start, end
 
 
 class LicenseScanner:
@@ -96,20 +115,27 @@ class LicenseScanner:
         words = _words(text)
         present = set(words)
         likely = [wording for wording in self._wordings if wording.may_be_among(present)]
+        aligned = sorted({found for wording in likely for found in wording.alignments(words)})
+        if not aligned:
+            return []
+        spans = np.fromiter(map(re.Match.span, _WORD.finditer(text)), (int, 2), len(words))
+        soonest_end = np.full(len(words), len(words))
+        for _, length, first, *_ in aligned:
+            soonest_end[first] = min(soonest_end[first], first + length)
+
         is_taken = np.zeros(len(words), bool)
         chosen = []
-        for found in sorted(found for wording in likely for found in wording.alignments(words)):
-            covered = is_taken[found.first_word : found.first_word + found.length]
+        for _, length, first, license, coverage, name_start, is_stretched in aligned:
+            start, end = int(spans[first, 0]), int(spans[first + length - 1, 1])
+            if is_stretched:
+                holds_another = (soonest_end[first:name_start] <= name_start).any()
+                if holds_another or _SENTENCE_END.search(text, start, end):
+                    continue
+            covered = is_taken[first : first + length]
             if not covered.any():
                 covered[:] = True
-                chosen.append(found)
-        if not chosen:
-            return []
-        spans = np.fromiter(map(re.Match.span, _WORD.finditer(text)), (int, 2), len(words))
-        return [
-            Notice(license, coverage, int(spans[first, 0]), int(spans[first + length - 1, 1]))
-            for _, length, first, license, coverage in chosen
-        ]
+                chosen.append(Notice(license, coverage, start, end))
+        return chosen
 
 
 def scan_licenses(
