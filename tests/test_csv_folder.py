@@ -1,5 +1,7 @@
 """Folders of real CSV files. Their faults are deliberate, and made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_rows
 from tillhouse.plans.loading.csv_folder import stage_csv_folder
 from tillhouse.sources.csv_records import read_records
@@ -39,3 +41,25 @@ def test_records_span_the_splits_of_a_large_file(spark, tmp_path, configure):
     (tmp_path / "large.csv").write_bytes("\n".join(["header", *records]).encode())
     found = read_records(spark, str(tmp_path)).drop("file_name")
     assert_rows(found, enumerate(["header", *records], start=1))
+
+
+def test_one_large_file_is_shared_among_tasks(spark, tmp_path, configure, as_if_large):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    records = ['a "header', *(f'{number},"a\n""b"""' for number in range(400))]
+    records[100:100] = ['"' + "many blocks\n" * 150 + '"', "x" * 1500, ""]
+    (tmp_path / "large.csv").write_bytes("\n".join(records).encode())
+    found = read_records(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([(row.line_no, row.line_text) for row in found], enumerate(records, start=1))
+    tasks = [row.task for row in found]
+    assert max(map(tasks.count, tasks)) < len(records) / 2
+
+
+def test_unclosed_quote_fails_its_file_without_gathering_it(spark, tmp_path, warehouse, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = ["header", '0,"Shop,,1,,0', *(f"{number},Shop,,1,,0" for number in range(1, 400))]
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "unclosed.csv").write_bytes("\n".join(lines).encode())
+    assert_rows(read_records(spark, str(folder)).drop("file_name"), enumerate(lines, start=1))
+    report = stage_csv_folder(warehouse, "V_LOCATION_TR", str(folder))
+    assert_rows(report.select("status", "staged_rows"), [("failed", 0)])

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Folder
+from tillhouse.operators.joins import lookup
+from tillhouse.scratch import materialize
+
+# The part of a file that Spark reads as one split.
+_BLOCK = ["file_name", "block"]
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,26 +20,68 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     that, a line feed ends a record unless it is within quotes. As everywhere in Spark, files
     without content and those whose names begin with `_` or `.` are not seen.
 
-    Whether a line is within quotes depends on all lines before it, so one task numbers each file's
-    lines, spilling if need be. Deliver a large view as many files.
+    A file that leaves a quote unclosed cannot be divided into records. Each of its lines is given
+    as one, so at least one has an odd number of quotes and is malformed.
+
+    Whether a line is within quotes depends on all lines before it. Each block of a file is counted
+    on its own, and only the blocks' totals are added up per file, so no task takes a whole file.
+    """
+    lines = materialize(_counted_lines(spark, folder))
+    line_no = F.col("records_before") + _records_begun()
+    in_order = F.sort_array(F.collect_list(F.struct("block", "lines", "line")))
+    return (
+        lookup(lines, _block_states(lines), _BLOCK)
+        .groupBy("file_name", line_no.alias("line_no"))
+        .agg(F.array_join(in_order["line"], "\n").alias("line_text"))
+    )
+
+
+def _counted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its `quotes`, and its block's `lines` and `even_lines` up to and with it.
+
+    A line is even if an even number of its block's quotes come before it.
     """
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
     lines = reader.text(folder).select(
         _relative_name(Folder(spark, folder)).alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("place")
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.when(F.row_number().over(in_file) > 1, F.regexp_count("line", F.lit('"')))
-    starts_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
-    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))
+    in_block = Window.partitionBy(_BLOCK).orderBy("place")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_header = (F.col("block") == 0) & (F.col("lines") == 1)
+    is_even = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
     return (
-        lines.withColumn("quotes", quotes.otherwise(0))
-        .withColumn("starts_record", starts_record)
-        .withColumn("line_no", F.count_if("starts_record").over(so_far))
-        .groupBy("file_name", "line_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("line_text"))
+        lines.withColumn("lines", F.count("*").over(so_far))
+        .withColumn("quotes", F.when(is_header, 0).otherwise(F.regexp_count("line", F.lit('"'))))
+        .withColumn("is_even", is_even)
+        .withColumn("even_lines", F.count_if("is_even").over(so_far))
+        .drop("place", "is_even")
+    )
+
+
+def _block_states(lines: DataFrame) -> DataFrame:
+    """Each block's `records_before`, and whether it `starts_quoted` and its file `is_unclosed`."""
+    in_file = Window.partitionBy("file_name")
+    so_far = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = [F.max(name).alias(name) for name in ("lines", "even_lines")]
+    return (
+        lines.groupBy(_BLOCK)
+        .agg(F.sum("quotes").alias("quotes"), *counts)
+        .withColumn("is_unclosed", F.sum("quotes").over(in_file) % 2 == 1)
+        .withColumn("starts_quoted", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1)
+        .withColumn("records_before", F.sum(_records_begun()).over(so_far) - _records_begun())
+        .select(*_BLOCK, "is_unclosed", "starts_quoted", "records_before")
+    )
+
+
+def _records_begun() -> Column:
+    """How many of a block's first `lines` begin a record."""
+    return (
+        F.when(F.col("is_unclosed"), F.col("lines"))
+        .when(F.col("starts_quoted"), F.col("lines") - F.col("even_lines"))
+        .otherwise(F.col("even_lines"))
     )
 
 
