@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import none_null
 
+# The most 64-bit words in the filter of `sift`. More keys only make it less selective.
+SIEVE_WORDS = 2**19
+
 
 def lookup(
     rows: DataFrame,
@@ -33,6 +36,26 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may have the key of a `wanted` row, and those that certainly do not.
+
+    The rows are not shuffled, however many keys are wanted: what is broadcast is a Bloom filter of
+    bounded size. The first part can hold other keys too, so it still needs an exact join or
+    aggregate. All rows of a key are in the same part, and null counts as a value.
+    """
+    digest, one = F.xxhash64(*on), F.lit(1).cast("long")
+    word = F.pmod(digest, F.lit(SIEVE_WORDS))
+    places = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (40, 48, 56))
+    bits = reduce(
+        lambda mask, bit: mask.bitwiseOR(bit),
+        (F.call_function("shiftleft", one, place) for place in places),
+    )
+    keys = wanted.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -15,20 +15,23 @@ from tillhouse.functions.constants import no_rows
 # Names the folder that a session on one machine uses if it has no `spark.checkpoint.dir`.
 LOCAL_SCRATCH_VARIABLE = "TILLHOUSE_LOCAL_SCRATCH"
 
+# The Parquet codec for large tables of ids and measures, which Snappy hardly compresses.
+COMPACT = "zstd"
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """An unused folder under `spark.checkpoint.dir`, which lasts as long as the application."""
     return _application_folder(spark, _shared_path(spark)) / uuid.uuid4().hex
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also tells the optimizer the
     true size of the rows, so that it broadcasts them only if they are small.
     """
     path = scratch_folder(rows.sparkSession).path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -39,7 +42,7 @@ def materialize_apart(rows: DataFrame, number: str, count: int) -> list[DataFram
     """
     spark, schema = rows.sparkSession, rows.drop(number).schema
     folder = scratch_folder(spark)
-    rows.write.parquet(folder.path, partitionBy=number)
+    rows.write.parquet(folder.path, partitionBy=number, compression=COMPACT)
     parts = [folder / f"{number}={value}" for value in range(count)]
     return [
         spark.read.schema(schema).parquet(part.path) if part.exists() else no_rows(spark, schema)

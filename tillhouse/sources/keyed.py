@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tillhouse.operators.grouping import Fold, fold_by_key
 from tillhouse.operators.joins import lookup, stack
+from tillhouse.scratch import COMPACT, materialize
 from tillhouse.sources.tables import Parts
 from tillhouse.sources.warehouse import Warehouse
 
 ID_RANGE = "id_range"
+STORED = "_is_stored"
+CHANGED = "_is_changed"
 
 # A range holds 2 ** this many consecutive ids. Beyond the most ranges, their numbers start over,
 # so that scattered ids cannot make a partition each.
@@ -48,6 +52,30 @@ class KeyedTable:
         """The stored rows that have the key of one of `rows`."""
         return lookup(self.near(rows), rows.select(self.key).distinct(), self.key, "left_semi")
 
+    def folded(self, rows: DataFrame, fold: Fold, fold_hot: Fold | None = None) -> DataFrame:
+        """The new content of the ranges that `rows` change, worked out in one shuffle.
+
+        The folds are those of `fold_by_key`. They get `rows` along with the `STORED` rows of the
+        same ranges. They group by `ID_RANGE` as well as the key, and return every row that stays,
+        saying whether it has `CHANGED`.
+        """
+        stored = self.table.read(self._parts_of(rows)).withColumn(STORED, F.lit(True))
+        arrived = self._ranged(rows).withColumn(STORED, F.lit(False))
+        key, observed = [ID_RANGE, *self.key], Observation()
+        changed = F.collect_set(F.when(F.col(CHANGED), F.col(ID_RANGE))).alias("ranges")
+        content = materialize(
+            fold_by_key(stack([stored, arrived]), key, fold, fold_hot)
+            .sortWithinPartitions(key)
+            .observe(observed, changed),
+            COMPACT,
+        )
+        return content.where(F.col(ID_RANGE).isin(observed.get["ranges"]))
+
+    def parts_with_ranges(self, content: DataFrame) -> Parts:
+        """The parts that the table has once `content` replaces its ranges. Nothing is published."""
+        written = self.table.write(content.select(self.table.schema.names))
+        return self.table.parts_after((), written)
+
     def parts_with_added(self, rows: DataFrame) -> Parts:
         """The parts that the table has once `rows` are added. Nothing is published."""
         touched = self._parts_of(rows)

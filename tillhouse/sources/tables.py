@@ -40,7 +40,8 @@ ROWS_PER_FILE = 4_000_000
 class Table:
     """A stored table, at the version that was newest when it was opened or that it published.
 
-    Given a schema, opening creates the table if it is absent.
+    Given a schema, opening creates the table if it is absent. New files get the Parquet codec
+    `compression`, by default the session's.
 
     Attributes:
         version: How many times the table has been published; an empty new table is at 1.
@@ -49,10 +50,15 @@ class Table:
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType | None = None, partition_by: str | None = None
+        self,
+        folder: Folder,
+        schema: StructType | None = None,
+        partition_by: str | None = None,
+        compression: str | None = None,
     ) -> None:
         self.spark = folder.spark
         self.path = folder.path
+        self._compression = compression
         self._data = folder / "data"
         self._versions = folder / "versions"
         self.version = self._newest_version()
@@ -100,7 +106,7 @@ class Table:
         """
         draft = self._new_folder()
         converted = cast_by_position(rows, self.schema)
-        _write_parquet(converted, (self._data / draft).path, self.partition_by)
+        self._write_files(converted, (self._data / draft).path, self.partition_by)
         if not self.partition_by:
             return {label or draft: draft}
         partitions = (self._data / draft).names()
@@ -124,7 +130,7 @@ class Table:
             *(F.when(is_diverted, F.col(name)).alias(name) for name in theirs),
             is_diverted.alias("diverted"),
         )
-        _write_parquet(marked, folder.path, "diverted")
+        self._write_files(marked, folder.path, "diverted")
         written = folder.names()
         kept, diverted = {}, {}
         if "diverted=false" in written:
@@ -232,9 +238,9 @@ class Table:
             return reader.parquet(*paths)
         return reader.option("basePath", self._data.path).parquet(*paths).select(self.schema.names)
 
-
-def _write_parquet(rows: DataFrame, path: str, partition_by: str | None) -> None:
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, partitionBy=partition_by)
+    def _write_files(self, rows: DataFrame, path: str, partition_by: str | None) -> None:
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(path, partitionBy=partition_by, compression=self._compression)
 
 
 def _file_name(version: int) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.folders import Folder
-from tillhouse.scratch import scratch_folder
+from tillhouse.scratch import COMPACT, scratch_folder
 from tillhouse.sources.landing import Landing, superseded_extracts
 from tillhouse.sources.statements import run_statement
 from tillhouse.sources.tables import Table
@@ -33,7 +33,7 @@ class Warehouse:
         self, name: str, schema: StructType | None = None, partition_by: str | None = None
     ) -> Table:
         """Open a table. Given a schema, create it if it is absent."""
-        return Table(self.root / name, schema, partition_by)
+        return Table(self.root / name, schema, partition_by, COMPACT)
 
     def target(self, target: Target) -> Table:
         """Open a target's table, creating it if it is absent."""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StructType
 
@@ -16,7 +17,7 @@ from tillhouse.functions.money import exact, to_cents
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.plans.current import business_date, location_parents
 from tillhouse.scratch import materialize
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.keyed import CHANGED, ID_RANGE, STORED, KeyedTable
 from tillhouse.sources.snapshots import SnapshotFolder
 from tillhouse.sources.tables import Note, Parts
 from tillhouse.sources.warehouse import Warehouse
@@ -139,26 +140,39 @@ class RegionSales(RunningTotals):
         return cls(warehouse, materialize(location_parents(source, views.REGION_LOC)))
 
     def post(self, lines: DataFrame) -> tuple[Parts, DataFrame]:
-        key, was_counted = list(views.SALES.key), F.col("was_counted")
-        counted = self.ledger.matching(lines).withColumn("was_counted", F.lit(True))
-        versions = materialize(
-            stack([counted, lines.withColumn("was_counted", F.lit(False))])
-            .groupBy(lines.columns)
-            .agg(F.max(was_counted).alias("was_counted"), F.max("region_id").alias("region_id"))
-        )
-        # A line changes if the batch has a new version of it, from no older snapshot than counted.
-        newest, newest_unseen = F.max(SNAPSHOT), F.max(F.when(~was_counted, F.col(SNAPSHOT)))
-        news = versions.groupBy(key).agg(F.when(newest_unseen == newest, newest).alias("_newest"))
-        affected = materialize(lookup(versions, news.where(F.isnotnull("_newest")), key, "inner"))
-        current = affected.where(F.col(SNAPSHOT) == F.col("_newest")).select(lines.columns)
-        posted = lookup(current, self._regions, "loc_id")
-        adjustments = stack([_signed(posted, 1), _signed(affected.where(was_counted), -1)])
-        return self.ledger.parts_with_replaced(posted), adjustments
+        current = self.ledger.folded(lines, _current_lines, partial(_current_lines, hot=True))
+        posted = lookup(current.where(CHANGED).drop("region_id"), self._regions, "loc_id")
+        content = stack([current.where(~F.col(CHANGED)), posted.hint("rebalance", ID_RANGE)])
+        ledger, parts = self.ledger.table, self.ledger.parts_with_ranges(content)
+        # Rewritten ranges count anew. Sums are exact, so their unchanged lines cancel out.
+        added = ledger.read(dict(parts.items() - ledger.parts.items()))
+        withdrawn = ledger.read(dict(ledger.parts.items() - parts.items()))
+        return parts, stack([_signed(added, 1), _signed(withdrawn, -1)])
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("sales_amount", to_cents("sales_amount"))
 
 
+def _current_lines(rows: DataFrame, hot: bool = False) -> DataFrame:
+    """Each line's distinct rows of its newest snapshot. They have `CHANGED` if any is not stored."""
+    key = [ID_RANGE, *views.SALES.key]
+    versions = rows.groupBy(*key, *views.SALES.attributes, SNAPSHOT).agg(
+        F.max(STORED).alias(STORED), F.max("region_id").alias("region_id")
+    )
+    times = {
+        "_newest": F.max(SNAPSHOT),
+        "_newest_unseen": F.max(F.when(~F.col(STORED), F.col(SNAPSHOT))),
+    }
+    if hot:
+        per_line = versions.groupBy(key).agg(*(time.alias(name) for name, time in times.items()))
+        dated = lookup(versions, per_line, key, "inner")
+    else:
+        line = Window.partitionBy(key)
+        dated = versions.withColumns({name: time.over(line) for name, time in times.items()})
+    current = dated.where(F.col(SNAPSHOT) == F.col("_newest"))
+    return current.withColumn(CHANGED, F.equal_null(*times)).drop(STORED, *times)
+
+
 def _signed(lines: DataFrame, sign: int) -> DataFrame:
     return lines.select(
         "region_id",
