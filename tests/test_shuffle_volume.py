@@ -93,3 +93,10 @@ def test_region_batch_shuffles_the_ledger_once(
     job.fold(source_of([*CORRECTED, sale(1, 1, RUNS[1], sales_amount=1.0)]).table(SALES), 1)
     assert_rows(job.result(), [(10, date(2025, 3, 1), 4, 28.5)])
     assert sum("sales_cost" in row for row in shuffles_of("region_sales_ledger")) == 1
+
+
+def test_merge_from_staging_shuffles_the_fact_once(spark, folder_of, shuffles_of):
+    fact = plans.load_from_staging(spark, folder_of(CORRECTED))
+    assert_rows(fact.select("txn_id", "sales_amount"), [(1, 7.5), (2, 10.0)])
+    second_load, rerun = shuffles_of("star/sales")
+    assert "txn_key" not in second_load + rerun

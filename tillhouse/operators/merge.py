@@ -14,6 +14,7 @@ from tillhouse.operators.delivery import Delivery
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.matching import (
     OFFERS,
+    concatenated,
     differs,
     match_columns,
     offered_columns,
@@ -42,23 +43,18 @@ class Comparison(NamedTuple):
     is_ambiguous: bool = False
 
 
-def compare(delivery: Delivery, stored: DataFrame, target: Target, partition: Column) -> Comparison:
+def compare(
+    delivery: Delivery, stored: DataFrame, target: Target, partition: Column, crowded: bool = True
+) -> Comparison:
     """Classify every key of a delivery in one join, before anything is written to the target.
 
-    Both sides have one row per key by then, so no key is hot. A key's stored rows are represented
-    by their lowest and their highest, and all lie in the same `partition`.
+    A key's stored rows all lie in the same `partition`. If some key may be `crowded` with them,
+    each key's are represented by their lowest and their highest, so that no key is hot. Otherwise
+    the rows of a fact are joined one by one, which takes a much narrower shuffle.
     """
     keys = list(match_columns(target))
-    known = (
-        with_match_key(stored, target)
-        .groupBy(keys)
-        .agg(
-            F.min(_stored_row(target)).alias("_lowest"),
-            F.max(_stored_row(target)).alias("_highest"),
-            F.count("*").alias("_stored"),
-            F.min(partition).cast("string").alias("_partition"),
-        )
-    )
+    row_by_row = target.is_fact and not crowded
+    pair = _with_stored_rows if row_by_row else _with_stored_ends
     ends = F.col("_lowest"), F.col("_highest")
     change_count = F.greatest(*(F.array_size(_changes(row, target)) for row in ends))
     # Rows between the lowest and the highest are unseen, so any offer may change one of them.
@@ -69,13 +65,13 @@ def compare(delivery: Delivery, stored: DataFrame, target: Target, partition: Co
     # so that only the others reach the lambdas and the observation, which Spark interprets.
     is_sent_again = (
         F.col("_stored").eqNullSafe(1)
-        & (F.array_size(OFFERS) == 1)
-        & ~differs(F.get(OFFERS, 0), ends[0], target).eqNullSafe(True)
+        & F.col("_is_single")
+        & ~differs(F.col("_first"), ends[0], target).eqNullSafe(True)
     )
 
     observed = Observation()
     classified = (
-        delivery.offers.join(known, keys, "left")
+        pair(delivery.offers, stored, target, partition)
         .where(~is_sent_again | F.lit(not target.is_fact))
         .withColumn("_changes", F.when(~is_new, change_count))
         .withColumn("_most_changes", most_changes)
@@ -89,6 +85,8 @@ def compare(delivery: Delivery, stored: DataFrame, target: Target, partition: Co
         .select(*keys, OFFERS, is_new.cast("int").alias("is_new"))
     )
     matched, unmatched = materialize_apart(classified, "is_new", 2)
+    if row_by_row and not target.rules.screen:
+        matched = matched.dropDuplicates(keys)
     found = observed.get
     is_ambiguous = (found["certain"] or 0) > 1 or (
         (found["possible"] or 0) > 1 and _any_ambiguous(stored, matched, target)
@@ -149,6 +147,65 @@ def is_closed(target: Target) -> Column:
     return F.lit(False) if target.is_fact else F.col("rec_close_flg") == target.close_flags.closed
 
 
+def _with_stored_ends(
+    offers: DataFrame, stored: DataFrame, target: Target, partition: Column
+) -> DataFrame:
+    """Each key's offers beside the lowest and the highest of its stored rows, if it has any."""
+    keys = list(match_columns(target))
+    known = (
+        with_match_key(stored, target)
+        .groupBy(keys)
+        .agg(
+            F.min(_stored_row(target)).alias("_lowest"),
+            F.max(_stored_row(target)).alias("_highest"),
+            F.count("*").alias("_stored"),
+            F.min(partition).cast("string").alias("_partition"),
+        )
+    )
+    first = {"_first": F.get(OFFERS, 0), "_is_single": F.array_size(OFFERS) == 1}
+    return offers.join(known, keys, "left").withColumns(first)
+
+
+def _with_stored_rows(
+    offers: DataFrame, stored: DataFrame, target: Target, partition: Column
+) -> DataFrame:
+    """Like `_with_stored_ends`, but once for each stored row, which then stands for both ends.
+
+    Only plain columns are shuffled. Structs, lists of one offer and a concatenated key would widen
+    every row, so these are built after the join.
+    """
+    ids, listing = target.match_on, offers.schema[OFFERS].dataType
+    fields = listing.elementType.names
+    sent = offers.select(
+        *(name for name in ids if name not in fields),
+        *(F.get(OFFERS, 0)[name].alias(name) for name in fields),
+        F.when(F.array_size(OFFERS) != 1, F.col(OFFERS)).alias("_listed"),
+    )
+    theirs = {name: f"_their_{name}" for name in (*ids, *target.tracked)}
+    known = stored.where(none_null(*ids)).select(
+        *(F.col(name).alias(alias) for name, alias in theirs.items()), partition.alias("_partition")
+    )
+    if target.concatenate_ids:
+        # Long runs of digits begin alike and sort slowly, so their hash leads the join's order.
+        own, other = concatenated(*ids), concatenated(*(theirs[name] for name in ids))
+        matches = [F.xxhash64(own) == F.xxhash64(other), own == other]
+    else:
+        matches = [F.col(name) == F.col(theirs[name]) for name in ids]
+    values = (F.col(theirs[name]).alias(name) for name in target.tracked)
+    row = F.struct(*values, is_closed(target).alias("_is_closed"))
+    return with_match_key(sent.join(known, matches, "left"), target).withColumns(
+        {
+            OFFERS: F.coalesce("_listed", F.array(F.struct(*fields))),
+            "_first": F.struct(*fields),
+            "_is_single": F.isnull("_listed"),
+            "_lowest": row,
+            "_highest": row,
+            "_stored": F.when(F.isnotnull(theirs[ids[0]]), 1),
+            "_partition": F.col("_partition").cast("string"),
+        }
+    )
+
+
 def _stored_row(target: Target) -> Column:
     """What decides whether an offer changes a stored row."""
     return F.struct(*target.tracked, is_closed(target).alias("_is_closed"))

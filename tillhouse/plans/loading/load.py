@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import LateSnapshotError
 from tillhouse.operators.calendar import noted_times, times_note
 from tillhouse.operators.delivery import Delivery, prepare_delivery, work_rows
+from tillhouse.operators.joins import sift, stack
 from tillhouse.operators.matching import match_columns, match_zone, with_match_key
 from tillhouse.operators.merge import (
     CLOSED,
@@ -39,6 +40,9 @@ log = logging.getLogger(__name__)
 
 REFUSAL = "two source rows would update the same stored row"
 
+# Under this name, a fact's note says of each partition whether it may hold a crowded key.
+CROWDED = "crowded"
+
 # Sees a load that is written but not yet published, and stops it by raising.
 Guard = Callable[[LoadOutcome], None]
 
@@ -135,10 +139,12 @@ def load_snapshot(
     if guard:
         guard(outcome)
     new_bounds = dict.fromkeys(inserted.parts, (inserted.lowest, inserted.highest))
+    new_crowds = dict.fromkeys(inserted.parts, delivery.crowded is not None)
     note = {
         **outcome.to_note(),
         **times_note({*noted_times(table.note), *includes, as_of}),
         BOUNDS: {**table.note.get(BOUNDS, {}), **new_bounds} if target.is_fact else {},
+        CROWDED: {**table.note.get(CROWDED, {}), **new_crowds} if target.is_fact else {},
     }
     table.swap(outdated, {**revised.parts, **inserted.parts}, note)
     log.log(logging.WARNING if outcome.merge_failed else logging.INFO, "%s", outcome)
@@ -162,7 +168,8 @@ class _Load:
         if not in_play:
             return Comparison(delivery.rows, delivery.offers.limit(0))
         partition = F.col(LOAD_NO) if target.is_fact else F.lit(0)
-        return compare(delivery, self.table.read(in_play), target, partition)
+        crowded = any(self.table.note.get(CROWDED, {}).get(label, True) for label in in_play)
+        return compare(delivery, self.table.read(in_play), target, partition, crowded)
 
     def parts_to_revise(self, comparison: Comparison) -> Parts:
         if not self.target.is_fact:
@@ -175,11 +182,16 @@ class _Load:
             return _Written({})
         offers = keys_only(comparison.offers) if comparison.is_ambiguous else comparison.offers
         stored, closable = self.table.read(parts), self.delivery.closable
+        target, unaffected = self.target, []
+        if target.is_fact:
+            stored, others = self._affected(stored, offers)
+            unaffected = [others]
+        revised = revise(stored, offers, target, self.as_of, closable)
         return self._write(
-            revise(stored, offers, self.target, self.as_of, closable),
+            stack([keys.with_foreign_keys(revised, self.warehouse, target), *unaffected]),
             F.count_if(UPDATED).alias("updated"),
             F.count_if(CLOSED).alias("closed"),
-            F.count_if(is_closed(self.target)).alias("all_closed"),
+            F.count_if(is_closed(target)).alias("all_closed"),
         )
 
     def write_inserted(self, comparison: Comparison) -> _Written:
@@ -188,6 +200,7 @@ class _Load:
         target, id_bounds = self.target, self.delivery.census.id_bounds
         rows = keys.with_ranked_keys(comparison.new_rows, self.table, target, id_bounds)
         rows = keys.with_mapped_keys(rows, self.warehouse, target, id_bounds)
+        rows = keys.with_foreign_keys(rows, self.warehouse, target)
         stamps = {**opening_values(target, self.as_of), LOAD_NO: F.lit(self.table.version)}
         return self._write(
             with_match_key(rows, target).withColumns(stamps),
@@ -195,10 +208,17 @@ class _Load:
             *keys.lowest_and_highest(match_columns(target)[0]),
         )
 
+    def _affected(self, stored: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A fact's rows that may change or gain a foreign key, and the rest, which need no join."""
+        target, is_unlinked = self.target, keys.is_unlinked(self.target)
+        sifted = sift(with_match_key(stored, target), offers, match_columns(target))
+        offered, others = (rows.select(stored.columns) for rows in sifted)
+        return offered.union(others.where(is_unlinked)), others.where(~is_unlinked)
+
     def _write(self, rows: DataFrame, *figures: Column) -> _Written:
         """Count in the stage that writes, where Spark tallies even a retried task only once."""
         observed = Observation()
-        counted = keys.with_foreign_keys(rows, self.warehouse, self.target).observe(
+        counted = rows.observe(
             observed, *figures, F.count_if(keys.is_unlinked(self.target)).alias("unlinked")
         )
         return _Written(self.table.write(counted.select(self.table.schema.names)), **observed.get)
