@@ -100,3 +100,19 @@ def test_merge_from_staging_shuffles_the_fact_once(spark, folder_of, shuffles_of
     assert_rows(fact.select("txn_id", "sales_amount"), [(1, 7.5), (2, 10.0)])
     second_load, rerun = shuffles_of("star/sales")
     assert "txn_key" not in second_load + rerun
+
+
+def test_repeats_are_found_by_shuffling_keys_alone(warehouse, source_of, shuffles_of):
+    source = source_of([sale(1, 1), sale(1, 1), sale(2, 1)])
+    (outcome,) = refresh(source, warehouse, targets=[targets.SALES])
+    assert outcome.inserted_rows == 3
+    assert shuffles_of("staging/")[0] == "struct<match_key:string,reason:string,count:bigint>"
+
+
+def test_landed_times_have_no_needless_digits(warehouse, source_of):
+    times = [datetime(2025, 3, 9, 2, 10), datetime(2025, 3, 9, 2, 10, 0, 250), None]
+    source = source_of([sale(1, 1, txn_dt=time) for time in times])
+    staged = extract(warehouse, views.SALES, source.snapshot(views.SALES))
+    assert_rows(staged.select("txn_dt"), zip(times))
+    (file,) = Path(warehouse.root.path).glob(f"landing/{SALES}/*.csv")
+    assert "2025-03-09 02:10:00,2025-03-01 00:00:00," in file.read_text()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import any_of, none_null
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, sift, stack
 from tillhouse.specs import Target
 
 MATCH_KEY = "match_key"
@@ -80,9 +80,8 @@ def collect_offers(
         to_list = lookup(rows, crowded, keys, "left_anti")
     if target.is_fact:
         # A fact is large and nearly all of its keys have one row, so those skip the grouping.
-        alone = lookup(rows, repeated, keys, "left_anti")
+        to_list, alone = sift(to_list, repeated, keys)
         singles = [alone.select(*keys, F.array(offer).alias(OFFERS))]
-        to_list = lookup(rows, repeated.where(~is_crowded), keys, "left_semi")
     listed = stack([to_list, *thinned]).groupBy(*keys).agg(F.collect_list(offer).alias(OFFERS))
     return stack([listed, *singles])
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.folders import Folder
@@ -64,11 +65,10 @@ class Landing:
     def replace(self, rows: DataFrame) -> None:
         """Write rows as uncompressed CSV files, headed by their own column names."""
         require_width(rows, self._columns)
-        rows.write.mode("overwrite").options(
+        _with_short_times(rows).write.mode("overwrite").options(
             **DIALECT,
             compression="none",
             timestampFormat=TIME_FORMAT,
-            timestampNTZFormat=TIME_FORMAT,
             maxRecordsPerFile=RECORDS_PER_FILE,
         ).csv(self.path)
 
@@ -84,6 +84,17 @@ def superseded_extracts(folder: Folder) -> list[str]:
     return [(folder / name).path for name in names if newest and name != newest]
 
 
+def _with_short_times(rows: DataFrame) -> DataFrame:
+    """Local times as text without trailing zeros in the fraction, which no pattern can omit."""
+    places = [f"_{place}" for place in range(len(rows.columns))]
+    texts = {
+        place: F.col(place).cast("string")
+        for place, (_, kind) in zip(places, rows.dtypes)
+        if kind == "timestamp_ntz"
+    }
+    return rows.toDF(*places).withColumns(texts).toDF(*rows.columns)
+
+
 @cache
 def _own_folder(spark: SparkSession, path: str) -> Folder:
     folder = Folder(spark, path)
