@@ -116,3 +116,11 @@ def test_landed_times_have_no_needless_digits(warehouse, source_of):
     assert_rows(staged.select("txn_dt"), zip(times))
     (file,) = Path(warehouse.root.path).glob(f"landing/{SALES}/*.csv")
     assert "2025-03-09 02:10:00,2025-03-01 00:00:00," in file.read_text()
+
+
+def test_conversion_groups_only_the_repeated_lines(warehouse, source_of, shuffles_of):
+    lines = [sale(1, 1), sale(1, 1), sale(2, 1), sale(3, 1), sale(3, 1, sales_amount=1.0)]
+    refresh(source_of(lines), warehouse, targets=[targets.SALES], land=False)
+    assert convert_sales_fact(warehouse)
+    assert_rows(old_keys(warehouse).read(), [(1, 1, 4), (2, 1, 6)])
+    assert set(shuffles_of("star/sales")) == {"struct<txn_id:bigint,item_id:bigint,count:bigint>"}

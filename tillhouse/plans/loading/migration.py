@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.logic import none_null
 from tillhouse.operators.calendar import noted_times
 from tillhouse.operators.conform import conform
+from tillhouse.operators.grouping import sift_repeated
 from tillhouse.plans.loading.attempt import Attempt
 from tillhouse.plans.loading.load import load_snapshot
 from tillhouse.plans.loading.refresh import refresh
@@ -37,11 +38,12 @@ def convert_sales_fact(warehouse: Warehouse) -> bool:
         return False
     classic, view = warehouse.read(SALES), SALES.view
     values = F.struct(*view.attributes)
+    repeated, alone = sift_repeated(classic.where(none_null(*view.key)), view.key)
     old_keys(warehouse).replace(
-        classic.where(none_null(*view.key))
-        .groupBy(*view.key)
+        repeated.groupBy(*view.key)
         .agg(F.when(F.min(values) == F.max(values), F.min("txn_key")).alias("old_txn_key"))
         .where(F.isnotnull("old_txn_key"))
+        .union(alone.select(*view.key, "txn_key"))
     )
     rows = conform(classic.select(view.columns), view)
     with Attempt(warehouse, [SYNCED_SALES]) as attempt:
