@@ -124,3 +124,9 @@ def test_conversion_groups_only_the_repeated_lines(warehouse, source_of, shuffle
     assert convert_sales_fact(warehouse)
     assert_rows(old_keys(warehouse).read(), [(1, 1, 4), (2, 1, 6)])
     assert set(shuffles_of("star/sales")) == {"struct<txn_id:bigint,item_id:bigint,count:bigint>"}
+
+
+def test_stopped_merge_and_its_retry_shuffle_the_fact_once_each(spark, folder_of, shuffles_of):
+    finished = plans.resume_refresh(spark, folder_of(CORRECTED))
+    assert_rows(finished.select("attempt", "target_rows"), [(1, 2), (2, 2)])
+    assert len(shuffles_of("star/sales")) == 2
