@@ -130,3 +130,11 @@ def test_stopped_merge_and_its_retry_shuffle_the_fact_once_each(spark, folder_of
     finished = plans.resume_refresh(spark, folder_of(CORRECTED))
     assert_rows(finished.select("attempt", "target_rows"), [(1, 2), (2, 2)])
     assert len(shuffles_of("star/sales")) == 2
+
+
+def test_rows_are_set_aside_without_shuffling_the_snapshot(warehouse, source_of, shuffles_of):
+    source = source_of([*CORRECTED, sale(1, 1, sales_amount=1.0)])
+    refresh(source, warehouse, targets=[targets.SYNCED_SALES])
+    assert warehouse.table("quarantine/sync_sales").read().count() == 2
+    assert_rows(warehouse.table("quarantine/sync_sales_overtaken").read(), [(1, 1, RUNS[1])])
+    assert not any("sales_amount" in row for row in shuffles_of("staging/"))
