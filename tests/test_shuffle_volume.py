@@ -138,3 +138,11 @@ def test_rows_are_set_aside_without_shuffling_the_snapshot(warehouse, source_of,
     assert warehouse.table("quarantine/sync_sales").read().count() == 2
     assert_rows(warehouse.table("quarantine/sync_sales_overtaken").read(), [(1, 1, RUNS[1])])
     assert not any("sales_amount" in row for row in shuffles_of("staging/"))
+
+
+def test_upsert_batch_shuffles_the_stored_lines_once(warehouse, source_of, shuffles_of):
+    job = SalesUpsert(warehouse)
+    for number, rows in enumerate([[sale(None, 1)], CORRECTED[:2], CORRECTED]):
+        job.fold(source_of(rows).table(SALES), number)
+    assert_rows(job.result().select("txn_id", "sales_amount"), [(1, 7.5), (2, 10.0)])
+    assert len(shuffles_of("streams/sales")) == 1

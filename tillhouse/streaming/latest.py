@@ -13,10 +13,8 @@ from tillhouse.functions.logic import none_null
 from tillhouse.functions.ordering import first_row
 from tillhouse.operators.conform import accepted, conform_history, rejected
 from tillhouse.operators.delivery import NULL_ID, work_rows
-from tillhouse.operators.joins import stack
-from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.keyed import CHANGED, ID_RANGE, STORED, KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import REASON, SNAPSHOT, Target, layout
 from tillhouse.streaming.job import StreamJob
@@ -58,24 +56,26 @@ class LatestRows(StreamJob):
         )
 
     def _upsert(self, rows: DataFrame) -> None:
-        view, seen = self.like.view, F.col(SNAPSHOT)
+        seen = F.col(SNAPSHOT)
         arrived = rows.withColumns({"first_seen_ts": seen, "last_seen_ts": seen})
+        content = self.latest.folded(arrived, self._newest)
+        self.latest.table.publish(self.latest.parts_with_ranges(content))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        view = self.like.view
         state = F.struct(*view.attributes, "first_seen_ts", "last_seen_ts")
-        stored = self.latest.matching(rows).withColumn("_before", state)
         newest = first_row(*view.attributes, newest="last_seen_ts")
-        changed = materialize(
-            stack([stored, arrived])
-            .groupBy(*view.key)
+        return (
+            rows.groupBy(ID_RANGE, *view.key)
             .agg(
                 *(newest[name].alias(name) for name in view.attributes),
                 F.min("first_seen_ts").alias("first_seen_ts"),
                 F.max("last_seen_ts").alias("last_seen_ts"),
-                F.max("_before").alias("_before"),
+                F.max(F.when(F.col(STORED), state)).alias("_before"),
             )
-            .where(~F.equal_null("_before", state))
+            .withColumn(CHANGED, ~F.equal_null("_before", state))
             .drop("_before")
         )
-        self.latest.table.publish(self.latest.parts_with_replaced(changed))
 
 
 class SalesUpsert(LatestRows):
