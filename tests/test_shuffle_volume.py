@@ -146,3 +146,10 @@ def test_upsert_batch_shuffles_the_stored_lines_once(warehouse, source_of, shuff
         job.fold(source_of(rows).table(SALES), number)
     assert_rows(job.result().select("txn_id", "sales_amount"), [(1, 7.5), (2, 10.0)])
     assert len(shuffles_of("streams/sales")) == 1
+
+
+def test_current_lines_shuffle_each_row_once_as_it_is(source_of, shuffles_of, tmp_path):
+    lines = current_lines(source_of([*CORRECTED, sale(1, 1, RUNS[1], sales_amount=1.0)]))
+    lines.write.parquet(str(tmp_path / "lines"))
+    assert_rows(lines.select("txn_id", "sales_amount"), [(1, 1.0), (1, 7.5), (2, 10.0)])
+    assert [row.count("sales_amount") for row in shuffles_of(SOURCE)] == [1]

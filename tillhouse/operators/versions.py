@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import none_null
 from tillhouse.functions.ordering import age
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.grouping import fold_by_key
+from tillhouse.operators.joins import lookup, sift
 from tillhouse.scratch import materialize_apart
 from tillhouse.specs import SNAPSHOT
 
@@ -17,21 +18,26 @@ from tillhouse.specs import SNAPSHOT
 def newest_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key without nulls, its distinct rows in the newest snapshot that holds it.
 
-    One aggregate takes the lowest and the highest of those rows, and combines a key's rows before
-    the shuffle. Nearly always the two are equal, and then they are the answer. Only the few other
-    keys are looked up in the history again. A window would need all rows of a key in one task.
+    One aggregate takes the lowest and the highest of those rows, and combines a hot key's rows
+    before the shuffle. Nearly always the two are equal, and then they are the answer. Only the few
+    other keys are looked up in the history again. A window would need a key's rows in one task.
     """
     values = F.struct(*(name for name in history.columns if name not in key)).alias("values")
     lowest = F.min(F.struct(age(SNAPSHOT), values))["values"]
     highest = F.max(F.struct(SNAPSHOT, values))["values"]
-    extremes = (
-        history.where(none_null(*key, SNAPSHOT))
-        .groupBy(*key)
-        .agg(lowest.alias("_lowest"), (lowest != highest).cast("int").alias("disputed"))
-        .select(*key, "_lowest.*", "disputed")
-    )
-    agreed, disputed = materialize_apart(extremes, "disputed", 2)
-    versions = lookup(history, disputed.select(*key, SNAPSHOT), [*key, SNAPSHOT], "left_semi")
+
+    def extremes(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*key)
+            .agg(lowest.alias("_lowest"), (lowest != highest).cast("int").alias("disputed"))
+            .select(*key, "_lowest.*", "disputed")
+        )
+
+    folded = fold_by_key(history.where(none_null(*key, SNAPSHOT)), key, extremes)
+    agreed, disputed = materialize_apart(folded, "disputed", 2)
+    version = [*key, SNAPSHOT]
+    candidates, _ = sift(history, disputed, version)
+    versions = lookup(candidates, disputed.select(version), version, "left_semi")
     return versions.distinct().unionByName(agreed)
 
 
