@@ -153,3 +153,11 @@ def test_current_lines_shuffle_each_row_once_as_it_is(source_of, shuffles_of, tm
     lines.write.parquet(str(tmp_path / "lines"))
     assert_rows(lines.select("txn_id", "sales_amount"), [(1, 1.0), (1, 7.5), (2, 10.0)])
     assert [row.count("sales_amount") for row in shuffles_of(SOURCE)] == [1]
+
+
+def test_stored_copies_are_compared_ungrouped_and_counted_once(warehouse, source_of, shuffles_of):
+    source = source_of([*CORRECTED, sale(1, 1), sale(1, 1, sales_amount=7.5)])
+    *_, outcome = refresh(source, warehouse, targets=[targets.SALES], land=False)
+    assert (outcome.updated_rows, outcome.unchanged_rows) == (2, 2)
+    assert warehouse.read(targets.SALES).count() == 4
+    assert [row.count("sales_amount") for row in shuffles_of("star/sales")] == [1]
