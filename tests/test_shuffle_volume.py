@@ -161,3 +161,9 @@ def test_stored_copies_are_compared_ungrouped_and_counted_once(warehouse, source
     assert (outcome.updated_rows, outcome.unchanged_rows) == (2, 2)
     assert warehouse.read(targets.SALES).count() == 4
     assert [row.count("sales_amount") for row in shuffles_of("star/sales")] == [1]
+
+
+def test_crowded_stored_key_is_combined_before_its_one_shuffle(spark, folder_of, shuffles_of):
+    fact = plans.load_sales(spark, folder_of([*CORRECTED, *[sale(1, 1)] * CROWD]))
+    assert_rows(fact.select("sales_amount"), [(10.0,), *[(7.5,)] * (CROWD + 1)])
+    assert ["count:" in row for row in shuffles_of("star/sales")] == [True]
