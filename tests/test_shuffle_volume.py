@@ -167,3 +167,10 @@ def test_crowded_stored_key_is_combined_before_its_one_shuffle(spark, folder_of,
     fact = plans.load_sales(spark, folder_of([*CORRECTED, *[sale(1, 1)] * CROWD]))
     assert_rows(fact.select("sales_amount"), [(10.0,), *[(7.5,)] * (CROWD + 1)])
     assert ["count:" in row for row in shuffles_of("star/sales")] == [True]
+
+
+def test_stale_keys_need_one_shuffle_of_the_facts_values(spark, folder_of, shuffles_of):
+    moved = sale(1, 1, RUNS[1], txn_dt=datetime(2025, 3, 5))
+    report = plans.stale_sales_keys(spark, folder_of([sale(1, 1), sale(2, 1), moved]))
+    assert_rows(report.select("line_count", "stale_day_key_lines"), [(2, 1)])
+    assert sum("sales_amount" in row for row in shuffles_of("star/sales")) == 1
