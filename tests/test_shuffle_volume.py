@@ -174,3 +174,11 @@ def test_stale_keys_need_one_shuffle_of_the_facts_values(spark, folder_of, shuff
     report = plans.stale_sales_keys(spark, folder_of([sale(1, 1), sale(2, 1), moved]))
     assert_rows(report.select("line_count", "stale_day_key_lines"), [(2, 1)])
     assert sum("sales_amount" in row for row in shuffles_of("star/sales")) == 1
+
+
+def test_replay_finds_its_lines_without_shuffling_the_fact(spark, folder_of, shuffles_of, tmp_path):
+    source_dir = folder_of([sale(1, 1), sale(2, 1, txn_typ="EXCHANGE")])
+    report = plans.replay_quarantined_sales(spark, source_dir)
+    report.write.parquet(str(tmp_path / "report"))
+    assert_rows(report.select("txn_id", "outcome"), [(2, "held")])
+    assert shuffles_of("synced/sales") == []

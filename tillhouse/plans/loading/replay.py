@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.calendar import among, noted_times
 from tillhouse.operators.conform import accepted, conform, conform_history, rejected
 from tillhouse.operators.delivery import screen, work_rows
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, sift, stack
 from tillhouse.plans.loading.attempt import Attempt
 from tillhouse.plans.loading.load import load_snapshot
 from tillhouse.plans.loading.quarantine import Quarantine
@@ -105,4 +105,5 @@ def _with_outcome(
 
 def _rows_for(few: DataFrame, stored: DataFrame, ids: list[str]) -> DataFrame:
     """The stored rows with the ids of a `few` rows, found without shuffling the whole fact."""
-    return stored.join(few.select(ids), ids, "left_semi")
+    candidates, _ = sift(stored, few, ids)
+    return candidates.join(few.select(ids), ids, "left_semi")
