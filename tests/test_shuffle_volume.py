@@ -182,3 +182,11 @@ def test_replay_finds_its_lines_without_shuffling_the_fact(spark, folder_of, shu
     report.write.parquet(str(tmp_path / "report"))
     assert_rows(report.select("txn_id", "outcome"), [(2, "held")])
     assert shuffles_of("synced/sales") == []
+
+
+def test_hourly_batch_shuffles_the_ledger_once(warehouse, source_of, shuffles_of):
+    job = HourlySales(warehouse)
+    for number, rows in enumerate([[sale(None, 1)], CORRECTED, [*CORRECTED, sale(1, 2)]]):
+        job.fold(source_of(rows).table(SALES), number)
+    assert_rows(job.result(), [(1, datetime(2025, 3, 1, 10), 3, 2)])
+    assert len(shuffles_of("hourly_sales_ledger")) == 1

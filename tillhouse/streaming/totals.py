@@ -94,19 +94,15 @@ class HourlySales(RunningTotals):
             "loc_id",
             hour_start("txn_dt").alias("hour_start"),
         )
-        transactions = lines.select("txn_id").distinct()
-        counted = lookup(self.ledger.near(lines), transactions, "txn_id", "left_semi")
-        unseen = materialize(
-            lookup(marks.distinct(), counted, marks.columns, "left_anti", match_nulls=True)
-        )
-        adjustments = unseen.withColumns(
+        ledger = self.ledger.folded(marks, _distinct_marks)
+        adjustments = ledger.where(CHANGED).withColumns(
             {
                 "week": week_start("hour_start"),
                 "line_count": F.isnotnull("item_id").cast("long"),
                 "txn_count": F.isnull("item_id").cast("long"),
             }
         )
-        return self.ledger.parts_with_added(unseen), adjustments
+        return self.ledger.parts_with_ranges(ledger), adjustments
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("week")
@@ -153,8 +149,12 @@ class RegionSales(RunningTotals):
         return self.totals.read().withColumn("sales_amount", to_cents("sales_amount"))
 
 
+def _distinct_marks(marks: DataFrame) -> DataFrame:
+    return marks.groupBy(marks.drop(STORED).columns).agg((~F.max(STORED)).alias(CHANGED))
+
+
 def _current_lines(rows: DataFrame, hot: bool = False) -> DataFrame:
-    """Each line's distinct rows of its newest snapshot. They have `CHANGED` if any is not stored."""
+    """Each line's distinct rows of its newest snapshot. They have `CHANGED` if one is new."""
     key = [ID_RANGE, *views.SALES.key]
     versions = rows.groupBy(*key, *views.SALES.attributes, SNAPSHOT).agg(
         F.max(STORED).alias(STORED), F.max("region_id").alias("region_id")
