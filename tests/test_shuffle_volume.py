@@ -190,3 +190,17 @@ def test_hourly_batch_shuffles_the_ledger_once(warehouse, source_of, shuffles_of
         job.fold(source_of(rows).table(SALES), number)
     assert_rows(job.result(), [(1, datetime(2025, 3, 1, 10), 3, 2)])
     assert len(shuffles_of("hourly_sales_ledger")) == 1
+
+
+def test_unfit_snapshot_fails_without_grouping_the_facts_values(
+    warehouse, source_of, shuffles_of, monkeypatch
+):
+    source = source_of(CORRECTED)
+    refresh(source, warehouse, RUNS[0], targets=[targets.SALES], land=False)
+    # The corrupted amounts are made up for the test.
+    unfit = source.snapshot(views.SALES).withColumn("sales_amount", F.lit("n/a"))
+    monkeypatch.setattr(source, "snapshot", lambda *_: unfit)
+    with pytest.raises(FailedLoadsError, match="sales_amount is not a double: n/a"):
+        refresh(source, warehouse, targets=[targets.SALES], land=False)
+    assert_rows(warehouse.read(targets.SALES).select("sales_amount"), [(10.0,)] * 2)
+    assert [row.count("sales_amount") for row in shuffles_of("star/sales")] == [1]
