@@ -13,16 +13,21 @@ from tillhouse.errors import EmptySnapshotError, RefusedSnapshotError
 from tillhouse.functions.logic import none_null
 from tillhouse.operators.conform import accepted, rejected
 from tillhouse.operators.grouping import sift_repeated
-from tillhouse.operators.joins import lookup, sift
+from tillhouse.operators.joins import lookup, sift, stack
 from tillhouse.operators.matching import (
     CROWD,
+    GROUP,
     OFFERS,
     collect_offers,
+    key_group,
+    leading_digits,
     match_columns,
     offered_columns,
+    row_group,
+    single_offers,
     with_match_key,
 )
-from tillhouse.scratch import materialize, materialize_apart
+from tillhouse.scratch import COMPACT, materialize, materialize_apart
 from tillhouse.specs import REASON, Target
 
 NULL_ID = "an id is null"
@@ -35,7 +40,7 @@ class Census(NamedTuple):
     Attributes:
         source_rows: The size of the snapshot, repeats and rows set aside included.
         rejected_rows: How many rows are set aside.
-        most_rows_per_key: The largest number of accepted rows that share a match key.
+        most_rows_per_key: The largest number of accepted rows that share a match key; 0 if none do.
         null_id_rows: How many rows have a null id.
         accepted_null_id_rows: How many of those take part in the merge.
         id_bounds: The lowest and highest accepted value of each id that is matched or keyed on.
@@ -55,14 +60,18 @@ class Delivery:
 
     Attributes:
         rows: The rows that are inserted if they match nothing.
+        irregular: A part of `rows` that has all those with a null id or a repeated key.
         offers: One row per match key in the snapshot, with the values that may update it.
+        group: A value that matching rows always share, and the lines of a transaction mostly do.
         crowded: The keys whose offers stand for more rows than they list, if there are any.
         set_aside: The rows that take no part, with their `reason`.
         closable: Which stored rows are closed if `offers` lacks their key.
     """
 
     rows: DataFrame
+    irregular: DataFrame
     offers: DataFrame
+    group: Column
     crowded: DataFrame | None
     set_aside: DataFrame
     closable: Column
@@ -110,22 +119,29 @@ def screen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _as_delivered(rows: DataFrame, target: Target) -> Delivery:
     keys = match_columns(target)
-    extremes = _id_extremes(target).items()
-    of_keys = {alias: F.col(name) for alias, (_, name) in extremes if name in keys}
-    of_others = [pick(name).alias(alias) for alias, (pick, name) in extremes if name not in keys]
+    keyed, is_repeated = with_match_key(rows, target), F.col("count") > 1
     observed = Observation()
-    counted = (
-        with_match_key(rows, target)
-        .groupBy(*keys, REASON)
+    odd_keys = materialize(
+        keyed.groupBy(*keys, REASON)
         .count()
-        .withColumns(of_keys)
-        .observe(observed, *_census_figures(target, of_keys))
+        .where(is_repeated | F.isnotnull(REASON) | ~none_null(*keys))
+        .observe(observed, *_census_figures(target, ()))
     )
-    repeated = materialize(accepted(counted).where(F.col("count") > 1).select(*keys, "count"))
+    repeated = accepted(odd_keys).where(is_repeated)
     crowded = repeated.where(F.col("count") > CROWD).drop("count")
-    # Scanning the other ids again costs far less than carrying them through the shuffle.
-    other_bounds = accepted(rows).agg(*of_others).first().asDict() if of_others else {}
-    census = _checked_census({**observed.get, **other_bounds}, target)
+    # Scanning the ids again costs far less than carrying them through the shuffle.
+    totals = _totals(keyed, target)
+    census, digits = _checked_census({**observed.get, **totals}, target), totals["digits"]
+
+    irregular, singles, group = rows, [], row_group(target, digits)
+    if target.is_fact:
+        # A fact is large and nearly all of its keys have one sound row, so those skip the grouping.
+        # The others are fetched once, for every step that needs only them.
+        odd_groups = odd_keys.select(key_group(target, digits).alias(GROUP))
+        sifted = sift(keyed.withColumn(GROUP, group), odd_groups, [GROUP])
+        odd, alone = (part.select(rows.columns) for part in sifted)
+        irregular, singles = materialize(odd, COMPACT), [single_offers(alone.drop(REASON), target)]
+    listed = collect_offers(accepted(irregular), target, repeated, census.most_rows_per_key)
 
     # Closing follows `id NOT IN (snapshot)`: always true for an empty snapshot, and never true
     # once it holds a null. A snapshot that was rejected in full says nothing about who has left.
@@ -137,9 +153,11 @@ def _as_delivered(rows: DataFrame, target: Target) -> Delivery:
         closable = none_null(*target.match_on)
     return Delivery(
         rows=accepted(rows),
-        offers=collect_offers(accepted(rows), target, repeated, census.most_rows_per_key),
+        irregular=accepted(irregular),
+        offers=stack([listed, *singles]),
+        group=group,
         crowded=crowded if census.most_rows_per_key > CROWD else None,
-        set_aside=rejected(rows),
+        set_aside=rejected(irregular),
         closable=closable,
         census=census,
     )
@@ -167,7 +185,9 @@ def _screened(rows: DataFrame, target: Target) -> Delivery:
     set_aside = lookup(doubtful.drop(REASON), reasons, keys, "inner", match_nulls=True)
     return Delivery(
         rows=sound_rows,
+        irregular=sound_rows.limit(0),
         offers=sound.union(withheld).select(*keys, offers.alias(OFFERS)),
+        group=F.col(keys[0]),
         crowded=None,
         set_aside=set_aside.select(rows.columns),
         closable=F.lit(True),
@@ -183,6 +203,17 @@ def _screen_fact(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return screen(repeated, keys).unionByName(singles)
 
 
+def _totals(keyed: DataFrame, target: Target) -> dict[str, int | str | None]:
+    """A snapshot's size, the bounds of its accepted ids, and the digits that group its keys."""
+    bounds = (
+        pick(F.when(F.isnull(REASON), F.col(name))).alias(alias)
+        for alias, (pick, name) in _id_extremes(target).items()
+    )
+    digits = leading_digits(target) if target.concatenate_ids else F.lit(0)
+    size = F.count("*").alias("source_rows")
+    return keyed.agg(size, digits.alias("digits"), *bounds).first().asDict()
+
+
 def _census_figures(target: Target, extremes: Collection[str]) -> list[Column]:
     """The aggregates behind a `Census`, over a snapshot's rows counted per match key."""
     is_accepted, has_ids = F.isnull(REASON), none_null(*match_columns(target))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import any_of, none_null
-from tillhouse.operators.joins import lookup, sift, stack
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.specs import Target
 
 MATCH_KEY = "match_key"
 OFFERS = "_offers"
+GROUP = "_group"
 
 # A key with more source rows than this is crowded: its rows are never gathered into one list.
 CROWD = 64
@@ -44,6 +45,28 @@ def match_zone(target: Target) -> Column:
     return id_zone(target.match_on[0])
 
 
+def leading_digits(target: Target) -> Column:
+    """An aggregate: how many digits the first id usually has, as far as a long can hold them."""
+    digits = F.round(F.avg(F.floor(F.log10(target.match_on[0])) + 1))
+    return F.least(F.coalesce(digits, F.lit(1)), F.lit(18)).cast("int")
+
+
+def key_group(target: Target, digits: int) -> Column:
+    """The first id, or the first `digits` of a concatenated key. Matching rows always share it."""
+    if target.concatenate_ids:
+        return F.left(MATCH_KEY, F.lit(digits)).try_cast("long")
+    return F.col(target.match_on[0])
+
+
+def row_group(target: Target, digits: int) -> Column:
+    """Equals `key_group`, but needs the ids too, and builds no text where the first is as usual."""
+    if not target.concatenate_ids:
+        return key_group(target, digits)
+    first = F.col(target.match_on[0])
+    is_usual = first.between(10 ** (digits - 1), 10**digits - 1) & none_null(*target.match_on)
+    return F.when(is_usual, first).otherwise(key_group(target, digits))
+
+
 def differs(offer: Column, row: Column, target: Target) -> Column:
     """Whether an offered struct differs from a stored one in any tracked column."""
     if target.rules.null_safe:
@@ -73,17 +96,18 @@ def collect_offers(
     keys, offer = match_columns(target), F.struct(*offered_columns(source, target))
     rows = with_match_key(source, target).where(none_null(*keys))
     is_crowded = F.col("count") > CROWD
-    to_list, thinned, singles = rows, [], []
+    to_list, thinned = rows, []
     if most_rows_per_key > CROWD:
         crowded = repeated.where(is_crowded)
         thinned = [_deciding_rows(lookup(rows, crowded, keys, "left_semi"), target)]
         to_list = lookup(rows, crowded, keys, "left_anti")
-    if target.is_fact:
-        # A fact is large and nearly all of its keys have one row, so those skip the grouping.
-        to_list, alone = sift(to_list, repeated, keys)
-        singles = [alone.select(*keys, F.array(offer).alias(OFFERS))]
-    listed = stack([to_list, *thinned]).groupBy(*keys).agg(F.collect_list(offer).alias(OFFERS))
-    return stack([listed, *singles])
+    return stack([to_list, *thinned]).groupBy(*keys).agg(F.collect_list(offer).alias(OFFERS))
+
+
+def single_offers(source: DataFrame, target: Target) -> DataFrame:
+    """Like `collect_offers`, without a shuffle, for rows that each have a key of their own."""
+    offers = F.array(F.struct(*offered_columns(source, target))).alias(OFFERS)
+    return with_match_key(source, target).select(*match_columns(target), offers)
 
 
 def _deciding_rows(rows: DataFrame, target: Target) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +27,7 @@ from tillhouse.operators.merge import (
     opening_values,
     revise,
 )
+from tillhouse.operators.resent import without_resent
 from tillhouse.plans.loading import keys
 from tillhouse.plans.loading.outcomes import AMBIGUOUS, LOADED, LoadOutcome, last_load
 from tillhouse.plans.loading.pruning import BOUNDS, parts_near
@@ -43,6 +44,9 @@ REFUSAL = "two source rows would update the same stored row"
 # Under this name, a fact's note says of each partition whether it may hold a crowded key.
 CROWDED = "crowded"
 
+# Comparing this many stored rows is cheaper than first finding out which of them are sent again.
+FEW_ROWS = 5_000
+
 # Sees a load that is written but not yet published, and stops it by raising.
 Guard = Callable[[LoadOutcome], None]
 
@@ -169,7 +173,11 @@ class _Load:
             return Comparison(delivery.rows, delivery.offers.limit(0))
         partition = F.col(LOAD_NO) if target.is_fact else F.lit(0)
         crowded = any(self.table.note.get(CROWDED, {}).get(label, True) for label in in_play)
-        return compare(delivery, self.table.read(in_play), target, partition, crowded)
+        stored = self.table.read(in_play)
+        if target.is_fact and last_load(self.table).target_rows > FEW_ROWS:
+            offers, stored = without_resent(delivery, stored, target)
+            delivery = replace(delivery, offers=offers)
+        return compare(delivery, stored, target, partition, crowded)
 
     def parts_to_revise(self, comparison: Comparison) -> Parts:
         if not self.target.is_fact:
