@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Folder
@@ -17,6 +17,8 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.statements import run_statement
 from tillhouse.specs import SNAPSHOT, View
 
+_FILE = "_metadata.file_name"
+
 
 class Source(Protocol):
     """What a refresh needs from the system that it copies."""
@@ -36,6 +38,7 @@ class SnapshotFolder:
         self._folder = Folder(spark, path)
         self._tables: dict[str, DataFrame] = {}
         self._calendars: dict[View, Calendar] = {}
+        self._file_spans: dict[View, list[Row]] = {}
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored, with the names and types that the source gave it."""
@@ -70,11 +73,27 @@ class SnapshotFolder:
         return self.calendar(view).times
 
     def snapshot(self, view: View, time: datetime | None = None) -> DataFrame:
-        wanted = time_literal(time or self.calendar(view).newest)
-        return self.history(view).where(F.col(SNAPSHOT) == wanted).drop(SNAPSHOT)
+        time = time or self.calendar(view).newest
+        rows = self._history_around(view, time)
+        return rows.where(F.col(SNAPSHOT) == time_literal(time)).drop(SNAPSHOT)
 
     def query(self, statement: str) -> DataFrame:
         """Run Spark SQL against the folder's tables, which become temporary views by name."""
         files = [name for name in self._folder.names() if name.endswith(".parquet")]
         names = [name.removesuffix(".parquet") for name in files]
         return run_statement(self.spark, statement, names, self.table)
+
+    def _history_around(self, view: View, time: datetime | None) -> DataFrame:
+        """The history without the files whose snapshots are all older or all newer than `time`.
+
+        Spark pushes no filter on a time without zone down to Parquet, so each read of a snapshot
+        would decode the whole history. This fetches one row per file, once.
+        """
+        rows = self.history(view)
+        if time is None or view.stacked_in or len(rows.inputFiles()) < 2:
+            return rows
+        if view not in self._file_spans:
+            spans = rows.groupBy(F.col(_FILE)).agg(F.min(SNAPSHOT), F.max(SNAPSHOT))
+            self._file_spans[view] = spans.dropna().collect()
+        files = [name for name, first, last in self._file_spans[view] if first <= time <= last]
+        return rows.where(F.col(_FILE).isin(files))
