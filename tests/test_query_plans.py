@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.compare import GLOBAL_WINDOW, plan_of
+from tests.compare import GLOBAL_WINDOW, assert_rows, plan_of
 from tillhouse import plans, targets
+from tillhouse.operators import ranking
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.matching import collect_offers
 from tillhouse.operators.ranking import with_ranks
@@ -63,6 +64,17 @@ def test_small_rank_tables_are_broadcast_beside_a_large_one(spark, configure):
     assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 2)
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [(50, 1), (49, 2), (4, 3)])
+def test_rows_are_shuffled_again_only_for_ranks_too_many_to_broadcast(
+    spark, as_if_large, monkeypatch, limit, shuffles
+):
+    monkeypatch.setattr(ranking, "BROADCAST_RANKS", limit, raising=False)
+    rows = materialize(spark.range(200).selectExpr("id % 50 AS item", "id AS txn", "id % 5 AS loc"))
+    ranked = with_ranks(rows, [RankedKey(f"{name}_key", (name,), True) for name in rows.columns])
+    assert plan_of(ranked).count("SortMergeJoin") == shuffles
+    assert_rows(ranked, [(n % 50, n, n % 5, n % 50 + 1, n + 1, n % 5 + 1) for n in range(200)])
+
+
 def test_crowded_keys_are_thinned_before_the_shuffle(spark):
     links = spark.range(1000).selectExpr("id AS loc_id", "id % 2 AS region_id")
     offers = collect_offers(links, targets.REGION_LOC, links.groupBy("region_id").count(), 500)

@@ -23,11 +23,14 @@ _WEIGHT = "_weight"
 _RANGE = "_range"
 _RANK = "_rank"
 
+# The most ranks of one key that are broadcast to spare the rows a further shuffle.
+BROADCAST_RANKS = 2**21
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add a column that counts the rows from 1 by `order`, in which they must be unique."""
     weighted = rows.withColumns({_SERIES: F.lit(0), _WEIGHT: F.lit(1)})
-    (ranked,) = _rank_values(weighted, order, 1)
+    (ranked,), _ = _rank_values(weighted, order, 1)
     return ranked.withColumnRenamed(_RANK, name)
 
 
@@ -36,7 +39,8 @@ def with_ranks(rows: DataFrame, keys: Sequence[RankedKey]) -> DataFrame:
 
     The keys are ranked in one pass, so their ids must agree in number and type. Rows are counted
     per id before the shuffle, so an id that holds much of the table costs no more than any other.
-    Each key's ranks are stored apart, so the rows are shuffled only for ids that have many values.
+    Each key's ranks are stored apart. The rows are shuffled for the id that has the most values,
+    and for another only if it has over `BROADCAST_RANKS`.
     """
     slots = [f"_id_{position}" for position in range(len(keys[0].ids))]
     entries = [
@@ -49,24 +53,38 @@ def with_ranks(rows: DataFrame, keys: Sequence[RankedKey]) -> DataFrame:
         .groupBy(_SERIES, *slots)
         .agg(F.when(is_dense, 1).otherwise(F.count("*")).alias(_WEIGHT))
     )
-    for key, ranks in zip(keys, _rank_values(values, slots, len(keys))):
-        rows = lookup(rows, ranks.toDF(*key.ids, key.name), key.ids, match_nulls=True)
-    return rows
-
-
-def _rank_values(values: DataFrame, order: Sequence[str], series_count: int) -> list[DataFrame]:
-    """Each series' distinct values with their rank: 1 plus the weight of all earlier ones."""
+    tables, sizes = _rank_values(values, slots, len(keys))
+    by_size = sorted(range(len(keys)), key=sizes.__getitem__)
+    small = [series for series in by_size[:-1] if sizes[series] <= BROADCAST_RANKS]
+    # The rows travel before the broadcast ranks widen them, and last by their finest id.
+    ranked = rows
+    for series in (*by_size[len(small) :], *small):
+        key = keys[series]
+        ranks = tables[series].toDF(*key.ids, key.name)
+        ranks = F.broadcast(ranks) if series in small else ranks
+        ranked = lookup(ranked, ranks, key.ids, match_nulls=True)
+    return ranked.select(*rows.columns, *(key.name for key in keys))
+
+
+def _rank_values(
+    values: DataFrame, order: Sequence[str], series_count: int
+) -> tuple[list[DataFrame], list[int]]:
+    """Each series' distinct values with their rank, and how many they are.
+
+    A rank is 1 plus the weight of all earlier values.
+    """
     ordering = [F.asc_nulls_last(name) for name in order]
     in_range = Window.partitionBy(_SERIES, _RANGE).orderBy(*ordering)
     so_far = F.sum(_WEIGHT).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # The last row of each range reports the range's weight: one per shuffle partition and series.
     weight = F.when(F.col("_is_last"), F.array(_SERIES, _RANGE, "_so_far"))
+    sizes = F.array(*(F.count_if(F.col(_SERIES) == series) for series in range(series_count)))
     observed = Observation()
     ranged = (
         values.repartitionByRange(_SERIES, *ordering)
         .withColumn(_RANGE, F.spark_partition_id())
         .withColumns({"_so_far": so_far, "_is_last": F.lead(_RANGE).over(in_range).isNull()})
-        .observe(observed, F.collect_set(weight).alias("weights"))
+        .observe(observed, F.collect_set(weight).alias("weights"), sizes.alias("sizes"))
         .withColumn(_RANK, F.col("_so_far") - F.col(_WEIGHT) + 1)
         .drop(_WEIGHT, "_so_far", "_is_last")
     )
@@ -75,7 +93,7 @@ def _rank_values(values: DataFrame, order: Sequence[str], series_count: int) ->
     weights: list[dict[int, int]] = [{} for _ in stored]
     for series, number, total in observed.get["weights"]:
         weights[series][number] = total
-    return list(map(_shifted, stored, weights))
+    return list(map(_shifted, stored, weights)), list(observed.get["sizes"])
 
 
 def _shifted(ranged: DataFrame, weights: dict[int, int]) -> DataFrame:
