@@ -176,6 +176,12 @@ def test_stale_keys_need_one_shuffle_of_the_facts_values(spark, folder_of, shuff
     assert sum("sales_amount" in row for row in shuffles_of("star/sales")) == 1
 
 
+def test_stale_keys_meet_their_members_while_they_are_counted(spark, folder_of, as_if_large):
+    report = plans.stale_sales_keys(spark, folder_of([sale(1, 1), sale(2, 1, loc_id=None)]))
+    assert plan_of(report).count("Exchange") == 2
+    assert_rows(report, [(1, 1, 1, 1, 0), (None, 1, 1, 1, 0)])
+
+
 def test_replay_finds_its_lines_without_shuffling_the_fact(spark, folder_of, shuffles_of, tmp_path):
     source_dir = folder_of([sale(1, 1), sale(2, 1, txn_typ="EXCHANGE")])
     report = plans.replay_quarantined_sales(spark, source_dir)

@@ -14,7 +14,7 @@ from tillhouse.operators.ambiguity import ambiguous_matches
 from tillhouse.operators.calendar import Calendar
 from tillhouse.operators.conform import accepted, conform_history
 from tillhouse.operators.delivery import work_rows
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import stack
 from tillhouse.operators.matching import MATCH_KEY, concatenated, with_match_key
 from tillhouse.plans.loading.refresh import load_history
 from tillhouse.plans.loading.star import load_location
@@ -98,18 +98,22 @@ def stale_sales_keys(
     these keys are wrong for the lines counted here.
     """
     warehouse = load_history(spark, source_dir, warehouse_dir, targets.LOCATION, targets.SALES)
+    ids, is_stale = ("loc_id", "loc_key"), ~F.equal_null("day_key", "txn_dt")
+    lines = warehouse.read(targets.SALES).select(*ids, is_stale.alias("is_stale"))
+    members = warehouse.read(targets.LOCATION).select(*ids).where(none_null(*ids))
+    # A member is a row without `is_stale`, so it meets its lines in the shuffle that counts them.
     keys = (
-        warehouse.read(targets.SALES)
-        .groupBy("loc_id", "loc_key")
+        stack([lines, members])
+        .groupBy(*ids)
         .agg(
-            F.count("*").alias("lines"),
-            F.count_if(~F.equal_null("day_key", "txn_dt")).alias("stale_days"),
+            F.count("is_stale").alias("lines"),
+            F.count_if("is_stale").alias("stale_days"),
+            F.bool_or(F.isnull("is_stale")).alias("has_member"),
         )
     )
-    members = warehouse.read(targets.LOCATION).groupBy("loc_id", "loc_key").count()
-    astray = F.when(F.isnull("count"), F.col("lines")).otherwise(0)
+    astray = F.when(F.col("has_member"), 0).otherwise(F.col("lines"))
     return (
-        lookup(keys, members, ["loc_id", "loc_key"])
+        keys.where(F.col("lines") > 0)
         .groupBy("loc_id")
         .agg(
             F.sum("lines").alias("line_count"),
