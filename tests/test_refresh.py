@@ -1,14 +1,14 @@
 """Refreshes and other jobs that run again on a warehouse which already has content."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 
 from tests.compare import assert_rows
 from tests.made_up import RUNS, dirty_tables, sale, write_source
 from tillhouse import plans, targets
-from tillhouse.errors import FailedLoadsError, MissingSnapshotError
+from tillhouse.errors import FailedLoadsError, MissingSnapshotError, UnfitValueError
 from tillhouse.plans.history.sales import CHANGE_FEED, replace_changes
 from tillhouse.plans.loading import load
 from tillhouse.plans.loading.audit import LoadAudit
@@ -258,3 +258,14 @@ def test_snapshot_examined_ahead_is_not_examined_again(regions, warehouse, monke
     outcomes = refresh(regions, warehouse, targets=[targets.REGION], land=False)
     assert [outcome.snapshot_ts for outcome in outcomes] == RUNS[:3]
     assert prepare.call_count == 3
+
+
+def test_fault_found_ahead_is_audited_without_a_second_search(regions, warehouse, monkeypatch):
+    prepare = Mock(wraps=load.prepare_delivery)
+    prepare.side_effect = [DEFAULT, UnfitValueError("unfit"), DEFAULT, DEFAULT]
+    monkeypatch.setattr(load, "prepare_delivery", prepare)
+    with pytest.raises(FailedLoadsError, match="unfit"):
+        refresh(regions, warehouse, targets=[targets.REGION], land=False, workers=1)
+    audit = LoadAudit(warehouse).read().select("snapshot_ts", "outcome")
+    assert_rows(audit, zip(RUNS, ("loaded", "value", "loaded")))
+    assert prepare.call_count == 3

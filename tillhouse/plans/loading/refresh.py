@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, suppress
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -121,7 +121,7 @@ class _Run:
     land: bool
     workers: int | None
     guard: Guard | None
-    _examined: dict[Target, Delivery] = field(default_factory=dict)
+    _examined: dict[Target, Delivery | DeliveryError] = field(default_factory=dict)
 
     def examinations(self) -> list[Callable[[], None]]:
         """What can be done before the run's turn. Landing cannot, since it replaces staging."""
@@ -142,10 +142,13 @@ class _Run:
         return [outcome for outcome in outcomes if outcome]
 
     def _examine(self, target: Target) -> None:
-        """A fault is left for the load, which meets it again and audits it in its turn."""
-        with suppress(DeliveryError), reporting_unfit_values():
-            rows = conform(self.source.snapshot(target.view, self.time), target.view)
-            self._examined[target] = examine(rows, target)
+        """A fault is kept for the load, which audits it in its turn."""
+        try:
+            with reporting_unfit_values():
+                rows = conform(self.source.snapshot(target.view, self.time), target.view)
+                self._examined[target] = examine(rows, target)
+        except DeliveryError as fault:
+            self._examined[target] = fault
 
     def _is_in_order(self, target: Target) -> bool | None:
         with self._delivering([target]):
@@ -162,6 +165,8 @@ class _Run:
     def _load(self, target: Target, rows: DataFrame) -> LoadOutcome | None:
         with self._delivering([target]):
             number, examined = self.attempt.number, self._examined.pop(target, None)
+            if isinstance(examined, DeliveryError):
+                raise examined
             return load_snapshot(
                 self.warehouse, target, rows, self.time, number, self.guard, examined=examined
             )
